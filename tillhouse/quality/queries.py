@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality import audits, configured, publishing, suites
-from tillhouse.schemas import INVENTORY, STAGED_KPIS, TRANSACTIONS
+from tillhouse.schemas import INVENTORY, TRANSACTIONS
 from tillhouse.scratch import scratch_folder
 from tillhouse.sinks.table import scratch_table
 from tillhouse.sources.dataset import Dataset
@@ -34,7 +34,7 @@ def price_consistency_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_rule_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Check each KPI export, release those that pass and return the report."""
-    released = scratch_table(spark, "released", STAGED_KPIS)
+    released = scratch_folder(spark, "released")
     reports = scratch_folder(spark, "reports")
     return suites.release_exports(Dataset(spark, folder).staged, released, reports, _BATCH)
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.records import has_content, in_finished_file
 from tillhouse.functions import json_values, prices
-from tillhouse.operators.days import days_in
 from tillhouse.quality.rules import Rule, Unique, between, enforce, evaluate, not_above
-from tillhouse.sinks.table import Table
+from tillhouse.sinks.named_files import export_rows
 
 # Percentage points by which a stored discount may differ from what the prices give.
 DISCOUNT_TOLERANCE = 0.01
@@ -64,13 +63,12 @@ def export_report(staged: DataFrame) -> DataFrame:
     return evaluate(staged, suite, EXPORT).withColumn("released", released)
 
 
-def release_exports(staged: DataFrame, load_folder: Table, reports: str, batch: str) -> DataFrame:
+def release_exports(staged: DataFrame, load_folder: str, reports: str, batch: str) -> DataFrame:
     """Store the :func:`export_report` and copy the exports that pass, whole, to ``load_folder``.
 
-    Every staged date is replaced there, so an export that passed earlier and has since gained a
-    bad file is withdrawn.
+    Their files keep their names, so releasing an export again does not get it loaded twice.
     """
     report = enforce(export_report(staged), F.col("rule"), reports, batch, fail=False)
     passed = report.where("released").select(*EXPORT)
-    load_folder.replace(staged.join(passed, EXPORT, "left_semi"), days_in(report))
+    export_rows(staged.join(passed, EXPORT, "left_semi"), load_folder)
     return report

@@ -15,6 +15,7 @@ _EVERYWHERE = {
 }
 
 _ONE_MACHINE = {
+    "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     # A local disk is listed faster directly than through a Spark job.

@@ -10,6 +10,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,6 +25,8 @@ from tillhouse.storage import SharedPath
 # Sends this module's code along with the tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_FILES_AT_ONCE = 8
+
 
 class _Destination:
     """A folder as tasks see it, through Arrow's file systems."""
@@ -52,10 +55,12 @@ def write_text_files(files: DataFrame, root: str) -> None:
     destination = _Destination(SharedPath(files.sparkSession, root).make_folder().uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, text in zip(batch["path"].to_pylist(), batch["text"]):
-                destination.put(path, text.as_buffer())
-            yield batch.select(["path"])
+        # Small files cost waiting rather than work, so a task keeps several on their way.
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            for batch in batches:
+                contents = (text.as_buffer() for text in batch["text"])
+                list(pool.map(destination.put, batch["path"].to_pylist(), contents))
+                yield batch.select(["path"])
 
     text = F.concat(F.array_join("lines", "\n"), F.lit("\n"))
     _run(files.select("path", text.alias("text")).mapInArrow(write, "path string"))

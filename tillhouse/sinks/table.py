@@ -206,3 +206,10 @@ def scratch_table(
     """A new table in scratch space, under a unique catalog name if ``named``."""
     name = f"scratch_{label}_{secrets.token_hex(6)}" if named else None
     return Table(spark, scratch_folder(spark, label), schema, partition_by, name)
+
+
+def scratch_copy(rows: DataFrame, label: str) -> Table:
+    """A table in scratch space, partitioned by date, that starts out with ``rows``."""
+    table = scratch_table(rows.sparkSession, label, rows.schema)
+    table.replace(rows)
+    return table

@@ -19,11 +19,12 @@ TABLES = {
 }
 
 
-def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-    """Read a Parquet path, or the catalog table given as ``table:NAME``, as ``schema``."""
+def read_table(spark: SparkSession, source: str, schema: StructType | None = None) -> DataFrame:
+    """Read a Parquet path, or the catalog table given as ``table:NAME``, as ``schema`` if any."""
     if source.startswith("table:"):
-        return spark.read.table(source.removeprefix("table:")).to(schema)
-    return spark.read.schema(schema).parquet(source)
+        rows = spark.read.table(source.removeprefix("table:"))
+        return rows.to(schema) if schema else rows
+    return spark.read.load(source, "parquet", schema)
 
 
 class Dataset:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.file_names import rows_in_earlier_parts, scanned_name
+from tillhouse.sources import EVERY_FILE
 from tillhouse.storage import SharedPath
 
 _SCHEMA = "value string"
-_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.jsonl", "lineSep": "\n"}
+_OPTIONS = {**EVERY_FILE, "pathGlobFilter": "*.jsonl", "lineSep": "\n"}
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.scratch import scratch_folder
+from tillhouse.sources import EVERY_FILE
 from tillhouse.storage import SharedPath
 
-# The trigger interval at which a job takes up each delivery at once.
-PROMPTLY = "0 seconds"
-
 MIN_SLICES = 3
 FILES_PER_SLICE = 1000
 
@@ -33,11 +33,11 @@ class Replay:
     def in_arrival_order(cls, rows: DataFrame) -> Replay:
         """Slices of about equal size in ``ingested_at`` order; equal instants stay together."""
         slices = _slice_count(rows)
-        arrival = F.unix_micros("ingested_at")
+        arrival = "unix_micros(ingested_at)"
         fractions = [n / slices for n in range(1, slices)]
-        (bounds,) = rows.agg(F.percentile_approx(arrival, fractions, 100 * slices)).first()
-        passed = F.filter(F.lit(bounds or []).cast("array<bigint>"), lambda bound: bound < arrival)
-        return cls(rows, F.size(passed))
+        (bounds,) = rows.agg(F.percentile_approx(F.expr(arrival), fractions, 100 * slices)).first()
+        cases = (f"WHEN {arrival} <= {bound} THEN {n}" for n, bound in enumerate(bounds or [0]))
+        return cls(rows, F.expr(f"CASE {' '.join(cases)} ELSE {slices - 1} END"))
 
     @classmethod
     def by_file(cls, rows: DataFrame, file_column: str) -> Replay:
@@ -45,7 +45,7 @@ class Replay:
         return cls(rows, F.pmod(F.xxhash64(file_column), _slice_count(rows)))
 
     def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        reader = self._spark.readStream.schema(self._schema).options(**EVERY_FILE)
         return reader.parquet(self._inbox.location)
 
     def deliver(self) -> bool:
@@ -62,8 +62,9 @@ def _slice_count(rows: DataFrame) -> int:
     return max(MIN_SLICES, len(rows.inputFiles()) // FILES_PER_SLICE)
 
 
-def play(query: StreamingQuery, *replays: Replay) -> None:
-    """Deliver all slices to a running query, waiting for each to be processed, then stop it."""
+def play(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
+    """Start a job that reads the replays' streams, feed it slice after slice, and stop it."""
+    query = start(every="0 seconds")
     try:
         while any([replay.deliver() for replay in replays]):
             query.processAllAvailable()

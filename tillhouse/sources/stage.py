@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.file_names import path_date, rows_in_earlier_parts, scanned_name
+from tillhouse.sources import EVERY_FILE
 from tillhouse.storage import SharedPath
 
 
 def read_stage(spark: SparkSession, root: str) -> DataFrame:
     """All staged rows, with ``file_name`` relative to ``root`` and ``row_no`` counted from 1."""
-    reader = spark.read.schema(schemas.KPIS).option("recursiveFileLookup", "true")
+    reader = spark.read.schema(schemas.KPIS).options(**EVERY_FILE)
     return _labelled(reader.parquet(root), root)
 
 
 def stream_stage(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """The rows of staged files as they appear."""
-    reader = spark.readStream.schema(schemas.KPIS).options(recursiveFileLookup="true", **options)
+    reader = spark.readStream.schema(schemas.KPIS).options(**EVERY_FILE, **options)
     return _labelled(reader.parquet(root), root)
 
 

@@ -1,21 +1,22 @@
 """The streaming jobs on a dataset folder: each replays its input and returns the final table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import KPIS, TRANSACTIONS
-from tillhouse.sinks.table import scratch_table
+from tillhouse.sinks.table import scratch_copy, scratch_table
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.replay import PROMPTLY, Replay, play
+from tillhouse.sources.replay import Replay, play
 from tillhouse.streaming import alerts, tables, trading
 from tillhouse.streaming.batches import BY_BATCH
-from tillhouse.warehouse.queries import scratch_warehouse
 
 
 def stream_current_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's current data once all catalog files have landed."""
     lines = Replay.by_file(Dataset(spark, folder).lines, "file_path")
     catalog = scratch_table(spark, "current_catalog", tables.CURRENT_CATALOG, tables.BY_BUCKET)
-    play(tables.start_current_catalog(lines.stream(), catalog, PROMPTLY), lines)
+    play(partial(tables.start_current_catalog, lines.stream(), catalog), lines)
     return catalog.read().drop("file_path", "line_no", "bucket")
 
 
@@ -23,7 +24,7 @@ def stream_transaction_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The sales table with every delivery once."""
     sales = Replay.in_arrival_order(Dataset(spark, folder).transactions)
     target = scratch_table(spark, "sales", TRANSACTIONS)
-    play(tables.start_sales_table(sales.stream(), target, PROMPTLY), sales)
+    play(partial(tables.start_sales_table, sales.stream(), target), sales)
     return target.read().drop("ingested_at")
 
 
@@ -32,8 +33,8 @@ def stream_kpi_mart(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     sales = Replay.in_arrival_order(data.transactions)
     kpis = scratch_table(spark, "kpis", KPIS)
-    query = tables.start_kpi_table(sales.stream(), data.products, data.inventory, kpis, PROMPTLY)
-    play(query, sales)
+    start = partial(tables.start_kpi_table, sales.stream(), data.products, data.inventory, kpis)
+    play(start, sales)
     return kpis.read().drop("ingested_at")
 
 
@@ -41,8 +42,8 @@ def stream_warehouse_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table with each staged day replaced by its newest export."""
     data = Dataset(spark, folder)
     staged = Replay.by_file(data.staged, "file_name")
-    warehouse = scratch_warehouse(spark, data)
-    play(tables.start_restatement(staged.stream(), warehouse, PROMPTLY), staged)
+    warehouse = scratch_copy(data.warehouse, "warehouse")
+    play(partial(tables.start_restatement, staged.stream(), warehouse), staged)
     return warehouse.read()
 
 
@@ -51,7 +52,7 @@ def stream_hourly_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
     sales = Replay.in_arrival_order(Dataset(spark, folder).transactions)
     hours = scratch_table(spark, "hourly_sales", trading.HOURLY_SALES)
     set_aside = scratch_table(spark, "set_aside", trading.SET_ASIDE, BY_BATCH)
-    play(trading.start_hourly_sales(sales.stream(), hours, set_aside, PROMPTLY), sales)
+    play(partial(trading.start_hourly_sales, sales.stream(), hours, set_aside), sales)
     return hours.read().drop("dt")
 
 
@@ -59,7 +60,7 @@ def stream_trending_skus(spark: SparkSession, folder: str) -> DataFrame:
     """The five best sellers of every three-hour window."""
     sales = Replay.in_arrival_order(Dataset(spark, folder).transactions)
     ranking = scratch_table(spark, "trending", trading.TRENDING)
-    play(trading.start_trending(sales.stream(), ranking, PROMPTLY), sales)
+    play(partial(trading.start_trending, sales.stream(), ranking), sales)
     return ranking.read().drop("dt")
 
 
@@ -67,7 +68,7 @@ def stream_trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's unbroken trading periods."""
     sales = Replay.in_arrival_order(Dataset(spark, folder).transactions)
     sessions = scratch_table(spark, "sessions", trading.SESSIONS)
-    play(trading.start_trading_sessions(sales.stream(), sessions, PROMPTLY), sales)
+    play(partial(trading.start_trading_sessions, sales.stream(), sessions), sales)
     return sessions.read().drop("batch_id", "dt")
 
 
@@ -75,7 +76,7 @@ def stream_low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every time a product ran low in a store or recovered."""
     counts = Replay.in_arrival_order(Dataset(spark, folder).inventory)
     raised = scratch_table(spark, "low_stock_alerts", alerts.LOW_STOCK_ALERTS, BY_BATCH)
-    play(alerts.start_low_stock_alerts(counts.stream(), raised, PROMPTLY), counts)
+    play(partial(alerts.start_low_stock_alerts, counts.stream(), raised), counts)
     return raised.read().drop("batch_id")
 
 
@@ -85,8 +86,6 @@ def stream_oversell_alerts(spark: SparkSession, folder: str) -> DataFrame:
     sales = Replay.in_arrival_order(data.transactions)
     counts = Replay.in_arrival_order(data.inventory)
     raised = scratch_table(spark, "oversell_alerts", alerts.OVERSELL_ALERTS)
-    query = alerts.start_oversell_alerts(
-        sales.stream(), counts.stream(), raised, PROMPTLY, history=data.transactions
-    )
-    play(query, sales, counts)
+    start = partial(alerts.start_oversell_alerts, sales.stream(), counts.stream(), raised)
+    play(partial(start, history=data.transactions), sales, counts)
     return raised.read()

@@ -57,8 +57,7 @@ def copy_into(stage: str, target: Table, files_per_load: int = FILES_PER_LOAD) -
     target.prepare()
     with session_settings(target.spark, {"spark.sql.caseSensitive": "false"}):
         staged = stream_stage(target.spark, stage, maxFilesPerTrigger=str(files_per_load))
-        query = for_each_batch(staged, load, target, "copy")
-    query.awaitTermination()
+        for_each_batch(staged, load, target, "copy").awaitTermination()
     log.info("copied %d rows from %s into %s", sum(added), stage, target.location)
     return sum(added)
 

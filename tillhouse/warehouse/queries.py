@@ -2,27 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import WAREHOUSE_KPIS
 from tillhouse.scratch import scratch_folder
 from tillhouse.sinks.named_files import export_rows
-from tillhouse.sinks.table import Table, scratch_table
+from tillhouse.sinks.table import scratch_copy
 from tillhouse.sources.dataset import Dataset
 from tillhouse.warehouse import changes, dashboards, loading
 
 
-def scratch_warehouse(spark: SparkSession, data: Dataset) -> Table:
-    """A copy of the dataset's fact table that a load may change."""
-    warehouse = scratch_table(spark, "warehouse", WAREHOUSE_KPIS)
-    warehouse.replace(data.warehouse)
-    return warehouse
-
-
 def warehouse_copy_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after appending every staged file that it did not hold yet."""
     data = Dataset(spark, folder)
     stage = scratch_folder(spark, "stage")
     export_rows(data.staged, stage)
-    warehouse = scratch_warehouse(spark, data)
+    warehouse = scratch_copy(data.warehouse, "warehouse")
     loading.copy_into(stage, warehouse)
     return warehouse.read()
 
@@ -30,7 +22,7 @@ def warehouse_copy_load(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after merging the staged rows by day, SKU and store."""
     data = Dataset(spark, folder)
-    warehouse = scratch_warehouse(spark, data)
+    warehouse = scratch_copy(data.warehouse, "warehouse")
     loading.merge_into(data.staged, warehouse)
     return warehouse.read()
 
