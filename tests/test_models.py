@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import at, bag, day, frame, product, records, sale, stock
-from tillhouse.models import assortment, categories, dayparts, demand, stock_outs
-from tillhouse.operators import joins
+from tillhouse.models import assortment, categories, dayparts, demand, factors, stock_outs
 from tillhouse.pricing.markdowns import DISCOUNT_STEPS, markdown_plan
 from tillhouse.schemas import INVENTORY, PRODUCTS, TRANSACTIONS
 from tillhouse.sources.dataset import Dataset
@@ -27,9 +26,9 @@ def bought(transactions):
     return transactions.where("quantity > 0").select("sku", "store_id", "dt", "quantity").toPandas()
 
 
-@pytest.mark.parametrize(("broadcast_limit", "iterations"), [(joins.BROADCAST_ROW_LIMIT, 10), (0, 3)])
-def test_demand_factors_equal_the_fit_by_hand(data, monkeypatch, broadcast_limit, iterations):
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
+@pytest.mark.parametrize(("store_limit", "iterations"), [(factors.SHARED_STORES, 10), (2, 3)])
+def test_demand_factors_equal_the_fit_by_hand(data, monkeypatch, store_limit, iterations):
+    monkeypatch.setattr(factors, "SHARED_STORES", store_limit)
     units = bought(data.transactions).groupby(["sku", "store_id"]).quantity.sum()
 
     def totals(values, level):
@@ -41,7 +40,7 @@ def test_demand_factors_equal_the_fit_by_hand(data, monkeypatch, broadcast_limit
         store_factor = totals(units, "store_id") / totals(sku_factor, "store_id")
     fitted = sku_factor * store_factor
 
-    result = demand.demand_factors(data.transactions, iterations).toPandas()
+    result = factors.demand_factors(data.transactions, iterations).toPandas()
 
     expected = pd.concat([units, sku_factor, store_factor, fitted, units / fitted], axis=1)
     np.testing.assert_allclose(result.set_index(["sku", "store_id"]).sort_index(), expected, 1e-10)

@@ -10,7 +10,6 @@ from tillhouse.operators.graph import connected_components, shortest_distances
 from tillhouse.operators.joins import (
     BROADCAST_ROW_LIMIT,
     broadcast_if_small,
-    busiest_keys,
     join_null_safe,
     salted_join,
 )
@@ -79,9 +78,8 @@ def test_salted_join_equals_the_plain_join_and_spreads_the_hot_key(
     spark, like_a_cluster, skewed, how
 ):
     lookup = spark.range(1600).selectExpr("id % 800 AS key", "id AS value")
-    hot = busiest_keys(skewed, ["key"]).scalar()
     with session_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
-        joined = salted_join(skewed, lookup, ["key"], how, hot=hot, spread_by=F.xxhash64("id"))
+        joined = salted_join(skewed, lookup, ["key"], how, spread_by=F.xxhash64("id"))
         per_task = bag(joined.select(F.spark_partition_id()))
 
     assert bag(joined) == bag(skewed.join(lookup, "key", how))

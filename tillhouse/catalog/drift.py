@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.records import dated_lines
 from tillhouse.functions import json_values
+from tillhouse.functions.constants import constant
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.scratch import materialize
 
@@ -32,7 +33,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         )
     )
     per_day = counts.groupBy("dt").agg(F.sum("objects").alias("all_objects"))
-    declared = F.create_map(*(F.lit(word) for pair in DECLARED_TYPES.items() for word in pair))
+    declared = constant(DECLARED_TYPES, "map<string, string>")
     return join_null_safe(counts.where("field IS NOT NULL"), F.broadcast(per_day), ["dt"]).select(
         "dt",
         "field",

@@ -246,7 +246,8 @@ def stream_low_stock(job: Job) -> None:
 def stream_oversell(job: Job) -> None:
     """Alert on sales larger than the stock just reported as available."""
     streams = job.stream("transactions"), job.stream("inventory")
-    target, so_far = job.table(alerts.OVERSELL_ALERTS), job.read("transactions")
+    so_far = job.read("transactions"), job.read("inventory")
+    target = job.table(alerts.OVERSELL_ALERTS)
     alerts.start_oversell_alerts(*streams, target, job.every, so_far).awaitTermination()
 
 

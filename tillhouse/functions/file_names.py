@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A file too long for one task continues in files called part-1~NAME, part-2~NAME and so on.
 ROWS_PER_PART = 100_000
-_PART_PREFIX = r"(?<![^/])part-(-?[0-9]+)~(?=[^/]*$)"
+_PART_PREFIX = "part-(-?[0-9]+)~"
 
 
 def part_no(row_no: str) -> Column:
@@ -41,16 +41,20 @@ def _decoded(text: Column) -> Column:
 
 def scanned_name(root_uri: str) -> Column:
     """The name, relative to the scanned folder, of the file that a row was read from."""
-    depth = urlsplit(root_uri).path.rstrip("/").count("/")
-    root = rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/"
-    relative = _decoded(F.regexp_replace("_metadata.file_path", root, ""))
-    return _decoded(F.regexp_replace(relative, _PART_PREFIX, ""))
+    address = urlsplit(root_uri)
+    root = f"{address.netloc}{address.path.rstrip('/')}/"
+    path = F.col("_metadata.file_path")
+    relative = F.substr(path, F.instr(path, root) + len(root))
+    # This runs for every row, so ordinary names are spared the patterns.
+    restored = _decoded(F.regexp_replace(_decoded(relative), f"(^|/){_PART_PREFIX}", "$1"))
+    return F.when(relative.contains("%") | relative.contains("~"), restored).otherwise(relative)
 
 
 def rows_in_earlier_parts() -> Column:
     """How many rows of a scanned file lie in parts before the one that a row was read from."""
-    part = F.regexp_extract("_metadata.file_name", _PART_PREFIX, 1).try_cast("bigint")
-    return F.coalesce(part, F.lit(0)) * ROWS_PER_PART
+    name = F.col("_metadata.file_name")
+    part = F.regexp_extract(name, f"^{_PART_PREFIX}", 1).try_cast("bigint")
+    return F.coalesce(F.when(name.contains("~"), part), F.lit(0)) * ROWS_PER_PART
 
 
 def path_date(path: Column | str) -> Column:

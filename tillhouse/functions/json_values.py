@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.constants import constant
+
 _PARSED = "_parsed_json"
 _END_MARK = "the text ends here"
 
@@ -72,6 +74,6 @@ def array_length(path: str) -> Column:
 def json_type(value: Column | str) -> Column:
     """A variant's type by its JSON name: null, boolean, number, string, array or object."""
     names = {"VOID": "null", "BOOL": "boolean", "STRI": "string", "ARRA": "array", "OBJE": "object"}
-    by_prefix = F.create_map(*(F.lit(word) for pair in names.items() for word in pair))
+    by_prefix = constant(names, "map<string, string>")
     prefix = F.substring(F.schema_of_variant(value), 1, 4)
     return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))

@@ -68,15 +68,10 @@ def sellouts(inventory: DataFrame, transactions: DataFrame) -> DataFrame:
     The running total is built in two levels, within each minute and across minutes, so the sales
     of a busy shelf are spread over as many tasks as the day has minutes.
     """
-    moments = (
-        current_transactions(transactions)
-        .where("ts IS NOT NULL")
-        .groupBy(*GRAIN, "ts")
-        .agg(F.sum("quantity").alias("units"))
-        .withColumn("minute", period_no("ts", MINUTE))
-    )
-    minutes = moments.groupBy(*GRAIN, "minute").agg(
-        F.sum("units").alias("net"), F.sum(F.greatest("units", F.lit(0))).alias("gross")
+    timed = current_transactions(transactions).where("ts IS NOT NULL")
+    sales = timed.withColumn("minute", period_no("ts", MINUTE))
+    minutes = sales.groupBy(*GRAIN, "minute").agg(
+        F.sum("quantity").alias("net"), F.sum(F.greatest("quantity", F.lit(0))).alias("gross")
     )
     opening = positions(inventory).where("stock_on_hand > 0").select(*GRAIN, "stock_on_hand")
     day = Window.partitionBy(*GRAIN).orderBy("minute")
@@ -92,7 +87,9 @@ def sellouts(inventory: DataFrame, transactions: DataFrame) -> DataFrame:
     )
     within_minute = Window.partitionBy(*GRAIN, "minute").orderBy("ts")
     first_reached = (
-        moments.join(critical, [*GRAIN, "minute"])
+        sales.join(critical, [*GRAIN, "minute"])
+        .groupBy(*GRAIN, "minute", "ts", "stock_on_hand", "before", "day_units")
+        .agg(F.sum("quantity").alias("units"))
         .withColumn("running", F.col("before") + F.sum("units").over(within_minute))
         .where("running >= stock_on_hand")
         .groupBy(*GRAIN, "stock_on_hand", "day_units")

@@ -8,7 +8,7 @@ opened with; it becomes a rate when averaged.
 from datetime import datetime
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.snapshots import daily_values, listed, newest_values
@@ -16,7 +16,7 @@ from tillhouse.functions.calendar import run_stamp
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.inventory.positions import positions
 from tillhouse.operators.as_of import in_force
-from tillhouse.operators.joins import busiest_keys, join_null_safe, salted_join
+from tillhouse.operators.joins import join_null_safe, salted_join
 from tillhouse.schemas import GRAIN, KPIS
 from tillhouse.sinks.table import Table, Written
 
@@ -48,13 +48,13 @@ def daily_kpis(
     inventory: DataFrame,
     match: CatalogMatch = CatalogMatch.AS_OF,
     ingested_at: datetime | None = None,
+    sign: Column | None = None,
 ) -> DataFrame:
-    """The KPI rows of every day, SKU and store that has transactions."""
-    sales = transactions.groupBy(*GRAIN).agg(
-        F.sum("quantity").alias("units_sold"),
-        F.sum(cents("total_price")).alias("revenue_cents"),
-        from_cents(F.avg(cents("unit_price"))).alias("avg_unit_price"),
-    )
+    """The KPI rows of every day, SKU and store that has transactions.
+
+    In a ledger, a row whose ``sign`` is -1 takes back an equal row whose ``sign`` is 1.
+    """
+    sales = _daily_sales(transactions, F.lit(1) if sign is None else sign)
     if match is CatalogMatch.ALL:
         joined = _beside_every_row(sales, products, inventory)
     else:
@@ -71,6 +71,7 @@ def daily_kpis(
     derived = {
         "product_name": F.col("name"),
         "revenue": from_cents(taken),
+        "avg_unit_price": from_cents("unit_cents"),
         "margin_pct": F.when(taken > 0, (taken - at_list_price) / taken * 100).otherwise(0.0),
         "stock_out_rate": oversold.eqNullSafe(True).cast("double"),
         "ingested_at": run_stamp(ingested_at),
@@ -91,6 +92,22 @@ def build_kpis(
     return target.replace(rows, clustered=match is CatalogMatch.ALL)
 
 
+def _daily_sales(transactions: DataFrame, sign: Column) -> DataFrame:
+    """Units, revenue in cents and the unweighted mean price; the last two null if never known."""
+    sign = sign.cast("bigint")
+
+    def known(column: str) -> Column:
+        return F.sum(F.when(F.col(column).isNotNull(), sign))
+
+    days = transactions.groupBy(*GRAIN).agg(
+        F.sum(sign).alias("transaction_rows"),
+        F.sum(sign * F.col("quantity")).alias("units_sold"),
+        F.when(known("total_price") > 0, F.sum(sign * cents("total_price"))).alias("revenue_cents"),
+        F.try_divide(F.sum(sign * cents("unit_price")), known("unit_price")).alias("unit_cents"),
+    )
+    return days.where("transaction_rows > 0")
+
+
 def _beside_every_row(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Sales once per snapshot row of their SKU and per count of their day, clustered by date.
 
@@ -104,8 +121,8 @@ def _beside_every_row(sales: DataFrame, products: DataFrame, inventory: DataFram
         snapshots,
         ["sku"],
         "left",
-        hot=busiest_keys(products, ["sku"]).scalar(),
         spread_by=F.xxhash64("dt", "store_id"),
+        hot_in=products,
     )
     bundles = (
         joined.withColumn("copies", F.expr("nvl(counts, 1) * nvl(snapshots, 1)"))

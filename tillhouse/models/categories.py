@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.snapshots import newest_values
 from tillhouse.functions.text import comparable_name
-from tillhouse.operators.joins import busiest_keys, salted_join
+from tillhouse.operators.joins import salted_join
 from tillhouse.scratch import materialize
 
 # Every fifth SKU with a category is held out, so that the suggestions can be judged.
@@ -40,15 +40,9 @@ def impute_categories(products: DataFrame) -> DataFrame:
     votes = seen.join(totals, "word").selectExpr(
         "word", "known_category AS category", "bigint(1e9 * pow(count / (total + 1), 2)) AS vote"
     )
-    cast = salted_join(
-        mentions.select("sku", "word"),
-        votes,
-        ["word"],
-        hot=busiest_keys(mentions, ["word"]).scalar(),
-        spread_by=F.xxhash64("sku"),
-    )
+    ballots = salted_join(mentions.select("sku", "word"), votes, ["word"], spread_by=F.hash("sku"))
     winners = (
-        cast.groupBy("sku", "category")
+        ballots.groupBy("sku", "category")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("sku")
         .agg(F.max(F.struct("votes", "category"))["category"].alias("winner"))

@@ -1,17 +1,15 @@
 """Grouping products by the time of day at which they sell."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import utc_hour
+from tillhouse.functions.constants import constant
 from tillhouse.functions.draws import draw_fraction
 from tillhouse.scratch import materialize
 
-HOURS = range(24)
-
 # Fitting ends when no more than this share of the SKUs would still change cluster.
 SETTLED_SHARE = 0.005
 
@@ -40,7 +38,7 @@ def daypart_clusters(
         centres, clusters = moved, regrouped
 
     own = _nearest(centres)
-    names = F.lit([cluster.least_sku for cluster in clusters]).cast("array<bigint>")
+    names = constant([cluster.least_sku for cluster in clusters], "array<bigint>")
     return profiles.select(
         "sku",
         "transaction_rows",
@@ -49,8 +47,12 @@ def daypart_clusters(
     )
 
 
+def _per_hour(expression: str) -> Column:
+    return F.expr(f"array({', '.join(expression.format(hour=hour) for hour in range(24))})")
+
+
 def _profiles(transactions: DataFrame, min_rows: int) -> DataFrame:
-    shares = F.array(*(F.expr(f"count_if(hour = {hour}) / count(*)") for hour in HOURS))
+    shares = _per_hour("count_if(hour = {hour}) / count(*)")
     timed = transactions.where("ts IS NOT NULL").withColumn("hour", utc_hour("ts"))
     skus = timed.groupBy("sku").agg(F.count("*").alias("transaction_rows"), shares.alias("shares"))
     return skus.where(F.col("transaction_rows") >= min_rows)
@@ -58,13 +60,12 @@ def _profiles(transactions: DataFrame, min_rows: int) -> DataFrame:
 
 def _distances(centres: Centres) -> Column:
     """A profile's squared distance to each centre."""
-    points = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
 
     def squared_distance(point: Column) -> Column:
         squares = F.zip_with("shares", point, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.transform(points, squared_distance)
+    return F.transform(constant(centres, "array<array<double>>"), squared_distance)
 
 
 def _nearest(centres: Centres) -> Column:
@@ -90,11 +91,11 @@ def _summarise(profiles: DataFrame, centres: Centres, previous: Centres) -> list
     """One row per centre that attracts any SKU, in their order."""
     assigned = profiles.withColumns({"cluster": _nearest(centres), "before": _nearest(previous)})
     # Decimals add up exactly, so the means do not depend on the order of the rows.
-    mean = (F.expr(f"double(avg(CAST(shares[{hour}] AS DECIMAL(18, 17))))") for hour in HOURS)
+    mean = _per_hour("double(avg(CAST(shares[{hour}] AS DECIMAL(18, 17))))")
     clusters = assigned.groupBy("cluster").agg(
         F.count("*").alias("skus"),
         F.count_if(F.col("cluster") != F.col("before")).alias("newcomers"),
         F.min("sku").alias("least_sku"),
-        F.array(*mean).alias("mean"),
+        mean.alias("mean"),
     )
     return sorted(clusters.collect())

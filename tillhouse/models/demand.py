@@ -1,4 +1,4 @@
-"""Demand per SKU and store: what drives it, how fast it runs, and what next week will bring."""
+"""Demand per SKU and store: how fast it runs and what next week will bring."""
 
 import logging
 from dataclasses import dataclass
@@ -9,10 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.days import first_day
-from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.sales.facts import purchases, sales_totals
 from tillhouse.schemas import GRAIN, PAIR
-from tillhouse.scratch import pinned
 
 log = logging.getLogger(__name__)
 
@@ -30,39 +28,6 @@ class ForecastErrors:
     naive: float | None
 
 
-def demand_factors(transactions: DataFrame, iterations: int = 10) -> DataFrame:
-    """Fit units as a SKU factor times a store factor, over the pairs that sold.
-
-    This is iterative proportional fitting. Only pairs that sold take part, so a store is not
-    judged by products that it does not carry. ``performance`` below 1 marks a pair that sells
-    less than its product and its store suggest.
-    """
-    sold = sales_totals(purchases(transactions), *PAIR).select(*PAIR, "units_sold")
-    same_sku = Window.partitionBy("sku")
-    pairs = pinned(sold.withColumn("sku_units", F.sum("units_sold").over(same_sku)))
-    store_count = pairs.select("store_id").distinct().count()
-
-    # The pairs stay grouped by SKU throughout; only the store factors travel.
-    fitted = pairs.withColumn("store_factor", F.lit(1.0))
-    for iteration in range(1, iterations + 1):
-        sku_factor = F.col("sku_units") / F.sum("store_factor").over(same_sku)
-        with_skus = fitted.select(*pairs.columns, sku_factor.alias("sku_factor"))
-        stores = with_skus.groupBy("store_id").agg(
-            (F.sum("units_sold") / F.sum("sku_factor")).alias("store_factor")
-        )
-        base = with_skus if iteration == iterations else pairs
-        fitted = base.join(broadcast_if_small(stores, store_count), "store_id")
-
-    expected = F.col("sku_factor") * F.col("store_factor")
-    return fitted.select(
-        *sold.columns,
-        "sku_factor",
-        "store_factor",
-        expected.alias("expected_units"),
-        (F.col("units_sold") / expected).alias("performance"),
-    )
-
-
 def intermittent_rates(transactions: DataFrame, smoothing: float = 0.1) -> DataFrame:
     """Croston's daily demand rate per SKU and store: smoothed sale size over smoothed interval.
 

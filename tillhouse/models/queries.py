@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import assortment, categories, dayparts, demand, stock_outs
+from tillhouse.models import assortment, categories, dayparts, demand, factors, stock_outs
 from tillhouse.scratch import materialize
 from tillhouse.sources.dataset import Dataset
 
 
 def store_demand_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Product popularity and store strength, and where sales fall short of both."""
-    return demand.demand_factors(Dataset(spark, folder).transactions)
+    return factors.demand_factors(Dataset(spark, folder).transactions)
 
 
 def intermittent_demand_rates(spark: SparkSession, folder: str) -> DataFrame:

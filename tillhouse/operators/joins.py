@@ -28,9 +28,27 @@ def join_null_safe(
 
 
 def busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row with one array: the hashes of the ``HOT_KEYS`` keys that have the most rows."""
+    """The hash, as ``key``, and the ``count`` of the ``HOT_KEYS`` keys that have the most rows."""
     counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    return counts.orderBy(F.desc("count"), "key").limit(HOT_KEYS).agg(F.collect_list("key"))
+    return counts.orderBy(F.desc("count"), "key").limit(HOT_KEYS)
+
+
+def salt(
+    spread: DataFrame, repeated: DataFrame, keys: Sequence[str], hot: Column, by: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join the extra key ``name``, which splits hot keys over all partitions.
+
+    ``hot`` is an array of hashes from :func:`busiest_keys`. A row of such a key gets one salt,
+    chosen by the integer ``by``, on the ``spread`` side and every salt on the ``repeated`` side.
+    Which keys count as hot changes the balance of the work and never the result.
+    """
+    salts = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(F.array_contains(hot, F.xxhash64(*keys)), salts).otherwise(1)
+    every_salt = F.expr(f"explode(sequence(0, {name} - 1))")
+    return (
+        spread.withColumn(name, F.pmod(by, ways).cast("int")),
+        repeated.withColumn(name, ways).withColumn(name, every_salt),
+    )
 
 
 def salted_join(
@@ -39,21 +57,14 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    hot: Column,
     spread_by: Column,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join that spreads the facts of hot keys over all shuffle partitions.
+    """An inner or left equi-join that spreads the facts of the busiest keys by :func:`salt`.
 
-    ``hot`` is an array from :func:`busiest_keys`. Facts of those keys are salted by the integer
-    ``spread_by``, and only their lookup rows are repeated for every salt. Which keys count as
-    hot changes the balance of the work and never the result.
+    The keys are counted in ``hot_in`` if the facts themselves would be costly to compute twice.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.array_contains(hot, F.xxhash64(*keys)), salts).otherwise(1)
-    spread = facts.withColumn("_salt", F.pmod(spread_by, ways).cast("int"))
-    repeated = (
-        lookup.withColumn("_ways", ways)
-        .withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))"))
-        .drop("_ways")
-    )
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    busiest = busiest_keys(facts if hot_in is None else hot_in, keys)
+    hot = busiest.agg(F.collect_list("key")).scalar()
+    facts, lookup = salt(facts, lookup, keys, hot, spread_by, "_salt")
+    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")

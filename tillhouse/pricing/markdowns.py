@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.snapshots import newest_values
+from tillhouse.catalog.snapshots import daily_values
 from tillhouse.inventory.planning import DEMAND_DAYS, replenishment_needs
 from tillhouse.operators.days import last_day
 from tillhouse.operators.joins import join_null_safe
@@ -35,14 +35,7 @@ def markdown_plan(
     revenue of all is, and ``clears_stock`` is false. A pair without recent sales is credited with
     half a unit, as a rate of zero could not tell the steps apart.
     """
-    today = last_day(inventory)
-    priced = products.where("sale_price > 0")
-    recent = priced.where(F.datediff(today, "dt").between(1, DEMAND_DAYS)).groupBy("sku")
-    catalog = (
-        newest_values(priced, "sale_price")
-        .join(recent.agg(F.avg("sale_price").alias("recent_price")), "sku", "left")
-        .join(newest_values(products, "category"), "sku")
-    )
+    catalog = _catalog(products, last_day(inventory))
     catalog = join_null_safe(catalog, price_response(products, transactions), ["category"], "left")
     learned = (F.expr("nvl(sxy, 0)") + ASSUMED_WEIGHT * ASSUMED_ELASTICITY) / (
         F.expr("nvl(sxx, 0)") + ASSUMED_WEIGHT
@@ -56,7 +49,7 @@ def markdown_plan(
         (F.greatest("units_28d", F.lit(0.5)) / DEMAND_DAYS).alias("daily_units"),
         F.round(F.least(F.greatest(learned, steepest), flattest), 6).alias("elasticity"),
         F.col("sale_price").alias("current_price"),
-        F.coalesce("recent_price", "sale_price").alias("recent_price"),
+        F.coalesce(F.round("recent_price", 8), "sale_price").alias("recent_price"),
     )
 
     def demand(price: Column) -> Column:
@@ -89,3 +82,15 @@ def markdown_plan(
         "revenue_without_markdown",
         "best.clears_stock",
     )
+
+
+def _catalog(products: DataFrame, today: Column) -> DataFrame:
+    """Each priced SKU's category, its last positive price and its mean price of the last weeks."""
+    price = F.when(F.col("sale_price") > 0, F.col("sale_price"))
+    days = daily_values(products, "sale_price", "category").withColumn("age", F.datediff(today, "dt"))
+    skus = days.groupBy("sku").agg(
+        F.max_by("category", "dt").alias("category"),
+        F.max_by(price, F.when(price.isNotNull(), F.col("dt"))).alias("sale_price"),
+        F.avg(F.when(F.col("age").between(1, DEMAND_DAYS), price)).alias("recent_price"),
+    )
+    return skus.where("sale_price IS NOT NULL")

@@ -11,7 +11,7 @@ from tillhouse.functions.calendar import DAY, HOUR, MICROS, micros_between, utc_
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.operators.as_of import in_force
 from tillhouse.operators.days import fill_days, first_day, last_day
-from tillhouse.operators.joins import busiest_keys, join_null_safe, salted_join
+from tillhouse.operators.joins import join_null_safe, salted_join
 from tillhouse.sales.facts import current_transactions, sales_totals
 from tillhouse.schemas import GRAIN
 
@@ -92,8 +92,8 @@ def price_audit(transactions: DataFrame, products: DataFrame) -> DataFrame:
         current_transactions(transactions),
         in_force(daily, transactions, "sku"),
         ["sku", "dt"],
-        hot=busiest_keys(transactions, ["sku", "dt"]).scalar(),
         spread_by=F.xxhash64("transaction_id"),
+        hot_in=transactions,
     )
     difference = cents("unit_price") - cents("sale_price")
     return priced.where(difference != 0).select(

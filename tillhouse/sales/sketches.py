@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.snapshots import newest_values
 from tillhouse.functions.calendar import week_start
-from tillhouse.operators.joins import busiest_keys, salted_join
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.similarity import sampled_overlaps
 from tillhouse.sales.facts import purchases, summed
 from tillhouse.schemas import BIGINT, BINARY, DATE, INT, schema
@@ -46,14 +46,8 @@ def ticket_quantiles(
     Each is a real total whose rank is off by at most ``1 / accuracy`` of the group.
     """
     tickets = transactions.where("total_price > 0").select("sku", "dt", "total_price")
-    categorised = salted_join(
-        tickets,
-        newest_values(products, "category"),
-        ["sku"],
-        "left",
-        hot=busiest_keys(transactions, ["sku"]).scalar(),
-        spread_by=F.spark_partition_id(),
-    )
+    categories = newest_values(products, "category")
+    categorised = salted_join(tickets, categories, ["sku"], "left", spread_by=F.spark_partition_id())
     groups = categorised.groupBy("category", week_start().alias("week_start")).agg(
         F.count("*").alias("transaction_rows"),
         F.percentile_approx("total_price", [0.5, 0.9, 0.99], accuracy).alias("p"),

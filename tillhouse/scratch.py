@@ -6,7 +6,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import session_settings
 from tillhouse.storage import OwnedPath, SharedPath
 
 
@@ -39,16 +38,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def pinned(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint, for rows that are read many times in the grouping they now have."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
-    # An adaptive plan does not tell the checkpoint how its output is partitioned.
-    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that uses them more than once; lost blocks are recomputed."""

@@ -7,10 +7,12 @@ that would have to handle every file one after the other.
 
 import posixpath
 import re
+import string
 import sys
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,7 +34,7 @@ class _Destination:
     """A folder as tasks see it, through Arrow's file systems."""
 
     def __init__(self, uri: str):
-        self._uri = re.sub(r"^s3[an]:", "s3:", uri)
+        self._uri = re.sub(r"^s3[an]:", "s3:", quote(uri, safe=string.punctuation))
         self._opened: tuple[FileSystem, str] | None = None
 
     def put(self, path: str, content: pa.Buffer) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.file_names import path_date, rows_in_earlier_parts, scanned_name
+from tillhouse.functions.file_names import rows_in_earlier_parts, scanned_name
 from tillhouse.sources import EVERY_FILE
 from tillhouse.storage import SharedPath
 
@@ -31,4 +31,5 @@ def _labelled(rows: DataFrame, root: str) -> DataFrame:
         (rows_in_earlier_parts() + F.col("_metadata.row_index") + 1).alias("row_no"),
         *schemas.KPIS.names,
     )
-    return labelled.withColumn("dt", F.coalesce("dt", path_date("file_name")))
+    partition = F.substring(F.substring_index("file_name", "dt=", -1), 1, 10).try_cast("date")
+    return labelled.withColumn("dt", F.coalesce("dt", partition))

@@ -34,8 +34,8 @@ class SharedPath:
         return self._files.makeQualified(self._path).toString()
 
     def uri(self) -> str:
-        """The absolute location, percent-encoded."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The absolute location with reserved characters percent-encoded, as scans report it."""
+        return self._files.makeQualified(self._path).toUri().toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.constants import constant
 from tillhouse.inventory.positions import LOW_STOCK, available
-from tillhouse.operators.joins import busiest_keys, salted_join
+from tillhouse.operators.joins import busiest_keys, salt
 from tillhouse.schemas import BIGINT, DATE, GRAIN, INT, PAIR, STRING, TIMESTAMP, schema
 from tillhouse.scratch import cached
 from tillhouse.session import session_settings
@@ -32,6 +33,7 @@ _JOIN_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # An inner join emits at once, so eviction can wait for the next batch that has data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -79,14 +81,14 @@ def start_oversell_alerts(
     inventory: DataFrame,
     target: Table,
     every: str | None = None,
-    history: DataFrame | None = None,
+    history: tuple[DataFrame, DataFrame] | None = None,
     disorder: str = "1 hour",
 ) -> StreamingQuery:
     """Alert on each sale larger than the available stock of a count from the 24 hours before it.
 
     Each stream must be in ``ingested_at`` order to within ``disorder``; either may run ahead of
-    the other. ``history``, a table of past sales, tells which shelves are busy enough to be spread
-    over all tasks.
+    the other. ``history``, tables of the sales and the counts so far, tells which shelves are so
+    busy that their rows must be spread over all tasks.
     """
     sales = (
         transactions.where("quantity > 0")
@@ -98,11 +100,11 @@ def start_oversell_alerts(
         .selectExpr("ingested_at AS count_ingested_at", *GRAIN, "available")
         .dropna()
         .withWatermark("count_ingested_at", disorder)
-        .dropDuplicates()
     )
-    busy = [] if history is None else busiest_keys(history, GRAIN).first()[0]
-    hot = F.lit(busy).cast("array<bigint>")
-    matches = salted_join(sales, counts, GRAIN, hot=hot, spread_by=F.xxhash64("transaction_id"))
+    by_sales, by_counts = (constant(keys, "array<bigint>") for keys in _busy(target, history))
+    sales, counts = salt(sales, counts, PAIR, by_sales, F.hash("transaction_id"), "sale_salt")
+    counts, sales = salt(counts, sales, PAIR, by_counts, F.hash("count_ingested_at"), "count_salt")
+    matches = sales.join(counts, [*GRAIN, "sale_salt", "count_salt"]).select(*OVERSELL_ALERTS.names)
     alerts = matches.where(
         "quantity > available AND "
         "count_ingested_at BETWEEN sale_ingested_at - INTERVAL 24 HOURS AND sale_ingested_at"
@@ -113,3 +115,21 @@ def start_oversell_alerts(
 
     with session_settings(target.spark, _JOIN_STATE):
         return for_each_batch(alerts, append, target, "oversell_alerts", every)
+
+
+def _busy(target: Table, history: tuple[DataFrame, DataFrame] | None) -> list[list[int]]:
+    """The shelves to spread for their many sales, and those to spread for their many counts.
+
+    They are chosen at the first start and then kept, because the join's state is laid out by them.
+    """
+    chosen = target.folder / "_busy_shelves.json"
+    if not chosen.exists():
+        shelves = [[], []]
+        if history:
+            sides = [rows.select(*PAIR, F.lit(n).alias("side")) for n, rows in enumerate(history)]
+            both = sides[0].union(sides[1]).withColumn("key", F.xxhash64(*PAIR))
+            busiest = both.join(F.broadcast(busiest_keys(both, PAIR)), "key")
+            for key, share_of_counts in busiest.groupBy("key").avg("side").collect():
+                shelves[share_of_counts > 0.5].append(key)
+        chosen.write_json(shelves)
+    return chosen.read_json()

@@ -87,5 +87,5 @@ def stream_oversell_alerts(spark: SparkSession, folder: str) -> DataFrame:
     counts = Replay.in_arrival_order(data.inventory)
     raised = scratch_table(spark, "oversell_alerts", alerts.OVERSELL_ALERTS)
     start = partial(alerts.start_oversell_alerts, sales.stream(), counts.stream(), raised)
-    play(partial(start, history=data.transactions), sales, counts)
+    play(partial(start, history=(data.transactions, data.inventory)), sales, counts)
     return raised.read()

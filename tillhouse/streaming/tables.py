@@ -88,20 +88,18 @@ def start_kpi_table(
 ) -> StreamingQuery:
     """Keep the KPI table current, counting each transaction once as it was last delivered.
 
-    A ledger books every new version and cancels the one it supersedes, which may lie on another
-    date. Only dates whose sales changed are rebuilt; a mere redelivery rebuilds none.
+    A ledger books every new version and takes back the one it supersedes, which may lie on
+    another date. Only dates whose sales changed are rebuilt; a mere redelivery rebuilds none.
+    As a correction may come at any time, each batch looks for its ids in the whole ledger, so
+    choose ``every`` in proportion to the history.
     """
-    ledger = BatchLog(target, "ledger", schema(TRANSACTIONS, cancels=BOOLEAN, changes=BOOLEAN))
+    ledger = BatchLog(target, "ledger", schema(TRANSACTIONS, sign=INT, changes=BOOLEAN))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         entries = ledger.record(_ledger_entries(batch, ledger.before(batch_id)), batch_id)
         if days := days_in(entries.where("changes")):
-            booked = ledger.on(days)
-            counting = booked.where("NOT cancels").join(
-                booked.where("cancels"), ["transaction_id", "ingested_at"], "left_anti"
-            )
             stock = inventory.where(F.col("dt").isin(days))
-            target.replace(daily_kpis(counting, products, stock), days)
+            target.replace(daily_kpis(ledger.on(days), products, stock, sign=F.col("sign")), days)
 
     return for_each_batch(transactions, update, target, "kpi_table", every)
 
@@ -111,7 +109,7 @@ def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
         latest = current_transactions(rows.select(*TRANSACTIONS.names))
         return latest.select("transaction_id", F.struct(*TRANSACTIONS.names).alias(name))
 
-    known = ledger.where("NOT cancels").join(batch, "transaction_id", "left_semi")
+    known = ledger.where("sign > 0").join(batch, "transaction_id", "left_semi")
     new, old = (F.col(name).dropFields("ingested_at") for name in ("new", "old"))
     newer = (
         versions(batch, "new")
@@ -119,8 +117,8 @@ def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
         .where("old IS NULL OR old.ingested_at < new.ingested_at")
         .withColumn("changes", ~new.eqNullSafe(old))
     )
-    entries = newer.selectExpr("stack(2, new, false, old, true) AS (entry, cancels)", "changes")
-    return entries.where("entry IS NOT NULL").select("entry.*", "cancels", "changes")
+    entries = newer.selectExpr("stack(2, new, 1, old, -1) AS (entry, sign)", "changes")
+    return entries.where("entry IS NOT NULL").select("entry.*", "sign", "changes")
 
 
 def start_restatement(staged: DataFrame, target: Table, every: str | None = None) -> StreamingQuery:
