@@ -42,7 +42,7 @@ PRODUCT_TEXTS = [
     "null",
     '"text"',
 ]
-BROKEN_TEXTS = ["", "   ", "\t", '{"sku":', '{"sku": 1} and more', '{"sku": 1},{"sku": 2}', "{'a': 1}"]
+BROKEN_TEXTS = ["", "   ", "\t", '{"sku":', '{"sku": 1} more', '{"sku": 1},{"sku": 2}', "{'a': 1}"]
 
 LINE_FILES = [
     "catalog/feed_90/dt=2025-12-02/products.jsonl",

@@ -21,7 +21,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same columns, types and rows in any order; doubles may differ by binary noise."""
     with connect(folder) as connection:
         actual, expected = connection.from_arrow(result.toArrow()), connection.sql(sql)
-        assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
+        assert (actual.columns, actual.types) == (expected.columns, expected.types)
         actual, expected = _ordered(actual), _ordered(expected)
     assert actual.num_rows == expected.num_rows
     for name in expected.column_names:

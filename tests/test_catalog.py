@@ -9,6 +9,7 @@ from tillhouse.catalog import curation, history, sampling
 from tillhouse.quality.publishing import check_inventory, check_transactions
 from tillhouse.schemas import CATALOG_LINES, PRODUCTS
 from tillhouse.sinks.quarantine import PublishReport
+from tillhouse.sources.landed import read_lines
 
 GOOD = '{"sku": 1, "regularPrice": 10, "salePrice": 8}'
 
@@ -32,6 +33,16 @@ def test_curating_again_restamps_the_rows_and_adds_none(table, tmp_path):
     assert stored == bag([(day(1), 20.0, at(2)), (None, 20.0, at(2))])
 
 
+def test_files_before_the_first_day_asked_for_are_not_opened(spark, tmp_path):
+    for on in (1, 2):
+        (tmp_path / f"dt={day(on)}").mkdir()
+        (tmp_path / f"dt={day(on)}/a.jsonl").write_text(GOOD)
+    lines = read_lines(spark, str(tmp_path), since=day(2))
+    (tmp_path / f"dt={day(1)}/a.jsonl").unlink()
+
+    assert bag(lines) == bag([(f"dt={day(2)}/a.jsonl", GOOD)])
+
+
 def test_a_new_pull_replaces_its_whole_date_and_no_other(spark, table):
     products = table("products", PRODUCTS)
     products.replace(frame(spark, PRODUCTS, [product(1, 7), product(2, 7)]))
@@ -95,8 +106,9 @@ def test_price_sample_is_uniform_over_distinct_pairs(catalog):
 
 def test_price_sample_depends_on_the_seed_and_not_on_the_layout(catalog):
     sample = bag(sampling.price_sample(catalog, days=2))
+    rearranged = catalog.orderBy(F.desc("sku")).repartition(5)
 
-    assert bag(sampling.price_sample(catalog.orderBy(F.desc("sku")).repartition(5), days=2)) == sample
+    assert bag(sampling.price_sample(rearranged, days=2)) == sample
     assert bag(sampling.price_sample(catalog, days=2, seed=1)) != sample
 
 

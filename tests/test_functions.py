@@ -16,10 +16,11 @@ def test_cents_equal_decimal_arithmetic_with_halves_away_from_zero(spark):
     amounts = [1.005, -1.005, 2.675, 0.1 + 0.2, 0.004999, -0.0, 123456789012345.67, 99999999999.995]
     amounts += [random.randint(-(10**9), 10**9) / 1000 for _ in range(3000)]
     exact = [int((Decimal(repr(a)) * 100).to_integral_value(ROUND_HALF_UP)) for a in amounts]
+    cases = [*zip(amounts, exact), (None, None)]
 
-    rows = frame(spark, "amount double", [(amount,) for amount in [*amounts, None]])
+    rows = frame(spark, "amount double", cases)
 
-    assert bag(rows.withColumn("cents", cents("amount"))) == bag([*zip(amounts, exact), (None, None)])
+    assert bag(rows.withColumn("cents", cents("amount"))) == bag(cases)
 
 
 def test_sale_flag_and_discount(spark):
@@ -70,7 +71,8 @@ def test_json_numbers_convert_or_become_null(spark):
 
 def test_only_one_complete_object_counts_as_an_object(spark):
     # Made-up damage of the kinds that cut-off or doubled writes leave behind.
-    broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {}', '{"a": 1}]', '{"a":', "[{}]", "", None]
+    broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {}', '{"a": 1}]', '{"a":']
+    broken += ["[{}]", "", None]
     cases = [("{}", True), (' \t{"a": [1]}\r', True), *((text, False) for text in broken)]
     parsed = json_values.parse_objects(frame(spark, "text string", cases), "text")
 

@@ -23,7 +23,8 @@ def pull(*pages, feed_id=1, on=1, attempt=1, total=None):
     """Responses of one pull. A page is its list of products, their number, or a way to fail."""
     for number, page in enumerate(pages, 1):
         items = [{"sku": attempt}] * page if isinstance(page, int) else page
-        body = json.dumps({"totalPages": total, "products": [] if page == EMPTY else items}, indent=1)
+        answer = {"totalPages": total, "products": [] if page == EMPTY else items}
+        body = json.dumps(answer, indent=1)
         status = 403 if page == ERROR else None if page == TIMEOUT else 200
         if page != LOST:
             yield feed_id, day(on), attempt, number, 2, status, at(on), body
@@ -68,7 +69,8 @@ def test_landed_products_match_their_statement(spark, awkward_folder):
 
 def test_records_keep_every_field_and_value_in_page_order(spark, tmp_path):
     products = [
-        {"sku": "007", "name": 'two\nlines "é"', "salePrice": None, "parcel": {"kg": 0.1, "x": []}},
+        {"sku": "007", "name": 'two\nlines\u2028"é"', "salePrice": None},
+        {"parcel": {"kg": 0.1, "labels": []}},
         None,
         "plain text",
         {"sku": 10**30, "regularPrice": 1e-7},
@@ -93,7 +95,8 @@ def test_a_rerun_replaces_its_own_day_and_a_failed_one_keeps_it(spark, tmp_path)
 
     changed = dict(data_files(root, "feed_*/*/*").items() - before.items())
     assert list(changed) == ["feed_1/dt=2025-12-01/products_2025-12-01.jsonl"]
-    assert bag(manifest(spark, root).read(), "feed_id", "dt", "products", "last_stop_reason") == bag(
+    entries = manifest(spark, root).read()
+    assert bag(entries, "feed_id", "dt", "products", "last_stop_reason") == bag(
         [
             (1, day(1), 1, "http_error"),
             (1, day(2), 2, "empty_page"),
@@ -109,7 +112,8 @@ def test_the_guard_remembers_what_an_earlier_run_landed(spark, tmp_path):
     def land(*pages, attempt):
         land_pulls(log_of(spark, pull(*pages, attempt=attempt)), root, guard=True)
         (entry,) = records(manifest(spark, root).read())
-        assert bag(read_landed(spark, root), "sku") == {(entry["landed_attempt"],): entry["products"]}
+        landed = bag(read_landed(spark, root), "sku")
+        assert landed == {(entry["landed_attempt"],): entry["products"]}
         return entry["landed_attempt"], entry["is_partial"], entry["refused_attempts"]
 
     assert land(2, 2, ERROR, attempt=1) == (1, True, 0)

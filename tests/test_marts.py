@@ -61,7 +61,8 @@ def test_building_again_replaces_only_the_dates_that_have_sales(spark, table):
 def test_refresh_rebuilds_only_dates_with_late_rows_and_only_once(spark, table):
     kpis = table("kpis", KPIS)
     sales = [sale(1), sale(2), sale(3), sale(2, ingested_at=at(5))]
-    tables = inputs(spark, sales, counts=[stock(3, on_hand=4), stock(3, on_hand=7, ingested_at=at(6))])
+    counts = [stock(3, on_hand=4), stock(3, on_hand=7, ingested_at=at(6))]
+    tables = inputs(spark, sales, counts=counts)
     refresh_kpis(*tables, kpis, before=at(5))
     untouched = data_files(kpis.location, f"dt={day(1)}/*.parquet")
 

@@ -86,7 +86,7 @@ def test_salted_join_equals_the_plain_join_and_spreads_the_hot_key(
     assert max(per_task.values()) < per_task.total() / 10
 
 
-def test_null_safe_join_lets_spark_split_a_hot_key_after_an_aggregate(like_a_cluster, skewed, capsys):
+def test_null_safe_join_to_an_aggregate_can_split_a_hot_key(like_a_cluster, skewed, capsys):
     joined = join_null_safe(skewed, skewed.groupBy("key").count(), ["key"])
 
     assert len(joined.collect()) == 60_000
@@ -102,7 +102,8 @@ def test_only_counted_small_sides_are_broadcast(like_a_cluster, skewed, capsys):
 
 def test_upsert_matches_null_keys_keeps_other_repeats_and_can_be_replayed(spark):
     target = frame(spark, "key int, value int", [(1, 1), (1, 1), (2, 1), (2, 1), (None, 1)])
-    updates = frame(spark, "key int, value int, age int", [(1, 9, 2), (1, 99, 1), (3, 9, 1), (None, 9, 1)])
+    rows = [(1, 9, 2), (1, 99, 1), (3, 9, 1), (None, 9, 1)]
+    updates = frame(spark, "key int, value int, age int", rows)
 
     once = upsert(target, updates, ["key"], ["age"])
 

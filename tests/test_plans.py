@@ -64,7 +64,8 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def run(spark, lake):
-    lines = frame(spark, schemas.CATALOG_LINES, [(f"dt={day(1)}/a.jsonl", 1, '{"sku": 1, "name": "N"}')])
+    line = f"dt={day(1)}/a.jsonl", 1, '{"sku": 1, "name": "N"}'
+    lines = frame(spark, schemas.CATALOG_LINES, [line])
     sales = frame(spark, schemas.TRANSACTIONS, [sale(1, 1, 2), sale(2, 1, 3)])
     counts = frame(spark, schemas.INVENTORY, [])
     return lambda **more: run_incremental(lines, sales, counts, lake, "2025-12-02T03:00", **more)

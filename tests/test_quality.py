@@ -15,10 +15,7 @@ from tillhouse.sources.stage import read_stage
 
 def verdicts_by_hand(rule, table):
     """Whether each checked row passes, or None for a rule that cannot be applied."""
-
-    def numeric(name):
-        return name in table.schema.names and table[name].type in (pa.int32(), pa.int64(), pa.float64())
-
+    numeric = {f.name for f in table.schema if f.type in (pa.int32(), pa.int64(), pa.float64())}
     column, other, allowed = rule["column_name"], rule["other_column"], rule["allowed_values"]
     if column not in table.schema.names:
         return None
@@ -30,12 +27,13 @@ def verdicts_by_hand(rule, table):
         case "unique":
             counts = Counter(values)
             return [counts[value] == 1 for value in values]
-        case "between" if numeric(column):
+        case "between" if column in numeric:
             low = -inf if rule["min_value"] is None else rule["min_value"]
             high = inf if rule["max_value"] is None else rule["max_value"]
             return [low <= value <= high for value in values]
-        case "not_above" if numeric(column) and numeric(other):
-            return [a <= b for a, b in zip(everything, table[other].to_pylist()) if None not in (a, b)]
+        case "not_above" if {column, other} <= numeric:
+            pairs = zip(everything, table[other].to_pylist())
+            return [a <= b for a, b in pairs if None not in (a, b)]
         case "in_set" if table[column].type == pa.string() and allowed is not None:
             return [value in allowed for value in values]
     return None

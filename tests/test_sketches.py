@@ -71,10 +71,12 @@ def assert_overlaps_are_right(result, ranges):
 
 
 def test_overlap_of_huge_and_tiny_ranges(spark):
-    spans = [(0, 30_000), (20_000, 50_000), (45_000, 75_000), (0, 30_000), (0, 6000), (29_990, 30_010)]
-    spans += [(-1, 0), (-5, 0), (-3, 0), (-15, 0), (-85, 0), (-17, 0), (-900, -800)]
-    sales = frame(spark, "store_id int, low bigint, high bigint", [(n, *s) for n, s in enumerate(spans)])
-    sales = sales.selectExpr("store_id", "explode(sequence(low, high - 1)) AS sku", "1 AS quantity")
+    spans = [(0, 30_000), (20_000, 50_000), (45_000, 75_000), (0, 30_000), (0, 6000)]
+    spans += [(29_990, 30_010), (-1, 0), (-5, 0), (-3, 0), (-15, 0)]
+    spans += [(-85, 0), (-17, 0), (-900, -800)]
+    rows = [(store_id, *span) for store_id, span in enumerate(spans)]
+    stores = frame(spark, "store_id int, low bigint, high bigint", rows)
+    sales = stores.selectExpr("store_id", "explode(sequence(low, high - 1)) sku", "1 quantity")
 
     ranges = {store_id: set(range(*span)) for store_id, span in enumerate(spans)}
     assert_overlaps_are_right(sketches.store_overlap(sales), ranges)
@@ -89,6 +91,6 @@ def test_overlap_ignores_returns_and_repeats(spark, awkward_folder, data):
 
 
 def test_a_member_of_every_set_pairs_none_of_them(spark):
-    members = spark.range(3000).selectExpr("id div 10 AS owner", "if(id % 10 = 0, -1, id) AS member")
+    members = spark.range(3000).selectExpr("id div 10 AS owner", "if(id % 10 = 0, -1, id) AS item")
 
     assert sampled_overlaps(members, members.groupBy("owner").count(), 0.2).isEmpty()

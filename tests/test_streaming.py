@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql
 from tests.rows import Stop, at, bag, data_files, day, frame, kpi, sale, stock
 from tillhouse import schemas
+from tillhouse.operators import running
 from tillhouse.queries import queries_of
 from tillhouse.sinks.table import Table
 from tillhouse.sources.replay import Replay
@@ -50,6 +51,16 @@ def test_a_stream_stopped_after_each_write_still_matches_its_statement(
     assert_matches_sql(result, statement("streaming", name), awkward_folder)
 
 
+def test_low_stock_alerts_are_the_same_when_busy_shelves_are_split(
+    spark, awkward_folder, monkeypatch
+):
+    monkeypatch.setattr(running, "LONG_GROUP_ROWS", 0)
+
+    result = queries.stream_low_stock_alerts(spark, awkward_folder)
+
+    assert_matches_sql(result, statement("streaming", "stream_low_stock_alerts"), awkward_folder)
+
+
 def replay_of(spark, schema, *batches):
     rows = [{**row, "batch": number} for number, batch in enumerate(batches) for row in batch]
     return Replay(frame(spark, schemas.schema(schema, batch=schemas.INT), rows), F.col("batch"))
@@ -97,7 +108,8 @@ def test_a_late_sale_joins_two_sessions_across_midnight(spark, table):
     def sold(hour):
         return sale(ts=at(1, hour), ingested_at=at(3))
 
-    sales = replay_of(spark, schemas.TRANSACTIONS, [sold(23.75), sold(24.75), sold(26)], [sold(24.25)])
+    batches = [sold(23.75), sold(24.75), sold(26)], [sold(24.25)]
+    sales = replay_of(spark, schemas.TRANSACTIONS, *batches)
     sessions = table("sessions", trading.SESSIONS)
 
     while sales.deliver():

@@ -66,7 +66,10 @@ def test_merge_can_be_repeated_and_leaves_other_dates_untouched(spark, table):
     loaded = [kpi(1, 1), kpi(2, 1, ingested_at=at(9)), kpi(2, None), kpi(2, None), kpi(2, 2)]
     warehouse.replace(frame(spark, WAREHOUSE_KPIS, loaded))
     untouched = data_files(warehouse.location, f"dt={day(1)}/*.parquet")
-    files = {"a": [kpi(2, 1, 5, ingested_at=at(4)), kpi(2, None, 9)], "b": [kpi(2, 1), kpi(2, None, 6)]}
+    files = {
+        "a": [kpi(2, 1, 5, ingested_at=at(4)), kpi(2, None, 9)],
+        "b": [kpi(2, 1), kpi(2, None, 6)],
+    }
 
     for _ in range(2):
         merge_into(staged_files(spark, files), warehouse)

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +34,14 @@ def curate(lines: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
     return _completed(raw_products(lines), ingested_at).select(*schemas.PRODUCTS.names)
 
 
-def curate_folder(folder: str, target: Table, ingested_at: datetime | None = None) -> int:
-    """Curate all files below ``folder``, replacing their dates in ``target``; return the row count.
+def curate_folder(
+    folder: str, target: Table, ingested_at: datetime | None = None, since: date | None = None
+) -> int:
+    """Curate the files below ``folder``, replacing their dates in ``target``; return the row count.
 
-    Lines of files without a valid date are kept under a null ``dt``.
+    Without ``since``, all files are read, and those without a valid date get a null ``dt``.
     """
-    rows = target.replace(curate(read_lines(target.spark, folder), ingested_at)).rows
+    rows = target.replace(curate(read_lines(target.spark, folder, since), ingested_at)).rows
     log.info("curated %d rows into %s", rows, target.location)
     return rows
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.pulls import PAGE_CAP, audit_pulls
 from tillhouse.catalog.records import raw_products
+from tillhouse.functions import json_values
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.days import days_in
 from tillhouse.operators.upsert import upsert
@@ -33,7 +34,7 @@ MANIFEST = schema(
 
 
 def manifest(spark: SparkSession, root: str) -> Table:
-    """Per feed and day: what is landed and where, whether it is partial, how the last pull ended."""
+    """Per feed and day: what is landed where, whether it is partial, how the last pull ended."""
     return Table(spark, f"{root}/_manifest", MANIFEST)
 
 
@@ -132,7 +133,7 @@ def _files(responses: DataFrame, chosen: DataFrame, page_cap: int) -> DataFrame:
         F.slice("pages.body", 1, F.col("pages_kept")),
         lambda body: F.variant_get(F.parse_json(body), "$.products", "array<variant>"),
     )
-    lines = F.transform(F.flatten(products), lambda item: F.coalesce(F.to_json(item), F.lit("null")))
+    lines = F.transform(F.flatten(products), json_values.to_line)
     return pulls.join(chosen.withColumnRenamed("landed_attempt", "attempt"), PULL).select(
         "path", lines.alias("lines")
     )

@@ -32,7 +32,11 @@ def newest_values(products: DataFrame, *columns: str) -> DataFrame:
 
 
 def _listing_period() -> list[Column]:
-    return [F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"), F.expr("count(*) snapshots")]
+    return [
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+        F.count("*").alias("snapshots"),
+    ]
 
 
 def sku_register(products: DataFrame) -> DataFrame:

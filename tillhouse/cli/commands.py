@@ -2,6 +2,9 @@
 
 import os
 from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.catalog import curation, history, sampling
@@ -55,10 +58,10 @@ def land(job: Job) -> None:
     land_pulls(job.read("responses"), job.landing, job.page_cap, guard=job.guard)
 
 
-@command("landing target name")
+@command("landing since target name")
 def curate(job: Job) -> None:
     """Curate every landed line into the product table."""
-    curation.curate_folder(job.landing, job.table(schemas.PRODUCTS))
+    curation.curate_folder(job.landing, job.table(schemas.PRODUCTS), since=job.since)
 
 
 @command("landing target name quarantine")
@@ -69,12 +72,12 @@ def curate_screened(job: Job) -> None:
     curation.curate_screened(lines, job.table(schemas.PRODUCTS), quarantine)
 
 
-@command("products date target name")
+@command("products since target name")
 def merge_history(job: Job) -> None:
-    """Merge the snapshots from a date on into the product version history."""
-    products = job.read("products")
+    """Merge catalog snapshots into the product version history."""
+    products = job.read("products").where(F.col("dt") >= (job.since or date.min))
     versions = job.table(history.VERSIONS, history.VERSIONS_PARTITIONING)
-    history.merge_snapshots(products.where(products.dt >= job.date), versions)
+    history.merge_snapshots(products, versions)
 
 
 @command("products date seed target name")
@@ -179,7 +182,8 @@ def run_full(job: Job) -> None:
 @command("landing transactions inventory since until lakehouse run-id stop-after retry-delay")
 def run_incremental(job: Job) -> None:
     """Curate, build the KPIs, validate them and merge them into the warehouse; can be resumed."""
-    inputs = read_lines(job.spark, job.landing), job.read("transactions"), job.read("inventory")
+    lines = read_lines(job.spark, job.landing, job.since)
+    inputs = lines, job.read("transactions"), job.read("inventory")
     lake = daily.Lakehouse(job.spark, job.lakehouse)
     daily.run_incremental(*inputs, lake, job.run_id, job.stop_after, job.policy())
 

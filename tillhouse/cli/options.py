@@ -46,8 +46,8 @@ def _optional(text: str, default: Any = None, **more: Any) -> dict[str, Any]:
 
 OPTIONS = {
     **{name: _required(text) for name, (_, text) in _INPUTS.items()},
-    "since": _optional("use sales and stock from this date on", type=date.fromisoformat),
-    "until": _optional("use sales and stock up to this date", type=date.fromisoformat),
+    "since": _optional("work on the days from this date on", type=date.fromisoformat),
+    "until": _optional("work on sales and stock up to this date", type=date.fromisoformat),
     "landing": _required("folder of landed JSON-lines files"),
     "stage": _required("folder of exported KPI files"),
     "target": _required("folder to write to"),

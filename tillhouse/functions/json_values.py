@@ -77,3 +77,11 @@ def json_type(value: Column | str) -> Column:
     by_prefix = constant(names, "map<string, string>")
     prefix = F.substring(F.schema_of_variant(value), 1, 4)
     return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
+
+
+def to_line(value: Column) -> Column:
+    """A variant as JSON text in which no reader will find a line break."""
+    text = F.coalesce(F.to_json(value), F.lit("null"))
+    for separator in "\u0085\u2028\u2029":
+        text = F.replace(text, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
+    return text

@@ -55,7 +55,8 @@ def transfer_plan(
     stock = F.greatest(available(), F.lit(0))
     stores = (
         today.where(available().isNotNull())
-        .withColumns({"needs": stock < minimum, "size": F.greatest(minimum - stock, stock - reserve)})
+        .withColumn("needs", stock < minimum)
+        .withColumn("size", F.greatest(minimum - stock, stock - reserve))
         .where("size > 0")
     )
     needs, size = F.col("needs"), F.col("size")

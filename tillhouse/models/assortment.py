@@ -8,6 +8,7 @@ from tillhouse.operators.similarity import sampled_overlaps
 from tillhouse.sales.facts import purchases
 from tillhouse.sales.sketches import PEER_OVERLAP
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 
 _STORE_SKU = ["store_id", "sku"]
 
@@ -18,7 +19,7 @@ _RANKS_PER_ROW = 10_000
 
 
 def recommend(ranges: DataFrame, picks: int = 10, neighbours: int = 10) -> DataFrame:
-    """Each store's best ``picks`` among the SKUs that only others sell, from distinct store-SKU rows.
+    """From distinct rows of store and SKU, each store's best ``picks`` among the SKUs it lacks.
 
     A SKU's score is the weighted share of the store's nearest neighbours that sell it, plus a
     little for being widely sold. SKUs that no neighbour sells thus rank by popularity alone, and
@@ -74,5 +75,5 @@ def _first_places(stores: DataFrame, depth: Column) -> DataFrame:
         "start", F.expr(f"explode(sequence(1, depth, {_RANKS_PER_ROW}))")
     )
     places = F.expr(f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth)))")
-    tasks = int(stores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(stores.sparkSession)
     return pieces.repartition(tasks, "store_id", "start").select("store_id", places.alias("row_no"))

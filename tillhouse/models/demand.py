@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
+from math import ceil
 from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,14 +63,17 @@ def forecast_week(
     as one seldom announces another.
     """
     bought = F.when(F.col("quantity") > 0, F.col("quantity"))
-    calendar = transactions.groupBy("dt").agg(F.count(bought), F.sum(bought)).collect()
+    days = transactions.groupBy("dt").agg(F.count(bought).alias("n"), F.sum(bought).alias("units"))
+    calendar = days.collect()
     if start is None:
-        start = max((day for day, _, _ in calendar), default=date.today()) - timedelta(WEEK - 1)
-    past = [((start - day).days, rows, units) for day, rows, units in calendar if day < start and rows]
-    profile = _weekday_profile({age: rows for age, rows, _ in past})
-    mean_quantity = sum(units for *_, units in past) / max(sum(rows for _, rows, _ in past), 1)
+        start = max((day.dt for day in calendar), default=date.today()) - timedelta(WEEK - 1)
+    past = [day for day in calendar if day.dt < start and day.n]
+    mean_quantity = sum(day.units for day in past) / max(sum(day.n for day in past), 1)
+    sales_by_age = {(start - day.dt).days: day.n for day in past}
+    profile = _weekday_profile(sales_by_age)
     decay = 0.5 ** (1 / half_life_days)
-    ages = range(1, max((age for age, _, _ in past), default=1) + 1)
+    # The weighted units of a pair whose level is 1, by which every pair's are divided.
+    ages = range(1, max(sales_by_age, default=1) + 1)
     exposure = sum(decay**age * profile[-age % WEEK] for age in ages)
 
     offset = F.col("offset")
@@ -101,18 +105,25 @@ def forecast_week(
 
 def forecast_errors(forecast: DataFrame) -> ForecastErrors:
     """Measure and log how far a :func:`forecast_week` and the naive forecast were off."""
-    squares = (F.pow(F.col(c) - F.col("actual_units"), 2) for c in ("forecast_units", "naive_units"))
-    errors = ForecastErrors(*forecast.agg(*(F.sqrt(F.avg(square)) for square in squares)).first())
+
+    def error(column: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col(column) - F.col("actual_units"), 2)))
+
+    errors = ForecastErrors(*forecast.agg(error("forecast_units"), error("naive_units")).first())
     log.info("%s", errors)
     return errors
 
 
-def _weekday_profile(rows_by_age: dict[int, int]) -> list[float]:
-    """How busy each of the next seven days is, 1 on average; the median week ignores holidays."""
+def _weekday_profile(sales_by_age: dict[int, int]) -> list[float]:
+    """How busy each of the next seven days is, 1 on average, from the sales so many days before.
+
+    A weekday's share is its median over the past weeks, which leaves out holidays.
+    """
+    if max(sales_by_age, default=0) < WEEK:
+        return [1.0] * WEEK
     weeks = [
-        [rows_by_age.get(WEEK * weeks_back - day, 0) for day in range(WEEK)]
-        for weeks_back in {-(-age // WEEK) for age in rows_by_age}
+        [sales_by_age.get(WEEK * weeks_back - day, 0) + 1 for day in range(WEEK)]
+        for weeks_back in {ceil(age / WEEK) for age in sales_by_age}
     ]
-    complete = weeks if max(rows_by_age, default=0) >= WEEK else [[1] * WEEK]
-    shares = [median((week[day] + 1) / (sum(week) + WEEK) for week in complete) for day in range(WEEK)]
+    shares = [median(week[day] / sum(week) for week in weeks) for day in range(WEEK)]
     return [share / fmean(shares) for share in shares]

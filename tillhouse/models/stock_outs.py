@@ -42,7 +42,7 @@ def stock_out_risk(
 
 
 def _examples(inventory: DataFrame, transactions: DataFrame, lead_days: int) -> DataFrame:
-    """Stocked positions with their outcome, described by counts up to the day and sales before it."""
+    """Stocked positions and their outcome, described by counts up to the day and earlier sales."""
     by_day = Window.partitionBy(*PAIR).orderBy("day_no")
     before = by_day.rangeBetween(-LOOKBACK_DAYS, -1)
     until_today = by_day.rangeBetween(-LOOKBACK_DAYS, 0)

@@ -1,16 +1,19 @@
 """Joins for null keys, hot keys and sides of unknown size."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 HOT_KEYS = 32
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast of narrow rows that were counted; beyond the limit, leave them to shuffle."""
+    """Hint a broadcast of narrow rows that were counted; beyond the limit they are shuffled."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
 
 
@@ -33,22 +36,30 @@ def busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.orderBy(F.desc("count"), "key").limit(HOT_KEYS)
 
 
-def salt(
-    spread: DataFrame, repeated: DataFrame, keys: Sequence[str], hot: Column, by: Column, name: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give both sides of a join the extra key ``name``, which splits hot keys over all partitions.
+@dataclass(frozen=True)
+class Salting:
+    """An extra join key, ``column``, that splits each hot key ``ways`` ways.
 
-    ``hot`` is an array of hashes from :func:`busiest_keys`. A row of such a key gets one salt,
-    chosen by the integer ``by``, on the ``spread`` side and every salt on the ``repeated`` side.
-    Which keys count as hot changes the balance of the work and never the result.
+    ``hot`` is an array of hashes from :func:`busiest_keys`. One side of the join is spread and the
+    other repeated. Which keys count as hot changes the balance of the work and never the result.
     """
-    salts = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.array_contains(hot, F.xxhash64(*keys)), salts).otherwise(1)
-    every_salt = F.expr(f"explode(sequence(0, {name} - 1))")
-    return (
-        spread.withColumn(name, F.pmod(by, ways).cast("int")),
-        repeated.withColumn(name, ways).withColumn(name, every_salt),
-    )
+
+    keys: Sequence[str]
+    hot: Column
+    ways: int
+    column: str = "_salt"
+
+    def spread(self, rows: DataFrame, by: Column) -> DataFrame:
+        """Give each row one salt, chosen by the integer ``by``."""
+        return rows.withColumn(self.column, F.pmod(by, self._salts()).cast("int"))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Give each row every salt that its key can have."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(self.column) - 1))
+        return rows.withColumn(self.column, self._salts()).withColumn(self.column, every_salt)
+
+    def _salts(self) -> Column:
+        return F.when(F.array_contains(self.hot, F.xxhash64(*self.keys)), self.ways).otherwise(1)
 
 
 def salted_join(
@@ -66,5 +77,6 @@ def salted_join(
     """
     busiest = busiest_keys(facts if hot_in is None else hot_in, keys)
     hot = busiest.agg(F.collect_list("key")).scalar()
-    facts, lookup = salt(facts, lookup, keys, hot, spread_by, "_salt")
-    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
+    salting = Salting(keys, hot, shuffle_partitions(facts.sparkSession))
+    spread = salting.spread(facts, spread_by)
+    return spread.join(salting.repeat(lookup), [*keys, salting.column], how).drop(salting.column)

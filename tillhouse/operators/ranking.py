@@ -59,7 +59,8 @@ def number_rows(
         }
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = ranged.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_range").select(
+    shifted = ranged.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_range")
+    numbered = shifted.select(
         *rows.columns,
         (F.col("row_no") + F.row_number().over(so_far)).alias("row_no"),
         (F.col("running_total") + F.sum("_amount").over(so_far)).alias("running_total"),

@@ -23,9 +23,8 @@ def sampled_overlaps(members: DataFrame, sizes: DataFrame, jaccard: float) -> Da
     in both samples. It then ignores the commonest members of its sample, fewer than it must share
     with a similar set. That keeps a member which every set has from pairing them all up.
     """
-    samples = materialize(
-        top_per_group(members.toDF("id", "member"), ["id"], [F.xxhash64("member")], SAMPLE_SIZE, "n")
-    )
+    members = members.toDF("id", "member")
+    samples = materialize(top_per_group(members, ["id"], [F.xxhash64("member")], SAMPLE_SIZE, "n"))
     holders = samples.groupBy("member").agg(F.count("*").alias("holders")).where("holders > 1")
     ignored = F.least(F.ceil(F.col("size") * jaccard - 1e-9) - 1, F.lit(_MOST_IGNORED))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "member")
@@ -35,11 +34,11 @@ def sampled_overlaps(members: DataFrame, sizes: DataFrame, jaccard: float) -> Da
         .join(sizes.toDF("id", "size").withColumn("ignored", ignored), "id")
         .where("place > ignored")
         .withColumn("blocks", F.ceil(F.col("holders") / _BLOCK_SIZE))
+        .withColumn("holder", F.struct("id", "size", "ignored"))
     )
     # The holders of a member meet block by block, so that no one task has to pair all of them.
-    facts = "struct(id, size, ignored)"
-    left = probes.selectExpr("member", "pmod(xxhash64(id), blocks) AS block", f"{facts} AS x")
-    right = probes.selectExpr("member", "explode(sequence(0, blocks - 1)) AS block", f"{facts} AS y")
+    left = probes.selectExpr("member", "pmod(xxhash64(id), blocks) AS block", "holder AS x")
+    right = probes.selectExpr("member", "explode(sequence(0, blocks - 1)) AS block", "holder AS y")
     met = left.join(right, ["member", "block"]).where("x.id < y.id")
     pairs = met.selectExpr(
         "x.id AS a",

@@ -54,12 +54,16 @@ def run_full(
     again; to restate days, use :func:`run_incremental`.
     """
 
+    def curate() -> int:
+        first_pull = min(days_in(responses), default=None)
+        return curate_folder(lake.landing, lake.products, since=first_pull)
+
     def mart() -> int:
         return build_kpis(transactions, lake.products.read(), inventory, lake.kpis, match).rows
 
     stages = [
         Stage("land", lambda: land_pulls(responses, lake.landing, page_cap)),
-        Stage("curate", lambda: curate_folder(lake.landing, lake.products)),
+        Stage("curate", curate),
         Stage("mart", mart),
         Stage("load", lambda: copy_into(lake.kpis.location, lake.warehouse)),
     ]
@@ -100,7 +104,8 @@ def run_incremental(
         Stage("validate", validate),
         Stage("merge", merge),
     ]
-    return _run_alone(lake, stages, policy, lake.root / "_runs" / quote(run_id, safe=""), stop_after)
+    progress = lake.root / "_runs" / quote(run_id, safe="")
+    return _run_alone(lake, stages, policy, progress, stop_after)
 
 
 def _run_alone(

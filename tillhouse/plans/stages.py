@@ -54,7 +54,7 @@ def run_stages(
     progress: SharedPath | None = None,
     stop_after: str | None = None,
 ) -> list[Outcome]:
-    """Run the stages up to ``stop_after``, or all; raise :class:`RunFailed` at the first that fails.
+    """Run the stages up to ``stop_after``, or all; raise :class:`RunFailed` if one fails.
 
     Each finished stage is recorded in the ``progress`` folder and skipped when that is used again.
     """

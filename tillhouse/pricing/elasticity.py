@@ -1,39 +1,96 @@
-"""How strongly demand responds to price."""
+"""How strongly demand responds to price.
 
-from pyspark.sql import DataFrame
+Both estimates give each SKU an intercept of its own: a product is compared with itself on other
+days, never with a dearer or more popular one.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.snapshots import listed, newest_values
+from tillhouse.functions.constants import constant
+from tillhouse.functions.money import sum_or_zero
+from tillhouse.operators.days import all_days
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.sales.facts import purchases, sales_totals, summed
+from tillhouse.scratch import materialize
 
+ASSUMED_ELASTICITY = -1.5
 
-def price_response(products: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per category, the sums ``sxy`` and ``sxx`` for regressing log units on log price.
+_CANDIDATES = [-tenths / 10 for tenths in range(1, 51)]
+# One over the variance expected of the chain about the assumption, and of categories about it.
+_ASSUMPTION_WEIGHT = 0.2
+_CHAIN_WEIGHT = 4.0
 
-    They are taken about each SKU's own means, which is least squares with an intercept per SKU:
-    a product is compared with itself on other days, never with a dearer or more popular one.
-    """
-    prices = listed(products).where("sale_price > 0").groupBy("sku", "dt")
-    observations = prices.agg(F.max("sale_price").alias("price")).join(
-        sales_totals(purchases(transactions), "sku", "dt"), ["sku", "dt"]
-    )
-    skus = observations.groupBy("sku").agg(
+
+def price_elasticity(products: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per category, the least-squares slope of log units on log price over the days with sales."""
+    days = _priced_days(products, transactions, "inner")
+    skus = days.groupBy("sku").agg(
         F.count("*").alias("observations"),
         (F.min("price") < F.max("price")).alias("repriced"),
         F.regr_sxy(F.log("units_sold"), F.log("price")).alias("sxy"),
         F.regr_sxx(F.log("units_sold"), F.log("price")).alias("sxx"),
     )
+    slope = F.round(F.try_divide(F.sum("sxy"), F.sum("sxx")), 8)
     return (
         skus.where("repriced")
         .join(newest_values(products, "category"), "sku")
         .groupBy("category")
-        .agg(F.count("*").alias("sku_count"), *summed("observations", "sxy", "sxx"))
+        .agg(F.count("*").alias("sku_count"), *summed("observations"), slope.alias("elasticity"))
     )
 
 
-def price_elasticity(products: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per category, the percent change in daily units that goes with a one percent higher price."""
-    slope = F.round(F.try_divide("sxy", "sxx"), 8)
-    return price_response(products, transactions).select(
-        "category", "sku_count", "observations", slope.alias("elasticity")
+def with_elasticity(rows: DataFrame, products: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add to rows that have a ``category`` the ``elasticity`` to set their prices by.
+
+    This is a Poisson regression of daily units on log price. It counts the days on which nothing
+    sold; logarithms have to leave those out, and with them much of how a slow seller responds. A
+    category with little evidence leans on the whole chain, and the chain on an assumption.
+    """
+    fits = materialize(_log_likelihoods(products, transactions))
+
+    def likeliest(expected: Column, weight: float) -> Column:
+        plausibility = F.col("fit") - weight / 2 * F.pow(F.col("elasticity") - expected, 2)
+        return F.max_by("elasticity", plausibility)
+
+    assumed = F.lit(ASSUMED_ELASTICITY)
+    overall = fits.groupBy("elasticity").agg(*summed("fit"))
+    chain = F.coalesce(overall.agg(likeliest(assumed, _ASSUMPTION_WEIGHT)).scalar(), assumed)
+    categories = (
+        fits.withColumn("chain", chain)
+        .groupBy("category")
+        .agg(likeliest(F.col("chain"), _CHAIN_WEIGHT).alias("elasticity"))
     )
+    joined = join_null_safe(rows, categories, ["category"], "left")
+    return joined.withColumn("elasticity", F.coalesce("elasticity", chain))
+
+
+def _log_likelihoods(products: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per category and candidate ``elasticity``, the ``fit`` of how units fell on the prices."""
+    trading = F.array_contains(all_days(transactions), F.col("dt"))
+    levels = (
+        _priced_days(products, transactions, "left")
+        .where(trading)
+        .groupBy("sku", "price")
+        .agg(F.count("*").alias("days"), sum_or_zero("units_sold").alias("units"))
+        .withColumn("prices", F.count("*").over(Window.partitionBy("sku")))
+    )
+    rate = F.pow("price", "elasticity")
+    fit = F.sum(F.col("units") * F.log(rate)) - F.sum("units") * F.log(F.sum(F.col("days") * rate))
+    return (
+        levels.where("prices > 1")
+        .join(newest_values(products, "category"), "sku")
+        .withColumn("elasticity", F.explode(constant(_CANDIDATES, "array<double>")))
+        .groupBy("sku", "category", "elasticity")
+        .agg(fit.alias("fit"))
+        .groupBy("category", "elasticity")
+        .agg(*summed("fit"))
+    )
+
+
+def _priced_days(products: DataFrame, transactions: DataFrame, how: str) -> DataFrame:
+    """Each SKU's greatest positive ``price`` per snapshot date, joined to that day's purchases."""
+    days = listed(products).where("sale_price > 0").groupBy("sku", "dt")
+    prices = days.agg(F.max("sale_price").alias("price"))
+    return prices.join(sales_totals(purchases(transactions), "sku", "dt"), ["sku", "dt"], how)

@@ -6,19 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.snapshots import daily_values
+from tillhouse.functions.constants import constant
 from tillhouse.inventory.planning import DEMAND_DAYS, replenishment_needs
 from tillhouse.operators.days import last_day
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.pricing.elasticity import price_response
+from tillhouse.pricing.elasticity import with_elasticity
 
 DISCOUNT_STEPS = (0, 5, 10, 15, 20, 25, 30, 40, 50, 60, 70)
 
-# A category whose prices have hardly varied is assumed to respond like this. The weight is in the
-# unit of sxx and equals about twenty days at ten percent from the usual price.
-ASSUMED_ELASTICITY = -1.5
-ASSUMED_WEIGHT = 0.2
-ELASTICITY_RANGE = (-5.0, -0.1)
-
 
 def markdown_plan(
     transactions: DataFrame,
@@ -35,62 +30,60 @@ def markdown_plan(
     revenue of all is, and ``clears_stock`` is false. A pair without recent sales is credited with
     half a unit, as a rate of zero could not tell the steps apart.
     """
-    catalog = _catalog(products, last_day(inventory))
-    catalog = join_null_safe(catalog, price_response(products, transactions), ["category"], "left")
-    learned = (F.expr("nvl(sxy, 0)") + ASSUMED_WEIGHT * ASSUMED_ELASTICITY) / (
-        F.expr("nvl(sxx, 0)") + ASSUMED_WEIGHT
-    )
-    steepest, flattest = (F.lit(bound) for bound in ELASTICITY_RANGE)
-    stock = join_null_safe(replenishment_needs(inventory, transactions), catalog, ["sku"]).select(
-        "sku",
-        "store_id",
-        "category",
-        "available",
-        (F.greatest("units_28d", F.lit(0.5)) / DEMAND_DAYS).alias("daily_units"),
-        F.round(F.least(F.greatest(learned, steepest), flattest), 6).alias("elasticity"),
-        F.col("sale_price").alias("current_price"),
-        F.coalesce(F.round("recent_price", 8), "sale_price").alias("recent_price"),
-    )
+    catalog = with_elasticity(_prices(products, last_day(inventory)), products, transactions)
+    stock = join_null_safe(replenishment_needs(inventory, transactions), catalog, ["sku"])
+    modelled = stock.withColumn("daily_units", F.greatest("units_28d", F.lit(0.5)) / DEMAND_DAYS)
 
     def demand(price: Column) -> Column:
-        return horizon_days * F.col("daily_units") * F.pow(price / F.col("recent_price"), "elasticity")
+        response = F.pow(price / F.col("recent_price"), "elasticity")
+        return horizon_days * F.col("daily_units") * response
 
     def option(pct: Column) -> Column:
-        price = F.greatest(F.round(F.col("current_price") * (100 - pct) / 100, 2), F.lit(0.01))
+        price = F.greatest(F.rint(F.col("current_price") * (100 - pct)), F.lit(1)) / 100
         units = F.least(demand(price), "available")
+        # Options compare field by field, so the order of the fields is the order of preference.
         return F.struct(
             (units >= F.col("available")).alias("clears_stock"),
-            F.round(price * units, 2).alias("expected_revenue"),
-            price.alias("markdown_price"),
-            pct.alias("discount_pct"),
-            units.alias("expected_units"),
+            F.round(price * units, 2).alias("revenue"),
+            price.alias("price"),
+            pct.alias("pct"),
+            units.alias("units"),
         )
 
     unchanged = demand(F.col("current_price"))
-    planned = stock.where(F.col("available") > unchanged).withColumns(
-        {
-            "revenue_without_markdown": F.round(F.col("current_price") * unchanged, 2),
-            "best": F.array_max(F.transform(F.lit(list(discount_steps)), option)),
-        }
-    )
+    best = F.array_max(F.transform(constant(discount_steps, "array<int>"), option))
+    planned = modelled.where(F.col("available") > unchanged).withColumn("best", best)
     return planned.select(
-        *stock.drop("recent_price").columns,
-        "best.discount_pct",
-        "best.markdown_price",
-        "best.expected_units",
-        "best.expected_revenue",
-        "revenue_without_markdown",
+        "sku",
+        "store_id",
+        "category",
+        "counted_dt",
+        "available",
+        "daily_units",
+        "elasticity",
+        "current_price",
+        F.col("best.pct").alias("discount_pct"),
+        F.col("best.price").alias("markdown_price"),
+        F.col("best.units").alias("expected_units"),
+        F.col("best.revenue").alias("expected_revenue"),
+        F.round(F.col("current_price") * unchanged, 2).alias("revenue_without_markdown"),
         "best.clears_stock",
     )
 
 
-def _catalog(products: DataFrame, today: Column) -> DataFrame:
+def _prices(products: DataFrame, today: Column) -> DataFrame:
     """Each priced SKU's category, its last positive price and its mean price of the last weeks."""
     price = F.when(F.col("sale_price") > 0, F.col("sale_price"))
-    days = daily_values(products, "sale_price", "category").withColumn("age", F.datediff(today, "dt"))
-    skus = days.groupBy("sku").agg(
-        F.max_by("category", "dt").alias("category"),
-        F.max_by(price, F.when(price.isNotNull(), F.col("dt"))).alias("sale_price"),
-        F.avg(F.when(F.col("age").between(1, DEMAND_DAYS), price)).alias("recent_price"),
+    current = F.max_by(price, F.when(price.isNotNull(), F.col("dt")))
+    recent = F.round(F.avg(F.when(F.col("age").between(1, DEMAND_DAYS), price)), 8)
+    return (
+        daily_values(products, "sale_price", "category")
+        .withColumn("age", F.datediff(today, "dt"))
+        .groupBy("sku")
+        .agg(
+            F.max_by("category", "dt").alias("category"),
+            current.alias("current_price"),
+            F.coalesce(recent, current).alias("recent_price"),
+        )
+        .where("recent_price > 0")
     )
-    return skus.where("sale_price IS NOT NULL")

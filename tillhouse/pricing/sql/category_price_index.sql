@@ -1,7 +1,10 @@
 WITH {{snapshot_dates}},
 {{sku_categories}},
 prices AS (
-    SELECT sku, dt, max(sale_price) AS price FROM product_snapshots WHERE sale_price > 0 GROUP BY ALL
+    SELECT sku, dt, max(sale_price) AS price
+    FROM product_snapshots
+    WHERE sale_price > 0
+    GROUP BY ALL
 ),
 sku_days AS (
     SELECT *, unnest((SELECT list(d) FROM snapshot_dates d), recursive := true) FROM sku_categories

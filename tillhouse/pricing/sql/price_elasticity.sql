@@ -1,6 +1,9 @@
 WITH {{sku_categories}},
 prices AS (
-    SELECT sku, dt, max(sale_price) AS price FROM product_snapshots WHERE sale_price > 0 GROUP BY ALL
+    SELECT sku, dt, max(sale_price) AS price
+    FROM product_snapshots
+    WHERE sale_price > 0
+    GROUP BY ALL
 ),
 demand AS (
     SELECT sku, dt, sum(quantity) AS units FROM store_transactions WHERE quantity > 0 GROUP BY ALL

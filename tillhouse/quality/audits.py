@@ -7,17 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.snapshots import listed
-from tillhouse.functions.calendar import DAY, HOUR, MICROS, micros_between, utc_midnight
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.operators.as_of import in_force
-from tillhouse.operators.days import fill_days, first_day, last_day
 from tillhouse.operators.joins import join_null_safe, salted_join
 from tillhouse.sales.facts import current_transactions, sales_totals
 from tillhouse.schemas import GRAIN
 
-# A day's rows are due by 06:00 UTC of the next day.
-DUE_AFTER_SECONDS = DAY + 6 * HOUR
-
 MEASURES = {
     "product_snapshots": ["regular_price", "sale_price", "discount_pct"],
     "store_inventory": ["stock_on_hand", "stock_reserved"],
@@ -51,37 +46,6 @@ def referential_gaps(
     )
 
 
-def feed_completeness(transactions: DataFrame, inventory: DataFrame) -> DataFrame:
-    """For every store and calendar day, whether its sales and stock arrived, and in time.
-
-    A day is ``late`` if more than a tenth of its rows came after they were due.
-    """
-    columns = ["store_id", "dt", "ingested_at"]
-    arrivals = transactions.select(*columns, F.lit(True).alias("is_sale")).union(
-        inventory.select(*columns, F.lit(False))
-    )
-    is_late = micros_between(utc_midnight("dt"), "ingested_at") >= DUE_AFTER_SECONDS * MICROS
-    counts = {
-        "transaction_rows": F.count_if("is_sale"),
-        "inventory_rows": F.count_if(~F.col("is_sale")),
-        "late_rows": F.count_if(is_late),
-    }
-    arrived = arrivals.groupBy("store_id", "dt").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        F.max("ingested_at").alias("last_ingested_at"),
-    )
-    all_rows = F.col("transaction_rows") + F.col("inventory_rows")
-    status = (
-        F.when(all_rows == 0, "missing")
-        .when(F.col("transaction_rows") == 0, "no_sales")
-        .when(F.col("inventory_rows") == 0, "no_inventory")
-        .when(F.col("late_rows") * 10 > all_rows, "late")
-        .otherwise("complete")
-    )
-    days = fill_days(arrived, ["store_id"], last_day(arrivals), first_day(arrivals))
-    return days.fillna(0, list(counts)).withColumn("status", status)
-
-
 def price_audit(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Transactions charged at another price than the catalog showed on their day.
 

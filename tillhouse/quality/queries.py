@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import audits, configured, publishing, suites
+from tillhouse.quality import audits, configured, deliveries, publishing, suites
 from tillhouse.schemas import INVENTORY, TRANSACTIONS
 from tillhouse.scratch import scratch_folder
 from tillhouse.sinks.table import scratch_table
@@ -64,7 +64,22 @@ def referential_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def store_feed_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each store's data for each day arrived, and in time."""
     data = Dataset(spark, folder)
-    return audits.feed_completeness(data.transactions, data.inventory)
+    return deliveries.feed_completeness(data.transactions, data.inventory)
+
+
+def delivery_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each store's sales arrive."""
+    return deliveries.delay_profile(Dataset(spark, folder).transactions)
+
+
+def redelivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How much repeats and superseded rows overstate each day's revenue."""
+    return deliveries.redeliveries(Dataset(spark, folder).transactions)
+
+
+def catalog_snapshot_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Which catalog snapshots lost many products or prices."""
+    return deliveries.snapshot_health(Dataset(spark, folder).products)
 
 
 def transaction_price_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,7 +63,7 @@ def converts_to(name: str, column: str, kind: str) -> Rule:
 
 
 def evaluate(rows: DataFrame, rules: Sequence[Rule | Unique], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and rule: the ``by`` columns, ``rule``, ``checked``, ``failed``, ``success``.
+    """Per ``by`` group and ``rule``: the rows ``checked`` and ``failed``, and ``success``.
 
     All row rules share one scan and one aggregate; each uniqueness rule needs its own. Without
     ``by``, empty input passes every rule.

@@ -9,7 +9,8 @@ WITH measures AS (
     FROM store_inventory
     UNION ALL
     SELECT 'store_transactions', dt,
-        unnest(['quantity', 'unit_price', 'total_price']), unnest([quantity, unit_price, total_price])
+        unnest(['quantity', 'unit_price', 'total_price']),
+        unnest([quantity, unit_price, total_price])
     FROM store_transactions
 )
 SELECT table_name, column_name, dt, count(*) AS row_count, count(*) - count(value) AS null_count,

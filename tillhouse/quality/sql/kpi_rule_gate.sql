@@ -5,7 +5,8 @@ WITH checks AS (
     UNION ALL
     SELECT dt, ingested_at, 'stock_out_flag', stock_out_rate IN (0, 1) FROM staged_kpis
     UNION ALL
-    SELECT dt, ingested_at, 'reserved_within_stock', stock_reserved <= stock_on_hand FROM staged_kpis
+    SELECT dt, ingested_at, 'reserved_within_stock', stock_reserved <= stock_on_hand
+    FROM staged_kpis
     UNION ALL
     SELECT dt, ingested_at, 'unique_grain',
         count(*) OVER (PARTITION BY dt, ingested_at, sku, store_id) = 1

@@ -1,6 +1,7 @@
 WITH checks AS (
     SELECT dt, 'sale_in_range' AS rule,
-        CASE WHEN regular_price IS NOT NULL THEN sale_price BETWEEN 0 AND regular_price END AS passed
+        CASE WHEN regular_price IS NOT NULL
+            THEN sale_price BETWEEN 0 AND regular_price END AS passed
     FROM product_snapshots
     UNION ALL
     SELECT dt, 'discount_in_range', discount_pct BETWEEN 0 AND 100 FROM product_snapshots

@@ -28,7 +28,8 @@ def sales_cube(transactions: DataFrame, products: DataFrame) -> DataFrame:
     subtotal from the null category. A SKU has one category, so distinct counts add up across
     categories and only four of the eight levels have to look at SKUs.
     """
-    sales = _categorised_totals(transactions, products, week_start().alias("week_start"), "store_id")
+    week = week_start().alias("week_start")
+    sales = _categorised_totals(transactions, products, week, "store_id")
     levels = [["week_start", "store_id"], ["week_start"], ["store_id"], []]
     per_category = sales.groupingSets(
         [[*level, "category"] for level in levels], "week_start", "store_id", "category"

@@ -46,8 +46,8 @@ def ticket_quantiles(
     Each is a real total whose rank is off by at most ``1 / accuracy`` of the group.
     """
     tickets = transactions.where("total_price > 0").select("sku", "dt", "total_price")
-    categories = newest_values(products, "category")
-    categorised = salted_join(tickets, categories, ["sku"], "left", spread_by=F.spark_partition_id())
+    catalog = newest_values(products, "category")
+    categorised = salted_join(tickets, catalog, ["sku"], "left", spread_by=F.spark_partition_id())
     groups = categorised.groupBy("category", week_start().alias("week_start")).agg(
         F.count("*").alias("transaction_rows"),
         F.percentile_approx("total_price", [0.5, 0.9, 0.99], accuracy).alias("p"),

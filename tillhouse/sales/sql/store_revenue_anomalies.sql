@@ -9,7 +9,7 @@ scaled AS (
     SELECT *, median(abs(cents - usual)) OVER (PARTITION BY store_id, isodow(dt)) AS deviation
     FROM centred
 )
-SELECT store_id, dt, cents / 100 AS revenue, usual / 100 AS usual_revenue, deviation / 100 AS spread,
-    (cents - usual) / nullif(deviation, 0) AS score,
+SELECT store_id, dt, cents / 100 AS revenue, usual / 100 AS usual_revenue,
+    deviation / 100 AS spread, (cents - usual) / nullif(deviation, 0) AS score,
     CASE WHEN score > 6 THEN 'high' WHEN score < -6 THEN 'low' ELSE 'none' END AS anomaly
 FROM scaled

@@ -42,6 +42,7 @@ def revenue_anomalies(transactions: DataFrame, limit: float = 6) -> DataFrame:
         .withColumn("score", F.try_divide(deviation, "spread"))
     )
     score = F.col("score")
+    anomaly = F.when(score > limit, "high").when(score < -limit, "low").otherwise("none")
     return scored.select(
         "store_id",
         "dt",
@@ -49,7 +50,7 @@ def revenue_anomalies(transactions: DataFrame, limit: float = 6) -> DataFrame:
         from_cents("usual").alias("usual_revenue"),
         from_cents("spread").alias("spread"),
         score,
-        F.when(score > limit, "high").when(score < -limit, "low").otherwise("none").alias("anomaly"),
+        anomaly.alias("anomaly"),
     )
 
 

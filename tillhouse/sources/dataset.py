@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, source: str, schema: StructType | None = Non
 
 
 class Dataset:
-    """A folder that holds the input tables as ``<table>.parquet``; each is opened when first used."""
+    """A folder that holds the input tables as ``<table>.parquet``, opened on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark

@@ -1,9 +1,11 @@
 """Landed catalog files: every ``*.jsonl`` below a folder, at any depth."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.file_names import rows_in_earlier_parts, scanned_name
+from tillhouse.functions.file_names import path_date, rows_in_earlier_parts, scanned_name
 from tillhouse.sources import EVERY_FILE
 from tillhouse.storage import SharedPath
 
@@ -11,10 +13,15 @@ _SCHEMA = "value string"
 _OPTIONS = {**EVERY_FILE, "pathGlobFilter": "*.jsonl", "lineSep": "\n"}
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` relative to ``root`` and ``raw_line``. Long files are split over tasks."""
+def read_lines(spark: SparkSession, root: str, since: date | None = None) -> DataFrame:
+    """``file_path`` relative to ``root`` and ``raw_line``.
+
+    Long files are split over tasks, and files not dated ``since`` or later are never opened.
+    """
     text = spark.read.schema(_SCHEMA).options(**_OPTIONS).text(root)
     name = scanned_name(SharedPath(spark, root).uri())
+    if since:
+        text = text.where(path_date(name) >= since)
     return text.select(name.alias("file_path"), F.col("value").alias("raw_line"))
 
 

@@ -13,7 +13,8 @@ typed AS (
         doc ->> '$.categoryPath[1].name' AS category,
         CASE WHEN json_type(doc, '$.categoryPath') = 'ARRAY'
             THEN list_transform(
-                json_extract(doc, '$.categoryPath[*]'), lambda step: json_extract_string(step, '$.name')
+                json_extract(doc, '$.categoryPath[*]'),
+                lambda step: json_extract_string(step, '$.name')
             ) END AS category_path
     FROM (
         SELECT *,

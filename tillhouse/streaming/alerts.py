@@ -1,19 +1,26 @@
 """Alerts from streamed stock counts and sales."""
 
-from pyspark.sql import DataFrame, Window
+import sys
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.calendar import MINUTE, period_no
 from tillhouse.functions.constants import constant
 from tillhouse.inventory.positions import LOW_STOCK, available
-from tillhouse.operators.joins import busiest_keys, salt
+from tillhouse.operators.joins import Salting, busiest_keys
+from tillhouse.operators.latest import greatest_row
+from tillhouse.operators.running import has_long_group, with_greatest_before
 from tillhouse.schemas import BIGINT, DATE, GRAIN, INT, PAIR, STRING, TIMESTAMP, schema
 from tillhouse.scratch import cached
-from tillhouse.session import session_settings
+from tillhouse.session import session_settings, shuffle_partitions
 from tillhouse.sinks.table import Table
 from tillhouse.streaming.batches import append_unseen, for_each_batch, write_batch
 
 _COUNT = schema(sku=BIGINT, store_id=INT, dt=DATE, ingested_at=TIMESTAMP)
+_ARRIVAL = ["ingested_at", "dt"]
+
 LOW_STOCK_ALERTS = schema(_COUNT, alert=STRING, available=BIGINT, batch_id=BIGINT)
 OVERSELL_ALERTS = schema(
     transaction_id=STRING,
@@ -51,31 +58,34 @@ def start_low_stock_alerts(
     state = target.companion("last_counts", schema(_COUNT, available=BIGINT, slot=INT), ["slot"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(*_COUNT.names, available().alias("available")).dropna().distinct()
-        carried = state.read([(batch_id - 1) % 2])
-        is_new = F.isnull("slot")
-        in_order = Window.partitionBy(*PAIR).orderBy(is_new, "ingested_at", "dt")
-        is_low = F.col("available") < threshold
-        accepted = (
-            counts.unionByName(carried, allowMissingColumns=True)
-            .withColumn("newest_dt", F.max("dt").over(in_order))
-            .where("dt = newest_dt")
-            .withColumns(
-                {
-                    "was_low": F.lag(is_low, 1, False).over(in_order),
-                    "is_last": F.lead("dt").over(in_order).isNull(),
-                }
-            )
-        )
-        with cached(accepted):
-            changes = accepted.where(is_new & (is_low != F.col("was_low")))
+        with cached(_accepted_counts(batch, state.read([(batch_id - 1) % 2]))) as accepted:
+            is_low = F.col("available") < threshold
+            was_low = (F.col("previous.available") < threshold).eqNullSafe(True)
+            changes = accepted.where(F.col("ingested_at").isNotNull() & (is_low != was_low))
             alert = F.when(is_low, "low").otherwise("recovered")
             write_batch(changes.withColumn("alert", alert), batch_id, target)
-            state.replace(accepted.where("is_last").withColumn("slot", F.lit(batch_id % 2)))
+            last = greatest_row(accepted.select(*_COUNT.names, "available"), PAIR, _ARRIVAL)
+            state.replace(last.withColumn("slot", F.lit(batch_id % 2)))
 
     return for_each_batch(inventory, update, target, "low_stock_alerts", every)
 
 
+def _accepted_counts(batch: DataFrame, state: DataFrame) -> DataFrame:
+    """The counts that are not outdated, each with the ``previous`` such count of its pair.
+
+    The state takes part as a first count without ``ingested_at``.
+    """
+    counts = batch.select(*_COUNT.names, available().alias("available")).dropna().distinct()
+    known = counts.unionByName(state.select(*GRAIN, "available"), allowMissingColumns=True)
+    minute = F.coalesce(period_no("ingested_at", MINUTE), F.lit(-sys.maxsize))
+    timeline = known.withColumn("minute", minute)
+    chunk = "minute" if has_long_group(batch, PAIR) else None
+    dated = with_greatest_before(timeline, "newest", F.col("dt"), PAIR, _ARRIVAL, chunk)
+    accepted = dated.where("newest IS NULL OR dt >= newest")
+    count = F.struct(*_ARRIVAL, "available")
+    return with_greatest_before(accepted, "previous", count, PAIR, _ARRIVAL, chunk)
+
+
 def start_oversell_alerts(
     transactions: DataFrame,
     inventory: DataFrame,
@@ -101,11 +111,11 @@ def start_oversell_alerts(
         .dropna()
         .withWatermark("count_ingested_at", disorder)
     )
-    by_sales, by_counts = (constant(keys, "array<bigint>") for keys in _busy(target, history))
-    sales, counts = salt(sales, counts, PAIR, by_sales, F.hash("transaction_id"), "sale_salt")
-    counts, sales = salt(counts, sales, PAIR, by_counts, F.hash("count_ingested_at"), "count_salt")
-    matches = sales.join(counts, [*GRAIN, "sale_salt", "count_salt"]).select(*OVERSELL_ALERTS.names)
-    alerts = matches.where(
+    by_sale, by_count = _saltings(target, history)
+    sales, counts = by_sale.spread(sales, F.hash("transaction_id")), by_sale.repeat(counts)
+    counts, sales = by_count.spread(counts, F.hash("count_ingested_at")), by_count.repeat(sales)
+    matches = sales.join(counts, [*GRAIN, by_sale.column, by_count.column])
+    alerts = matches.select(*OVERSELL_ALERTS.names).where(
         "quantity > available AND "
         "count_ingested_at BETWEEN sale_ingested_at - INTERVAL 24 HOURS AND sale_ingested_at"
     )
@@ -117,19 +127,24 @@ def start_oversell_alerts(
         return for_each_batch(alerts, append, target, "oversell_alerts", every)
 
 
-def _busy(target: Table, history: tuple[DataFrame, DataFrame] | None) -> list[list[int]]:
-    """The shelves to spread for their many sales, and those to spread for their many counts.
+def _saltings(target: Table, history: tuple[DataFrame, DataFrame] | None) -> list[Salting]:
+    """How to spread the shelves that are busy with sales, and those that are busy with counts.
 
-    They are chosen at the first start and then kept, because the join's state is laid out by them.
+    This is decided at the first start and then kept, because the join's state is laid out by it.
     """
-    chosen = target.folder / "_busy_shelves.json"
-    if not chosen.exists():
-        shelves = [[], []]
+    decision = target.folder / "_busy_shelves.json"
+    if not decision.exists():
+        shelves = {"sale": [], "count": []}
         if history:
-            sides = [rows.select(*PAIR, F.lit(n).alias("side")) for n, rows in enumerate(history)]
-            both = sides[0].union(sides[1]).withColumn("key", F.xxhash64(*PAIR))
-            busiest = both.join(F.broadcast(busiest_keys(both, PAIR)), "key")
-            for key, share_of_counts in busiest.groupBy("key").avg("side").collect():
-                shelves[share_of_counts > 0.5].append(key)
-        chosen.write_json(shelves)
-    return chosen.read_json()
+            sales, counts = (rows.select(*PAIR) for rows in history)
+            both = sales.withColumn("is_sale", F.lit(1)).union(counts.select("*", F.lit(0)))
+            hashed = both.withColumn("key", F.xxhash64(*PAIR))
+            busiest = hashed.join(F.broadcast(busiest_keys(both, PAIR)), "key")
+            for key, share_of_sales in busiest.groupBy("key").avg("is_sale").collect():
+                shelves["sale" if share_of_sales > 0.5 else "count"].append(key)
+        decision.write_json({"ways": shuffle_partitions(target.spark), **shelves})
+    decided = decision.read_json()
+    return [
+        Salting(PAIR, constant(decided[side], "array<bigint>"), decided["ways"], f"{side}_salt")
+        for side in ("sale", "count")
+    ]

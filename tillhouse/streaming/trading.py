@@ -119,10 +119,8 @@ def start_trading_sessions(
         days = [day for day in target.partitions() if day >= reach]
         already_merged = days and target.read(days).where(F.col("batch_id") == batch_id).take(1)
         if not already_merged:
-            target.rewrite(
-                days,
-                lambda stored: _sessions(stored, sales, gap).withColumn("batch_id", F.lit(batch_id)),
-            )
+            stamp = {"batch_id": F.lit(batch_id)}
+            target.rewrite(days, lambda stored: _sessions(stored, sales, gap).withColumns(stamp))
 
     return for_each_batch(transactions, update, target, "trading_sessions", every)
 

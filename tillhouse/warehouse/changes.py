@@ -1,10 +1,10 @@
-"""Previewing a load."""
+"""Comparing the stage with the warehouse, before a load and after it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, from_cents
-from tillhouse.schemas import GRAIN
+from tillhouse.schemas import GRAIN, KPIS
 
 
 def newest_exports(staged: DataFrame) -> DataFrame:
@@ -45,3 +45,30 @@ def change_feed(staged: DataFrame, warehouse: DataFrame) -> DataFrame:
     return changes.select(
         *GRAIN, "change_type", "old_units", "new_units", "old_revenue", "new_revenue"
     )
+
+
+def load_audit(staged: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Per file: ``loaded`` as staged, still ``pending``, ``left_stage``, or ``differs``.
+
+    A copy load goes by name and would never repair a file that differs. Contents are compared by
+    a sum of row hashes, so only a row per file is shuffled.
+    """
+    # Hashing skips nulls, so where they stand is hashed too.
+    values = [F.col(field.name).cast(field.dataType) for field in KPIS]
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(28)")
+
+    def files(rows: DataFrame, name: str, side: str) -> DataFrame:
+        return rows.groupBy(F.col(name).alias("file_name")).agg(
+            F.count("*").alias(f"{side}_rows"), F.sum(row_hash).alias(f"{side}_sum")
+        )
+
+    status = (
+        F.when(F.isnull("loaded_sum"), "pending")
+        .when(F.isnull("staged_sum"), "left_stage")
+        .when(F.col("staged_sum") != F.col("loaded_sum"), "differs")
+        .otherwise("loaded")
+    )
+    both = files(staged, "file_name", "staged").join(
+        files(warehouse, "source_file", "loaded"), "file_name", "full"
+    )
+    return both.select("file_name", "staged_rows", "loaded_rows", status.alias("status")).fillna(0)

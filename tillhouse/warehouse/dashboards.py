@@ -26,14 +26,8 @@ def top_products(kpis: DataFrame, k: int = 10) -> DataFrame:
         .groupBy(*best.columns)
         .agg(F.max(F.struct("dt", "product_name"))["product_name"].alias("product_name"))
     )
-    ranked = named.agg(F.expr("sort_array(collect_list(struct(-revenue_cents, *))) AS products"))
-    return ranked.select(F.posexplode("products")).select(
-        (F.col("pos") + 1).alias("revenue_rank"),
-        "col.sku",
-        "col.product_name",
-        "col.units_sold",
-        from_cents("col.revenue_cents").alias("revenue"),
-    )
+    rank = F.row_number().over(Window.orderBy(*order)).alias("revenue_rank")
+    return named.select(rank, "sku", "product_name", "units_sold", revenue())
 
 
 def sales_trend(kpis: DataFrame) -> DataFrame:

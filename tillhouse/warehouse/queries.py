@@ -33,6 +33,12 @@ def stage_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return changes.change_feed(data.staged, data.warehouse)
 
 
+def warehouse_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each staged file is in the fact table, whole and unchanged."""
+    data = Dataset(spark, folder)
+    return changes.load_audit(data.staged, data.warehouse)
+
+
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the most revenue."""
     return dashboards.top_products(Dataset(spark, folder).warehouse)
