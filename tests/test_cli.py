@@ -1,19 +1,29 @@
 """The commands, chained through real folders as an operator would chain them."""
 
+import shutil
+
 import pytest
 
 from tests.rows import bag
 from tillhouse.cli import main
 from tillhouse.cli.commands import COMMANDS
 
+SALES = "--transactions {OUT}/store_transactions"
+STOCK = "--inventory {OUT}/store_inventory"
+CATALOG = "--products {IN}/product_snapshots.parquet"
+ASIDE = "--quarantine {OUT}/aside"
+
 
 @pytest.fixture
 def run(spark, data_dir, tmp_path):
     """Runs a command line in which IN stands for the sample dataset and OUT for a new folder."""
+    for name in ("store_transactions", "store_inventory"):
+        (tmp_path / name).mkdir()
+        shutil.copyfile(f"{data_dir}/sf0.001/{name}.parquet", tmp_path / name / "delivery.parquet")
 
-    def run(line):
+    def run(*parts):
         places = {"IN": f"{data_dir}/sf0.001", "OUT": tmp_path}
-        return main([word.format(**places) for word in line.split()], spark)
+        return main([word.format(**places) for word in " ".join(parts).split()], spark)
 
     return run
 
@@ -54,6 +64,65 @@ def test_from_api_log_through_trial_data_to_the_warehouse(run, stored):
     assert set(bag(stored("current"), "sku")) == set(bag(stored("products"), "sku")) - {(None,)}
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        ("merge-history", CATALOG),
+        ("publish-sales --until 2025-11-25", SALES, ASIDE),
+        ("publish-inventory --until 2025-11-25", STOCK, ASIDE),
+        ("refresh-kpis --before 2025-11-26", SALES, CATALOG, STOCK),
+        ("build-positions --until 2025-11-25", SALES, STOCK),
+        ("build-grid", STOCK),
+        ("stream-sales", SALES),
+        ("stream-kpis", SALES, CATALOG, STOCK),
+        ("stream-hourly", SALES, ASIDE),
+        ("stream-trending", SALES),
+        ("stream-sessions", SALES),
+        ("stream-low-stock", STOCK),
+        ("stream-oversell", SALES, STOCK),
+    ],
+    ids=lambda command: command[0].split()[0],
+)
+def test_a_command_fills_its_target_and_names_it(spark, run, stored, command):
+    name = command[0].split()[0].replace("-", "_")
+
+    assert run(*command, "--target {OUT}/target --name", name) == 0
+
+    assert spark.table(name).count() == stored("target").count() > 0
+
+
+def test_daily_runs_and_the_jobs_that_build_on_their_folders(run, stored):
+    lake = f"{SALES} {STOCK} --until 2025-11-25 --lakehouse {{OUT}}"
+    reports = "--reports {OUT}/reports --batch tonight"
+
+    assert run("run-full --responses {IN}/catalog_responses.parquet", lake) == 0
+    assert run("run-incremental --landing {OUT}/landing --run-id tonight", lake) == 0
+    assert run("curate-screened --landing {OUT}/landing --target {OUT}/screened", ASIDE) == 0
+    assert run("check-prices --products {OUT}/screened", reports) == 0
+    assert run("release --stage {OUT}/kpis --target {OUT}/released", reports) == 0
+    assert run("build-star --products {OUT}/screened --target {OUT}/star", SALES) == 0
+
+    assert bag(stored("warehouse"), "source_file") == {("run tonight",): stored("kpis").count()}
+    assert stored("screened").count() + stored("aside").count() == stored("products").count()
+
+
+@pytest.mark.parametrize("source", ["{IN}/store_inventory.parquet", "{OUT}/absent", "table:absent"])
+def test_a_wrong_input_is_refused_before_anything_is_written(run, tmp_path, source):
+    assert run("build-kpis --transactions", source, CATALOG, STOCK, "--target {OUT}/kpis") == 1
+
+    assert not (tmp_path / "kpis").exists()
+
+
+def test_a_pull_that_gets_no_answer_fails(run, stored, monkeypatch):
+    # A made-up key, for an address that leads nowhere.
+    monkeypatch.setenv("SHOP_KEY", "not-a-real-key")
+    service = "--url file://{OUT}/absent --api-key-variable SHOP_KEY --date 2025-12-01"
+
+    assert run("pull", service, "--responses {OUT}/log --landing {OUT}/landing") == 1
+
+    assert bag(stored("log"), "page", "http_status") == bag([(1, None)])
+
+
 def test_failed_validation_sets_the_exit_status(run, stored):
     command = (
         "validate --rules {IN}/quality_rules.parquet --reports {OUT}/reports --batch tonight"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.rows import bag, frame, product, records
 from tillhouse.functions.calendar import week_start
 from tillhouse.operators.similarity import sampled_overlaps
-from tillhouse.sales import queries, sketches
+from tillhouse.sales import categories, queries, sketches
 from tillhouse.schemas import PRODUCTS
 
 
@@ -40,7 +40,7 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, many_sales):
     catalog = frame(spark, PRODUCTS, [product(1, 1, category="Old"), product(2, 1, category="New")])
     tickets = many_sales.where("total_price > 0").withColumn("week", week_start()).toPandas()
 
-    estimates = records(sketches.ticket_quantiles(many_sales, catalog))
+    estimates = records(categories.ticket_quantiles(many_sales, catalog))
 
     assert bag(row["category"] for row in estimates) == {"New": 2, None: 2}
     for row in estimates:

@@ -49,8 +49,8 @@ def test_copy_stopped_halfway_through_a_file_neither_loses_nor_repeats_rows(
     export_rows(staged_files(spark, {"old": [kpi(1, 8)], "new": [kpi(1, 1), kpi(2, 2)]}), stage)
     append = Table.append
 
-    def append_half_and_stop(self, rows):
-        append(self, rows.where("sku = 1"))
+    def append_half_and_stop(self, rows, **options):
+        append(self, rows.where("sku = 1"), **options)
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

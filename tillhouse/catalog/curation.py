@@ -11,6 +11,7 @@ from tillhouse import schemas
 from tillhouse.catalog.records import dated_lines, raw_products
 from tillhouse.functions import prices
 from tillhouse.functions.calendar import run_stamp
+from tillhouse.scratch import materialize
 from tillhouse.sinks.quarantine import PublishReport, publish
 from tillhouse.sinks.table import Table
 from tillhouse.sources.landed import read_lines
@@ -70,7 +71,7 @@ def screen(lines: DataFrame) -> DataFrame:
         .when(~usable_prices.eqNullSafe(True), "bad_price")
         .when(F.col("sale_price") > F.col("regular_price"), "sale_above_regular")
     )
-    checked = raw_products(lines).withColumn("reason", fault)
+    checked = materialize(raw_products(lines).withColumn("reason", fault).drop("category_path"))
     firsts = (
         checked.where("reason IS NULL")
         .groupBy("file_path", "sku")

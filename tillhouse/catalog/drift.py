@@ -32,6 +32,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
             F.count("*").alias("records"), F.expr("count_if(nvl(place, 0) = 0) AS objects")
         )
     )
+    # One row per calendar day at most, so it can be broadcast.
     per_day = counts.groupBy("dt").agg(F.sum("objects").alias("all_objects"))
     declared = constant(DECLARED_TYPES, "map<string, string>")
     return join_null_safe(counts.where("field IS NOT NULL"), F.broadcast(per_day), ["dt"]).select(

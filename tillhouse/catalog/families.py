@@ -9,6 +9,7 @@ from tillhouse.functions.text import comparable_name
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sales.facts import sales_totals
+from tillhouse.scratch import materialize
 
 # Names that unrelated products share, in comparable form.
 PLACEHOLDER_NAMES = ["", "coming soon"]
@@ -20,19 +21,14 @@ def product_families(products: DataFrame, transactions: DataFrame) -> DataFrame:
     The SKUs of a name are linked to the least of them rather than to each other, so a name that
     many products bear adds one link per SKU.
     """
-    names = (
-        listed(products)
-        .select("sku", "name")
-        .distinct()
-        .withColumn("name", comparable_name("name"))
-        .where(~F.col("name").isin(PLACEHOLDER_NAMES))
-    )
+    spellings = listed(products).select("sku", "name").distinct()
+    named = materialize(spellings.withColumn("name", comparable_name("name")))
+    names = named.where(~F.col("name").isin(PLACEHOLDER_NAMES))
     least = names.groupBy("name").agg(F.min("sku").alias("target"))
     links = join_null_safe(names.withColumnRenamed("sku", "source"), least, ["name"])
     components = connected_components(links).toDF("sku", "component")
     members = (
-        listed(products)
-        .select("sku")
+        named.select("sku")
         .distinct()
         .join(components, "sku", "left")
         .selectExpr("sku", "coalesce(component, sku) AS family_id")

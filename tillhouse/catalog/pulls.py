@@ -9,6 +9,10 @@ from tillhouse.schemas import PAGE, PULL
 PAGE_CAP = 50
 
 
+class PullFailed(RuntimeError):
+    """Some pulls met a missing page, a timeout or a broken body."""
+
+
 def audit_pulls(responses: DataFrame, page_cap: int = PAGE_CAP) -> DataFrame:
     """One row per pull: where and why it stopped, and how many pages and products it keeps.
 
@@ -51,6 +55,14 @@ def audit_pulls(responses: DataFrame, page_cap: int = PAGE_CAP) -> DataFrame:
     )
 
 
+def require_no_failures(responses: DataFrame, page_cap: int = PAGE_CAP) -> None:
+    """Raise :class:`PullFailed` if any pull failed, so that a scheduler starts another attempt."""
+    failed = F.col("stop_reason").isin("missing_page", "timeout", "bad_body")
+    reasons = audit_pulls(responses, page_cap).where(failed).groupBy("stop_reason").count()
+    if counts := [f"{count} by {reason}" for reason, count in sorted(reasons.collect())]:
+        raise PullFailed(f"pulls failed: {', '.join(counts)}")
+
+
 def _page_verdicts(responses: DataFrame, page_cap: int) -> DataFrame:
     """Per distinct page, its number of products and the reason it would stop a pull, if any."""
     pages = json_values.parse_objects(responses, "body").withColumn(

@@ -6,24 +6,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tillhouse.catalog.pulls import PullFailed
 from tillhouse.cli.commands import COMMANDS
 from tillhouse.cli.options import OPTIONS, Job, key_and_value
 from tillhouse.plans.stages import RunFailed
 from tillhouse.quality.rules import ValidationError
 from tillhouse.session import build_session
+from tillhouse.sources.dataset import InputError
 
 log = logging.getLogger("tillhouse")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status, 1 if data failed validation or a stage failed."""
+    """Run one command and return the exit status, 1 if the job failed for a known reason."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     job = Job(spark or build_session(arguments.master, dict(arguments.conf)), **vars(arguments))
     try:
         arguments.run(job)
-    except (ValidationError, RunFailed) as failure:
+    except (InputError, PullFailed, RunFailed, ValidationError) as failure:
         log.error("%s", failure)
         return 1
     return 0

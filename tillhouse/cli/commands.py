@@ -2,14 +2,12 @@
 
 import os
 from collections.abc import Callable
-from datetime import date
-
-from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.catalog import curation, history, sampling
 from tillhouse.catalog.api import ProductSource
 from tillhouse.catalog.landing import land_pulls
+from tillhouse.catalog.pulls import require_no_failures
 from tillhouse.cli.options import Job
 from tillhouse.inventory import positions
 from tillhouse.marts import kpis, refresh
@@ -50,6 +48,7 @@ def pull(job: Job) -> None:
     source = ProductSource(transport, job.max_requests)
     responses = source.pull(feeds, job.date, job.attempt, log, job.page_cap)
     land_pulls(responses, job.landing, job.page_cap, guard=job.guard)
+    require_no_failures(responses, job.page_cap)
 
 
 @command("responses landing page-cap guard")
@@ -75,7 +74,7 @@ def curate_screened(job: Job) -> None:
 @command("products since target name")
 def merge_history(job: Job) -> None:
     """Merge catalog snapshots into the product version history."""
-    products = job.read("products").where(F.col("dt") >= (job.since or date.min))
+    products = job.within_dates(job.read("products"))
     versions = job.table(history.VERSIONS, history.VERSIONS_PARTITIONING)
     history.merge_snapshots(products, versions)
 
@@ -250,7 +249,7 @@ def stream_low_stock(job: Job) -> None:
 def stream_oversell(job: Job) -> None:
     """Alert on sales larger than the stock just reported as available."""
     streams = job.stream("transactions"), job.stream("inventory")
-    so_far = job.read("transactions"), job.read("inventory")
+    so_far = job.arrived("transactions"), job.arrived("inventory")
     target = job.table(alerts.OVERSELL_ALERTS)
     alerts.start_oversell_alerts(*streams, target, job.every, so_far).awaitTermination()
 

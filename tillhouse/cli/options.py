@@ -15,6 +15,7 @@ from tillhouse.marts.kpis import CatalogMatch
 from tillhouse.plans.stages import RunPolicy
 from tillhouse.queries import all_queries
 from tillhouse.sinks.table import Table
+from tillhouse.sources import ANY_AGE
 from tillhouse.sources.dataset import read_table
 
 _INPUTS = {
@@ -90,8 +91,13 @@ class Job(Namespace):
     def read(self, option: str) -> DataFrame:
         """The input table that an option names, sales and stock cut to the dates asked for."""
         rows = read_table(self.spark, getattr(self, option), _INPUTS[option][0])
-        if option in ("transactions", "inventory") and (self.since or self.until):
-            rows = rows.where(F.col("dt").between(self.since or date.min, self.until or date.max))
+        return self.within_dates(rows) if option in ("transactions", "inventory") else rows
+
+    def within_dates(self, rows: DataFrame) -> DataFrame:
+        if self.since:
+            rows = rows.where(F.col("dt") >= self.since)
+        if self.until:
+            rows = rows.where(F.col("dt") <= self.until)
         return rows
 
     def mart_inputs(self) -> list[DataFrame]:
@@ -103,7 +109,11 @@ class Job(Namespace):
     def stream(self, option: str) -> DataFrame:
         """The Parquet files that arrive in the folder which an option names."""
         reader = self.spark.readStream.schema(_INPUTS[option][0]).options(**self.stream_options())
-        return reader.parquet(getattr(self, option))
+        return reader.options(**ANY_AGE).parquet(getattr(self, option))
+
+    def arrived(self, option: str) -> DataFrame:
+        """What lies in such a folder by now, which may be nothing."""
+        return self.spark.read.schema(_INPUTS[option][0]).parquet(getattr(self, option))
 
     def table(
         self, schema: StructType, partition_by: Sequence[str] = ("dt",), option: str = "target"

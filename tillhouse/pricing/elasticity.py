@@ -14,6 +14,7 @@ from tillhouse.operators.days import all_days
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sales.facts import purchases, sales_totals, summed
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 
 ASSUMED_ELASTICITY = -1.5
 
@@ -74,6 +75,8 @@ def _log_likelihoods(products: DataFrame, transactions: DataFrame) -> DataFrame:
         .where(trading)
         .groupBy("sku", "price")
         .agg(F.count("*").alias("days"), sum_or_zero("units_sold").alias("units"))
+        # Each row is about to become one per candidate, which its size does not yet show.
+        .repartition(shuffle_partitions(products.sparkSession), "sku")
         .withColumn("prices", F.count("*").over(Window.partitionBy("sku")))
     )
     rate = F.pow("price", "elasticity")

@@ -1,6 +1,10 @@
 """Sales by category."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.hierarchy import current_paths
@@ -77,3 +81,46 @@ def best_sellers(transactions: DataFrame, products: DataFrame, k: int = 3) -> Da
     return join_null_safe(best, totals, shelf).select(
         *shelf, "revenue_rank", "sku", "units_sold", revenue(), share.alias("revenue_share")
     )
+
+
+def ticket_quantiles(
+    transactions: DataFrame, products: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
+    """Percentiles of the positive totals per category and week, as columns ``p50`` and so on.
+
+    Totals repeat so much that counting each is cheaper than a quantile sketch, and exact. The
+    counts are added up over narrow bands of price first, so only the few bands that hold a
+    percentile are ever put in order.
+    """
+    group = ["category", "week_start"]
+    tickets = transactions.where("total_price > 0").withColumn("week_start", week_start())
+    prices = (
+        _categorised_totals(tickets, products, "week_start", "total_price")
+        .groupBy(*group, "total_price")
+        .agg(F.sum("transaction_rows").alias("tickets"))
+        .withColumn("band", F.floor(F.log("total_price") * 100))
+    )
+
+    def reaches(count: str, pct: int) -> Column:
+        return F.col(count) * 100 >= F.col("transaction_rows") * pct
+
+    whole_group = Window.partitionBy(*group)
+    bands = (
+        prices.groupBy(*group, "band")
+        .agg(F.sum("tickets").alias("in_band"))
+        .withColumn("transaction_rows", F.sum("in_band").over(whole_group))
+        .withColumn("up_to", F.sum("in_band").over(whole_group.orderBy("band")))
+        .withColumn("below", F.col("up_to") - F.col("in_band"))
+        .where(reduce(or_, (reaches("up_to", pct) & ~reaches("below", pct) for pct in percents)))
+    )
+    in_band = Window.partitionBy(*group, "band").orderBy("total_price")
+    percentiles = [
+        F.min(F.when(reaches("place", pct), F.col("total_price"))).alias(f"p{pct}")
+        for pct in percents
+    ]
+    return (
+        join_null_safe(prices, bands, [*group, "band"])
+        .withColumn("place", F.col("below") + F.sum("tickets").over(in_band))
+        .groupBy(*group, "transaction_rows")
+        .agg(*percentiles)
+    )

@@ -58,9 +58,9 @@ def approx_distinct_skus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated percentiles of transaction value per category and week."""
+    """The median and upper percentiles of transaction value per category and week."""
     data = Dataset(spark, folder)
-    return sketches.ticket_quantiles(data.transactions, data.products)
+    return categories.ticket_quantiles(data.transactions, data.products)
 
 
 def approx_frequent_skus(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.snapshots import newest_values
 from tillhouse.functions.calendar import week_start
-from tillhouse.operators.joins import salted_join
 from tillhouse.operators.similarity import sampled_overlaps
 from tillhouse.sales.facts import purchases, summed
 from tillhouse.schemas import BIGINT, BINARY, DATE, INT, schema
@@ -38,23 +36,6 @@ def distinct_skus(summaries: DataFrame) -> DataFrame:
     return levels.agg(*summed("transaction_rows"), estimate.alias("sku_estimate"))
 
 
-def ticket_quantiles(
-    transactions: DataFrame, products: DataFrame, accuracy: int = 1000
-) -> DataFrame:
-    """Median, 90th and 99th percentile of the positive totals per category and week.
-
-    Each is a real total whose rank is off by at most ``1 / accuracy`` of the group.
-    """
-    tickets = transactions.where("total_price > 0").select("sku", "dt", "total_price")
-    catalog = newest_values(products, "category")
-    categorised = salted_join(tickets, catalog, ["sku"], "left", spread_by=F.spark_partition_id())
-    groups = categorised.groupBy("category", week_start().alias("week_start")).agg(
-        F.count("*").alias("transaction_rows"),
-        F.percentile_approx("total_price", [0.5, 0.9, 0.99], accuracy).alias("p"),
-    )
-    return groups.selectExpr("* EXCEPT (p)", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
-
-
 def frequent_skus(transactions: DataFrame, share: float = 0.02) -> DataFrame:
     """Every SKU with at least ``share`` of a store's rows, and none with less than half of that.
 

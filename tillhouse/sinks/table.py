@@ -32,7 +32,8 @@ class Table:
 
     Given a ``name``, the table is also registered in the session's catalog, and written
     partitions become readable under that name. Methods that take ``partitions`` mean values of
-    the first partition column, which must then be dates or integers.
+    the first partition column, which must then be dates or integers. ``clustered`` says that each
+    task's rows already lie in few partitions, so that they need no shuffle to make large files.
     """
 
     def __init__(
@@ -84,19 +85,18 @@ class Table:
             rows = rows.where(wanted | column.isNull() if None in partitions else wanted)
         return rows.select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> Written:
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> Written:
         """Add rows. A caller that may be restarted must leave out those already stored."""
         self.prepare()
-        return self._write(rows, "append")
+        return self._write(rows, "append", clustered)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[Any] = (), *, clustered: bool = False
     ) -> Written:
         """Replace the partitions that ``rows`` hold and leave the files of all others alone.
 
-        Any of ``partitions`` that get no rows become empty. ``clustered`` says that the rows are
-        already grouped by partition and need no shuffle. They must not come from this table; use
-        :meth:`rewrite` for that.
+        Any of ``partitions`` that get no rows become empty. The rows must not be read from the
+        partitions that they replace; use :meth:`rewrite` for that.
         """
         self.prepare()
         return self._overwrite(rows, self._folder_names(partitions), clustered)

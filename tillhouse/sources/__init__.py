@@ -1,5 +1,6 @@
 """Where jobs read: tables, landed files, the warehouse stage and the product API."""
 
-# Options for folders of files. By default a stream would skip a file that is a week older than
-# the newest it has seen, such as one restored from a backup.
-EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# By default a stream skips a file that is a week older than the newest it has seen, such as one
+# restored from a backup.
+ANY_AGE = {"maxFileAge": "36500d"}
+EVERY_FILE = {**ANY_AGE, "recursiveFileLookup": "true"}

@@ -2,6 +2,7 @@
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,12 +20,27 @@ TABLES = {
 }
 
 
+class InputError(ValueError):
+    """An input table is absent, or is not the kind of table that the job needs."""
+
+
 def read_table(spark: SparkSession, source: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet path, or the catalog table given as ``table:NAME``, as ``schema`` if any."""
-    if source.startswith("table:"):
-        rows = spark.read.table(source.removeprefix("table:"))
-        return rows.to(schema) if schema else rows
-    return spark.read.load(source, "parquet", schema)
+    """Read a Parquet path, or the catalog table given as ``table:NAME``, as ``schema`` if any.
+
+    Spark would fill absent columns with nulls, and a job given the wrong table would then replace
+    good output with nonsense. So they are an error here.
+    """
+    name = source.removeprefix("table:")
+    try:
+        rows = spark.read.parquet(source) if name == source else spark.read.table(name)
+    except AnalysisException as error:
+        raise InputError(f"cannot read {source}: {error.getCondition()}") from error
+    if schema is None:
+        return rows
+    present = {column.lower() for column in rows.columns}
+    if missing := [column for column in schema.names if column not in present]:
+        raise InputError(f"{source} lacks the columns {', '.join(missing)}")
+    return rows.to(schema)
 
 
 class Dataset:
@@ -35,7 +51,7 @@ class Dataset:
         self._folder = folder
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self._spark, f"{self._folder}/{name}.parquet", TABLES[name])
+        return self._spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
 
     @cached_property
     def responses(self) -> DataFrame:

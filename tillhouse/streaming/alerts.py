@@ -40,7 +40,6 @@ _JOIN_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     # An inner join emits at once, so eviction can wait for the next batch that has data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

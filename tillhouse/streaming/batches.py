@@ -65,7 +65,7 @@ class BatchLog:
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, which have a ``dt``, and return them as stored."""
         placed = rows.withColumns({"week": week_start(), "batch_id": F.lit(batch_id)})
-        weeks = self._table.replace(placed).partitions
+        weeks = self._table.replace(placed, clustered=True).partitions
         return self._table.read(weeks).where(F.col("batch_id") == batch_id)
 
     def on(self, days: Collection[date]) -> DataFrame:

@@ -58,7 +58,7 @@ def stream_hourly_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trending_skus(spark: SparkSession, folder: str) -> DataFrame:
     """The five best sellers of every three-hour window."""
-    sales = Replay.in_arrival_order(Dataset(spark, folder).transactions)
+    sales = Replay.in_arrival_order(Dataset(spark, folder).transactions.drop("transaction_id"))
     ranking = scratch_table(spark, "trending", trading.TRENDING)
     play(partial(trading.start_trending, sales.stream(), ranking), sales)
     return ranking.read().drop("dt")
@@ -66,7 +66,7 @@ def stream_trending_skus(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's unbroken trading periods."""
-    sales = Replay.in_arrival_order(Dataset(spark, folder).transactions)
+    sales = Replay.in_arrival_order(Dataset(spark, folder).transactions.drop("transaction_id"))
     sessions = scratch_table(spark, "sessions", trading.SESSIONS)
     play(partial(trading.start_trading_sessions, sales.stream(), sessions), sales)
     return sessions.read().drop("batch_id", "dt")

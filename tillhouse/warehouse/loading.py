@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.days import days_in
 from tillhouse.operators.upsert import upsert
 from tillhouse.schemas import BIGINT, DATE, GRAIN, STRING
@@ -20,6 +21,9 @@ LOAD_HISTORY = schemas.schema(source_file=STRING, dt=DATE, row_count=BIGINT, loa
 
 FILES_PER_LOAD = 10_000
 
+# Files with this many rows per date are copied as they are; smaller ones are merged by a shuffle.
+_LARGE_FILE_ROWS = 10_000
+
 
 def load_history(target: Table) -> Table:
     """Which files :func:`copy_into` has put into ``target``, with their rows per date."""
@@ -47,12 +51,13 @@ def copy_into(stage: str, target: Table, files_per_load: int = FILES_PER_LOAD) -
             fresh = files.join(present, "source_file", "left_anti")
             history.replace(fresh.withColumn("load_no", F.lit(load_no)))
         files = history.read([load_no])
+        file_count, row_count = files.agg(F.count("*"), sum_or_zero("row_count")).first()
         due = rows.join(files, "source_file", "left_semi")
         if interrupted:
             target.rewrite(days_in(files), lambda stored: _replace_files(stored, files, due))
-            added.append(due.count())
         else:
-            added.append(target.append(due).rows)
+            target.append(due, clustered=row_count >= file_count * _LARGE_FILE_ROWS)
+        added.append(row_count)
 
     target.prepare()
     with session_settings(target.spark, {"spark.sql.caseSensitive": "false"}):
