@@ -14,6 +14,7 @@ from tillhouse.operators.joins import (
     salted_join,
 )
 from tillhouse.operators.ranking import number_rows, top_per_group
+from tillhouse.operators.repeat import repeat_rows
 from tillhouse.operators.upsert import upsert
 from tillhouse.session import session_settings
 
@@ -100,6 +101,16 @@ def test_only_counted_small_sides_are_broadcast(like_a_cluster, skewed, capsys):
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == expected
 
 
+def test_a_row_with_millions_of_copies_is_repeated_by_many_tasks(spark, like_a_cluster):
+    counted = [(1, 1), (1, 256), (2, 257), (2, 3_000_001)]
+
+    repeated = repeat_rows(frame(spark, "day int, copies bigint", counted), F.col("copies"), "day")
+
+    assert bag(repeated.groupBy("day", "copies").count(), "day", "count") == bag(counted)
+    per_task = repeated.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(bag(per_task, "count")) < (300_000,)
+
+
 def test_upsert_matches_null_keys_keeps_other_repeats_and_can_be_replayed(spark):
     target = frame(spark, "key int, value int", [(1, 1), (1, 1), (2, 1), (2, 1), (None, 1)])
     rows = [(1, 9, 2), (1, 99, 1), (3, 9, 1), (None, 9, 1)]

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,9 +10,10 @@ from tillhouse import schemas
 from tillhouse.operators import running
 from tillhouse.queries import queries_of
 from tillhouse.sinks.table import Table
-from tillhouse.sources.replay import Replay
+from tillhouse.sources.replay import Replay, play
 from tillhouse.statements import statement
 from tillhouse.streaming import alerts, queries, tables, trading
+from tillhouse.streaming.batches import BY_BATCH
 
 
 @pytest.mark.parametrize("name", queries_of("streaming"))
@@ -131,3 +134,28 @@ def test_oversold_shelves_are_found_when_sales_run_days_ahead_of_counts(spark, t
     query.stop()
 
     assert bag(raised.read(), "dt", "quantity", "available") == bag([(day(1), 3, 2)])
+
+
+def test_the_join_forgets_rows_that_can_no_longer_match(spark, table):
+    days = (1, 5, 9)
+    sales = replay_of(spark, schemas.TRANSACTIONS, *([sale(on)] for on in days))
+    counts = replay_of(spark, schemas.INVENTORY, *([stock(on)] for on in days))
+    raised = table("alerts", alerts.OVERSELL_ALERTS)
+
+    while sales.deliver() and counts.deliver():
+        query = alerts.start_oversell_alerts(sales.stream(), counts.stream(), raised)
+        query.awaitTermination()
+
+    assert query.lastProgress.stateOperators[0].numRowsRemoved == 2
+
+
+def test_counted_and_set_aside_rows_make_up_the_input(spark, table, data):
+    sales = Replay.in_arrival_order(data.transactions)
+    hours = table("hours", trading.HOURLY_SALES)
+    set_aside = table("set_aside", trading.SET_ASIDE, BY_BATCH)
+
+    play(partial(trading.start_hourly_sales, sales.stream(), hours, set_aside), sales)
+
+    (counted,) = hours.read().agg(F.sum("transaction_rows")).first()
+    assert counted + set_aside.read().count() == data.transactions.count()
+    assert set_aside.partitions() == [0, 1, 2]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import json_values
 from tillhouse.schemas import PAGE, PULL
 
+# The most pages that one pull takes, to stay within the daily request allowance.
 PAGE_CAP = 50
 
 

@@ -17,6 +17,7 @@ from tillhouse.functions.money import cents, from_cents
 from tillhouse.inventory.positions import positions
 from tillhouse.operators.as_of import in_force
 from tillhouse.operators.joins import join_null_safe, salted_join
+from tillhouse.operators.repeat import repeat_rows
 from tillhouse.schemas import GRAIN, KPIS
 from tillhouse.sinks.table import Table, Written
 
@@ -24,9 +25,6 @@ from tillhouse.sinks.table import Table, Written
 _PRODUCT = ["sale_price", "regular_price", "discount_pct", "name", "category"]
 _STOCK = ["stock_on_hand", "stock_reserved"]
 
-# How many equal rows may travel through a shuffle as one.
-_BUNDLE = 64
-
 
 class CatalogMatch(Enum):
     """Which of a SKU's catalog snapshots a day's sales are put beside."""
@@ -124,9 +122,4 @@ def _beside_every_row(sales: DataFrame, products: DataFrame, inventory: DataFram
         spread_by=F.xxhash64("dt", "store_id"),
         hot_in=products,
     )
-    bundles = (
-        joined.withColumn("copies", F.expr("nvl(counts, 1) * nvl(snapshots, 1)"))
-        .withColumn("remaining", F.expr(f"explode(sequence(copies, 1, -{_BUNDLE}))"))
-        .hint("rebalance", "dt")
-    )
-    return bundles.withColumn("copy", F.expr(f"explode(sequence(1, least(remaining, {_BUNDLE})))"))
+    return repeat_rows(joined, F.expr("nvl(counts, 1) * nvl(snapshots, 1)"), cluster_by="dt")

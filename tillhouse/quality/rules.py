@@ -85,7 +85,7 @@ def enforce(
     """
     reports = Table(report.sparkSession, location, schema(report.schema, batch=STRING), ["batch"])
     reports.replace(report.withColumn("batch", F.lit(batch)))
-    stored = reports.read([batch]).drop("batch")
+    stored = reports.read().where(F.col("batch") == batch).drop("batch")
     if fail:
         failed = stored.where("NOT success").select(suite).distinct().collect()
         if failed:

@@ -75,15 +75,16 @@ class Table:
         return [None if text == _NULL else parse(text) for key, _, text in names if key == column]
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The rows stored right now, in all or some partitions; none if the table is absent."""
-        if not self.folder.exists():
+        """The rows stored right now. Given ``partitions``, only their folders are even listed."""
+        if partitions is None:
+            paths = [self.location] if self.folder.exists() else []
+        else:
+            names = self._folder_names(partitions).intersection(self.folder.names())
+            paths = [f"{self.location}/{name}" for name in sorted(names)]
+        if not paths:
             return self._no_rows()
-        rows = self.spark.read.schema(self.schema).parquet(self.location)
-        if partitions is not None:
-            column = F.col(self.partition_by[0])
-            wanted = column.isin([value for value in partitions if value is not None])
-            rows = rows.where(wanted | column.isNull() if None in partitions else wanted)
-        return rows.select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> Written:
         """Add rows. A caller that may be restarted must leave out those already stored."""

@@ -13,13 +13,13 @@ from tillhouse.operators.joins import Salting, busiest_keys
 from tillhouse.operators.latest import greatest_row
 from tillhouse.operators.running import has_long_group, with_greatest_before
 from tillhouse.schemas import BIGINT, DATE, GRAIN, INT, PAIR, STRING, TIMESTAMP, schema
-from tillhouse.scratch import cached
 from tillhouse.session import session_settings, shuffle_partitions
 from tillhouse.sinks.table import Table
 from tillhouse.streaming.batches import append_unseen, for_each_batch, write_batch
 
 _COUNT = schema(sku=BIGINT, store_id=INT, dt=DATE, ingested_at=TIMESTAMP)
 _ARRIVAL = ["ingested_at", "dt"]
+_MATCH = ["transaction_id", "sale_ingested_at", "count_ingested_at"]
 
 LOW_STOCK_ALERTS = schema(_COUNT, alert=STRING, available=BIGINT, batch_id=BIGINT)
 OVERSELL_ALERTS = schema(
@@ -51,20 +51,23 @@ def start_low_stock_alerts(
     """Alert once when a SKU's available stock in a store runs low, and once when it recovers.
 
     Counts must arrive in ``ingested_at`` order. One for an earlier day than the pair's last is old
-    news and skipped. Each pair's last accepted count is its state. Batches write it to two slots
-    in turn, so a repeated batch finds the state it started from.
+    news and skipped. A pair's state is its last accepted count, which each batch passes on to the
+    next. Batches store their counts in two slots in turn, so a repeated batch finds the state it
+    started from.
     """
-    state = target.companion("last_counts", schema(_COUNT, available=BIGINT, slot=INT), ["slot"])
+    columns = schema(_COUNT, available=BIGINT, alert=STRING, slot=INT)
+    slots = target.companion("accepted_counts", columns, ["slot"])
+    is_low = F.col("available") < threshold
+    was_low = (F.col("previous.available") < threshold).eqNullSafe(True)
+    changes = F.col("ingested_at").isNotNull() & (is_low != was_low)
+    alert = F.when(changes, F.when(is_low, "low").otherwise("recovered"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(_accepted_counts(batch, state.read([(batch_id - 1) % 2]))) as accepted:
-            is_low = F.col("available") < threshold
-            was_low = (F.col("previous.available") < threshold).eqNullSafe(True)
-            changes = accepted.where(F.col("ingested_at").isNotNull() & (is_low != was_low))
-            alert = F.when(is_low, "low").otherwise("recovered")
-            write_batch(changes.withColumn("alert", alert), batch_id, target)
-            last = greatest_row(accepted.select(*_COUNT.names, "available"), PAIR, _ARRIVAL)
-            state.replace(last.withColumn("slot", F.lit(batch_id % 2)))
+        slot = batch_id % 2
+        state = greatest_row(slots.read([1 - slot]).drop("alert", "slot"), PAIR, _ARRIVAL)
+        accepted = _accepted_counts(batch, state).withColumns({"alert": alert, "slot": F.lit(slot)})
+        slots.replace(accepted, clustered=True)
+        write_batch(slots.read([slot]).where("alert IS NOT NULL"), batch_id, target)
 
     return for_each_batch(inventory, update, target, "low_stock_alerts", every)
 
@@ -111,8 +114,10 @@ def start_oversell_alerts(
         .withWatermark("count_ingested_at", disorder)
     )
     by_sale, by_count = _saltings(target, history)
-    sales, counts = by_sale.spread(sales, F.hash("transaction_id")), by_sale.repeat(counts)
-    counts, sales = by_count.spread(counts, F.hash("count_ingested_at")), by_count.repeat(sales)
+    # With the input split in the hash, even exact copies of one row are spread.
+    split = F.spark_partition_id()
+    sales = by_count.repeat(by_sale.spread(sales, F.hash("transaction_id", split)))
+    counts = by_sale.repeat(by_count.spread(counts, F.hash("count_ingested_at", split)))
     matches = sales.join(counts, [*GRAIN, by_sale.column, by_count.column])
     alerts = matches.select(*OVERSELL_ALERTS.names).where(
         "quantity > available AND "
@@ -120,7 +125,7 @@ def start_oversell_alerts(
     )
 
     def append(batch: DataFrame, _: int) -> None:
-        append_unseen(batch.distinct(), OVERSELL_ALERTS.names[:3], target)
+        append_unseen(batch.distinct(), _MATCH, target)
 
     with session_settings(target.spark, _JOIN_STATE):
         return for_each_batch(alerts, append, target, "oversell_alerts", every)
