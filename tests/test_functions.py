@@ -51,6 +51,7 @@ def test_json_numbers_convert_or_become_null(spark):
     cases = [
         ("12", 12, 12.0),
         ('" -012 "', -12, -12.0),
+        ('1, "v": 2', 2, 2.0),
         ("12.7", None, 12.7),
         ('"12.7"', None, 12.7),
         ("1.5e20", None, 1.5e20),

@@ -15,9 +15,10 @@ _PLAIN_NUMBER = r"\A *[+-]?([0-9]{1,300}(\.[0-9]*)?|\.[0-9]+) *\z"
 def parse_objects(rows: DataFrame, text: str) -> DataFrame:
     """Parse the ``text`` column once, for the other functions of this module to read.
 
-    Text counts as an object only if it is exactly one well-formed JSON object that names no
-    field twice. Spark's parser ignores whatever follows a first value, so the text is put in an
-    array before an end mark, which is the second element only if nothing else came between.
+    Text counts as an object only if it is exactly one well-formed JSON object; whether it may name
+    a field twice is up to ``spark.sql.variant.allowDuplicateKeys``. Spark's parser ignores whatever
+    follows a first value, so the text is put in an array before an end mark, which is the second
+    element only if nothing else came between.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]')))
     # Filters cannot be pushed below a generator, so they do not each parse the text again.
