@@ -71,7 +71,9 @@ def test_forecast_beats_last_week_and_zero_without_seeing_the_test_week(sample):
     assert bag(blind.drop("actual_units")) == bag(forecast.drop("actual_units"))
 
 
-def test_clusters_are_settled_and_independent_of_the_layout(sample):
+@pytest.mark.parametrize("dataset", ["sample", "data"])
+def test_clusters_are_settled_and_independent_of_the_layout(request, dataset):
+    sample = request.getfixturevalue(dataset)
     timed = sample.transactions.select("sku", "ts").dropna().toArrow().to_pandas()
     counts = pd.crosstab(timed.sku, timed.ts.dt.hour)
     counts = counts[counts.sum(axis=1) >= 20]

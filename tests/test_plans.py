@@ -6,6 +6,7 @@ import pytest
 
 from tests.rows import Stop, bag, data_files, day, frame, kpi, sale
 from tillhouse import schemas
+from tillhouse.plans import lease
 from tillhouse.plans.daily import Lakehouse, run_incremental
 from tillhouse.plans.lease import exclusive_run
 from tillhouse.plans.stages import Outcome, RunFailed, RunPolicy, Stage, run_stages
@@ -43,7 +44,7 @@ def test_a_lease_lasts_as_long_as_its_holder(spark, tmp_path):
         with exclusive_run(folder, lease_seconds=2) as second:
             raise Stop
     with exclusive_run(folder) as third:
-        assert (first, second, third) == (True, False, True)
+        assert first and second is None and third
 
 
 def test_the_lease_of_a_killed_run_expires(spark, tmp_path):
@@ -52,7 +53,7 @@ def test_the_lease_of_a_killed_run_expires(spark, tmp_path):
     folder = SharedPath(spark, str(tmp_path))
 
     with exclusive_run(folder) as heir, exclusive_run(folder) as rival:
-        assert (heir, rival) == (True, False)
+        assert heir and rival is None
 
 
 @pytest.fixture
@@ -104,3 +105,13 @@ def test_a_start_during_another_run_is_skipped(lake, run):
 
     assert statuses(during) == 4 * ["not_run"]
     assert lake.kpis.read().isEmpty()
+
+
+def test_a_run_that_stalled_beyond_its_lease_starts_no_further_stage(lake, run, monkeypatch):
+    def stall(_):
+        monkeypatch.setattr(lease, "time", Mock(time=lambda: time.time() + lease.LEASE_SECONDS))
+
+    with pytest.raises(RunFailed, match="stage mart failed: .* has lapsed"):
+        run(policy=RunPolicy(notify=stall))
+
+    assert lake.kpis.read().isEmpty()

@@ -59,6 +59,28 @@ def test_frequent_skus_include_all_above_two_percent_and_none_below_one(many_sal
     assert shares == pytest.approx(expected, abs=0.005)
 
 
+def test_stored_summaries_of_awkward_rows_give_the_distinct_counts(spark, awkward_folder, data):
+    bought = data.transactions.where("quantity > 0").withColumn("week_start", week_start())
+    exact = bought.cube("store_id", "week_start").agg(F.count("*"), F.count_distinct("sku"))
+
+    estimates = bag(queries.approx_distinct_skus(spark, awkward_folder))
+
+    expected = {row[:3]: row[3] for row in bag(exact)}
+    assert {row[:3]: row[3] for row in estimates} == pytest.approx(expected, abs=2)
+
+
+def test_frequent_skus_of_awkward_rows_count_repeats_and_returns(spark, awkward_folder, data):
+    pairs, stores = bag(data.transactions, "store_id", "sku"), bag(data.transactions, "store_id")
+
+    def at_least(share):
+        rows = ((store, sku, stores[store,], n) for (store, sku), n in pairs.items())
+        return {row for row in rows if row[3] >= share * row[2]}
+
+    found = set(bag(queries.approx_frequent_skus(spark, awkward_folder)))
+
+    assert at_least(0.02) <= found <= at_least(0.01)
+
+
 def assert_overlaps_are_right(result, ranges):
     found = {(a, b): rest for a, b, *rest in bag(result)}
     for a, b in combinations(sorted(ranges), 2):

@@ -4,6 +4,7 @@ Every stage reads what the one before has stored, so a stage can be repeated on
 """
 
 import logging
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tillhouse.marts.kpis import CatalogMatch, build_kpis
 from tillhouse.marts.reconciliation import reconcile
 from tillhouse.operators.days import days_in
 from tillhouse.operators.upsert import upsert
-from tillhouse.plans.lease import exclusive_run
+from tillhouse.plans.lease import Lease, exclusive_run
 from tillhouse.plans.stages import Outcome, RunPolicy, Stage, run_stages
 from tillhouse.quality.rules import enforce
 from tillhouse.sinks.table import Table
@@ -115,8 +116,14 @@ def _run_alone(
     progress: SharedPath | None = None,
     stop_after: str | None = None,
 ) -> list[Outcome]:
-    with exclusive_run(lake.root / "_lease") as alone:
-        if alone:
-            return run_stages(stages, policy, progress, stop_after)
+    with exclusive_run(lake.root / "_lease") as lease:
+        if lease:
+            guarded = [Stage(stage.name, partial(_run_under, lease, stage)) for stage in stages]
+            return run_stages(guarded, policy, progress, stop_after)
     log.warning("another run is active in %s; this one is skipped", lake.root.location)
     return [Outcome(stage.name, "not_run") for stage in stages]
+
+
+def _run_under(lease: Lease, stage: Stage) -> int:
+    lease.require_valid()
+    return stage.run()

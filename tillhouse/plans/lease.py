@@ -15,35 +15,51 @@ log = logging.getLogger(__name__)
 LEASE_SECONDS = 120
 
 
+class Lease:
+    """The right to write, which lapses if it is not renewed for ``seconds``."""
+
+    def __init__(self, file: OwnedPath, seconds: float):
+        self._file = file
+        self._seconds = seconds
+        self._valid_until = time.time() + seconds
+
+    def require_valid(self) -> None:
+        """Raise if this run has stalled for so long that another may have taken over."""
+        if time.time() >= self._valid_until:
+            raise RuntimeError(f"the lease {self._file.location} has lapsed")
+
+    def renew_until(self, finished: threading.Event) -> None:
+        while not finished.wait(self._seconds / 4) and (now := time.time()) < self._valid_until:
+            try:
+                self._file.touch()
+                self._valid_until = now + self._seconds
+            except Py4JJavaError:
+                log.warning("could not renew %s", self._file.location, exc_info=True)
+
+
 @contextmanager
-def exclusive_run(folder: SharedPath, lease_seconds: float = LEASE_SECONDS) -> Iterator[bool]:
-    """Yield whether this run holds the lease in ``folder``, and give it back afterwards.
+def exclusive_run(
+    folder: SharedPath, lease_seconds: float = LEASE_SECONDS
+) -> Iterator[Lease | None]:
+    """Yield the lease in ``folder`` and give it back afterwards; None if another run holds it.
 
     The lease is a numbered file that its holder keeps touching. One left by a killed run expires
     after ``lease_seconds`` and is superseded by the next number, which only one contender can
     create.
     """
-    lease = _claim(folder, lease_seconds)
-    if lease is None:
-        yield False
+    file = _claim(folder, lease_seconds)
+    if file is None:
+        yield None
         return
-    finished = threading.Event()
-
-    def keep_alive() -> None:
-        while not finished.wait(lease_seconds / 4):
-            try:
-                lease.touch()
-            except Py4JJavaError:
-                log.warning("could not renew %s", lease.location, exc_info=True)
-
-    renewals = threading.Thread(target=keep_alive, name="lease-renewal", daemon=True)
+    lease, finished = Lease(file, lease_seconds), threading.Event()
+    renewals = threading.Thread(target=lease.renew_until, args=[finished], daemon=True)
     renewals.start()
     try:
-        yield True
+        yield lease
     finally:
         finished.set()
         renewals.join()
-        lease.remove()
+        file.remove()
 
 
 def _claim(folder: SharedPath, lease_seconds: float) -> OwnedPath | None:

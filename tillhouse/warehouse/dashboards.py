@@ -26,6 +26,7 @@ def top_products(kpis: DataFrame, k: int = 10) -> DataFrame:
         .groupBy(*best.columns)
         .agg(F.max(F.struct("dt", "product_name"))["product_name"].alias("product_name"))
     )
+    # At most k rows are left, so they can be ranked in one place.
     rank = F.row_number().over(Window.orderBy(*order)).alias("revenue_rank")
     return named.select(rank, "sku", "product_name", "units_sold", revenue())
 
