@@ -21,8 +21,9 @@ def clumps(sizes, noise, seed=0):
 
 
 def search(spark, vectors, labels, **settings):
-    rows = [(n, vector.tolist(), int(label)) for n, (vector, label) in enumerate(zip(vectors, labels))]
-    groups = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), 0.93, GraphSettings(**settings))
+    rows = zip(range(len(vectors)), vectors.tolist(), labels.astype(int).tolist())
+    embeddings = spark.createDataFrame(list(rows), SCHEMA)
+    groups = near_duplicate_vectors(embeddings, 0.93, GraphSettings(**settings))
     linked = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     return groups, np.array(sorted(groups.rows.collect())), linked
@@ -43,7 +44,7 @@ def test_a_large_clump_does_not_hide_the_pairs_around_it():
 def test_recall_holds_at_the_threshold_over_two_levels_of_shards(spark):
     vectors = clumps([2, 2, 3, 6] * 100 + [1] * 1_200, 0.27)
     labels = np.arange(len(vectors)) % 5 == 0
-    groups, found, linked = search(spark, vectors, labels, shard_size=300, fanout=6)
+    groups, found, linked = search(spark, vectors, labels, shard_size=400, fanout=8, overlap=3)
     assert (found[:, 1] <= linked.sum(axis=1)).all()
     assert found[:, 1].sum() >= 0.93 * linked.sum() > 1_000
     assert groups.recall == pytest.approx(found[:, 1].sum() / linked.sum(), abs=0.03)

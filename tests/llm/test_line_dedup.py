@@ -31,7 +31,8 @@ def by_brute_force(rows, min_documents=3):
     for rank, _, text in named:
         for line in (text or "").split("\n"):
             holders[key(line)].add(rank)
-    keepers = {k: max(ids) for k, ids in holders.items() if len(k) >= 20 and len(ids) >= min_documents}
+    shared = [line for line, ids in holders.items() if len(ids) >= min_documents]
+    keepers = {line: max(holders[line]) for line in shared if len(line) >= 20}
     for rank, doc_id, text in named:
         lines = (text or "").split("\n")
         kept = [line for line in lines if keepers.get(key(line), rank) == rank]
@@ -80,4 +81,5 @@ def test_documents_keep_their_columns(spark):
     cleaned = without_shared_lines(docs)
     assert cleaned.dtypes == docs.dtypes
     expected = Counter((doc_id, text, "n_lines") for doc_id, text, _, _ in by_brute_force(ROWS))
-    assert counted(cleaned.where("n_chars <=> length(text)"), "doc_id", "text", "n_lines") == expected
+    measured = cleaned.where("n_chars <=> length(text)")
+    assert counted(measured, "doc_id", "text", "n_lines") == expected

@@ -85,7 +85,8 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(name, monkeypatch):
 
 
 def test_odd_rows_are_cut_and_packed_whole(spark):
-    rows = [*ODD, (1, " the" * 63), (2, " the" * 64), *((n, prose(n % 29, n)) for n in range(3, 300))]
+    rows = [*ODD, (1, " the" * 63), (2, " the" * 64)]
+    rows += [(n, prose(n % 29, n)) for n in range(3, 300)]
     docs = with_clashing_columns(documents(spark, rows))
     packed = pack_documents(docs, tokens.vocabulary_file(queries.BYTE_LEVEL_TOKENIZER), capacity=64)
 

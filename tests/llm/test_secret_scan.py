@@ -48,7 +48,8 @@ def jumble(seed, parts):
 
     makers = [
         lambda: draw.choice(["token", "PassWord", "api_key", "apikey", "ſecret", "secret"]),
-        lambda: draw.choice(["token:", "passwd = '", 'secret": "', "ApiKey=", "AKIA", "🙂", " ", "\n"]),
+        lambda: draw.choice(["token:", "passwd = '", 'secret": "', "ApiKey=", "AKIA"]),
+        lambda: draw.choice("🙂 \n"),
         lambda: run("0123456789abcdef", 50),
         lambda: run(string.ascii_uppercase + string.digits, 16),
         lambda: run(string.ascii_letters + string.digits + "+/", 60),
@@ -113,7 +114,8 @@ def test_query_digests_the_sample_without_python_or_shuffle(spark, data_dir):
     plan = plan_of(result)
     assert not [word for word in ("Python", "Arrow", "Pandas", "Exchange") if word in plan]
 
-    texts = dict(queries.read_documents(spark, f"{data_dir}/sf0.01").select("doc_id", "text").collect())
+    docs = queries.read_documents(spark, f"{data_dir}/sf0.01")
+    texts = dict(docs.select("doc_id", "text").collect())
     rows = result.collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:

@@ -11,7 +11,8 @@ from tillhouse.llm import queries, simhash
 from tillhouse.llm.simhash import simhash_groups, spanning_links, without_near_duplicates
 
 NEAR_COPIES = [(n, f"{prose(900, n % 7)} {prose(n % 5, n)}") for n in range(120)]
-ROWS = [*NEAR_COPIES, (200, "Two Words"), (201, " two\x0bWORDS\n"), (202, "É a"), (203, "é a"), *ODD]
+SHORT = [(200, "Two Words"), (201, " two\x0bWORDS\n"), (202, "É a"), (203, "é a")]
+ROWS = [*NEAR_COPIES, *SHORT, *ODD]
 
 
 def fingerprint_of(text):
@@ -63,7 +64,8 @@ def test_links_connect_what_all_pairs_would(spark, distance, block_size):
 def test_groups_of_odd_rows_equal_brute_force(spark):
     expected = by_brute_force(ROWS)
     assert len({row[1] for row in expected}) > len({row[2] for row in expected})
-    assert counted(simhash_groups(with_clashing_columns(documents(spark, ROWS)))) == Counter(expected)
+    docs = with_clashing_columns(documents(spark, ROWS))
+    assert counted(simhash_groups(docs)) == Counter(expected)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

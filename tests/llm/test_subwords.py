@@ -87,7 +87,7 @@ def test_segmentations_vary_with_seed_and_id_but_not_with_partitioning(spark, mo
 
     def encoded(seed, partitions):
         docs = documents(spark, [(n, text) for n in range(20)], partitions)
-        return {row.doc_id: tuple(row.ids) for row in encode_documents(docs, model, 0.1, seed).collect()}
+        return {n: tuple(ids) for n, ids in encode_documents(docs, model, 0.1, seed).collect()}
 
     first = encoded(7, 1)
     assert first == encoded(7, 5)
@@ -102,6 +102,5 @@ def test_ids_that_spell_nothing_valid_become_replacement_characters(spark, model
 
 
 def test_query_is_lossless_on_the_sample(spark, data_dir):
-    assert counted(queries.sentencepiece_dropout(spark, f"{data_dir}/sf0.01"), "lossless").keys() == {
-        (True,)
-    }
+    result = queries.sentencepiece_dropout(spark, f"{data_dir}/sf0.01")
+    assert counted(result, "lossless").keys() == {(True,)}

@@ -46,7 +46,7 @@ def test_runs_hold_every_window_once_and_equal_windows_alike(texts, window):
             places.append((text, at - offsets[text]))
             choice = anchor, lead - (at - start)
             assert anchored.setdefault(data[at : at + window], choice) == choice
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    assert places == [(n, at) for n, t in enumerate(texts) for at in range(len(t) - window + 1)]
 
 
 def test_passages_count_from_exactly_the_threshold(spark):
@@ -67,7 +67,8 @@ def test_passages_count_from_exactly_the_threshold(spark):
 
 def test_odd_rows_and_shared_passages_equal_brute_force(spark):
     draw = random.Random(2)
-    mixed = [(n, " ".join(prose(draw.randint(5, 90), draw.randrange(150)) for _ in range(4))) for n in range(150)]
+    passages = [prose(draw.randint(5, 90), draw.randrange(150)) for _ in range(600)]
+    mixed = [(n, " ".join(passages[n::150])) for n in range(150)]
     assert_exact(spark, [*mixed, *ODD, (-9, ODD[-2][1][150_000:151_000]), (-10, "é🙂" * 90)], 200)
 
 

@@ -8,7 +8,7 @@ from tests.llm.corpus import counted, with_clashing_columns
 from tillhouse.llm import top_k
 from tillhouse.llm.top_k import IndexSettings, index_vectors, quantized, search_top_k
 
-SMALL = IndexSettings(12, sample_size=200, annulus_rows=16, leaf_rows=64, page_leaves=4, block_queries=16)
+SMALL = IndexSettings(pivots=12, annulus_rows=16, leaf_rows=64, page_leaves=4, block_queries=16)
 
 
 def by_brute_force(rows, queries, k, skip_own=True):
@@ -20,8 +20,9 @@ def by_brute_force(rows, queries, k, skip_own=True):
 
 def search(spark, rows, queries, k, **options):
     vectors = with_clashing_columns(spark.createDataFrame(rows, "vec_id long, vector array<long>"))
-    asked = with_clashing_columns(spark.createDataFrame(queries, "query_id long, vector array<long>"))
-    return counted(search_top_k(index_vectors(vectors, SMALL), asked, k, **options))
+    asked = spark.createDataFrame(queries, "query_id long, vector array<long>")
+    index = index_vectors(vectors, SMALL)
+    return counted(search_top_k(index, with_clashing_columns(asked), k, **options))
 
 
 def made_up(kind):
@@ -48,7 +49,7 @@ def test_bounds_keep_queries_away_from_most_leaves(spark, monkeypatch):
 
     monkeypatch.setattr(top_k, "_visit", counting)
     draw = np.random.default_rng(1)
-    vectors = 1_000 * np.eye(8, dtype=int)[np.arange(1_280) % 8] + draw.integers(-20, 20, (1_280, 8))
+    vectors = np.tile(1_000 * np.eye(8, dtype=int), (160, 1)) + draw.integers(-20, 20, (1_280, 8))
     rows = list(enumerate(vectors.tolist()))
     found = search(spark, rows, rows[:40], 5, skip_own=False)
     assert found == Counter(by_brute_force(rows, rows[:40], 5, skip_own=False))

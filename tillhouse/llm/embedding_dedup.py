@@ -94,7 +94,8 @@ def near_duplicate_vectors(
 
     true_links = _true_links(nodes, min_cosine, settings.audit_size)
     for _ in range(_ATTEMPTS):
-        graph = _united_graph(_overlapping_shards(nodes, min_cosine, settings), min_cosine, settings)
+        members = _overlapping_shards(nodes, min_cosine, settings)
+        graph = _united_graph(members, min_cosine, settings)
         found = materialize(_search(graph, min_cosine, settings))
         recall, audited = _recall(found, true_links)
         if recall >= settings.min_recall:
@@ -118,8 +119,8 @@ def _overlapping_shards(nodes: DataFrame, min_cosine: float, settings: GraphSett
     carried = ["node", "vector", "copies", "draw"]
 
     def blocked(members: DataFrame) -> DataFrame:
-        by = F.xxhash64("draw")
-        return materialize(in_blocks(members.select(*carried, "shard"), "shard", settings.shard_size, by))
+        members = members.select(*carried, "shard")
+        return materialize(in_blocks(members, "shard", settings.shard_size, F.xxhash64("draw")))
 
     def wanted_shards(members: int) -> int:
         """Clusters are uneven, so they are aimed at two thirds of the size allowed."""
@@ -130,7 +131,8 @@ def _overlapping_shards(nodes: DataFrame, min_cosine: float, settings: GraphSett
     def fit(sample: pa.Table) -> pa.Table:
         count = min(settings.fanout, wanted_shards(sample["members"][0].as_py()))
         centres = graphs.separated_centres(_unit_vectors(sample.sort_by("n")), count, min_cosine)
-        return sample.select(["shard", "blocks"])[:1].append_column("centres", [[centres.tobytes()]])
+        fitted = sample.select(["shard", "blocks"])[:1]
+        return fitted.append_column("centres", [[centres.tobytes()]])
 
     def assign(members: pa.Table, fitted: pa.Table) -> pa.Table:
         if not len(members):
@@ -161,7 +163,7 @@ def _overlapping_shards(nodes: DataFrame, min_cosine: float, settings: GraphSett
 
 
 def _united_graph(members: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
-    """The members, each with whether it is a ``medoid`` and all its ``shards`` and ``neighbours``."""
+    """The members with all their ``shards`` and ``neighbours``, marking each ``medoid``."""
 
     def build(block: pa.Table) -> pa.Table:
         block = block.sort_by("draw")
@@ -180,10 +182,11 @@ def _united_graph(members: DataFrame, min_cosine: float, settings: GraphSettings
         .agg(
             F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
             F.collect_list("shard").alias("shards"),
-            F.collect_list(F.when(F.col("medoid"), F.col("shard"))).alias("medoid"),
+            F.collect_list(F.when(F.col("medoid"), F.col("shard"))).alias("medoid_of"),
         )
     )
-    return members.join(united, "node").withColumn("medoid", F.expr("array_contains(medoid, shard)"))
+    is_medoid = F.array_contains("medoid_of", F.col("shard"))
+    return members.join(united, "node").withColumn("medoid", is_medoid).drop("medoid_of")
 
 
 def _search(graph: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
@@ -195,7 +198,8 @@ def _search(graph: DataFrame, min_cosine: float, settings: GraphSettings) -> Dat
         node, block, medoid = (cell[name].to_numpy() for name in ("node", "block", "medoid"))
         sources, targets = _listed(cell["neighbours"])
         present = np.isin(targets, node)
-        edges = graphs.adjacency(len(cell), sources[present], np.searchsorted(node, targets[present]))
+        sources, targets = sources[present], np.searchsorted(node, targets[present])
+        edges = graphs.adjacency(len(cell), sources, targets)
         entries = [np.flatnonzero(medoid & (block == number)) for number in np.unique(block)]
 
         exact, floor = _unit_vectors(cell), min_cosine - _SINGLE_PRECISION_SLACK
@@ -222,7 +226,7 @@ def _listed(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted_here(cell: pa.Table) -> np.ndarray:
-    """Marks the pairs for which this is the first shard that they share, and their pair of blocks."""
+    """Marks the pairs whose first common shard and whose pair of blocks this is."""
     block = cell["block"].to_numpy()
     counted = (block[:, None] != block) | (cell["lower"][0] == cell["upper"][0])
     rows, shards = _listed(cell["shards"])
@@ -234,7 +238,7 @@ def _counted_here(cell: pa.Table) -> np.ndarray:
 
 
 def _true_links(nodes: DataFrame, min_cosine: float, sample_size: int) -> DataFrame:
-    """For a sample of nodes, the ``true`` number of other nodes in range, if there are any."""
+    """For a sample of nodes, the true number of other nodes ``in_range``, if there are any."""
     sample = nodes.orderBy(F.xxhash64("draw", F.lit("audit"))).limit(sample_size)
     shared = nodes.sparkSession.sparkContext.broadcast(sample.toArrow())
 
@@ -251,7 +255,8 @@ def _true_links(nodes: DataFrame, min_cosine: float, sample_size: int) -> DataFr
                     close &= node[:, None] != others["node"].to_numpy()
                     yield pa.record_batch({"node": node, "in_range": close.sum(axis=1)})
 
-    compared = nodes.select("node", "space", "vector").mapInArrow(compare, "node long, in_range long")
+    everyone = nodes.select("node", "space", "vector")
+    compared = everyone.mapInArrow(compare, "node long, in_range long")
     counted = compared.where("in_range > 0").groupBy("node")
     return materialize(counted.agg(F.sum("in_range").alias("in_range")))
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, owners, ranges
+from tillhouse.llm.arrays import owners, ranges
 from tillhouse.llm.batches import Batches, flat_bytes, sliced
 from tillhouse.llm.documents import document_id, other_columns, text_of
 from tillhouse.operators.ranking import top_per_group
@@ -88,7 +88,7 @@ def keep_identified(
     languages: list[str] | None = None,
     min_score: float = 0.65,
 ) -> DataFrame:
-    """The unchanged rows whose language is identified with ``min_score`` and is among ``languages``.
+    """The unchanged rows that are identified as one of ``languages`` with ``min_score``.
 
     By default every learned language is welcome. Undetermined texts never are.
     """

@@ -114,7 +114,7 @@ class _Lines:
         self._min_length = min_length
 
     def keyed(self) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the lines that have such a key, and two signed halves of a hash for each."""
+        """The places of the lines with such a key, and their hashes in two signed halves."""
         keys = pc.ascii_lower(pc.ascii_trim_whitespace(self.texts.view(pa.string())))
         places = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= self._min_length)
         digests = map(xxh3_128_digest, keys.take(places).view(pa.binary()).to_pylist())

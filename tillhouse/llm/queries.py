@@ -29,8 +29,8 @@ def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its ids' CRC."""
-    tokenizer = vocabulary_file(BYTE_LEVEL_TOKENIZER)
-    pieces = token_pieces(read_documents(spark, folder), tokenizer, packing.CAPACITY, packing.END_ID)
+    docs, tokenizer = read_documents(spark, folder), vocabulary_file(BYTE_LEVEL_TOKENIZER)
+    pieces = token_pieces(docs, tokenizer, packing.CAPACITY, packing.END_ID)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

@@ -72,7 +72,7 @@ def simhash_groups(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one unchanged row of every :func:`simhash_groups` component, that with the least id."""
+    """One unchanged row of every :func:`simhash_groups` component, that with the least id."""
     stays = F.col("keeper.doc_id").eqNullSafe(F.col("doc_id")) & F.expr("keeper.digest = digest")
     exceptions = materialize(
         _with_keepers(docs, shingle_words, max_distance)
@@ -131,7 +131,7 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY))
     classes = materialize(rows.groupBy("fingerprint").agg(first.alias("first")))
     components = connected_components(spanning_links(classes, max_distance))
-    linked = classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = classes.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     members = linked.withColumn("component", F.coalesce("component", "fingerprint"))
     keepers = members.groupBy("component").agg(F.min("first").alias("keeper"))
     kept_by = join_null_safe(members, keepers, ["component"]).select("fingerprint", "keeper")
@@ -165,7 +165,7 @@ def _cells(max_distance: int) -> Column:
 def _survivors(
     cells: np.ndarray, table: np.ndarray, limit: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows in one cell whose coordinates in ``table`` differ nowhere by over ``limit``.
+    """The pairs of rows in one cell whose coordinates differ nowhere by more than ``limit``.
 
     Sorted by cell and coordinates, the rows form a tree of runs with a level per pivot. Pairs of
     runs are followed downwards only while their coordinates stay close, so most pairs of rows are

@@ -77,12 +77,12 @@ def remove_repeats(
             stays[ranges(starts, ends - starts)] = False
             counts = np.bincount(row, minlength=len(batch))
             removed_before = offsets_of(ends - starts)[offsets_of(counts)]
-            spans = [starts - offsets[row], ends - offsets[row]]
+            spans = pa.record_batch({"start": starts - offsets[row], "end": ends - offsets[row]})
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_bytes": np.diff(offsets),
-                    "spans": list_array(pa.StructArray.from_arrays(spans, ["start", "end"]), counts),
+                    "spans": list_array(spans.to_struct_array(), counts),
                     "kept": binary_array(data[stays], offsets - removed_before),
                 }
             )
@@ -182,7 +182,8 @@ def _split_buckets(segments: DataFrame, length: int, limit: int) -> DataFrame:
         segments = (
             segments.join(crowded, "bucket", "left_semi")
             .withColumn("last", F.expr(f"lead - (length(bytes) - {length})"))
-            .withColumn("near", F.expr(f"explode(sequence(last - last % {band + 1}, lead, {band + 1}))"))
+            .withColumn("width", F.lit(band + 1))
+            .withColumn("near", F.expr("explode(sequence(last - last % width, lead, width))"))
             .withColumn("far", F.expr(f"least(near + {band}, {last_lead})"))
             .withColumn("skipped", F.expr("greatest(lead - far, 0)"))
             .withColumn("digit", F.expr(f"substr(bytes, lead - near + 1, near + {length} - far)"))
@@ -221,7 +222,7 @@ def _unique_windows(segments: DataFrame, length: int) -> DataFrame:
 def _equal_suffixes(
     data: np.ndarray, starts: np.ndarray, first_digit: np.ndarray, depth: int
 ) -> np.ndarray:
-    """Which of the suffixes at ``starts`` share ``first_digit`` and ``depth`` bytes with another."""
+    """Which suffixes at ``starts`` share ``first_digit`` and ``depth`` bytes with another."""
     digits = np.ndarray(len(data), ">u8", np.pad(data, (0, 7)), strides=1)
     order = np.argsort(first_digit)
     opens_group = changes(first_digit[order])

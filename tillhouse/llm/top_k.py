@@ -132,7 +132,7 @@ def search_top_k(index: PivotIndex, queries: DataFrame, k: int, skip_own: bool =
     )
     at_home = materialize(best(_visit(index, unbarred, homes, k, skip_own)))
 
-    bars = at_home.where(F.col("rank") == k).selectExpr("ticket", "score AS bar", "vec_id AS bar_id")
+    bars = at_home.where(f"rank = {k}").selectExpr("ticket", "score AS bar", "vec_id AS bar_id")
     barred = asked.join(bars, "ticket", "left").withColumns(
         {name: F.coalesce(name, F.lit(_LOWEST)) for name in ("bar", "bar_id")}
     )
@@ -187,7 +187,7 @@ def _promising_leaves(queries: pa.Table, bounds: _Bounds, leaves: np.ndarray):
 
 
 def _route(index: PivotIndex, queries: DataFrame, blocks: int, choose: _Choice) -> DataFrame:
-    """The ``leaf`` and ``distance`` of the annuli that ``choose`` picks for a ``ticket`` on each page."""
+    """``ticket``, ``leaf`` and ``distance`` of the annuli that ``choose`` picks on each page."""
     pivots = index.pivots
 
     def route(block: pa.Table, page: pa.Table) -> pa.Table:
@@ -197,8 +197,8 @@ def _route(index: PivotIndex, queries: DataFrame, blocks: int, choose: _Choice)
         annuli = {name: page[name].to_numpy() for name in page.column_names}
         bounds = _Bounds(block, annuli, pivots.value)
         query, annulus = choose(block, bounds, annuli["leaf"])
-        chosen = [block["ticket"].take(query), annuli["leaf"][annulus], bounds.distance[query, annulus]]
-        return pa.table(chosen, ["ticket", "leaf", "distance"])
+        leaf, distance = annuli["leaf"][annulus], bounds.distance[query, annulus]
+        return pa.table({"ticket": block["ticket"].take(query), "leaf": leaf, "distance": distance})
 
     def numbers(count: int) -> Column:
         return F.expr(f"explode(sequence(0L, {max(count, 1) - 1}))")
@@ -215,11 +215,12 @@ def _route(index: PivotIndex, queries: DataFrame, blocks: int, choose: _Choice)
 def _visit(
     index: PivotIndex, queries: DataFrame, visits: DataFrame, k: int, skip_own: bool
 ) -> DataFrame:
-    """For each ``ticket`` and ``leaf`` in ``visits``, the best ``k`` there that beat the query's bar."""
+    """For each ``ticket`` and ``leaf`` in ``visits``, the best ``k`` that reach the query's bar."""
     pivots = index.pivots
 
     def scan(block: pa.Table, leaf: pa.Table) -> pa.Table:
-        query, vec_id, score = _expand_annuli(block, leaf.sort_by("row_no"), pivots.value, k, skip_own)
+        leaf = leaf.sort_by("row_no")
+        query, vec_id, score = _expand_annuli(block, leaf, pivots.value, k, skip_own)
         found = block.select(["ticket", "query_id"]).take(query)
         return found.append_column("vec_id", [vec_id]).append_column("score", [score])
 
