@@ -26,9 +26,8 @@ def bought(transactions):
     return transactions.where("quantity > 0").select("sku", "store_id", "dt", "quantity").toPandas()
 
 
-@pytest.mark.parametrize(("store_limit", "iterations"), [(factors.SHARED_STORES, 10), (2, 3)])
-def test_demand_factors_equal_the_fit_by_hand(data, monkeypatch, store_limit, iterations):
-    monkeypatch.setattr(factors, "SHARED_STORES", store_limit)
+@pytest.mark.parametrize("iterations", [1, 10])
+def test_demand_factors_equal_the_fit_by_hand(data, iterations):
     units = bought(data.transactions).groupby(["sku", "store_id"]).quantity.sum()
 
     def totals(values, level):
@@ -175,6 +174,17 @@ def test_recommendations_find_more_hidden_pairs_than_popularity(large_sample):
     assert sum(pick[4] for pick in picks) > sum(len(hidden.intersection(best)) for best in popular)
 
 
+def test_neighbours_are_chosen_by_whole_ranges(spark):
+    # Store 2 shares one SKU more with store 1 than store 3 does, out of thousands.
+    spans = [(1, 0, 4999), (2, 0, 3000), (3, 2000, 4999), (2, 9001, 9001), (3, 9000, 9000)]
+    stores = frame(spark, "store_id int, low bigint, high bigint", spans)
+    ranges = stores.selectExpr("store_id", "explode(sequence(low, high)) AS sku")
+
+    picks = assortment.recommend(ranges, picks=1, neighbours=1)
+
+    assert bag(picks.where("store_id = 1"), "sku") == bag([(9001,)])
+
+
 def test_a_store_like_no_other_gets_the_most_popular_skus_it_lacks(spark):
     ranges = [(1, 10), (1, 11), (2, 11), (2, 12), (3, 11), (3, 12), (3, 13), (9, 90)]
 

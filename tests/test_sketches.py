@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tests.rows import bag, frame, product, records
 from tillhouse.functions.calendar import week_start
-from tillhouse.operators.similarity import sampled_overlaps
 from tillhouse.sales import categories, queries, sketches
 from tillhouse.schemas import PRODUCTS
 
@@ -110,9 +109,3 @@ def test_overlap_ignores_returns_and_repeats(spark, awkward_folder, data):
         ranges.setdefault(store_id, set()).add(sku)
 
     assert_overlaps_are_right(queries.approx_store_overlap(spark, awkward_folder), ranges)
-
-
-def test_a_member_of_every_set_pairs_none_of_them(spark):
-    members = spark.range(3000).selectExpr("id div 10 AS owner", "if(id % 10 = 0, -1, id) AS item")
-
-    assert sampled_overlaps(members, members.groupBy("owner").count(), 0.2).isEmpty()

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import number_rows, top_per_group
-from tillhouse.operators.similarity import sampled_overlaps
+from tillhouse.operators.similarity import nearest_sets
 from tillhouse.sales.facts import purchases
-from tillhouse.sales.sketches import PEER_OVERLAP
 from tillhouse.scratch import materialize
 from tillhouse.session import shuffle_partitions
 
@@ -30,7 +29,7 @@ def recommend(ranges: DataFrame, picks: int = 10, neighbours: int = 10) -> DataF
     popularity = number_rows(
         ranges.groupBy("sku").agg(F.count("*").alias("stores")), [F.desc("stores"), "sku"]
     ).rows
-    suggested = _neighbours(ranges, sizes, neighbours).join(
+    suggested = _neighbours(ranges, neighbours).join(
         ranges.withColumnRenamed("store_id", "neighbour"), "neighbour"
     )
     popular = _first_places(sizes, F.col("count") + picks).join(popularity, "row_no")
@@ -58,13 +57,11 @@ def backtest(transactions: DataFrame, picks: int = 10) -> DataFrame:
     return marked.select(*picked.columns, "was_hidden").fillna({"was_hidden": False})
 
 
-def _neighbours(ranges: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """Each store's most similar stores, weighted by the square of their ranges' cosine."""
-    overlaps = sampled_overlaps(ranges.select(*_STORE_SKU), sizes, PEER_OVERLAP).selectExpr(
-        "stack(2, a, b, b, a) AS (store_id, neighbour)",
-        "shared * shared / size_a / size_b AS likeness",
+def _neighbours(ranges: DataFrame, count: int) -> DataFrame:
+    """Each store's most similar stores by whole ranges, weighted by the square of their cosine."""
+    nearest = nearest_sets(ranges.select(*_STORE_SKU), count).selectExpr(
+        "a AS store_id", "b AS neighbour", "shared * shared / size_a / size_b AS likeness"
     )
-    nearest = top_per_group(overlaps, ["store_id"], [F.desc("likeness"), "neighbour"], count, "n")
     share = F.col("likeness") / F.sum("likeness").over(Window.partitionBy("store_id"))
     return nearest.select("store_id", "neighbour", F.floor(share * _WHOLE).alias("weight"))
 

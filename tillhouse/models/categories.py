@@ -15,9 +15,10 @@ HOLD_OUT_EVERY = 5
 def impute_categories(products: DataFrame) -> DataFrame:
     """Each SKU's current name and category, its ``role``, and the category its name suggests.
 
-    Every word of a name votes for the categories in which ``train`` products have it. A vote is
-    the square of the category's share of that word, so a word like "kettle" outweighs the colours
-    and brands found everywhere. A name without a known word gets the commonest category.
+    The model maps each word to the category in which most ``train`` products have it. The word's
+    vote is the square of that category's share, so a word like "kettle" outweighs the colours and
+    brands found everywhere. Scoring a name thus takes one row per word, however many categories
+    there are. A name without a known word gets the commonest category.
     """
     role = (
         F.when(F.isnull("known_category"), "missing")
@@ -35,10 +36,11 @@ def impute_categories(products: DataFrame) -> DataFrame:
     is_train = F.col("role") == "train"
 
     seen = mentions.where(is_train).groupBy("word", "known_category").count()
-    totals = seen.groupBy("word").agg(F.sum("count").alias("total"))
+    likeliest = F.max(F.struct("count", F.col("known_category").alias("category"))).alias("best")
+    model = seen.groupBy("word").agg(likeliest, F.sum("count").alias("total"))
     # Whole numbers add up the same in any order. The extra 1 holds back words seen only once.
-    votes = seen.join(totals, "word").selectExpr(
-        "word", "known_category AS category", "bigint(1e9 * pow(count / (total + 1), 2)) AS vote"
+    votes = model.selectExpr(
+        "word", "best.category", "bigint(1e9 * pow(best.count / (total + 1), 2)) AS vote"
     )
     ballots = salted_join(mentions.select("sku", "word"), votes, ["word"], spread_by=F.hash("sku"))
     winners = (

@@ -10,20 +10,22 @@ from tillhouse.functions.constants import constant
 from tillhouse.functions.draws import draw_fraction
 from tillhouse.scratch import materialize
 
-# Fitting ends when no more than this share of the SKUs would still change cluster.
-SETTLED_SHARE = 0.005
-
 Centres = Sequence[Sequence[float]]
 
 
 def daypart_clusters(
-    transactions: DataFrame, k: int = 4, min_rows: int = 20, seed: int = 0
+    transactions: DataFrame,
+    k: int = 4,
+    min_rows: int = 20,
+    seed: int = 0,
+    unsettled_share: float = 0.005,
 ) -> DataFrame:
     """Cluster the SKUs with at least ``min_rows`` timed sales by their shares per UTC hour.
 
     This is k-means with k-means++ seeding. It draws by hashing SKUs where MLlib draws per
     partition, so the same seed gives the same groups however the input is split. A cluster is
-    named after its least SKU.
+    named after its least SKU. Fitting ends when at most ``unsettled_share`` of the SKUs would still
+    change cluster.
     """
     profiles = materialize(_profiles(transactions, min_rows))
     centres = _add_centres(profiles, [], k, seed)
@@ -32,7 +34,7 @@ def daypart_clusters(
         means = [cluster.mean for cluster in clusters]
         moved = _add_centres(profiles, means, len(centres), seed)
         regrouped = _summarise(profiles, moved, centres)
-        unsettled = sum(c.newcomers - SETTLED_SHARE * c.skus for c in regrouped) > 0
+        unsettled = sum(c.newcomers - unsettled_share * c.skus for c in regrouped) > 0
         if len(means) == len(moved) and not unsettled:
             break
         centres, clusters = moved, regrouped

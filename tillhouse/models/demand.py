@@ -17,9 +17,6 @@ log = logging.getLogger(__name__)
 
 WEEK = 7
 
-# A sale counts towards the forecast with at most this many times the mean quantity.
-BULK_MULTIPLE = 4
-
 
 @dataclass(frozen=True)
 class ForecastErrors:
@@ -53,14 +50,17 @@ def intermittent_rates(transactions: DataFrame, smoothing: float = 0.1) -> DataF
 
 
 def forecast_week(
-    transactions: DataFrame, start: date | None = None, half_life_days: float = 10
+    transactions: DataFrame,
+    start: date | None = None,
+    half_life_days: float = 10,
+    bulk_multiple: float = 4,
 ) -> DataFrame:
     """Forecast daily units per SKU and store for the week from ``start``, from earlier days alone.
 
     By default that is the table's last week, so the forecast can be compared with
     ``actual_units`` and with ``naive_units``, those of seven days before. The forecast is the
-    pair's exponentially smoothed level times the chain's weekday profile. Bulk orders are damped,
-    as one seldom announces another.
+    pair's exponentially smoothed level times the chain's weekday profile. A bulk order counts as
+    ``bulk_multiple`` times the mean quantity, as one seldom announces another.
     """
     bought = F.when(F.col("quantity") > 0, F.col("quantity"))
     days = transactions.groupBy("dt").agg(F.count(bought).alias("n"), F.sum(bought).alias("units"))
@@ -77,7 +77,7 @@ def forecast_week(
     exposure = sum(decay**age * profile[-age % WEEK] for age in ages)
 
     offset = F.col("offset")
-    damped = F.least("quantity", F.lit(BULK_MULTIPLE * mean_quantity))
+    damped = F.least("quantity", F.lit(bulk_multiple * mean_quantity))
 
     def units_from(first: int) -> Column:
         days = range(first, first + WEEK)

@@ -1,17 +1,12 @@
 """Separating how popular a product is from how strong a store is."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.constants import constant
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.sales.facts import purchases, sales_totals, summed
+from tillhouse.sales.facts import purchases, sales_totals
 from tillhouse.schemas import PAIR
-from tillhouse.scratch import materialize
-
-# Up to this many stores, their factors travel with every task instead of through joins.
-SHARED_STORES = 100_000
+from tillhouse.scratch import Passes, materialize
 
 
 def demand_factors(transactions: DataFrame, iterations: int = 10) -> DataFrame:
@@ -22,14 +17,10 @@ def demand_factors(transactions: DataFrame, iterations: int = 10) -> DataFrame:
     less than its product and its store suggest.
     """
     pairs = materialize(sales_totals(purchases(transactions), *PAIR).select(*PAIR, "units_sold"))
-    store_units = pairs.groupBy("store_id").agg(*summed("units_sold"))
-    few = store_units.limit(SHARED_STORES + 1).toArrow()
-    if len(few) <= SHARED_STORES:
-        stores = _iterate_on_shared_factors(pairs, few, iterations - 1)
-    else:
-        stores = store_units.select("store_id", F.lit(1.0).alias("store_factor"))
-        for _ in range(iterations - 1):
-            stores = materialize(_iterate(pairs, stores)[1])
+    stores = pairs.select("store_id", F.lit(1.0).alias("store_factor")).distinct()
+    passes = Passes()
+    for _ in range(iterations - 1):
+        stores = passes.store(_iterate(pairs, stores)[1])
 
     with_skus, stores = _iterate(pairs, stores)
     expected = F.col("sku_factor") * F.col("store_factor")
@@ -39,31 +30,10 @@ def demand_factors(transactions: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def _iterate(pairs: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One iteration by joins: the pairs with their new SKU factors, and the new store factors."""
+    """One iteration: the pairs with their new SKU factors, and the new store factors."""
     units = F.sum("units_sold")
     by_sku = pairs.join(stores, "store_id").groupBy("sku")
     skus = by_sku.agg((units / F.sum("store_factor")).alias("sku_factor"))
     with_skus = join_null_safe(pairs, skus, ["sku"])
     by_store = with_skus.groupBy("store_id")
     return with_skus, by_store.agg((units / F.sum("sku_factor")).alias("store_factor"))
-
-
-def _iterate_on_shared_factors(pairs: DataFrame, stores: pa.Table, iterations: int) -> DataFrame:
-    """The store factors after some iterations, each a single scan that shuffles no pairs."""
-    spark = pairs.sparkSession
-    ids = stores.select(["store_id"])
-    slots = spark.createDataFrame(ids.append_column("slot", pa.array(range(len(ids)), pa.int32())))
-    skus = materialize(
-        pairs.join(F.broadcast(slots), "store_id")
-        .groupBy("sku")
-        .agg(*summed("units_sold"), F.collect_list("slot").alias("slots"))
-    )
-    sku_factor = F.expr("units_sold / aggregate(slots, 0D, (total, slot) -> total + factors[slot])")
-    store_units = stores["units_sold"].to_pylist()
-    factors = [1.0] * len(ids)
-    for _ in range(iterations):
-        fitted = skus.withColumn("factors", constant(factors, "array<double>"))
-        spread = fitted.withColumn("factor", sku_factor).select("factor", F.explode("slots"))
-        sums = dict(spread.groupBy("col").sum("factor").collect())
-        factors = [units / sums[slot] for slot, units in enumerate(store_units)]
-    return spark.createDataFrame(ids.append_column("store_factor", pa.array(factors, pa.float64())))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.scratch import materialize
+from tillhouse.scratch import Passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,13 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014). It never has more links than it started with and never gathers a node's
     neighbours, so a hub costs no more than its links.
     """
-    links = materialize(
+    passes = Passes()
+    links = passes.store(
         edges.where("source != target")
         .selectExpr("greatest(source, target) AS child", "least(source, target) AS parent")
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links = passes.store(_small_star(_large_star(links)).distinct())
     return links.toDF("node", "component")
 
 
@@ -57,13 +58,14 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     A shortest path longer than ``reach`` begins with a shortest path of exactly that length, so
     extending only those by all known paths doubles the reach with every pass.
     """
-    paths = materialize(edges.select("source", "target", F.lit(1).alias("distance")).distinct())
+    passes = Passes()
+    paths = passes.store(edges.select("source", "target", F.lit(1).alias("distance")).distinct())
     reach = 1
     while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
         heads = longest.selectExpr("source", "target AS via")
         tails = paths.selectExpr("source AS via", "target", f"distance + {reach} AS distance")
         found = paths.unionByName(heads.join(tails, "via").drop("via"))
-        paths = materialize(
+        paths = passes.store(
             found.groupBy("source", "target").agg(F.min("distance").alias("distance"))
         )
         reach *= 2

@@ -1,52 +1,113 @@
-"""Finding sets that have much in common without comparing them all."""
+"""The exact overlaps of whole sets, without a row for every pair and shared member.
 
-from pyspark.sql import DataFrame, Window
+Sets are numbered into blocks, and a member becomes one row per block with the places of the sets
+that hold it there. The overlaps between two blocks are then a matrix product over their common
+members. Only the pairs that are asked for ever become rows.
+"""
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe
-from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.ranking import number_rows, top_per_group
 from tillhouse.scratch import materialize
 
-SAMPLE_SIZE = 512
-_MOST_IGNORED = 16
-_BLOCK_SIZE = 256
+# Sends this module's code along with the tasks, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BLOCK_SIZE = 512
 
-def sampled_overlaps(members: DataFrame, sizes: DataFrame, jaccard: float) -> DataFrame:
-    """Pairs of sets whose samples meet, among them all with a Jaccard index of ``jaccard`` or more.
+# The members of one pair of blocks are dealt to this many tasks.
+_LANES = 32
 
-    ``members`` holds distinct rows of a set's id and a member, ``sizes`` each id and its number of
-    members. The result has the ids ``a`` < ``b``, ``size_a`` and ``size_b``, an estimate of the
-    ``shared`` members, and ``unseen``, by how much ignored members could raise that estimate.
 
-    Every set is sampled by the least hashes of its members, so what two sets share tends to be
-    in both samples. It then ignores the commonest members of its sample, fewer than it must share
-    with a similar set. That keeps a member which every set has from pairing them all up.
+def similar_sets(members: DataFrame, jaccard: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Every pair of sets, ``a`` < ``b``, that share a member and reach a Jaccard index.
+
+    ``members`` holds distinct rows of a set's integer id and a member. The result also has the
+    exact ``size_a``, ``size_b``, ``shared`` and ``jaccard``.
     """
+    return _compare(members, block_size, lambda indexes: indexes >= jaccard)
+
+
+def nearest_sets(members: DataFrame, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Like :func:`similar_sets`: for each set ``a``, the ``k`` most similar, ties by id."""
+
+    def among_nearest(indexes: np.ndarray) -> np.ndarray:
+        ranks = (np.argsort(-indexes, axis, kind="stable").argsort(axis) for axis in (0, 1))
+        return np.minimum(*ranks) < k
+
+    both_ways = _compare(members, block_size, among_nearest).selectExpr(
+        "stack(2, a, b, size_a, size_b, b, a, size_b, size_a) AS (a, b, size_a, size_b)",
+        "shared",
+        "jaccard",
+    )
+    return top_per_group(both_ways, ["a"], [F.desc("jaccard"), "b"], k, "n").drop("n")
+
+
+def _compare(
+    members: DataFrame, block_size: int, choose: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """The pairs that ``choose`` marks in the matrix of Jaccard indexes of each two blocks."""
     members = members.toDF("id", "member")
-    samples = materialize(top_per_group(members, ["id"], [F.xxhash64("member")], SAMPLE_SIZE, "n"))
-    holders = samples.groupBy("member").agg(F.count("*").alias("holders")).where("holders > 1")
-    ignored = F.least(F.ceil(F.col("size") * jaccard - 1e-9) - 1, F.lit(_MOST_IGNORED))
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "member")
-    probes = (
-        join_null_safe(samples, holders, ["member"])
-        .withColumn("place", F.row_number().over(commonest_first))
-        .join(sizes.toDF("id", "size").withColumn("ignored", ignored), "id")
-        .where("place > ignored")
-        .withColumn("blocks", F.ceil(F.col("holders") / _BLOCK_SIZE))
-        .withColumn("holder", F.struct("id", "size", "ignored"))
+    sets = materialize(
+        number_rows(members.groupBy("id").count(), ["id"]).rows.selectExpr(
+            "id",
+            "count",
+            f"(row_no - 1) div {block_size} AS block",
+            f"int((row_no - 1) % {block_size}) AS place",
+        )
     )
-    # The holders of a member meet block by block, so that no one task has to pair all of them.
-    left = probes.selectExpr("member", "pmod(xxhash64(id), blocks) AS block", "holder AS x")
-    right = probes.selectExpr("member", "explode(sequence(0, blocks - 1)) AS block", "holder AS y")
-    met = left.join(right, ["member", "block"]).where("x.id < y.id")
-    pairs = met.selectExpr(
-        "x.id AS a",
-        "y.id AS b",
-        "x.size AS size_a",
-        "y.size AS size_b",
-        "greatest(x.ignored, y.ignored) AS ignored",
+    rosters = sets.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("id", "count"))))
+    holders = members.join(sets, "id").groupBy("member", "block").agg(F.collect_list("place"))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = np.zeros((block_size, block_size), np.int64)
+        for batch in batches:
+            left, right = (_incidence(batch[side]) for side in ("left", "right"))
+            shared[: left.shape[1], : right.shape[1]] += (left.T @ right).astype(np.int64)
+        blocks = batch.select(["lower", "upper"])[:1]
+        yield blocks.append_column("shared", [np.trim_zeros(shared.ravel(), "b").tobytes()])
+
+    def report(lanes: pa.Table) -> pa.Table:
+        (ids_a, sizes_a), (ids_b, sizes_b) = (lanes[side][0].values.flatten() for side in "ab")
+        shared = np.zeros(block_size**2, np.int64)
+        for part in lanes["shared"]:
+            counts = np.frombuffer(part.as_buffer(), np.int64)
+            shared[: len(counts)] += counts
+        shared = shared.reshape(block_size, -1)[: len(ids_a), : len(ids_b)]
+        shared[ids_a.to_numpy()[:, None] == ids_b.to_numpy()] = 0
+        indexes = shared / (sizes_a.to_numpy()[:, None] + sizes_b.to_numpy() - shared)
+        in_order = ids_a.to_numpy()[:, None] < ids_b.to_numpy()
+        a, b = np.nonzero(choose(indexes) & in_order & (shared > 0))
+        pair = {"a": ids_a.take(a), "b": ids_b.take(b)}
+        sizes = {"size_a": sizes_a.take(a), "size_b": sizes_b.take(b)}
+        return pa.table(pair | sizes | {"shared": shared[a, b], "jaccard": indexes[a, b]})
+
+    kind = members.schema["id"].dataType.simpleString()
+    pairs = f"a {kind}, b {kind}, size_a long, size_b long, shared long, jaccard double"
+    return (
+        holders.toDF("member", "lower", "left")
+        .join(holders.toDF("member", "upper", "right"), "member")
+        .where("lower <= upper")
+        .withColumn("lane", F.pmod(F.xxhash64("member"), _LANES))
+        .groupBy("lower", "upper", "lane")
+        .applyInArrow(multiply, "lower long, upper long, shared binary")
+        .join(rosters.toDF("lower", "a"), "lower")
+        .join(rosters.toDF("upper", "b"), "upper")
+        .groupBy("lower", "upper")
+        .applyInArrow(report, pairs)
     )
-    scale = F.greatest(F.greatest("size_a", "size_b") / SAMPLE_SIZE, F.lit(1.0))
-    estimates = {"shared": F.col("count") * scale, "unseen": F.col("ignored") * scale}
-    return pairs.groupBy(*pairs.columns).count().withColumns(estimates).drop("count", "ignored")
+
+
+def _incidence(places: pa.ListArray) -> np.ndarray:
+    """A row per member, with ones at the places of the sets that hold it."""
+    columns = places.flatten().to_numpy()
+    matrix = np.zeros((len(places), columns.max() + 1), np.float32)
+    matrix[np.repeat(np.arange(len(places)), places.value_lengths()), columns] = 1
+    return matrix

@@ -4,6 +4,8 @@ Both estimates give each SKU an intercept of its own: a product is compared with
 days, never with a dearer or more popular one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from tillhouse.scratch import materialize
 from tillhouse.session import shuffle_partitions
 
 ASSUMED_ELASTICITY = -1.5
+CANDIDATES = tuple(-tenths / 10 for tenths in range(1, 51))
 
-_CANDIDATES = [-tenths / 10 for tenths in range(1, 51)]
 # One over the variance expected of the chain about the assumption, and of categories about it.
 _ASSUMPTION_WEIGHT = 0.2
 _CHAIN_WEIGHT = 4.0
@@ -42,14 +44,20 @@ def price_elasticity(products: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def with_elasticity(rows: DataFrame, products: DataFrame, transactions: DataFrame) -> DataFrame:
+def with_elasticity(
+    rows: DataFrame,
+    products: DataFrame,
+    transactions: DataFrame,
+    candidates: Sequence[float] = CANDIDATES,
+) -> DataFrame:
     """Add to rows that have a ``category`` the ``elasticity`` to set their prices by.
 
     This is a Poisson regression of daily units on log price. It counts the days on which nothing
     sold; logarithms have to leave those out, and with them much of how a slow seller responds. A
-    category with little evidence leans on the whole chain, and the chain on an assumption.
+    category with little evidence leans on the whole chain, and the chain on an assumption. The
+    result is the likeliest of the ``candidates``.
     """
-    fits = materialize(_log_likelihoods(products, transactions))
+    fits = materialize(_log_likelihoods(products, transactions, candidates))
 
     def likeliest(expected: Column, weight: float) -> Column:
         plausibility = F.col("fit") - weight / 2 * F.pow(F.col("elasticity") - expected, 2)
@@ -67,7 +75,9 @@ def with_elasticity(rows: DataFrame, products: DataFrame, transactions: DataFram
     return joined.withColumn("elasticity", F.coalesce("elasticity", chain))
 
 
-def _log_likelihoods(products: DataFrame, transactions: DataFrame) -> DataFrame:
+def _log_likelihoods(
+    products: DataFrame, transactions: DataFrame, candidates: Sequence[float]
+) -> DataFrame:
     """Per category and candidate ``elasticity``, the ``fit`` of how units fell on the prices."""
     trading = F.array_contains(all_days(transactions), F.col("dt"))
     levels = (
@@ -84,7 +94,7 @@ def _log_likelihoods(products: DataFrame, transactions: DataFrame) -> DataFrame:
     return (
         levels.where("prices > 1")
         .join(newest_values(products, "category"), "sku")
-        .withColumn("elasticity", F.explode(constant(_CANDIDATES, "array<double>")))
+        .withColumn("elasticity", F.explode(constant(candidates, "array<double>")))
         .groupBy("sku", "category", "elasticity")
         .agg(fit.alias("fit"))
         .groupBy("category", "elasticity")

@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import week_start
-from tillhouse.operators.similarity import sampled_overlaps
+from tillhouse.operators.similarity import similar_sets
 from tillhouse.sales.facts import purchases, summed
 from tillhouse.schemas import BIGINT, BINARY, DATE, INT, schema
 from tillhouse.scratch import materialize
 
 RANGE_SUMMARIES = schema(store_id=INT, transaction_rows=BIGINT, skus=BINARY, dt=DATE)
 
-# Base-2 logarithms of the sketch sizes. Both keep the standard error below 1%.
+# The base-2 logarithm of the sketch size, which keeps the standard error below 1%.
 _HLL_PRECISION = 14
-_THETA_PRECISION = 13
 
-# Stores that overlap this much are always reported; the cut is lower to allow for the error.
+# Stores whose ranges overlap this much are peers.
 PEER_OVERLAP = 0.2
-_REPORTED_OVERLAP = 0.15
 
 
 def range_summaries(transactions: DataFrame) -> DataFrame:
@@ -53,28 +51,11 @@ def frequent_skus(transactions: DataFrame, share: float = 0.02) -> DataFrame:
     )
 
 
-def store_overlap(transactions: DataFrame) -> DataFrame:
-    """Pairs of stores whose ranges overlap by ``PEER_OVERLAP`` or more, as a Jaccard index.
+def store_overlap(transactions: DataFrame, at_least: float = PEER_OVERLAP) -> DataFrame:
+    """Pairs of stores whose whole ranges overlap that much, as a Jaccard index.
 
-    Samples of the ranges propose the pairs that seem to share at least half of what peers must,
-    which misses a true pair less than once in a hundred million. Theta sketches measure those.
+    Counting by blocks of stores is cheap enough for the ``overlap_estimate`` to be exact.
     """
-    ranges = purchases(transactions).select("store_id", "sku").distinct()
-    stores = materialize(
-        ranges.groupBy("store_id").agg(
-            F.count("*").alias("skus"), F.theta_sketch_agg("sku", _THETA_PRECISION).alias("sketch")
-        )
-    )
-    peers_share = (F.col("size_a") + F.col("size_b")) * PEER_OVERLAP / (1 + PEER_OVERLAP)
-    proposed = sampled_overlaps(ranges, stores.drop("sketch"), PEER_OVERLAP).where(
-        F.col("shared") + F.col("unseen") >= peers_share / 2
-    )
-    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _THETA_PRECISION))
-    return (
-        proposed.join(stores.selectExpr("store_id AS a", "sketch AS sketch_a"), "a")
-        .join(stores.selectExpr("store_id AS b", "sketch AS sketch_b"), "b")
-        .select("a", "b", "size_a", "size_b", F.least(both / either, F.lit(1.0)))
-        .toDF("store_a", "store_b", "skus_a", "skus_b", "overlap_estimate")
-        .where(F.col("overlap_estimate") >= _REPORTED_OVERLAP)
-    )
+    ranges = materialize(purchases(transactions).select("store_id", "sku").distinct())
+    pairs = similar_sets(ranges, at_least).drop("shared")
+    return pairs.toDF("store_a", "store_b", "skus_a", "skus_b", "overlap_estimate")

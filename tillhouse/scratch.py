@@ -19,11 +19,21 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that is removed when the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> OwnedPath:
     folder = OwnedPath.new_folder(SharedPath(spark, _shared_root(spark)), f"tillhouse-{label}")
     folder.remove_at_exit()
-    return folder.location
+    return folder
+
+
+def _store(rows: DataFrame, folder: OwnedPath) -> DataFrame:
+    location = (folder / "rows").location
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that is removed when the application ends."""
+    return _new_folder(spark, label).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,10 +42,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors. Unlike ``checkpoint()``, it is
     columnar and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _store(rows, _new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a block that may run often: the copy goes when it ends."""
+    folder = _new_folder(rows.sparkSession, "step")
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()
+
+
+class Passes:
+    """The results of a loop's passes, of which only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._latest: OwnedPath | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The result of the call before can no longer be read."""
+        previous, self._latest = self._latest, _new_folder(rows.sparkSession, "pass")
+        result = _store(rows, self._latest)
+        if previous:
+            previous.remove()
+        return result
 
 
 @contextmanager
