@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tests.rows import at, bag, data_files, day, frame, product, records
 from tillhouse.catalog import curation, history, sampling
-from tillhouse.quality.publishing import check_inventory, check_transactions
 from tillhouse.schemas import CATALOG_LINES, PRODUCTS
 from tillhouse.sinks.quarantine import PublishReport
 from tillhouse.sources.landed import read_lines
@@ -110,26 +109,3 @@ def test_price_sample_depends_on_the_seed_and_not_on_the_layout(catalog):
 
     assert bag(sampling.price_sample(rearranged, days=2)) == sample
     assert bag(sampling.price_sample(catalog, days=2, seed=1)) != sample
-
-
-def test_trial_inventory_is_a_complete_and_valid_grid(catalog):
-    counts = records(check_inventory(sampling.trial_inventory(catalog, day(30))))
-
-    assert len(counts) == 31 * 5 * 30
-    assert {count["dt"] for count in counts} == {day(on) for on in range(1, 31)}
-    assert {count["reject_reason"] for count in counts} == {None}
-    assert {count["stock_on_hand"] for count in counts} == set(range(5, 51))
-    assert {count["stock_reserved"] for count in counts} == set(range(17))
-    assert all(count["stock_reserved"] <= count["stock_on_hand"] // 3 for count in counts)
-
-
-def test_trial_sales_are_valid_and_within_trading_hours(catalog):
-    sales = records(check_transactions(sampling.trial_sales(catalog)))
-
-    assert len(sales) == 30 * 500
-    assert {sale["reject_reason"] for sale in sales} == {None}
-    assert {(s["store_id"], s["quantity"]) for s in sales} == {
-        (store_id, quantity) for store_id in range(1, 6) for quantity in range(1, 6)
-    }
-    assert {sale["ts"].hour for sale in sales} == set(range(9, 22))
-    assert all(sale["ts"].date() == sale["dt"] for sale in sales)

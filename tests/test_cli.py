@@ -40,16 +40,15 @@ def test_every_command_explains_itself(capsys):
         assert function.__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_from_api_log_through_trial_data_to_the_warehouse(run, stored):
-    trial = "--products table:cli_products --date 2026-01-04"
+def test_from_api_log_through_published_sales_to_the_warehouse(run, stored):
     commands = [
         "land --responses {IN}/catalog_responses.parquet --landing {OUT}/landing --guard",
         "curate --landing {OUT}/landing --target {OUT}/products --name cli_products",
         "stream-catalog --landing {OUT}/landing --target {OUT}/current",
-        "trial-inventory --target {OUT}/inventory " + trial,
-        "trial-sales --target {OUT}/sales " + trial,
-        "build-kpis --transactions {OUT}/sales --products {OUT}/products --match latest"
-        " --inventory {OUT}/inventory --since 2026-01-03 --target {OUT}/kpis",
+        f"publish-kpis {SALES} {STOCK} --products table:cli_products --since 2026-01-03"
+        " --until 2026-01-04 --lakehouse {OUT} --targets sales=table:cli_sales",
+        "compact-sales --target table:cli_sales",
+        "load-nightly --stage {OUT}/kpis --date 2026-01-05 --target {OUT}/nightly",
         "copy --stage {OUT}/kpis --target {OUT}/copied",
         "merge --stage {OUT}/kpis --target {OUT}/merged",
         "stream-warehouse --stage {OUT}/kpis --target {OUT}/restated",
@@ -58,8 +57,8 @@ def test_from_api_log_through_trial_data_to_the_warehouse(run, stored):
     assert [run(command) for command in commands] == len(commands) * [0]
 
     kpis = stored("kpis")
-    assert len(bag(kpis, "dt")) == 2 and kpis.where("stock_on_hand IS NULL").isEmpty()
-    for warehouse in ("copied", "merged", "restated"):
+    assert len(bag(kpis, "dt")) == 2
+    for warehouse in ("copied", "merged", "nightly", "restated"):
         assert bag(stored(warehouse), *kpis.columns) == bag(kpis)
     assert set(bag(stored("current"), "sku")) == set(bag(stored("products"), "sku")) - {(None,)}
 
@@ -73,6 +72,8 @@ def test_from_api_log_through_trial_data_to_the_warehouse(run, stored):
         ("refresh-kpis --before 2025-11-26", SALES, CATALOG, STOCK),
         ("build-positions --until 2025-11-25", SALES, STOCK),
         ("build-grid", STOCK),
+        ("build-kpis --match latest --since 2026-01-03", SALES, CATALOG, STOCK),
+        ("build-revisions", SALES),
         ("stream-sales", SALES),
         ("stream-kpis", SALES, CATALOG, STOCK),
         ("stream-hourly", SALES, ASIDE),
@@ -91,12 +92,29 @@ def test_a_command_fills_its_target_and_names_it(spark, run, stored, command):
     assert spark.table(name).count() == stored("target").count() > 0
 
 
+@pytest.mark.parametrize("command", ["stream-low-stock", "stream-oversell --transactions {OUT}/a"])
+def test_alert_commands_give_the_same_rows_for_any_batch_size(run, stored, tmp_path, command):
+    for folder, name in (("a", "store_transactions"), ("b", "store_inventory")):
+        stored(name).write.partitionBy("dt").parquet(str(tmp_path / folder))
+    total = sum(path.stat().st_size for path in tmp_path.glob("[ab]/*/*.parquet"))
+    small = f"--batch-mb {total / 2**20 / 6}"
+
+    assert run(command, "--inventory {OUT}/b --target {OUT}/at_once") == 0
+    assert run(command, "--inventory {OUT}/b --target {OUT}/in_parts", small) == 0
+
+    assert len(list(tmp_path.glob("in_parts/_checkpoints/*/commits/[0-9]*"))) > 1
+    assert bag(stored("in_parts")) == bag(stored("at_once")) != {}
+
+
 def test_daily_runs_and_the_jobs_that_build_on_their_folders(run, stored):
     lake = f"{SALES} {STOCK} --until 2025-11-25 --lakehouse {{OUT}}"
     reports = "--reports {OUT}/reports --batch tonight"
 
     assert run("run-full --responses {IN}/catalog_responses.parquet", lake) == 0
     assert run("run-incremental --landing {OUT}/landing --run-id tonight", lake) == 0
+    rules = "--landing {OUT}/landing --rules {IN}/quality_rules.parquet"
+    assert run("run-gated --batch tonight", rules, lake) == 1
+    assert run("run-incremental --run-id gated", rules.replace("--rules", "--gate"), lake) == 1
     assert run("curate-screened --landing {OUT}/landing --target {OUT}/screened", ASIDE) == 0
     assert run("check-prices --products {OUT}/screened", reports) == 0
     assert run("release --stage {OUT}/kpis --target {OUT}/released", reports) == 0

@@ -7,32 +7,16 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.pulls import EMPTY, ERROR, LOST, TIMEOUT, log_of, pull
 from tests.rows import at, bag, data_files, day, frame, records
 from tillhouse.catalog import queries
 from tillhouse.catalog.api import ProductSource
 from tillhouse.catalog.landing import land_pulls, manifest, read_landed
 from tillhouse.catalog.pulls import audit_pulls
-from tillhouse.schemas import CATALOG_RESPONSES, PAGE_REQUESTS
+from tillhouse.schemas import CATALOG_RESPONSES
 from tillhouse.sources.product_api import HttpTransport, LoggedTransport
 from tillhouse.statements import statement
 
-ERROR, EMPTY, TIMEOUT, LOST = "error", "empty", "timeout", "lost"
-
-
-def pull(*pages, feed_id=1, on=1, attempt=1, total=None):
-    """Responses of one pull. A page is its list of products, their number, or a way to fail."""
-    for number, page in enumerate(pages, 1):
-        items = [{"sku": attempt}] * page if isinstance(page, int) else page
-        answer = {"totalPages": total, "products": [] if page == EMPTY else items}
-        body = json.dumps(answer, indent=1)
-        status = 403 if page == ERROR else None if page == TIMEOUT else 200
-        if page != LOST:
-            yield feed_id, day(on), attempt, number, 2, status, at(on), body
-
-
-def log_of(spark, *pulls):
-    return frame(spark, CATALOG_RESPONSES, [row for rows in pulls for row in rows])
-
 
 def test_each_way_of_stopping_keeps_the_right_pages(spark):
     responses = log_of(
@@ -85,6 +69,24 @@ def test_records_keep_every_field_and_value_in_page_order(spark, tmp_path):
     assert bag(read_landed(spark, str(tmp_path)), "line_no", "record") == bag(enumerate(lines, 1))
 
 
+def test_repeated_fields_and_long_numbers_land_as_written_on_any_session(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    products = [
+        '{"sku": 7, "name": "first", "name": "last"}',
+        '{"sku": 1234567890123456789012345678901234567890123, "size": 1e400, "price": 1.10}',
+        '{"name": "a \\"products\\": [1], ]}", "products": [[], {}]}',
+    ]
+    body = f'{{"products": [0], "totalPages": 1, "products" :\n[ {" ,".join(products)} ], "x": []}}'
+    responses = frame(plain, CATALOG_RESPONSES, 2 * [(1, day(1), 1, 1, 3, 200, at(1), body)])
+
+    assert land_pulls(responses, str(tmp_path)) == 3
+
+    landed = read_landed(plain, str(tmp_path))
+    assert bag(landed, "line_no", "record") == bag(enumerate(products, 1))
+    assert bag(landed.where("sku = 7"), "name") == bag([("last",)])
+
+
 def test_a_rerun_replaces_its_own_day_and_a_failed_one_keeps_it(spark, tmp_path):
     root = str(tmp_path)
     land_pulls(log_of(spark, pull(2, EMPTY), pull(2, EMPTY, on=2), pull(2, EMPTY, feed_id=2)), root)
@@ -159,10 +161,15 @@ def test_a_live_pull_stops_early_and_never_asks_for_a_page_twice(spark, table, s
     assert "not-a-real-key" not in repr(transport)
 
 
-def test_no_more_tasks_ask_than_requests_may_run_at_once(spark, service, data):
-    requests = frame(spark, PAGE_REQUESTS, [(1, day(1), 1, page, 100) for page in range(1, 40)])
+def test_no_more_tasks_ask_than_requests_may_run_at_once(spark, service, data, capsys):
+    logged = LoggedTransport(data.responses)
+    requests = logged.requests()
 
-    for transport in (service[0], LoggedTransport(data.responses)):
-        products = ProductSource(transport, max_concurrent_requests=3).read(requests)
-        assert products.rdd.getNumPartitions() <= 3
+    for transport in (service[0], logged):
+        source = ProductSource(transport, max_concurrent_requests=3)
+        products = source.read(requests)
+        assert source.responses(requests).rdd.getNumPartitions() <= 3
+        products.explain()
+        parsing = capsys.readouterr().out
+        assert "Coalesce" not in parsing and "MapInArrow" not in parsing
         assert products.schema.simpleString() == ProductSource.schema.simpleString()

@@ -4,12 +4,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.rows import Stop, bag, data_files, day, frame, kpi, sale
+from tests.pulls import EMPTY, log_of, pull
+from tests.rows import Stop, at, bag, data_files, day, frame, kpi, sale, stock
 from tillhouse import schemas
-from tillhouse.plans import lease
-from tillhouse.plans.daily import Lakehouse, run_incremental
+from tillhouse.plans import lease, queries
+from tillhouse.plans.daily import Lakehouse, run_full, run_gated, run_incremental
 from tillhouse.plans.lease import exclusive_run
 from tillhouse.plans.stages import Outcome, RunFailed, RunPolicy, Stage, run_stages
+from tillhouse.quality.gates import Gate
+from tillhouse.sources.dataset import TABLES
 from tillhouse.storage import SharedPath
 
 
@@ -115,3 +118,75 @@ def test_a_run_that_stalled_beyond_its_lease_starts_no_further_stage(lake, run,
         run(policy=RunPolicy(notify=stall))
 
     assert lake.kpis.read().isEmpty()
+
+
+def test_two_full_runs_leave_the_same_warehouse(spark, lake):
+    sales = frame(spark, schemas.TRANSACTIONS, [sale(2, 1, 2), sale(3, 1, 3)])
+    inputs = log_of(spark, pull(1, EMPTY)), sales, frame(spark, schemas.INVENTORY, [])
+
+    for _ in range(2):
+        run_full(*inputs, lake)
+        assert bag(lake.warehouse.read(), "dt", "units_sold") == bag(
+            [(day(1), 99), (day(1), 5), (day(2), 2), (day(3), 3)]
+        )
+    loaded = bag(lake.warehouse.read([day(2), day(3)]), "source_file")
+    assert {name for (name,) in loaded} == data_files(lake.kpis.location).keys()
+
+
+def test_a_failing_rule_is_reported_and_holds_its_dates_back_until_they_are_fixed(spark, lake):
+    small = 7, "store_transactions", "quantity", "between", None, 10.0
+    rules = frame(spark, schemas.QUALITY_RULES, [small, (8, "elsewhere", "sku", "not_null")])
+    before, bulk = data_files(lake.warehouse.location), sale(2, quantity=50)
+
+    def run(batch, *sales):
+        inputs = (schemas.CATALOG_LINES, []), (schemas.TRANSACTIONS, sales), (schemas.INVENTORY, [])
+        run_gated(*(frame(spark, *table) for table in inputs), lake, Gate(rules, batch))
+
+    def corrected(on, quantity, arrived):
+        same_sale = {"transaction_id": bulk["transaction_id"], "ingested_at": at(arrived)}
+        return sale(on, quantity=quantity, **same_sale)
+
+    with pytest.raises(RunFailed, match="check_silver .* for store_transactions$"):
+        run("first", bulk, sale(9))
+    assert lake.kpis.read().isEmpty()
+    with pytest.raises(RunFailed, match="check_gold .* for kpis$"):
+        run("second", corrected(2, -5, arrived=3))
+    assert data_files(lake.warehouse.location) == before
+    failures = spark.read.parquet(lake.suite_reports).where("NOT success")
+    assert bag(failures, "batch", "stage", "rule", "checked", "failed") == bag(
+        [
+            ("first", "silver", "7", 2, 1),
+            ("second", "gold", "units_positive", 2, 1),
+            ("second", "gold", "revenue_not_negative", 2, 1),
+        ]
+    )
+
+    run("third", corrected(2, 5, arrived=4))
+    run("fourth", corrected(3, 5, arrived=5))
+    assert bag(lake.warehouse.read(), "dt", "units_sold") == bag(
+        [(day(1), 99), (day(1), 5), (day(3), 5), (day(9), 1)]
+    )
+
+
+def test_the_gated_query_shows_both_ways_of_running(spark, tmp_path):
+    tables = {
+        "catalog_lines": [],
+        "product_snapshots": [],
+        "store_transactions": [sale(1, 1, 2), sale(1, 2, 0)],
+        "store_inventory": [stock(1, 1)],
+        "warehouse_kpis": [kpi(1, 1, 40), kpi(1, 3, 4)],
+        "quality_rules": [(1, "store_inventory", "absent", "not_null")],
+    }
+    for name, rows in tables.items():
+        frame(spark, TABLES[name], rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    report = queries.daily_run_gated(spark, str(tmp_path))
+
+    assert bag(report, "stop_on_failure", "stage", "suite", "warehouse_units") == {
+        (True, "silver", "prices", 44): 4,
+        (True, "silver", "store_inventory", 44): 1,
+        (False, "silver", "prices", 6): 4,
+        (False, "silver", "store_inventory", 6): 1,
+        (False, "gold", "kpis", 6): 5,
+    }
+    assert bag(report.where("NOT success"), "rule", "checked") == {("1", None): 2}

@@ -117,6 +117,36 @@ def test_a_corrected_sale_is_in_exactly_one_place(spark, table):
     assert quarantine.read().isEmpty()
 
 
+def test_a_sale_moved_from_a_date_that_is_not_delivered_stays_only_once(spark, table):
+    sales = table("sales", schemas.TRANSACTIONS)
+    quarantine = table("quarantine", publishing.REJECTED_TRANSACTIONS)
+    good, wrong, other = sale(1, 1), sale(1, 2, total_price=1.0), sale(1, 3)
+    moved = {"dt": day(2), "ingested_at": at(5)}
+    first = [good, wrong, other]
+    corrections = [{**good, **moved, "quantity": 0}, {**wrong, **moved, "total_price": 10.0}]
+
+    publishing.publish_transactions(frame(spark, schemas.TRANSACTIONS, first), sales, quarantine)
+    for rows in (corrections, first):
+        publishing.publish_transactions(frame(spark, schemas.TRANSACTIONS, rows), sales, quarantine)
+
+        assert bag(sales.read(), "dt", "sku") == bag([(day(1), 3), (day(2), 2)])
+        assert bag(quarantine.read(), "dt", "sku") == bag([(day(2), 1)])
+
+
+def test_huge_amounts_are_quarantined_and_fail_no_job(spark):
+    rows = [
+        sale(sku=1, total_price=1e17),
+        sale(sku=2, unit_price=1e300),
+        sale(sku=3, quantity=2**31 - 1, price=1e15, total_price=1.0),
+        sale(sku=4, price=1e15),
+    ]
+
+    checked = publishing.check_transactions(frame(spark, schemas.TRANSACTIONS, rows))
+
+    expected = [(1, "wrong_total"), (2, "wrong_total"), (3, "wrong_total"), (4, None)]
+    assert bag(checked, "sku", "reject_reason") == bag(expected)
+
+
 def test_published_counts_are_readable_by_name_and_a_rerun_adds_none(spark, table):
     inventory = table("inventory", schemas.INVENTORY, name="published_counts")
     quarantine = table("quarantine", publishing.REJECTED_INVENTORY)

@@ -34,6 +34,12 @@ def test_query_returns_what_its_statement_says(spark, awkward_folder, package, n
     assert not [node for node in ("Cartesian", "NestedLoop", "BatchEvalPython") if node in plan]
 
 
-@pytest.mark.parametrize("name", all_queries())
+@pytest.mark.parametrize("name", [name for name in all_queries() if name != "daily_run_gated"])
 def test_query_gives_no_rows_on_empty_tables(spark, empty_folder, name):
     assert all_queries()[name](spark, empty_folder).collect() == []
+
+
+def test_the_built_in_rules_pass_on_empty_tables(spark, empty_folder):
+    report = all_queries()["daily_run_gated"](spark, empty_folder).collect()
+
+    assert [row[4:] for row in report] == 2 * 9 * [(0, 0, True, 0, 0)]

@@ -9,10 +9,11 @@ from tests.awkward import STAGED_FILES
 from tests.rows import Stop, bag, data_files, day, frame, kpi
 from tillhouse.functions.file_names import ROWS_PER_PART
 from tillhouse.schemas import CATALOG_LINES, DATE, INT, STAGED_KPIS, schema
-from tillhouse.scratch import materialize, scratch_folder
+from tillhouse.scratch import Passes, materialize, scratch_folder, stored
+from tillhouse.session import session_settings
 from tillhouse.sinks.named_files import export_lines, export_rows
 from tillhouse.sinks.table import Table, Written
-from tillhouse.sources.dataset import read_table
+from tillhouse.sources.dataset import InputError, read_table
 from tillhouse.sources.landed import read_numbered_lines
 from tillhouse.sources.stage import read_stage
 
@@ -40,8 +41,29 @@ def test_old_and_new_dates_are_readable_by_name(spark, table):
 
     target.replace(frame(spark, VALUES, [(day(2), 20), (None, 3)]))
 
-    stored = read_table(spark, "table:named_values", VALUES)
-    assert bag(stored) == bag([(day(1), 1), (day(2), 20), (None, 3)])
+    by_name = read_table(spark, "table:named_values", VALUES)
+    assert bag(by_name) == bag([(day(1), 1), (day(2), 20), (None, 3)])
+
+
+def test_a_write_to_an_existing_catalog_table_replaces_only_its_own_dates(spark, tmp_path):
+    spark.sql(
+        "CREATE TABLE existing_values (Value SMALLINT, dt DATE) USING parquet "
+        f"PARTITIONED BY (dt) LOCATION '{tmp_path}/a folder'"
+    )
+    spark.sql("INSERT INTO existing_values VALUES (1, DATE '2025-12-01'), (2, DATE '2025-12-02')")
+
+    target = Table.at(spark, "table:existing_values", VALUES)
+    target.replace(frame(spark, VALUES, [(day(2), 20), (day(3), 30)]))
+
+    assert bag(spark.table("existing_values")) == bag([(1, day(1)), (20, day(2)), (30, day(3))])
+    with pytest.raises(InputError, match="must be a Parquet table of"):
+        Table.at(spark, "table:existing_values", STAGED_KPIS)
+
+
+def test_an_absent_catalog_table_is_created(spark):
+    Table.at(spark, "table:new_values", VALUES).append(frame(spark, VALUES, [(day(1), 1)]))
+
+    assert bag(spark.table("new_values"), "dt", "value") == bag([(day(1), 1)])
 
 
 def test_a_rewrite_stopped_while_swapping_is_finished_once_by_the_next_writer(
@@ -104,6 +126,27 @@ def test_lines_keep_their_text_and_numbers(spark, tmp_path):
     assert bag(read_numbered_lines(spark, str(tmp_path))) == bag(lines)
 
 
+def test_a_file_that_is_split_over_tasks_is_numbered_throughout(spark, tmp_path):
+    texts = [f"line {number * 7919 % 5000}" for number in range(5000)]
+    (tmp_path / "long.jsonl").write_text("\n".join(texts))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        lines = bag(read_numbered_lines(spark, str(tmp_path)), "line_no", "raw_line")
+
+    assert lines == bag(enumerate(texts, 1))
+
+
+def test_a_loop_keeps_only_its_latest_pass_and_a_block_nothing(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    second = passes.store(first.where("id > 0"))
+    with stored(second) as third:
+        assert third.count() == 2
+
+    files = [rows.inputFiles()[0].removeprefix("file:") for rows in (first, second, third)]
+    assert [Path(name).exists() for name in files] == [False, True, False]
+
+
 def test_scratch_space_is_under_the_sessions_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
 

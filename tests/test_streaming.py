@@ -5,9 +5,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
+from tests.pulls import EMPTY, ERROR, log_of, pull
 from tests.rows import Stop, at, bag, data_files, day, frame, kpi, sale, stock
 from tillhouse import schemas
-from tillhouse.operators import running
+from tillhouse.catalog.landing import land_pulls
 from tillhouse.queries import queries_of
 from tillhouse.sinks.table import Table
 from tillhouse.sources.replay import Replay, play
@@ -54,16 +55,6 @@ def test_a_stream_stopped_after_each_write_still_matches_its_statement(
     assert_matches_sql(result, statement("streaming", name), awkward_folder)
 
 
-def test_low_stock_alerts_are_the_same_when_busy_shelves_are_split(
-    spark, awkward_folder, monkeypatch
-):
-    monkeypatch.setattr(running, "LONG_GROUP_ROWS", 0)
-
-    result = queries.stream_low_stock_alerts(spark, awkward_folder)
-
-    assert_matches_sql(result, statement("streaming", "stream_low_stock_alerts"), awkward_folder)
-
-
 def replay_of(spark, schema, *batches):
     rows = [{**row, "batch": number} for number, batch in enumerate(batches) for row in batch]
     return Replay(frame(spark, schemas.schema(schema, batch=schemas.INT), rows), F.col("batch"))
@@ -136,17 +127,49 @@ def test_oversold_shelves_are_found_when_sales_run_days_ahead_of_counts(spark, t
     assert bag(raised.read(), "dt", "quantity", "available") == bag([(day(1), 3, 2)])
 
 
-def test_the_join_forgets_rows_that_can_no_longer_match(spark, table):
-    days = (1, 5, 9)
-    sales = replay_of(spark, schemas.TRANSACTIONS, *([sale(on)] for on in days))
-    counts = replay_of(spark, schemas.INVENTORY, *([stock(on)] for on in days))
-    raised = table("alerts", alerts.OVERSELL_ALERTS)
+@pytest.mark.parametrize("name", ["stream_low_stock_alerts", "stream_oversell_alerts"])
+def test_alerts_do_not_depend_on_the_order_of_delivery(spark, awkward_folder, monkeypatch, name):
+    def shuffled(rows):
+        return Replay(rows, F.pmod(F.xxhash64(*rows.columns), 3))
+
+    monkeypatch.setattr(Replay, "in_arrival_order", shuffled)
+    result = queries_of("streaming")[name](spark, awkward_folder)
+
+    assert_matches_sql(result, statement("streaming", name), awkward_folder)
+
+
+def test_counts_in_order_only_add_alerts_and_a_late_one_moves_an_alert(spark, table):
+    batches = [stock(1), stock(1, 2, 0)], [stock(3, on_hand=5)], [stock(2, on_hand=4)]
+    counts = replay_of(spark, schemas.INVENTORY, *batches, [stock(4, 2, 1), stock(4, on_hand=10)])
+    raised = table("alerts", alerts.LOW_STOCK_ALERTS)
+
+    seen, first_day = [], []
+    while counts.deliver():
+        alerts.start_low_stock_alerts(counts.stream(), raised).awaitTermination()
+        seen.append(sorted(bag(raised.read().where("sku = 1"), "dt", "alert")))
+        first_day.append(data_files(raised.location, f"dt={day(1)}/*.parquet"))
+
+    moved = (day(2), "low")
+    assert seen == [[], [(day(3), "low")], [moved], [moved, (day(4), "recovered")]]
+    assert first_day[0] == first_day[-1] and raised.read().count() == 3
+
+
+def test_a_retried_pull_reaches_the_current_catalog(spark, table, tmp_path):
+    landing, catalog = str(tmp_path / "landing"), table("now", tables.CURRENT_CATALOG, ["layer"])
 
-    while sales.deliver() and counts.deliver():
-        query = alerts.start_oversell_alerts(sales.stream(), counts.stream(), raised)
-        query.awaitTermination()
+    def land(*pages, **pull_keys):
+        land_pulls(log_of(spark, pull(*pages, **pull_keys)), landing)
+        tables.start_current_catalog(landing, catalog).awaitTermination()
+        current = tables.current_products(catalog.read()).where("sku < 3")
+        return sorted(bag(current, "sku", "sale_price"))
 
-    assert query.lastProgress.stateOperators[0].numRowsRemoved == 2
+    others = [{"sku": sku, "name": f"Product {sku}"} for sku in range(3, 3000)]
+    assert land([*others, {"sku": 1, "salePrice": 9}], ERROR, on=2) == [(1, 9.0)]
+    folded = data_files(catalog.location, "layer=0/*.parquet")
+    retry = [{"sku": 1, "salePrice": 8}, {"sku": 2, "salePrice": 7}]
+    assert land(retry, EMPTY, on=2, attempt=2) == [(1, 8.0), (2, 7.0)]
+    assert land([{"sku": 1, "salePrice": 6}], EMPTY, on=1) == [(1, 8.0), (2, 7.0)]
+    assert data_files(catalog.location, "layer=0/*.parquet") == folded
 
 
 def test_counted_and_set_aside_rows_make_up_the_input(spark, table, data):

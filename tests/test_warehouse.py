@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +11,15 @@ from tillhouse.schemas import STAGED_KPIS, WAREHOUSE_KPIS
 from tillhouse.session import session_settings
 from tillhouse.sinks.named_files import export_rows
 from tillhouse.sinks.table import Table
-from tillhouse.warehouse.loading import copy_into, load_history, merge_into
+from tillhouse.warehouse.loading import (
+    NIGHTLY_KPIS,
+    LoadReport,
+    copy_into,
+    load_history,
+    load_nightly,
+    merge_into,
+    merge_stage,
+)
 
 
 def staged_files(spark, files):
@@ -77,3 +86,61 @@ def test_merge_can_be_repeated_and_leaves_other_dates_untouched(spark, table):
             [(1, 5, "a"), (None, 6, "b"), (2, 1, None)]
         )
     assert untouched.items() < data_files(warehouse.location).items()
+
+
+def make_unreadable(folder, pattern):
+    """Deliberately ruins files, so that any job that opens one fails."""
+    assert [path.write_bytes(b"not Parquet") for path in Path(folder).glob(pattern)]
+
+
+def test_a_second_copy_opens_no_old_file(spark, table, tmp_path):
+    stage, warehouse = str(tmp_path / "stage"), table("warehouse", WAREHOUSE_KPIS)
+    warehouse.replace(frame(spark, WAREHOUSE_KPIS, [kpi(1, 9, source_file="old")]))
+    export_rows(staged_files(spark, {"first": [kpi(1, 1)]}), stage)
+    copy_into(stage, warehouse)
+    make_unreadable(warehouse.location, "dt=*/*.parquet")
+    make_unreadable(stage, "first")
+
+    export_rows(staged_files(spark, {"old": [kpi(2, 8)], "second": [kpi(2, 2)]}), stage)
+
+    assert copy_into(stage, warehouse) == 1
+    assert bag(warehouse.read([day(2)]), "sku") == bag([(2,)])
+
+
+def test_a_second_merge_of_an_unchanged_stage_rewrites_nothing(spark, table, tmp_path):
+    stage, warehouse = str(tmp_path / "stage"), table("warehouse", WAREHOUSE_KPIS)
+    export_rows(staged_files(spark, {"a": [kpi(1, 1), kpi(2, 1)]}), stage)
+    merge_stage(stage, warehouse)
+    merged = data_files(warehouse.location)
+    make_unreadable(stage, "a")
+
+    merge_stage(stage, warehouse)
+
+    assert len(merged) == 2 and data_files(warehouse.location) == merged
+
+
+def test_nightly_loads_take_each_file_once_and_let_no_older_export_win(
+    spark, table, tmp_path, monkeypatch
+):
+    stage, warehouse = str(tmp_path / "stage"), table("warehouse", NIGHTLY_KPIS)
+    facts = [kpi(1, 1, source_file="old"), kpi(2, 1, 5, ingested_at=at(9)), *2 * [kpi(2, None)]]
+    warehouse.replace(frame(spark, NIGHTLY_KPIS, facts))
+
+    def night(on, **files):
+        export_rows(staged_files(spark, files), stage)
+        return load_nightly(stage, warehouse, day(on))
+
+    def stop(*_):
+        raise Stop
+
+    assert night(3, old=[kpi(1, 1, 99)], a=[kpi(2, 1, 6), kpi(2, None, 7)]) == LoadReport(1, 2)
+    make_unreadable(warehouse.location, f"dt={day(1)}/*.parquet")
+    make_unreadable(stage, "[ao]*")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "rewrite", stop)
+        night(4, b=[kpi(2, None, 8)])
+    assert (night(4), night(5)) == (LoadReport(1, 1), LoadReport(0, 0))
+
+    assert bag(warehouse.read([day(2)]), "sku", "units_sold", "source_file", "loaded_on") == bag(
+        [(1, 5, None, None), (None, 8, "b", day(4))]
+    )

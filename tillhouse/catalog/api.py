@@ -43,8 +43,7 @@ class ProductSource:
 
     def responses(self, requests: DataFrame) -> DataFrame:
         """The raw answer to each request."""
-        cores = requests.sparkSession.sparkContext.defaultParallelism
-        return self.transport.fetch(requests, self.max_concurrent_requests or cores)
+        return self.transport.fetch(requests, self.max_concurrent_requests)
 
     def read(self, requests: DataFrame) -> DataFrame:
         """One row per product on the requested pages, numbered from 1 as ``item_no``.
@@ -52,7 +51,11 @@ class ProductSource:
         A failed or empty page gives one row with ``item_no`` 0, so that it can be told from a
         page that nobody asked for.
         """
-        pages = json_values.parse_objects(self.responses(requests), "body")
+        responses = self.responses(requests)
+        if self.max_concurrent_requests:
+            # The limit is on asking. Stored answers are parsed by as many tasks as they need.
+            responses = materialize(responses)
+        pages = json_values.parse_objects(responses, "body")
         items = json_values.explode_objects(pages, "products", F.col("http_status") < 400, "place")
         item_no = F.coalesce(F.col("place") + 1, F.lit(0))
         return items.withColumns({"item_no": item_no, **product_columns()}).to(self.schema)

@@ -1,21 +1,23 @@
 """Landing API pulls as one JSON-lines file per feed and day."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.pulls import PAGE_CAP, audit_pulls
 from tillhouse.catalog.records import raw_products
-from tillhouse.functions import json_values
+from tillhouse.functions.json_text import element_lines
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.days import days_in
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.upsert import upsert
 from tillhouse.schemas import BIGINT, BOOLEAN, DATE, INT, PULL, STRING, schema
 from tillhouse.scratch import materialize
 from tillhouse.sinks.named_files import write_text_files
 from tillhouse.sinks.table import Table
-from tillhouse.sources.landed import read_numbered_lines
+from tillhouse.sources.landed import landings, read_numbered_lines
 
 log = logging.getLogger(__name__)
 
@@ -46,17 +48,22 @@ def land_pulls(
     Files are called ``feed_<id>/dt=<date>/products_<date>.jsonl``, so a later run replaces exactly
     its own feeds and days. A failed or empty pull leaves the earlier file in place. With ``guard``,
     so does a pull that an HTTP error cut short of the products already landed. The outcome for
-    every feed and day goes to the :func:`manifest`.
+    every feed and day goes to the :func:`manifest`. Products keep the spelling of their response.
     """
     record = manifest(responses.sparkSession, root)
     record.prepare()
     days = days_in(responses)
     outcomes = materialize(_outcomes(audit_pulls(responses, page_cap), record.read(days), guard))
-    write_text_files(_files(responses, outcomes.where("is_new"), page_cap), root)
-    record.rewrite(days, lambda earlier: upsert(earlier, outcomes, FEED_DAY))
-    products, missing = outcomes.agg(
-        sum_or_zero(F.when(F.col("is_new"), F.col("products"))), F.count_if(F.isnull("path"))
+    files, products, missing = outcomes.agg(
+        F.count_if("is_new"),
+        sum_or_zero(F.when(F.col("is_new"), F.col("products"))),
+        F.count_if(F.isnull("path")),
     ).first()
+    chosen = outcomes.where("is_new")
+    pages = _kept_pages(responses, broadcast_if_small(chosen, files), page_cap)
+    write_text_files(pages, root, partial(element_lines, field="products"))
+    landings(responses.sparkSession, root).append(chosen)
+    record.rewrite(days, lambda earlier: upsert(earlier, outcomes, FEED_DAY))
     log.info("landed %d products under %s", products, root)
     if missing:
         log.warning("%d feed-days have nothing landed; see %s", missing, record.location)
@@ -122,18 +129,8 @@ def _outcomes(pulls: DataFrame, landed: DataFrame, guard: bool) -> DataFrame:
     )
 
 
-def _files(responses: DataFrame, chosen: DataFrame, page_cap: int) -> DataFrame:
-    """``path`` and ``lines`` of each chosen pull. The cap bounds the pages gathered per pull."""
-    pulls = (
-        responses.where(F.col("page").between(1, page_cap))
-        .groupBy(*PULL)
-        .agg(F.sort_array(F.collect_set(F.struct("page", "body"))).alias("pages"))
-    )
-    products = F.transform(
-        F.slice("pages.body", 1, F.col("pages_kept")),
-        lambda body: F.variant_get(F.parse_json(body), "$.products", "array<variant>"),
-    )
-    lines = F.transform(F.flatten(products), json_values.to_line)
-    return pulls.join(chosen.withColumnRenamed("landed_attempt", "attempt"), PULL).select(
-        "path", lines.alias("lines")
-    )
+def _kept_pages(responses: DataFrame, chosen: DataFrame, page_cap: int) -> DataFrame:
+    """``path``, number and body of the pages that the chosen pulls keep, repeats included."""
+    usable = responses.where(F.col("page").between(1, page_cap) & (F.col("http_status") < 400))
+    pages = usable.join(chosen.withColumnRenamed("landed_attempt", "attempt"), PULL)
+    return pages.where("page <= pages_kept").select("path", "page", "body")

@@ -124,13 +124,3 @@ def product_families(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_price_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable daily sample of SKU and price pairs for spot checks."""
     return sampling.price_sample(Dataset(spark, folder).products)
-
-
-def trial_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeatable stock counts for the whole catalog, to try the marts before stores deliver any."""
-    return sampling.trial_inventory(Dataset(spark, folder).products)
-
-
-def trial_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeatable sales at catalog prices, to try the marts before tills deliver any."""
-    return sampling.trial_sales(Dataset(spark, folder).products)

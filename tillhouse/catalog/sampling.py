@@ -1,30 +1,21 @@
-"""Repeatable draws from the catalog: price samples, and trial stock and sales for a new setup.
+"""Repeatable samples of the catalog's prices.
 
-Every value is a hash of the seed and the row's keys, so the same seed gives the same rows however
+Every draw is a hash of the seed and the draw's number, so the same seed gives the same rows however
 the catalog is ordered or split.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import schemas
-from tillhouse.catalog.snapshots import listed
-from tillhouse.functions.calendar import HOUR, utc_midnight
 from tillhouse.functions.draws import draw_between
 from tillhouse.operators.days import last_day
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ranking import number_rows
-from tillhouse.schemas import GRAIN
 
-# The shape of the trial data. Ranges include both ends.
 DAYS = 30
-STORES = 5
 DRAWS_PER_DAY = 500
-STOCK_RANGE = (5, 50)
-QUANTITY_RANGE = (1, 5)
-TRADING_SECONDS = (9 * HOUR, 22 * HOUR - 1)
 
 
 def price_sample(
@@ -42,71 +33,11 @@ def price_sample(
     pair = ["sku", "sale_price"]
     population = number_rows(products.select(*pair).dropna().distinct(), pair)
     count = days * draws_per_day
+    last = last_day(products) if end is None else F.lit(end)
     draws = products.sparkSession.range(count).select(
-        F.date_sub(_end(products, end), F.expr(f"int(id div {draws_per_day})")).alias("dt"),
+        F.date_sub(last, F.expr(f"int(id div {draws_per_day})")).alias("dt"),
         F.expr(f"int(id % {draws_per_day}) AS draw_no"),
     )
     pick = draw_between(1, max(population.count, 1), f"{seed} pair", "dt", "draw_no")
     picks = broadcast_if_small(draws.withColumn("row_no", pick), count)
     return population.rows.join(picks, "row_no").select("dt", "draw_no", *pair)
-
-
-def trial_inventory(
-    products: DataFrame,
-    end: date | None = None,
-    days: int = DAYS,
-    stores: int = STORES,
-    seed: int = 0,
-) -> DataFrame:
-    """A stock count of every listed SKU in every store on every day, up to a third reserved."""
-    grid = (
-        listed(products)
-        .select("sku")
-        .distinct()
-        .withColumn("store_id", F.expr(f"explode(sequence(1, {stores}))"))
-        .withColumn("age", F.expr(f"explode(sequence(0, {days - 1}))"))
-        .withColumn("dt", F.date_sub(_end(products, end), F.col("age")))
-    )
-    on_hand = draw_between(*STOCK_RANGE, f"{seed} on hand", *GRAIN)
-    reserved = draw_between(0, F.expr("stock_on_hand div 3"), f"{seed} reserved", *GRAIN)
-    return (
-        grid.withColumn("stock_on_hand", on_hand.cast("int"))
-        .withColumn("stock_reserved", reserved.cast("int"))
-        .withColumn("ingested_at", utc_midnight("dt"))
-        .select(*schemas.INVENTORY.names)
-    )
-
-
-def trial_sales(
-    products: DataFrame,
-    end: date | None = None,
-    days: int = DAYS,
-    stores: int = STORES,
-    sales_per_day: int = DRAWS_PER_DAY,
-    seed: int = 0,
-) -> DataFrame:
-    """One sale per draw of :func:`price_sample`, in some store during trading hours."""
-
-    def draw(bounds: tuple[int, int], what: str) -> Column:
-        return draw_between(*bounds, f"{seed} {what}", "dt", "draw_no").cast("int")
-
-    digest = F.md5(F.concat_ws(" ", F.lit(seed), "dt", "draw_no"))
-    uuid = F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
-    ts = F.timestamp_seconds(F.unix_seconds(utc_midnight("dt")) + draw(TRADING_SECONDS, "time"))
-    quantity = draw(QUANTITY_RANGE, "quantity")
-    sales = price_sample(products, end, days, sales_per_day, seed).withColumns(
-        {
-            "transaction_id": uuid,
-            "store_id": draw((1, stores), "store"),
-            "quantity": quantity,
-            "unit_price": F.col("sale_price"),
-            "total_price": F.col("sale_price") * quantity,
-            "ts": ts,
-            "ingested_at": ts,
-        }
-    )
-    return sales.select(*schemas.TRANSACTIONS.names)
-
-
-def _end(products: DataFrame, end: date | None) -> Column:
-    return last_day(products) if end is None else F.lit(end)

@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        "tillhouse", epilog="An input table is a Parquet path, or table:NAME for a catalog table."
+        "tillhouse", epilog="A table is a Parquet path, or table:NAME for a catalog table."
     )
     parser.add_argument("--master", help="such as local[8]; by default what spark-submit chose")
     parser.add_argument(

@@ -2,9 +2,10 @@
 
 import os
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from tillhouse import schemas
-from tillhouse.catalog import curation, history, sampling
+from tillhouse.catalog import curation, history
 from tillhouse.catalog.api import ProductSource
 from tillhouse.catalog.landing import land_pulls
 from tillhouse.catalog.pulls import require_no_failures
@@ -15,9 +16,12 @@ from tillhouse.marts.star import StarModel
 from tillhouse.marts.stock_positions import STOCK_POSITIONS, stock_positions
 from tillhouse.plans import daily
 from tillhouse.quality import configured, publishing, suites
+from tillhouse.quality.gates import Gate
 from tillhouse.queries import all_queries
+from tillhouse.sales import revisions
+from tillhouse.sinks.compaction import compact
 from tillhouse.sources.dataset import TABLES, read_table
-from tillhouse.sources.landed import read_lines, read_numbered_lines, stream_numbered_lines
+from tillhouse.sources.landed import read_numbered_lines
 from tillhouse.sources.product_api import HttpTransport
 from tillhouse.sources.stage import read_stage, stream_stage
 from tillhouse.streaming import alerts, tables, trading
@@ -79,20 +83,6 @@ def merge_history(job: Job) -> None:
     history.merge_snapshots(products, versions)
 
 
-@command("products date seed target name")
-def trial_inventory(job: Job) -> None:
-    """Write 30 days of repeatable stock counts for the catalog's SKUs."""
-    counts = sampling.trial_inventory(job.read("products"), job.date, seed=job.seed)
-    job.table(schemas.INVENTORY).replace(counts)
-
-
-@command("products date seed target name")
-def trial_sales(job: Job) -> None:
-    """Write 30 days of repeatable sales at the catalog's prices."""
-    sales = sampling.trial_sales(job.read("products"), job.date, seed=job.seed)
-    job.table(schemas.TRANSACTIONS).replace(sales)
-
-
 @command("transactions since until target name quarantine")
 def publish_sales(job: Job) -> None:
     """Admit delivered sales to the sales table and quarantine the invalid ones."""
@@ -114,6 +104,15 @@ def build_kpis(job: Job) -> None:
     kpis.build_kpis(*job.mart_inputs(), job.table(schemas.KPIS), job.match)
 
 
+@command("transactions products inventory since until lakehouse targets")
+def publish_kpis(job: Job) -> None:
+    """Publish delivered sales and counts, and rebuild the KPIs of the dates that they affect."""
+    transactions, products, inventory = job.mart_inputs()
+    mart = job.lake().published
+    mart.publish(transactions, inventory)
+    mart.build(products)
+
+
 @command("transactions products inventory before target name")
 def refresh_kpis(job: Job) -> None:
     """Rebuild the KPI dates for which rows have arrived since the last refresh."""
@@ -139,6 +138,20 @@ def build_star(job: Job) -> None:
     StarModel(job.spark, job.target).publish(job.read("transactions"), job.read("products"))
 
 
+@command("transactions target name")
+def build_revisions(job: Job) -> None:
+    """Build the history of how each store-day's sales changed as rows arrived."""
+    job.table(revisions.REVISIONS).replace(revisions.revision_history(job.read("transactions")))
+
+
+@command("target file-bytes settling-days")
+def compact_sales(job: Job) -> None:
+    """Merge the small files of the sales table's settled dates."""
+    read_table(job.spark, job.target, schemas.TRANSACTIONS)
+    every_column = read_table(job.spark, job.target).schema
+    compact(job.table(every_column), job.file_bytes, job.settling_days)
+
+
 @command("rules tables reports batch report-only")
 def validate(job: Job) -> None:
     """Run the configured validation suites."""
@@ -166,33 +179,47 @@ def copy(job: Job) -> None:
 
 @command("stage target name")
 def merge(job: Job) -> None:
-    """Upsert the staged KPI rows into the warehouse."""
-    loading.merge_into(read_stage(job.spark, job.stage), job.table(schemas.WAREHOUSE_KPIS))
+    """Upsert the rows of newly staged KPI files into the warehouse, whatever their age."""
+    loading.merge_stage(job.stage, job.table(schemas.WAREHOUSE_KPIS))
+
+
+@command("stage date target name")
+def load_nightly(job: Job) -> None:
+    """Merge the staged KPI files that were never loaded, letting no older export win."""
+    loading.load_nightly(job.stage, job.table(loading.NIGHTLY_KPIS), job.date)
 
 
-@command("responses transactions inventory since until lakehouse match page-cap retry-delay")
+_DAILY = "transactions inventory since until lakehouse targets retry-delay"
+
+
+@command(f"responses {_DAILY} match page-cap gate")
 def run_full(job: Job) -> None:
-    """Land, curate, build the KPIs and append them to the warehouse."""
+    """Land, curate, build the KPIs and copy them to the warehouse."""
     inputs = [job.read(option) for option in ("responses", "transactions", "inventory")]
-    lake = daily.Lakehouse(job.spark, job.lakehouse)
-    daily.run_full(*inputs, lake, job.match, job.page_cap, job.policy())
+    gate = job.optional_gate(f"full run {datetime.now(timezone.utc):%Y-%m-%d %H%M%S}")
+    daily.run_full(*inputs, job.lake(), job.match, job.page_cap, job.policy(), gate)
 
 
-@command("landing transactions inventory since until lakehouse run-id stop-after retry-delay")
+@command(f"landing {_DAILY} run-id stop-after gate")
 def run_incremental(job: Job) -> None:
     """Curate, build the KPIs, validate them and merge them into the warehouse; can be resumed."""
-    lines = read_lines(job.spark, job.landing, job.since)
-    inputs = lines, job.read("transactions"), job.read("inventory")
-    lake = daily.Lakehouse(job.spark, job.lakehouse)
-    daily.run_incremental(*inputs, lake, job.run_id, job.stop_after, job.policy())
+    inputs, gate = job.landed_inputs(), job.optional_gate(job.run_id)
+    daily.run_incremental(*inputs, job.lake(), job.run_id, job.stop_after, job.policy(), gate)
+
+
+@command(f"landing {_DAILY} rules batch report-only")
+def run_gated(job: Job) -> None:
+    """Publish, build the KPIs and merge them, with the rule suites between the stages."""
+    gate = Gate(job.read("rules"), job.batch, not job.report_only)
+    daily.run_gated(*job.landed_inputs(), job.lake(), gate, job.policy())
 
 
-@command("landing target name every batch-mb")
+@command("landing target name every")
 def stream_catalog(job: Job) -> None:
     """Keep each product's current data up to date as files land."""
-    lines = stream_numbered_lines(job.spark, job.landing, **job.stream_options())
-    target = job.table(tables.CURRENT_CATALOG, tables.BY_BUCKET)
-    tables.start_current_catalog(lines, target, job.every).awaitTermination()
+    target = job.table(tables.CURRENT_CATALOG, tables.BY_LAYER)
+    tables.start_current_catalog(job.landing, target, job.every).awaitTermination()
+    tables.fold_catalog(target)
 
 
 @command("transactions target name every batch-mb")
@@ -241,7 +268,7 @@ def stream_sessions(job: Job) -> None:
 @command("inventory target name every batch-mb")
 def stream_low_stock(job: Job) -> None:
     """Alert when a product runs low in a store and when it recovers."""
-    target = job.table(alerts.LOW_STOCK_ALERTS, BY_BATCH)
+    target = job.table(alerts.LOW_STOCK_ALERTS)
     alerts.start_low_stock_alerts(job.stream("inventory"), target, job.every).awaitTermination()
 
 
@@ -249,9 +276,8 @@ def stream_low_stock(job: Job) -> None:
 def stream_oversell(job: Job) -> None:
     """Alert on sales larger than the stock just reported as available."""
     streams = job.stream("transactions"), job.stream("inventory")
-    so_far = job.arrived("transactions"), job.arrived("inventory")
     target = job.table(alerts.OVERSELL_ALERTS)
-    alerts.start_oversell_alerts(*streams, target, job.every, so_far).awaitTermination()
+    alerts.start_oversell_alerts(*streams, target, job.every).awaitTermination()
 
 
 @command("query data output")

@@ -3,6 +3,7 @@
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
+from math import ceil
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,15 @@ from pyspark.sql.types import StructType
 from tillhouse import schemas
 from tillhouse.catalog.pulls import PAGE_CAP
 from tillhouse.marts.kpis import CatalogMatch
+from tillhouse.plans.daily import LAKE_TABLES, Lakehouse
 from tillhouse.plans.stages import RunPolicy
+from tillhouse.quality.gates import Gate
 from tillhouse.queries import all_queries
+from tillhouse.sinks.compaction import FILE_BYTES, SETTLING_DAYS
 from tillhouse.sinks.table import Table
 from tillhouse.sources import ANY_AGE
 from tillhouse.sources.dataset import read_table
+from tillhouse.sources.landed import read_lines
 
 _INPUTS = {
     "responses": (schemas.CATALOG_RESPONSES, "table of logged API responses"),
@@ -51,19 +56,27 @@ OPTIONS = {
     "until": _optional("work on sales and stock up to this date", type=date.fromisoformat),
     "landing": _required("folder of landed JSON-lines files"),
     "stage": _required("folder of exported KPI files"),
-    "target": _required("folder to write to"),
+    "target": _required("folder to write to, or table:NAME"),
     "name": _optional("also register the target in the catalog under this name"),
     "quarantine": _required("folder for the rows that are kept out of the target"),
     "lakehouse": _required("folder that holds all tables of the daily runs"),
+    "targets": _optional(
+        f"other places, as TABLE=FOLDER or TABLE=table:NAME, for any of {', '.join(LAKE_TABLES)}",
+        [],
+        type=key_and_value,
+        nargs="+",
+    ),
+    "gate": _optional("table of validation rules that products and KPIs must pass"),
+    "file-bytes": _optional("size that files are merged up to", FILE_BYTES, type=int),
+    "settling-days": _optional("age from which a date is compacted", SETTLING_DAYS, type=int),
     "url": _required("address of the product API; may contain {feed_id}"),
     "api-key-variable": _required("name of the environment variable that holds the API key"),
     "feeds": _optional("ids of the feeds to pull", [1], type=int, nargs="+"),
-    "date": _required("day of the pull, or last day of the data", type=date.fromisoformat),
+    "date": _required("day of the pull or load", type=date.fromisoformat),
     "attempt": _optional("number of this pull on that day; repeat one to resume it", 1, type=int),
     "max-requests": _optional("most requests that may run at once", 4, type=int),
     "page-cap": _optional("most pages per pull", PAGE_CAP, type=int),
     "guard": _optional("let no cut-short pull replace a fuller one", False, action="store_true"),
-    "seed": _optional("other seeds give other data", 0, type=int),
     "match": _optional("snapshots to use: as-of, latest or all", "as-of", type=CatalogMatch),
     "before": _optional("leave rows ingested from this UTC moment on for later", type=instant),
     "tables": _required("tables to check, as NAME=TABLE", type=key_and_value, nargs="+"),
@@ -74,7 +87,7 @@ OPTIONS = {
     "stop-after": _optional("name of the last stage to run"),
     "retry-delay": _optional("seconds before a failed stage is tried again", 300, type=float),
     "every": _optional("keep running at this interval, such as '5 minutes'"),
-    "batch-mb": _optional("most megabytes of input per batch", 16384, type=int),
+    "batch-mb": _optional("most megabytes of input per batch", 16384, type=float),
     "query": _required("one of: %(choices)s", choices=sorted(all_queries()), metavar="QUERY"),
     "data": _required("folder that holds the input tables as <table>.parquet"),
     "output": _optional("new folder for the result; without it, the first rows are shown"),
@@ -103,23 +116,31 @@ class Job(Namespace):
     def mart_inputs(self) -> list[DataFrame]:
         return [self.read(option) for option in ("transactions", "products", "inventory")]
 
+    def landed_inputs(self) -> list[DataFrame]:
+        lines = read_lines(self.spark, self.landing, self.since)
+        return [lines, self.read("transactions"), self.read("inventory")]
+
     def stream_options(self) -> dict[str, str]:
-        return {"maxBytesPerTrigger": str(self.batch_mb * 2**20)}
+        return {"maxBytesPerTrigger": str(ceil(self.batch_mb * 2**20))}
 
     def stream(self, option: str) -> DataFrame:
         """The Parquet files that arrive in the folder which an option names."""
         reader = self.spark.readStream.schema(_INPUTS[option][0]).options(**self.stream_options())
         return reader.options(**ANY_AGE).parquet(getattr(self, option))
 
-    def arrived(self, option: str) -> DataFrame:
-        """What lies in such a folder by now, which may be nothing."""
-        return self.spark.read.schema(_INPUTS[option][0]).parquet(getattr(self, option))
-
     def table(
         self, schema: StructType, partition_by: Sequence[str] = ("dt",), option: str = "target"
     ) -> Table:
         name = self.name if option == "target" else None
-        return Table(self.spark, getattr(self, option), schema, partition_by, name)
+        return Table.at(self.spark, getattr(self, option), schema, partition_by, name)
+
+    def lake(self) -> Lakehouse:
+        return Lakehouse(self.spark, self.lakehouse, dict(self.targets))
+
+    def optional_gate(self, batch: str) -> Gate | None:
+        if self.gate is None:
+            return None
+        return Gate(read_table(self.spark, self.gate, schemas.QUALITY_RULES), batch)
 
     def policy(self) -> RunPolicy:
         return RunPolicy(retry_delay_seconds=self.retry_delay)

@@ -15,11 +15,14 @@ _PLAIN_NUMBER = r"\A *[+-]?([0-9]{1,300}(\.[0-9]*)?|\.[0-9]+) *\z"
 def parse_objects(rows: DataFrame, text: str) -> DataFrame:
     """Parse the ``text`` column once, for the other functions of this module to read.
 
-    Text counts as an object only if it is exactly one well-formed JSON object; whether it may name
-    a field twice is up to ``spark.sql.variant.allowDuplicateKeys``. Spark's parser ignores whatever
-    follows a first value, so the text is put in an array before an end mark, which is the second
-    element only if nothing else came between.
+    Text counts as an object only if it is exactly one well-formed JSON object. Spark's parser
+    ignores whatever follows a first value, so the text is put in an array before an end mark, which
+    is the second element only if nothing else came between.
+
+    Of a field that is named twice, the last value counts. Spark allows that only by a setting which
+    it reads when the plan runs, so this turns the setting on for the session and leaves it on.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]')))
     # Filters cannot be pushed below a generator, so they do not each parse the text again.
     parsed = rows.withColumn(_PARSED, F.explode_outer(F.array(wrapped)))
@@ -78,11 +81,3 @@ def json_type(value: Column | str) -> Column:
     by_prefix = constant(names, "map<string, string>")
     prefix = F.substring(F.schema_of_variant(value), 1, 4)
     return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
-
-
-def to_line(value: Column) -> Column:
-    """A variant as JSON text in which no reader will find a line break."""
-    text = F.coalesce(F.to_json(value), F.lit("null"))
-    for separator in "\u0085\u2028\u2029":
-        text = F.replace(text, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
-    return text

@@ -8,12 +8,13 @@ def cents(amount: str) -> Column:
     """The named double column in whole cents, with halves rounded away from zero.
 
     Casting a double to a decimal is slow, so that is left to the values where binary noise
-    could change the outcome: those close to half a cent, and very large ones.
+    could change the outcome: those close to half a cent, and very large ones. An amount whose
+    cents do not fit 64 bits is null, like any unknown one.
     """
     return F.expr(
         f"""CASE WHEN abs({amount}) < 1e11 AND abs({amount} * 100 - rint({amount} * 100)) < 0.49D
                  THEN bigint(rint({amount} * 100))
-                 ELSE bigint(CAST({amount} AS DECIMAL(19, 2)) * 100) END"""
+                 ELSE try_cast(try_cast({amount} AS DECIMAL(19, 2)) * 100 AS BIGINT) END"""
     )
 
 

@@ -8,15 +8,14 @@ opened with; it becomes a rate when averaged.
 from datetime import datetime
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.snapshots import daily_values, listed, newest_values
 from tillhouse.functions.calendar import run_stamp
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.inventory.positions import positions
-from tillhouse.operators.as_of import in_force
-from tillhouse.operators.joins import join_null_safe, salted_join
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.repeat import repeat_rows
 from tillhouse.schemas import GRAIN, KPIS
 from tillhouse.sinks.table import Table, Written
@@ -60,8 +59,7 @@ def daily_kpis(
         if match is CatalogMatch.LATEST:
             joined = join_null_safe(stocked, newest_values(products, *_PRODUCT), ["sku"], "left")
         else:
-            catalog = in_force(daily_values(products, *_PRODUCT), transactions, "sku")
-            joined = stocked.join(catalog, ["sku", "dt"], "left")
+            joined = _beside_version_in_force(stocked, products)
 
     taken = F.col("revenue_cents")
     at_list_price = cents("regular_price").cast("double") * F.col("units_sold")
@@ -90,6 +88,14 @@ def build_kpis(
     return target.replace(rows, clustered=match is CatalogMatch.ALL)
 
 
+def product_changes(products: DataFrame) -> DataFrame:
+    """Only those snapshot rows that change what the as-of KPIs show. They give the same KPIs."""
+    state = F.struct(*_PRODUCT)
+    is_unchanged = state.eqNullSafe(F.lag(state).over(Window.partitionBy("sku").orderBy("dt")))
+    marked = daily_values(products, *_PRODUCT).withColumn("is_unchanged", is_unchanged)
+    return marked.where("NOT is_unchanged").drop("is_unchanged")
+
+
 def _daily_sales(transactions: DataFrame, sign: Column) -> DataFrame:
     """Units, revenue in cents and the unweighted mean price; the last two null if never known."""
     sign = sign.cast("bigint")
@@ -106,20 +112,24 @@ def _daily_sales(transactions: DataFrame, sign: Column) -> DataFrame:
     return days.where("transaction_rows > 0")
 
 
+def _beside_version_in_force(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """A join on SKU that picks among its few changes, so the sales are needed only once."""
+    valid_to = F.lead("dt").over(Window.partitionBy("sku").orderBy("dt")).alias("valid_to")
+    versions = product_changes(products).select(
+        F.col("sku").alias("listed_sku"), F.col("dt").alias("valid_from"), valid_to, *_PRODUCT
+    )
+    # Null-safe keys give both sides a shuffle of their own, which lets a best seller be split.
+    in_force = "sku <=> listed_sku AND valid_from <= dt AND (valid_to IS NULL OR dt < valid_to)"
+    return sales.join(versions, F.expr(in_force), "left")
+
+
 def _beside_every_row(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Sales once per snapshot row of their SKU and per count of their day, clustered by date.
 
     Most snapshots of a SKU are equal. Equal rows are therefore joined once, with their number,
-    and repeated only after the last shuffle. SKUs with very many different rows are salted.
+    and repeated only after the last shuffle.
     """
     counts = inventory.groupBy(*GRAIN, *_STOCK).agg(F.count("*").alias("counts"))
     snapshots = listed(products).groupBy("sku", *_PRODUCT).agg(F.count("*").alias("snapshots"))
-    joined = salted_join(
-        sales.join(counts, GRAIN, "left"),
-        snapshots,
-        ["sku"],
-        "left",
-        spread_by=F.xxhash64("dt", "store_id"),
-        hot_in=products,
-    )
+    joined = join_null_safe(sales.join(counts, GRAIN, "left"), snapshots, ["sku"], "left")
     return repeat_rows(joined, F.expr("nvl(counts, 1) * nvl(snapshots, 1)"), cluster_by="dt")

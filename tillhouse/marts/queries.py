@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.marts.kpis import CatalogMatch, build_kpis
+from tillhouse.marts.published import PublishedMart
 from tillhouse.marts.reconciliation import fanout
 from tillhouse.marts.refresh import refresh_kpis
 from tillhouse.marts.star import StarModel
 from tillhouse.marts.stock_positions import STOCK_POSITIONS, stock_positions
-from tillhouse.schemas import KPIS
+from tillhouse.quality.publishing import REJECTED_INVENTORY, REJECTED_TRANSACTIONS
+from tillhouse.schemas import INVENTORY, KPIS, TRANSACTIONS
 from tillhouse.scratch import scratch_folder
 from tillhouse.sinks.table import scratch_table
 from tillhouse.sources.dataset import Dataset
@@ -50,6 +52,21 @@ def kpi_mart_late_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.read().drop("ingested_at").withColumn("rebuilt", F.col("dt").isin(*rebuilt))
 
 
+def kpi_mart_published_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPIs of the published sales and stock, without repeats and quarantined rows."""
+    data = Dataset(spark, folder)
+    mart = PublishedMart(
+        scratch_table(spark, "sales", TRANSACTIONS),
+        scratch_table(spark, "rejected_sales", REJECTED_TRANSACTIONS),
+        scratch_table(spark, "inventory", INVENTORY),
+        scratch_table(spark, "rejected_inventory", REJECTED_INVENTORY),
+        scratch_table(spark, "kpis", KPIS, named=True),
+    )
+    mart.publish(data.transactions, data.inventory)
+    mart.build(data.products)
+    return mart.kpis.read().drop("ingested_at")
+
+
 def stock_position_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales beside stock, unsold stock included."""
     data = Dataset(spark, folder)

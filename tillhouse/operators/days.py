@@ -6,6 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.constants import constant
+from tillhouse.session import shuffle_partitions
+
 
 def first_day(rows: DataFrame) -> Column:
     """The table's least ``dt``, as a scalar subquery."""
@@ -27,6 +30,17 @@ def days_in(rows: DataFrame) -> list[date]:
     return sorted((row.dt for row in rows.select("dt").distinct().collect()), key=str)
 
 
+def apart_by_day(rows: DataFrame, day: Column) -> DataFrame:
+    """The same rows, dealt so that every task holds only one value of the date ``day``."""
+    days = [str(value) for value in days_in(rows.select(day.alias("dt")))]
+    if not days:
+        return rows
+    lanes = max(1, shuffle_partitions(rows.sparkSession) // len(days))
+    place = F.array_position(constant(days, "array<date>"), day) - 1
+    task = place * lanes + F.pmod(F.xxhash64(*rows.columns), lanes)
+    return rows.repartitionById(len(days) * lanes, task.cast("int"))
+
+
 def with_neighbour_days(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add ``previous_dt`` and ``next_dt``: the dates of ``calendar`` around each row's own."""
     days = calendar.select("dt").distinct().agg(F.sort_array(F.collect_list("dt")).alias("days"))

@@ -1,14 +1,12 @@
 """Joins for null keys, hot keys and sides of unknown size."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
 
-HOT_KEYS = 32
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
@@ -30,38 +28,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash, as ``key``, and the ``count`` of the ``HOT_KEYS`` keys that have the most rows."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    return counts.orderBy(F.desc("count"), "key").limit(HOT_KEYS)
-
-
-@dataclass(frozen=True)
-class Salting:
-    """An extra join key, ``column``, that splits each hot key ``ways`` ways.
-
-    ``hot`` is an array of hashes from :func:`busiest_keys`. One side of the join is spread and the
-    other repeated. Which keys count as hot changes the balance of the work and never the result.
-    """
-
-    keys: Sequence[str]
-    hot: Column
-    ways: int
-    column: str = "_salt"
-
-    def spread(self, rows: DataFrame, by: Column) -> DataFrame:
-        """Give each row one salt, chosen by the integer ``by``."""
-        return rows.withColumn(self.column, F.pmod(by, self._salts()).cast("int"))
-
-    def repeat(self, rows: DataFrame) -> DataFrame:
-        """Give each row every salt that its key can have."""
-        every_salt = F.explode(F.sequence(F.lit(0), F.col(self.column) - 1))
-        return rows.withColumn(self.column, self._salts()).withColumn(self.column, every_salt)
-
-    def _salts(self) -> Column:
-        return F.when(F.array_contains(self.hot, F.xxhash64(*self.keys)), self.ways).otherwise(1)
-
-
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -71,12 +37,18 @@ def salted_join(
     spread_by: Column,
     hot_in: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join that spreads the facts of the busiest keys by :func:`salt`.
+    """An inner or left equi-join that deals the facts of hot keys out by the integer ``spread_by``.
 
-    The keys are counted in ``hot_in`` if the facts themselves would be costly to compute twice.
+    A key is hot if it alone has more rows than a task's share, so there are fewer hot keys than
+    tasks. Which they are changes the balance of the work and never the result. They are counted in
+    ``hot_in`` if that is given, and otherwise in the facts.
     """
-    busiest = busiest_keys(facts if hot_in is None else hot_in, keys)
-    hot = busiest.agg(F.collect_list("key")).scalar()
-    salting = Salting(keys, hot, shuffle_partitions(facts.sparkSession))
-    spread = salting.spread(facts, spread_by)
-    return spread.join(salting.repeat(lookup), [*keys, salting.column], how).drop(salting.column)
+    tasks = shuffle_partitions(facts.sparkSession)
+    counts = (facts if hot_in is None else hot_in).groupBy(F.xxhash64(*keys).alias("key")).count()
+    hot = counts.where(F.col("count") * tasks > counts.agg(F.sum("count")).scalar())
+    is_hot = F.array_contains(hot.agg(F.collect_list("key")).scalar(), F.xxhash64(*keys))
+    salts = F.when(is_hot, tasks).otherwise(1)
+    spread = facts.withColumn("_salt", F.pmod(spread_by, salts).cast("int"))
+    every_salt = F.expr("explode(sequence(0, _salt - 1))")
+    repeated = lookup.withColumn("_salt", salts).withColumn("_salt", every_salt)
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

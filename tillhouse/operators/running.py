@@ -2,36 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-LONG_GROUP_ROWS = 100_000
-
-
-def has_long_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    return not rows.groupBy(*keys).count().where(F.col("count") > LONG_GROUP_ROWS).isEmpty()
-
 
 def with_greatest_before(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    keys: Sequence[str],
-    order: Sequence[str],
-    chunk: str | None = None,
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str], chunk: str
 ) -> DataFrame:
     """Add the greatest ``value`` among the earlier rows of each row's group, null for the first.
 
-    ``chunk`` names a non-null column that never falls along ``order``. With it, a group is split
-    over a task per chunk, and only one row per chunk is needed to carry the value across them.
-    That costs two more shuffles, so it pays only where :func:`has_long_group`.
+    ``chunk`` names a non-null column that never falls along ``order``. A group is split over a task
+    per chunk, and only one row per chunk is needed to carry the value across them.
     """
-    if chunk is None:
-        in_order = Window.partitionBy(*keys).orderBy(*order)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumn(name, F.max(value).over(earlier))
-    peaks = rows.groupBy(*keys, chunk).agg(F.max(value).alias("_peak"))
-    carried = with_greatest_before(peaks, "_carried", F.col("_peak"), keys, [chunk]).drop("_peak")
     chunked = [*keys, chunk]
-    within = with_greatest_before(rows.join(carried, chunked), name, value, chunked, order)
-    return within.withColumn(name, F.greatest(name, "_carried")).drop("_carried")
+    peaks = rows.groupBy(*chunked).agg(F.max(value).alias("_peak"))
+    carried = peaks.select(*chunked, F.max("_peak").over(_earlier(keys, [chunk])).alias("_carried"))
+    greatest = F.greatest(F.max(value).over(_earlier(chunked, order)), "_carried")
+    return rows.join(carried, chunked).withColumn(name, greatest).drop("_carried")
+
+
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -4,7 +4,9 @@ Every stage reads what the one before has stored, so a stage can be repeated on
 """
 
 import logging
-from functools import partial
+from collections.abc import Mapping
+from datetime import date
+from functools import cache, partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +16,55 @@ from tillhouse import schemas
 from tillhouse.catalog.curation import curate_folder, update_products
 from tillhouse.catalog.landing import land_pulls
 from tillhouse.catalog.pulls import PAGE_CAP
+from tillhouse.functions.file_names import scanned_name
 from tillhouse.marts.kpis import CatalogMatch, build_kpis
+from tillhouse.marts.published import DueDays, PublishedMart
 from tillhouse.marts.reconciliation import reconcile
 from tillhouse.operators.days import days_in
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans.lease import Lease, exclusive_run
 from tillhouse.plans.stages import Outcome, RunPolicy, Stage, run_stages
+from tillhouse.quality.gates import Gate
+from tillhouse.quality.publishing import REJECTED_INVENTORY, REJECTED_TRANSACTIONS
 from tillhouse.quality.rules import enforce
 from tillhouse.sinks.table import Table
+from tillhouse.sources.dataset import InputError
 from tillhouse.storage import SharedPath
-from tillhouse.warehouse.loading import copy_into
 
 log = logging.getLogger(__name__)
 
+LAKE_TABLES = {
+    "products": schemas.PRODUCTS,
+    "sales": schemas.TRANSACTIONS,
+    "rejected_sales": REJECTED_TRANSACTIONS,
+    "inventory": schemas.INVENTORY,
+    "rejected_inventory": REJECTED_INVENTORY,
+    "kpis": schemas.KPIS,
+    "warehouse": schemas.WAREHOUSE_KPIS,
+}
+
+_MERGED_BY_RUN = "run "
+
 
 class Lakehouse:
-    """The folders and tables of the daily runs, below one root."""
+    """The folders and tables of the daily runs, below one root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``targets`` puts any of the ``LAKE_TABLES`` elsewhere: in another folder, or in the catalog
+    table given as ``table:NAME``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, targets: Mapping[str, str] | None = None):
+        places = {name: f"{root}/{name}" for name in LAKE_TABLES} | dict(targets or {})
+        if unknown := places.keys() - LAKE_TABLES.keys():
+            raise InputError(f"a lakehouse has no table called {', '.join(sorted(unknown))}")
+        tables = {name: Table.at(spark, place, LAKE_TABLES[name]) for name, place in places.items()}
         self.root = SharedPath(spark, root)
         self.landing = f"{root}/landing"
         self.reports = f"{root}/validation_reports"
-        self.products = Table(spark, f"{root}/products", schemas.PRODUCTS)
-        self.kpis = Table(spark, f"{root}/kpis", schemas.KPIS)
-        self.warehouse = Table(spark, f"{root}/warehouse", schemas.WAREHOUSE_KPIS)
+        self.suite_reports = f"{root}/suite_reports"
+        self.products, self.warehouse = tables.pop("products"), tables.pop("warehouse")
+        self.published = PublishedMart(**tables)
+        self.kpis = self.published.kpis
 
 
 def run_full(
@@ -48,25 +75,37 @@ def run_full(
     match: CatalogMatch = CatalogMatch.AS_OF,
     page_cap: int = PAGE_CAP,
     policy: RunPolicy = RunPolicy(),
+    gate: Gate | None = None,
 ) -> list[Outcome]:
-    """Land the pulls, curate them, build the KPIs and append their files to the warehouse.
+    """Land the pulls, curate them, build the KPIs and copy their files to the warehouse.
 
-    Appending suits runs that each bring new days. A day built again is a new export and is loaded
-    again; to restate days, use :func:`run_incremental`.
+    The files of a date take the place of what the warehouse held for it, so running again changes
+    nothing. With a ``gate``, the products and the KPIs must each pass their suites.
     """
+    built = []
 
     def curate() -> int:
         first_pull = min(days_in(responses), default=None)
         return curate_folder(lake.landing, lake.products, since=first_pull)
 
     def mart() -> int:
-        return build_kpis(transactions, lake.products.read(), inventory, lake.kpis, match).rows
+        written = build_kpis(transactions, lake.products.read(), inventory, lake.kpis, match)
+        built[:] = written.partitions
+        return written.rows
+
+    def load() -> int:
+        if not built:
+            return 0
+        rows = lake.kpis.read(built).withColumn("source_file", scanned_name(lake.kpis.folder.uri()))
+        return lake.warehouse.replace(rows, clustered=True).rows
 
     stages = [
         Stage("land", lambda: land_pulls(responses, lake.landing, page_cap)),
         Stage("curate", curate),
+        *_validation(lake, gate, "silver", product_snapshots=lake.products),
         Stage("mart", mart),
-        Stage("load", lambda: copy_into(lake.kpis.location, lake.warehouse)),
+        *_validation(lake, gate, "gold", staged_kpis=lake.kpis),
+        Stage("load", load),
     ]
     return _run_alone(lake, stages, policy)
 
@@ -79,36 +118,95 @@ def run_incremental(
     run_id: str,
     stop_after: str | None = None,
     policy: RunPolicy = RunPolicy(),
+    gate: Gate | None = None,
 ) -> list[Outcome]:
     """Curate new pulls, rebuild the KPIs of the transactions' dates, validate and merge them.
 
     Started again with the same ``run_id``, a run skips the stages that it has finished. After
-    correcting input that failed validation, use a new one so that the KPIs are built again.
+    correcting input that failed validation, use a new one so that the KPIs are built again. With a
+    ``gate``, the products and the KPIs must also pass their suites.
     """
+    days = cache(lambda: days_in(transactions))
 
     def mart() -> int:
         return build_kpis(transactions, lake.products.read(), inventory, lake.kpis).rows
 
     def validate() -> int:
-        report = reconcile(lake.kpis.read(days_in(transactions)), transactions)
+        report = reconcile(lake.kpis.read(days()), transactions)
         stored = enforce(report, F.col("rule"), lake.reports, run_id)
         return stored.where("rule = 'unique_grain'").first().checked
 
-    def merge() -> int:
-        days = days_in(transactions)
-        updates = lake.kpis.read(days).withColumn("source_file", F.lit(f"run {run_id}"))
-        return lake.warehouse.rewrite(days, lambda rows: upsert(rows, updates, schemas.GRAIN)).rows
-
     stages = [
         Stage("curate", lambda: update_products(lines, lake.products).written),
+        *_validation(lake, gate, "silver", product_snapshots=lake.products),
         Stage("mart", mart),
         Stage("validate", validate),
-        Stage("merge", merge),
+        *_validation(lake, gate, "gold", staged_kpis=lake.kpis),
+        Stage("merge", lambda: _merge(lake, days(), run_id)),
     ]
     progress = lake.root / "_runs" / quote(run_id, safe="")
     return _run_alone(lake, stages, policy, progress, stop_after)
 
 
+def run_gated(
+    lines: DataFrame,
+    transactions: DataFrame,
+    inventory: DataFrame,
+    lake: Lakehouse,
+    gate: Gate,
+    policy: RunPolicy = RunPolicy(),
+) -> list[Outcome]:
+    """Publish products, sales and stock (silver), build the KPIs from those (gold) and merge them.
+
+    Each stage's tables are validated whole before the next begins. Dates that a stopped run kept
+    from the KPIs or the warehouse stay due, and the next run that gets through takes them along.
+    """
+    mart, to_merge = lake.published, DueDays(lake.kpis, "to_merge")
+
+    def silver() -> int:
+        return update_products(lines, lake.products).written + mart.publish(transactions, inventory)
+
+    def gold() -> int:
+        to_merge.add(mart.to_build.all())
+        return mart.build(lake.products.read()).rows
+
+    def merge() -> int:
+        rows = _merge(lake, to_merge.all(), gate.batch)
+        to_merge.clear()
+        return rows
+
+    published = {"store_transactions": mart.sales, "store_inventory": mart.inventory}
+    stages = [
+        Stage("silver", silver),
+        *_validation(lake, gate, "silver", product_snapshots=lake.products, **published),
+        Stage("gold", gold),
+        *_validation(lake, gate, "gold", staged_kpis=lake.kpis),
+        Stage("merge", merge),
+    ]
+    return _run_alone(lake, stages, policy)
+
+
+def _validation(lake: Lakehouse, gate: Gate | None, stage: str, **tables: Table) -> list[Stage]:
+    """If there is a gate, the stage that checks some tables, which are named as in its rules."""
+
+    def check() -> int:
+        rows = {name: table.read() for name, table in tables.items()}
+        return gate.check(rows, f"{lake.suite_reports}/stage={stage}").count()
+
+    return [Stage(f"check_{stage}", check)] if gate else []
+
+
+def _merge(lake: Lakehouse, days: list[date], run: str) -> int:
+    """Upsert the KPIs of some dates. Keys that an earlier run merged and that have gone, go."""
+    updates = lake.kpis.read(days).withColumn("source_file", F.lit(f"{_MERGED_BY_RUN}{run}"))
+    from_elsewhere = ~F.col("source_file").startswith(_MERGED_BY_RUN).eqNullSafe(True)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return upsert(rows.where(from_elsewhere), updates, schemas.GRAIN)
+
+    return lake.warehouse.rewrite(days, merged).rows
+
+
 def _run_alone(
     lake: Lakehouse,
     stages: list[Stage],

@@ -1,9 +1,14 @@
 """The daily runs on a dataset folder, each in a new lakehouse in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sum_or_zero
 from tillhouse.marts.kpis import CatalogMatch
-from tillhouse.plans.daily import Lakehouse, run_full, run_incremental
+from tillhouse.plans.daily import Lakehouse, run_full, run_gated, run_incremental
+from tillhouse.plans.stages import RunFailed
+from tillhouse.quality.gates import Gate
+from tillhouse.quality.rules import ValidationError
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.dataset import Dataset
 
@@ -26,3 +31,28 @@ def daily_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     run_incremental(*inputs, lake, run_id="daily", stop_after="mart")
     run_incremental(*inputs, lake, run_id="daily")
     return lake.warehouse.read().drop("ingested_at", "source_file")
+
+
+def daily_run_gated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule's outcome and the warehouse's totals, with and without stopping on failure."""
+    data = Dataset(spark, folder)
+    return _gated_run(spark, data, True).union(_gated_run(spark, data, False))
+
+
+def _gated_run(spark: SparkSession, data: Dataset, stop_on_failure: bool) -> DataFrame:
+    lake = Lakehouse(spark, scratch_folder(spark, "lakehouse"))
+    lake.products.replace(data.products)
+    lake.warehouse.replace(data.warehouse)
+    gate = Gate(data.rules, "daily", stop_on_failure)
+    try:
+        run_gated(data.lines, data.transactions, data.inventory, lake, gate)
+    except RunFailed as failure:
+        if not isinstance(failure.__cause__, ValidationError):
+            raise
+    rows, units = lake.warehouse.read().agg(F.count("*"), sum_or_zero("units_sold")).first()
+    return spark.read.parquet(lake.suite_reports).select(
+        F.lit(stop_on_failure).alias("stop_on_failure"),
+        *("stage", "suite", "rule", "checked", "failed", "success"),
+        F.lit(rows).cast("bigint").alias("warehouse_rows"),
+        F.lit(units).cast("bigint").alias("warehouse_units"),
+    )

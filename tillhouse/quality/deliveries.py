@@ -1,11 +1,11 @@
 """How completely, how late and how often the stores and the catalog deliver their data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DAY, HOUR, MICROS, micros_between, utc_midnight
 from tillhouse.functions.money import from_cents
-from tillhouse.operators.days import fill_days, first_day, last_day, with_neighbour_days
+from tillhouse.operators.days import fill_days, first_day, last_day
 from tillhouse.sales.facts import current_transactions, sales_totals
 
 # A day's rows are due by 06:00 UTC of the next day.
@@ -79,21 +79,26 @@ def redeliveries(transactions: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_health(products: DataFrame, tolerated_loss_pct: int = 20) -> DataFrame:
-    """Per snapshot date, its SKUs and priced SKUs, and whether either fell sharply.
+def snapshot_health(
+    products: DataFrame, tolerated_loss_pct: int = 20, lookback: int = 28
+) -> DataFrame:
+    """Per snapshot date, its SKUs and priced SKUs, and whether either lies far below its peak.
 
     A pull that broke off passes every row rule, yet blanks the prices of all that day's KPIs. It
-    shows here as ``shrunk`` or ``unpriced``.
+    shows here as ``shrunk`` or ``unpriced``. The peaks are those of the ``lookback`` snapshots
+    before, so a second broken pull does not pass for normal. One without any price is never ``ok``.
     """
     skus = products.groupBy("dt", "sku").agg(F.bool_or(F.col("sale_price") > 0).alias("priced"))
     days = skus.groupBy("dt").agg(
         F.count("sku").alias("skus"), F.expr("count(if(priced, sku, NULL)) AS priced_skus")
     )
-    previous = days.toDF(*(f"previous_{name}" for name in days.columns))
+    # One row per calendar day is left, so they can be compared in one place.
+    recent = Window.orderBy("dt").rowsBetween(-lookback, -1)
+    peaks = {f"peak_{count}": F.max(count).over(recent) for count in ("skus", "priced_skus")}
 
     def fell(count: str) -> Column:
-        return F.col(count) * 100 < F.col(f"previous_{count}") * (100 - tolerated_loss_pct)
+        return F.col(count) * 100 < F.col(f"peak_{count}") * (100 - tolerated_loss_pct)
 
-    status = F.when(fell("skus"), "shrunk").when(fell("priced_skus"), "unpriced").otherwise("ok")
-    compared = with_neighbour_days(days, products).join(previous, "previous_dt", "left")
-    return compared.select(*days.columns, *previous.columns, status.alias("status"))
+    unpriced = fell("priced_skus") | (F.col("priced_skus") == 0)
+    status = F.when(fell("skus"), "shrunk").when(unpriced, "unpriced").otherwise("ok")
+    return days.withColumns(peaks).withColumn("status", status)

@@ -7,7 +7,7 @@ from tillhouse.functions.money import cents
 from tillhouse.inventory.positions import positions
 from tillhouse.sales.facts import current_transactions
 from tillhouse.schemas import INVENTORY, STRING, TRANSACTIONS, schema
-from tillhouse.sinks.quarantine import PublishReport, publish
+from tillhouse.sinks.quarantine import Announce, PublishReport, publish
 from tillhouse.sinks.table import Table
 
 REJECTED_TRANSACTIONS = schema(TRANSACTIONS, reject_reason=STRING)
@@ -15,12 +15,16 @@ REJECTED_INVENTORY = schema(INVENTORY, reject_reason=STRING)
 
 
 def check_transactions(delivered: DataFrame) -> DataFrame:
-    """The last delivery of each transaction with its ``reject_reason``. Returns are valid."""
+    """The last delivery of each transaction with its ``reject_reason``.
+
+    Returns are valid. A total too large to be counted in cents is a wrong one.
+    """
+    adds_up = cents("total_price") == F.try_multiply(cents("unit_price"), "quantity")
     reason = (
         F.when(F.isnull("unit_price") | F.isnull("total_price") | F.isnull("ts"), "missing_value")
         .when(F.col("quantity") == 0, "zero_quantity")
         .when(F.col("unit_price") < 0, "negative_price")
-        .when(cents("total_price") != cents("unit_price") * F.col("quantity"), "wrong_total")
+        .when(~adds_up.eqNullSafe(True), "wrong_total")
     )
     return current_transactions(delivered).withColumn("reject_reason", reason)
 
@@ -39,11 +43,20 @@ def check_inventory(delivered: DataFrame) -> DataFrame:
     return positions(delivered).withColumn("reject_reason", reason)
 
 
-def publish_transactions(delivered: DataFrame, target: Table, quarantine: Table) -> PublishReport:
-    """Replace the delivered dates of the sales table, quarantining what fails the checks."""
-    return publish(delivered, check_transactions(delivered), "reject_reason", target, quarantine)
+def publish_transactions(
+    delivered: DataFrame, target: Table, quarantine: Table, announce: Announce | None = None
+) -> PublishReport:
+    """Replace the delivered dates of the sales table, quarantining what fails the checks.
+
+    A correction that moves a sale also takes it out of the date on which it was stored.
+    """
+    checked, tables = check_transactions(delivered), (target, quarantine)
+    return publish(delivered, checked, "reject_reason", *tables, "transaction_id", announce)
 
 
-def publish_inventory(delivered: DataFrame, target: Table, quarantine: Table) -> PublishReport:
+def publish_inventory(
+    delivered: DataFrame, target: Table, quarantine: Table, announce: Announce | None = None
+) -> PublishReport:
     """Replace the delivered dates of the inventory table, quarantining what fails the checks."""
-    return publish(delivered, check_inventory(delivered), "reject_reason", target, quarantine)
+    checked = check_inventory(delivered)
+    return publish(delivered, checked, "reject_reason", target, quarantine, announce=announce)

@@ -109,7 +109,7 @@ def _count_failures(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -
 def _count_repeats(rows: DataFrame, rule: Unique, by: Sequence[str]) -> DataFrame:
     if rule.skip_nulls:
         rows = rows.dropna(subset=list(rule.columns))
-    values = rows.groupBy(*by, *rule.columns).agg(F.count("*").alias("_rows"))
+    values = rows.groupBy(*dict.fromkeys([*by, *rule.columns])).agg(F.count("*").alias("_rows"))
     return values.groupBy(*by).agg(
         F.lit(rule.name).alias("rule"),
         sum_or_zero("_rows").alias("checked"),

@@ -4,12 +4,11 @@ WITH sizes AS (
     FROM product_snapshots
     GROUP BY dt
 )
-SELECT *, lag(dt) OVER by_date AS previous_dt, lag(skus) OVER by_date AS previous_skus,
-    lag(priced_skus) OVER by_date AS previous_priced_skus,
+SELECT *, max(skus) OVER recent AS peak_skus, max(priced_skus) OVER recent AS peak_priced_skus,
     CASE
-        WHEN skus < 0.8 * previous_skus THEN 'shrunk'
-        WHEN priced_skus < 0.8 * previous_priced_skus THEN 'unpriced'
+        WHEN skus < 0.8 * peak_skus THEN 'shrunk'
+        WHEN priced_skus < 0.8 * peak_priced_skus OR priced_skus = 0 THEN 'unpriced'
         ELSE 'ok'
     END AS status
 FROM sizes
-WINDOW by_date AS (ORDER BY dt)
+WINDOW recent AS (ORDER BY dt ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog.records import has_content, in_finished_file
 from tillhouse.functions import json_values, prices
 from tillhouse.quality.rules import Rule, Unique, between, enforce, evaluate, not_above
+from tillhouse.schemas import GRAIN
 from tillhouse.sinks.named_files import export_rows
 
 # Percentage points by which a stored discount may differ from what the prices give.
@@ -31,17 +32,21 @@ def raw_type_report(lines: DataFrame) -> DataFrame:
     return evaluate(parsed, suite, ["file_path"])
 
 
-def price_report(products: DataFrame) -> DataFrame:
-    """Per snapshot date, whether prices, discounts and sale flags agree with each other."""
+def price_rules() -> list[Rule]:
+    """A product's prices, discount and sale flag must agree with each other."""
     priced = F.col("sale_price").isNotNull() & F.col("regular_price").isNotNull()
     discount_error = F.abs(F.col("discount_pct") - prices.discount_pct())
-    suite = [
+    return [
         Rule("sale_in_range", F.when(priced, F.expr("sale_price BETWEEN 0 AND regular_price"))),
         between("discount_in_range", "discount_pct", 0, 100),
         Rule("flag_matches", F.col("on_sale") == prices.on_sale()),
         Rule("discount_matches", F.when(priced, discount_error <= DISCOUNT_TOLERANCE)),
     ]
-    return evaluate(products, suite, ["dt"])
+
+
+def price_report(products: DataFrame) -> DataFrame:
+    """The outcome of the :func:`price_rules` per snapshot date."""
+    return evaluate(products, price_rules(), ["dt"])
 
 
 def check_prices(products: DataFrame, reports: str, batch: str, fail: bool = True) -> DataFrame:
@@ -50,23 +55,28 @@ def check_prices(products: DataFrame, reports: str, batch: str, fail: bool = Tru
     return enforce(price_report(products), suite, reports, batch, fail)
 
 
-def export_report(staged: DataFrame) -> DataFrame:
-    """Per KPI export and rule, its counts and whether the export passed all rules."""
-    suite = [
+def kpi_rules() -> list[Rule | Unique]:
+    """KPI rows must be plausible, and one per day, SKU and store."""
+    return [
         Rule("units_positive", F.col("units_sold") > 0),
         between("revenue_not_negative", "revenue", 0),
         Rule("stock_out_flag", F.col("stock_out_rate").isin(0.0, 1.0)),
         not_above("reserved_within_stock", "stock_reserved", "stock_on_hand"),
-        Unique("unique_grain", ["sku", "store_id"]),
+        Unique("unique_grain", GRAIN),
     ]
+
+
+def export_report(staged: DataFrame) -> DataFrame:
+    """Per KPI export and rule, its counts and whether the export passed all rules."""
     released = F.bool_and("success").over(Window.partitionBy(*EXPORT))
-    return evaluate(staged, suite, EXPORT).withColumn("released", released)
+    return evaluate(staged, kpi_rules(), EXPORT).withColumn("released", released)
 
 
 def release_exports(staged: DataFrame, load_folder: str, reports: str, batch: str) -> DataFrame:
     """Store the :func:`export_report` and copy the exports that pass, whole, to ``load_folder``.
 
-    Their files keep their names, so releasing an export again does not get it loaded twice.
+    Their files are read back under the same names, also long ones that are stored in parts, so
+    releasing an export again does not get it loaded twice.
     """
     report = enforce(export_report(staged), F.col("rule"), reports, batch, fail=False)
     passed = report.where("released").select(*EXPORT)

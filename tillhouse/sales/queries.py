@@ -1,8 +1,12 @@
 """The sales reports on a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.sales import categories, products, sketches, stores
+from tillhouse.functions.calendar import utc_date
+from tillhouse.operators.days import apart_by_day
+from tillhouse.sales import categories, products, revisions, sketches, stores
+from tillhouse.sinks.compaction import compact
 from tillhouse.sinks.table import scratch_table
 from tillhouse.sources.dataset import Dataset
 
@@ -71,3 +75,31 @@ def approx_frequent_skus(spark: SparkSession, folder: str) -> DataFrame:
 def approx_store_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of stores that sell much the same range."""
     return sketches.store_overlap(Dataset(spark, folder).transactions)
+
+
+def sales_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version that each store-day's sales went through, and read it back."""
+    history = scratch_table(spark, "revisions", revisions.REVISIONS)
+    history.replace(revisions.revision_history(Dataset(spark, folder).transactions))
+    return history.read()
+
+
+def sales_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sales as daily appends leave them, compact them, and describe each date."""
+    transactions = Dataset(spark, folder).transactions
+    arrival = utc_date("ingested_at")
+    sales = scratch_table(spark, "sales", transactions.schema)
+    sales.append(apart_by_day(transactions, arrival), clustered=True)
+    files = compact(sales)
+    contents = (
+        sales.read()
+        .groupBy("dt")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("transaction_id").alias("transaction_ids"),
+            F.count_distinct(arrival).alias("arrival_days"),
+            F.sum("quantity").alias("units_sold"),
+        )
+    )
+    described = files.join(contents, "dt")
+    return described.select("dt", "settled", *contents.columns[1:], *files.columns[2:])

@@ -10,8 +10,6 @@ _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default timestamp encoding has no statistics, so no file could be skipped by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # One product that names a field twice should not fail its whole pull. The last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets streaming queries, which run in cloned sessions, share compiled code.

@@ -10,8 +10,10 @@ import re
 import string
 import sys
 import uuid
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,7 +29,7 @@ from tillhouse.storage import SharedPath
 # Sends this module's code along with the tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FILES_AT_ONCE = 8
+_BUFFER_BYTES = 1 << 16
 
 
 class _Destination:
@@ -37,14 +39,16 @@ class _Destination:
         self._uri = re.sub(r"^s3[an]:", "s3:", quote(uri, safe=string.punctuation))
         self._opened: tuple[FileSystem, str] | None = None
 
-    def put(self, path: str, content: pa.Buffer) -> None:
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """A stream whose content appears under ``path`` once the block has ended well."""
         self._opened = self._opened or FileSystem.from_uri(self._uri)
         files, root = self._opened
         folder = posixpath.dirname(f"{root}/{path}")
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         files.create_dir(folder)
-        with files.open_output_stream(draft) as stream:
-            stream.write(content)
+        with files.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
+            yield stream
         files.move(draft, f"{root}/{path}")
 
 
@@ -52,30 +56,37 @@ def _run(writes: DataFrame) -> None:
     writes.write.format("noop").mode("append").save()
 
 
-def write_text_files(files: DataFrame, root: str) -> None:
-    """Write each row's array of ``lines`` to its relative ``path``, replacing an earlier file."""
-    destination = _Destination(SharedPath(files.sparkSession, root).make_folder().uri())
+def write_text_files(
+    pieces: DataFrame, root: str, to_lines: Callable[[str], list[str]] = lambda text: [text]
+) -> None:
+    """Write rows of a relative path, a position and a text, replacing earlier files.
+
+    A file gets the lines of one text per position, in order. They pass through a task as a stream,
+    so no file has to fit in memory.
+    """
+    destination = _Destination(SharedPath(pieces.sparkSession, root).make_folder().uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Small files cost waiting rather than work, so a task keeps several on their way.
-        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-            for batch in batches:
-                contents = (text.as_buffer() for text in batch["text"])
-                list(pool.map(destination.put, batch["path"].to_pylist(), contents))
-                yield batch.select(["path"])
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, content in groupby(rows, itemgetter(0)):
+            with destination.create(path) as stream:
+                for _, copies in groupby(content, itemgetter(1)):
+                    *_, text = next(copies)
+                    stream.write("".join(f"{line}\n" for line in to_lines(text)).encode())
+        yield from ()
 
-    text = F.concat(F.array_join("lines", "\n"), F.lit("\n"))
-    _run(files.select("path", text.alias("text")).mapInArrow(write, "path string"))
+    by_file = pieces.toDF("path", "position", "text").repartition("path")
+    _run(by_file.sortWithinPartitions("path", "position").mapInArrow(write, "path string"))
 
 
-def export_lines(lines: DataFrame, root: str) -> None:
-    """Turn a table of ``file_path``, ``line_no`` and ``raw_line`` into those files."""
+def export_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Turn ``file_path``, ``line_no`` and ``raw_line`` into files, and return each ``path``."""
     # A line feed would split the line. To a JSON parser a carriage return means the same.
-    line = F.struct("line_no", F.replace("raw_line", F.lit("\n"), F.lit("\r")).alias("text"))
-    parts = lines.groupBy("file_path", part_no("line_no").alias("part")).agg(
-        F.sort_array(F.collect_list(line))["text"].alias("lines")
-    )
-    write_text_files(parts.withColumn("path", stored_name("file_path", "part")), root)
+    text = F.replace("raw_line", F.lit("\n"), F.lit("\r"))
+    placed = lines.withColumn("part", part_no("line_no"))
+    path = stored_name("file_path", "part").alias("path")
+    write_text_files(placed.select(path, "line_no", text), root)
+    return placed.select("file_path", "part").distinct().select(path)
 
 
 def export_rows(rows: DataFrame, root: str) -> None:
@@ -83,9 +94,8 @@ def export_rows(rows: DataFrame, root: str) -> None:
     destination = _Destination(SharedPath(rows.sparkSession, root).make_folder().uri())
 
     def write(part: pa.Table) -> pa.Table:
-        content = pa.BufferOutputStream()
-        pq.write_table(part.sort_by("row_no").drop_columns(["path", "row_no"]), content)
-        destination.put(part["path"][0].as_py(), content.getvalue())
+        with destination.create(part["path"][0].as_py()) as stream:
+            pq.write_table(part.sort_by("row_no").drop_columns(["path", "row_no"]), stream)
         return part.select(["path"]).slice(0, 1)
 
     placed = rows.withColumn("part", part_no("row_no"))

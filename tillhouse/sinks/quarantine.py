@@ -1,11 +1,14 @@
 """Publishing checked rows: the good ones to their table, the others to a quarantine."""
 
 import logging
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.days import days_in
 from tillhouse.scratch import materialize
 from tillhouse.sinks.table import Table
 
@@ -21,18 +24,46 @@ class PublishReport:
     rejected: int
 
 
+Announce = Callable[[Collection[date]], None]
+
+
 def publish(
-    delivered: DataFrame, checked: DataFrame, reason: str, target: Table, quarantine: Table
+    delivered: DataFrame,
+    checked: DataFrame,
+    reason: str,
+    target: Table,
+    quarantine: Table,
+    movable_by: str | None = None,
+    announce: Announce | None = None,
 ) -> PublishReport:
     """Write ``checked`` rows to ``target`` if their ``reason`` is null, else to ``quarantine``.
 
     Every date in ``delivered`` is replaced in both tables, also where one of them gets no rows.
     Otherwise a row that was fixed and sent again would stay in the quarantine.
+
+    ``movable_by`` names an id whose row a correction can move to another date. Of a delivered row
+    and a stored one on a date not delivered, only the later ingested then remains. ``announce`` is
+    told all dates that are about to change.
     """
     read_per_day = dict(delivered.groupBy("dt").count().collect())
     checked = materialize(checked)
+    vacated = {}
+    for table in (target, quarantine) if movable_by else ():
+        table.prepare()
+        if other_days := set(table.partitions()) - read_per_day.keys():
+            rivals = table.read(other_days).select(movable_by, "dt", "ingested_at")
+            arrivals = checked.select(movable_by, F.col("ingested_at").alias("delivered_at"))
+            met = materialize(rivals.join(arrivals, movable_by))
+            vacated[table] = days_in(met.where("ingested_at <= delivered_at"))
+            checked = checked.join(met.where("ingested_at > delivered_at"), movable_by, "left_anti")
+    if announce:
+        announce(set(read_per_day).union(*vacated.values()))
+
     accepted = target.replace(checked.where(F.col(reason).isNull()), read_per_day)
     rejected = quarantine.replace(checked.where(F.col(reason).isNotNull()), read_per_day)
+    for table, days in vacated.items():
+        if days:
+            table.rewrite(days, lambda rows: rows.join(checked, movable_by, "left_anti"))
     report = PublishReport(sum(read_per_day.values()), accepted.rows, rejected.rows)
     log.info("published %s: %s", target.location, report)
     return report

@@ -1,5 +1,6 @@
 """Partitioned Parquet tables whose writes can be repeated safely."""
 
+import json
 import logging
 import secrets
 from collections.abc import Callable, Collection, Sequence
@@ -9,9 +10,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tillhouse.scratch import scratch_folder
+from tillhouse.sources.dataset import InputError
 from tillhouse.storage import OwnedPath, SharedPath
 
 log = logging.getLogger(__name__)
@@ -51,6 +53,37 @@ class Table:
         self.folder = SharedPath(spark, location)
         self.location = self.folder.location
 
+    @classmethod
+    def at(
+        cls,
+        spark: SparkSession,
+        target: str,
+        schema: StructType,
+        partition_by: Sequence[str] = ("dt",),
+        name: str | None = None,
+    ) -> "Table":
+        """The table in a folder, or the catalog table given as ``table:NAME``, created if absent.
+
+        An existing one keeps its own column types. It must be Parquet, with the same columns and
+        partitioning, and with its partitions in their usual folders.
+        """
+        if not target.startswith("table:"):
+            return cls(spark, target, schema, partition_by, name)
+        named = {"name": target.removeprefix("table:")}
+        spark.sql(_definition(schema, partition_by), args=named)
+        (text,) = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args=named).first()
+        facts = json.loads(text)
+        types = {field.name.lower(): field.dataType for field in spark.table(named["name"]).schema}
+        layout = [column.lower() for column in facts.get("partition_columns", [])]
+        found = facts.get("provider", "").lower(), set(types), layout
+        if found != ("parquet", set(schema.names), list(partition_by)):
+            raise InputError(
+                f"{target} must be a Parquet table of {', '.join(schema.names)}, "
+                f"partitioned by {', '.join(partition_by) or 'nothing'}"
+            )
+        declared = StructType([StructField(column, types[column]) for column in schema.names])
+        return cls(spark, facts["location"], declared, partition_by, named["name"])
+
     def companion(self, label: str, schema: StructType, partition_by: Sequence[str]) -> "Table":
         """A bookkeeping table inside this table's folder, which readers of this one do not see."""
         return Table(self.spark, f"{self.location}/_{label}", schema, partition_by)
@@ -86,6 +119,10 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
         return reader.parquet(*paths).select(*self.schema.names)
 
+    def size(self, partitions: Collection[Any]) -> int:
+        """The bytes that some partitions take."""
+        return sum((self.folder / name).size() for name in self._folder_names(partitions))
+
     def append(self, rows: DataFrame, *, clustered: bool = False) -> Written:
         """Add rows. A caller that may be restarted must leave out those already stored."""
         self.prepare()
@@ -103,26 +140,39 @@ class Table:
         return self._overwrite(rows, self._folder_names(partitions), clustered)
 
     def rewrite(
-        self, partitions: Collection[Any], change: Callable[[DataFrame], DataFrame]
+        self,
+        partitions: Collection[Any],
+        change: Callable[[DataFrame], DataFrame],
+        *,
+        check: Callable[[DataFrame, DataFrame], None] | None = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Written:
         """Replace some partitions by a function of their own rows.
 
         Parquet folders cannot be swapped all at once, and a stop halfway would lose rows that
         exist nowhere else. So the new rows are stored beside the table first, from where the
-        next writer finishes the swap if this one does not.
+        next writer finishes the swap if this one does not. Before the swap, ``check`` sees the old
+        and the stored new rows and may raise. ``arrange`` deals the rows to the writing tasks.
         """
         self.prepare()
         entry = OwnedPath.new_folder(self.folder / "_pending", "rewrite")
         self._conform(change(self.read(partitions))).write.parquet((entry / "rows").location)
+        if check:
+            check(self.read(partitions), self._pending_rows(entry))
         (entry / "ready").write_json(sorted(self._folder_names(partitions)))
-        written = self._apply(entry)
+        written = self._apply(entry, arrange)
         (entry / "ready").remove()
         entry.remove()
         return written
 
-    def _apply(self, entry: SharedPath) -> Written:
-        rows = self.spark.read.schema(self.schema).parquet((entry / "rows").location)
-        return self._overwrite(rows, set((entry / "ready").read_json()))
+    def _pending_rows(self, entry: SharedPath) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet((entry / "rows").location)
+
+    def _apply(
+        self, entry: SharedPath, arrange: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Written:
+        rows, folders = self._pending_rows(entry), set((entry / "ready").read_json())
+        return self._overwrite(arrange(rows) if arrange else rows, folders, bool(arrange))
 
     def _overwrite(self, rows: DataFrame, folders: set[str], clustered: bool = False) -> Written:
         written = self._write(rows, "overwrite", clustered)
@@ -173,10 +223,8 @@ class Table:
         return {f"{self.partition_by[0]}={value}" for value in values}
 
     def _register_table(self) -> None:
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
-            f"USING parquet {layout} LOCATION :location",
+            f"{_definition(self.schema, self.partition_by)} LOCATION :location",
             args={"name": self.name, "location": self.folder.absolute()},
         )
         if self.partition_by and self.folder.names():
@@ -196,6 +244,11 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
 
+def _definition(schema: StructType, partition_by: Sequence[str]) -> str:
+    layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    return f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout}"
+
+
 def scratch_table(
     spark: SparkSession,
     label: str,

@@ -1,12 +1,15 @@
 """Landed catalog files: every ``*.jsonl`` below a folder, at any depth."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.file_names import path_date, rows_in_earlier_parts, scanned_name
-from tillhouse.sources import EVERY_FILE
+from tillhouse.schemas import STRING, schema
+from tillhouse.sinks.table import Table
+from tillhouse.sources import ANY_AGE, EVERY_FILE
 from tillhouse.storage import SharedPath
 
 _SCHEMA = "value string"
@@ -25,25 +28,40 @@ def read_lines(spark: SparkSession, root: str, since: date | None = None) -> Dat
     return text.select(name.alias("file_path"), F.col("value").alias("raw_line"))
 
 
-def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Like :func:`read_lines`, with ``line_no`` counted from 1.
+def read_numbered_lines(
+    spark: SparkSession, root: str, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """Like :func:`read_lines`, with ``line_no`` counted from 1; given ``paths``, only those files.
 
-    A task reads each file whole, which the page cap on a pull keeps small.
+    Each split of a file is numbered on its own and shifted by the lines of the splits before it.
     """
-    return _numbered(spark.read.schema(_SCHEMA).options(**_OPTIONS).text(root, True), root)
+    sources = root if paths is None else [f"{root}/{path}" for path in paths]
+    text = spark.read.schema(_SCHEMA).options(**_OPTIONS).text(sources)
+    lines = text.select(
+        scanned_name(SharedPath(spark, root).uri()).alias("file_path"),
+        rows_in_earlier_parts().alias("part_start"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("raw_line"),
+    )
+    split = ["file_path", "part_start", "split_start"]
+    so_far = F.sum("count").over(Window.partitionBy(*split[:2]).orderBy("split_start"))
+    shifts = lines.groupBy(*split).count().withColumn("shift", so_far - F.col("count"))
+    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("place"))
+    line_no = F.col("part_start") + F.col("shift") + in_split
+    return lines.join(shifts, split).select("file_path", line_no.alias("line_no"), "raw_line")
+
 
+def landings(spark: SparkSession, root: str) -> Table:
+    """A log to which the ``path`` of a file is appended every time it has landed.
 
-def stream_numbered_lines(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """The numbered lines of files as they land. A path is read once, even if it is replaced."""
-    reader = spark.readStream.schema(_SCHEMA).options(**_OPTIONS, **options)
-    return _numbered(reader.text(root, wholetext=True), root)
+    A file stream reads each path once, and so would miss a day that is landed again.
+    """
+    return Table(spark, f"{root}/_landings", schema(path=STRING), ())
 
 
-def _numbered(files: DataFrame, root: str) -> DataFrame:
-    named = files.select(
-        scanned_name(SharedPath(files.sparkSession, root).uri()).alias("file_path"),
-        rows_in_earlier_parts().alias("before"),
-        F.split(F.regexp_replace("value", r"\n\z", ""), "\n").alias("lines"),
-    )
-    lines = named.select("file_path", "before", F.posexplode_outer("lines"))
-    return lines.selectExpr("file_path", "before + pos + 1 AS line_no", "col AS raw_line")
+def stream_landings(spark: SparkSession, root: str) -> DataFrame:
+    """The entries of :func:`landings` as they are added."""
+    log = landings(spark, root)
+    log.prepare()
+    return spark.readStream.schema(log.schema).options(**ANY_AGE).parquet(log.location)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse import schemas
+from tillhouse.session import shuffle_partitions
 
 # Sends this module's code along with the tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,7 +33,7 @@ TIMEOUT_SECONDS = 30
 
 
 class Transport(Protocol):
-    def fetch(self, requests: DataFrame, max_concurrent: int) -> DataFrame:
+    def fetch(self, requests: DataFrame, max_concurrent: int | None) -> DataFrame:
         """One row of ``CATALOG_RESPONSES`` per answered row of ``PAGE_REQUESTS``."""
 
 
@@ -46,9 +47,9 @@ class LoggedTransport:
         """Every request that the log can answer."""
         return self.log.select(*schemas.PAGE_REQUESTS.names).dropDuplicates(schemas.PAGE)
 
-    def fetch(self, requests: DataFrame, max_concurrent: int) -> DataFrame:
+    def fetch(self, requests: DataFrame, max_concurrent: int | None) -> DataFrame:
         answers = self.log.dropDuplicates(schemas.PAGE).join(requests, schemas.PAGE, "left_semi")
-        return answers.coalesce(max_concurrent)
+        return answers.coalesce(max_concurrent) if max_concurrent else answers
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class HttpTransport:
     api_key: str = field(repr=False)
     open_url: Callable[..., Any] = urllib.request.urlopen
 
-    def fetch(self, requests: DataFrame, max_concurrent: int) -> DataFrame:
+    def fetch(self, requests: DataFrame, max_concurrent: int | None) -> DataFrame:
         layout = to_arrow_schema(schemas.CATALOG_RESPONSES)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +74,8 @@ class HttpTransport:
                     response = {**request, "http_status": status, "fetched_at": now, "body": body}
                     yield pa.RecordBatch.from_pylist([response], layout)
 
-        lanes = requests.repartition(max_concurrent, *schemas.PAGE)
+        tasks = max_concurrent or shuffle_partitions(requests.sparkSession)
+        lanes = requests.repartition(tasks, *schemas.PAGE)
         return lanes.mapInArrow(ask, schemas.CATALOG_RESPONSES)
 
     def _get(self, request: dict[str, Any]) -> tuple[int | None, str | None]:

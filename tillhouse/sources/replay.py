@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.scratch import scratch_folder
+from tillhouse.sinks.named_files import export_lines
 from tillhouse.sources import EVERY_FILE
+from tillhouse.sources.landed import landings
 from tillhouse.storage import SharedPath
 
-MIN_SLICES = 3
-FILES_PER_SLICE = 1000
+SLICES = 3
 
 
 class Replay:
@@ -30,9 +31,8 @@ class Replay:
         self._waiting = sorted(names, key=lambda name: int(name.removeprefix("slice=")))
 
     @classmethod
-    def in_arrival_order(cls, rows: DataFrame) -> Replay:
+    def in_arrival_order(cls, rows: DataFrame, slices: int = SLICES) -> Replay:
         """Slices of about equal size in ``ingested_at`` order; equal instants stay together."""
-        slices = _slice_count(rows)
         arrival = "unix_micros(ingested_at)"
         fractions = [n / slices for n in range(1, slices)]
         (bounds,) = rows.agg(F.percentile_approx(F.expr(arrival), fractions, 100 * slices)).first()
@@ -40,9 +40,9 @@ class Replay:
         return cls(rows, F.expr(f"CASE {' '.join(cases)} ELSE {slices - 1} END"))
 
     @classmethod
-    def by_file(cls, rows: DataFrame, file_column: str) -> Replay:
+    def by_file(cls, rows: DataFrame, file_column: str, slices: int = SLICES) -> Replay:
         """Slices of whole files, in no meaningful order."""
-        return cls(rows, F.pmod(F.xxhash64(file_column), _slice_count(rows)))
+        return cls(rows, F.pmod(F.xxhash64(file_column), slices))
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema).options(**EVERY_FILE)
@@ -52,14 +52,23 @@ class Replay:
         """Make the next slice visible to the stream; false if none was left."""
         if not self._waiting:
             return False
-        name = self._waiting.pop(0)
-        (self._held / name).move_to(self._inbox / name)
+        self._release(self._waiting.pop(0))
         return True
 
+    def _release(self, name: str) -> None:
+        (self._held / name).move_to(self._inbox / name)
+
+
+class LandingReplay(Replay):
+    """Catalog lines whose slices arrive as JSON-lines files below ``landing``."""
+
+    @property
+    def landing(self) -> str:
+        return self._inbox.location
 
-def _slice_count(rows: DataFrame) -> int:
-    """More slices for a larger table, so that a batch stays the same size."""
-    return max(MIN_SLICES, len(rows.inputFiles()) // FILES_PER_SLICE)
+    def _release(self, name: str) -> None:
+        lines = self._spark.read.schema(self._schema).parquet((self._held / name).location)
+        landings(self._spark, self.landing).append(export_lines(lines, self.landing))
 
 
 def play(start: Callable[..., StreamingQuery], *replays: Replay) -> None:

@@ -47,6 +47,10 @@ class SharedPath:
         found = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in found if not name.startswith("."))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def modified_at(self) -> float | None:
         """Seconds since the epoch at the last write, None if the path does not exist."""
         try:

@@ -1,6 +1,6 @@
 """Jobs that keep tables current from streams.
 
-Each ``start_*`` function takes streaming DataFrames and a target table, keeps its checkpoint
+Each ``start_*`` function takes its streaming input and a target table, keeps its checkpoint
 inside the target's folder and returns the running query. With ``every=None`` it works off what has
 arrived and stops; with an interval such as ``"5 minutes"`` it keeps running.
 

@@ -1,27 +1,32 @@
-"""Alerts from streamed stock counts and sales."""
+"""Alerts from streamed stock counts and sales.
+
+Both jobs go by ``ingested_at`` and not by the order in which rows reach them. A backlog may be cut
+into batches anywhere, and no row is ever dropped for being late.
+"""
 
 import sys
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.calendar import MINUTE, period_no
-from tillhouse.functions.constants import constant
+from tillhouse.functions.calendar import DAY, MICROS, MINUTE, micros_between, period_no, utc_date
 from tillhouse.inventory.positions import LOW_STOCK, available
-from tillhouse.operators.joins import Salting, busiest_keys
+from tillhouse.operators.days import days_in
 from tillhouse.operators.latest import greatest_row
-from tillhouse.operators.running import has_long_group, with_greatest_before
+from tillhouse.operators.running import with_greatest_before
 from tillhouse.schemas import BIGINT, DATE, GRAIN, INT, PAIR, STRING, TIMESTAMP, schema
-from tillhouse.session import session_settings, shuffle_partitions
+from tillhouse.scratch import cached, stored
 from tillhouse.sinks.table import Table
-from tillhouse.streaming.batches import append_unseen, for_each_batch, write_batch
+from tillhouse.streaming.batches import BY_BATCH, BatchLog, append_unseen, for_each_batch
 
-_COUNT = schema(sku=BIGINT, store_id=INT, dt=DATE, ingested_at=TIMESTAMP)
+_EVENT = schema(sku=BIGINT, store_id=INT, dt=DATE, ingested_at=TIMESTAMP)
+_COUNT = schema(_EVENT, available=BIGINT)
 _ARRIVAL = ["ingested_at", "dt"]
 _MATCH = ["transaction_id", "sale_ingested_at", "count_ingested_at"]
 
-LOW_STOCK_ALERTS = schema(_COUNT, alert=STRING, available=BIGINT, batch_id=BIGINT)
+LOW_STOCK_ALERTS = schema(_EVENT, alert=STRING, available=BIGINT)
 OVERSELL_ALERTS = schema(
     transaction_id=STRING,
     sale_ingested_at=TIMESTAMP,
@@ -33,122 +38,118 @@ OVERSELL_ALERTS = schema(
     available=BIGINT,
 )
 
-# A day of sales and counts waits in the join's state, which is too much for the heap.
-_JOIN_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # An inner join emits at once, so eviction can wait for the next batch that has data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 def start_low_stock_alerts(
     inventory: DataFrame, target: Table, every: str | None = None, threshold: int = LOW_STOCK
 ) -> StreamingQuery:
     """Alert once when a SKU's available stock in a store runs low, and once when it recovers.
 
-    Counts must arrive in ``ingested_at`` order. One for an earlier day than the pair's last is old
-    news and skipped. A pair's state is its last accepted count, which each batch passes on to the
-    next. Batches store their counts in two slots in turn, so a repeated batch finds the state it
-    started from.
+    A count for an earlier day than one ingested before it is old news and skipped. A batch works
+    out the alerts of its own shelves only, from the start of its first day of ingestion on. Counts
+    that come in order just add alerts. One that comes out of order can also withdraw some.
     """
-    columns = schema(_COUNT, available=BIGINT, alert=STRING, slot=INT)
-    slots = target.companion("accepted_counts", columns, ["slot"])
-    is_low = F.col("available") < threshold
-    was_low = (F.col("previous.available") < threshold).eqNullSafe(True)
-    changes = F.col("ingested_at").isNotNull() & (is_low != was_low)
-    alert = F.when(changes, F.when(is_low, "low").otherwise("recovered"))
+    history = _CountHistory(target)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        slot = batch_id % 2
-        state = greatest_row(slots.read([1 - slot]).drop("alert", "slot"), PAIR, _ARRIVAL)
-        accepted = _accepted_counts(batch, state).withColumns({"alert": alert, "slot": F.lit(slot)})
-        slots.replace(accepted, clustered=True)
-        write_batch(slots.read([slot]).where("alert IS NOT NULL"), batch_id, target)
-
+        if (timeline := history.add(_counts(batch).distinct(), batch_id)) is None:
+            return
+        with stored(timeline) as counts, cached(_low_stock_alerts(counts, threshold)) as due:
+            judged = counts.where("ingested_at IS NOT NULL")
+            raised = target.read(days_in(judged)).join(judged, _EVENT.names, "left_semi")
+            withdrawn = raised.join(due, LOW_STOCK_ALERTS.names, "left_anti")
+            if days := days_in(withdrawn):
+                target.rewrite(days, lambda rows: rows.join(withdrawn, _EVENT.names, "left_anti"))
+            append_unseen(due, _EVENT.names, target)
+
+    target.prepare()
     return for_each_batch(inventory, update, target, "low_stock_alerts", every)
 
 
-def _accepted_counts(batch: DataFrame, state: DataFrame) -> DataFrame:
-    """The counts that are not outdated, each with the ``previous`` such count of its pair.
-
-    The state takes part as a first count without ``ingested_at``.
-    """
-    counts = batch.select(*_COUNT.names, available().alias("available")).dropna().distinct()
-    known = counts.unionByName(state.select(*GRAIN, "available"), allowMissingColumns=True)
-    minute = F.coalesce(period_no("ingested_at", MINUTE), F.lit(-sys.maxsize))
-    timeline = known.withColumn("minute", minute)
-    chunk = "minute" if has_long_group(batch, PAIR) else None
-    dated = with_greatest_before(timeline, "newest", F.col("dt"), PAIR, _ARRIVAL, chunk)
-    accepted = dated.where("newest IS NULL OR dt >= newest")
-    count = F.struct(*_ARRIVAL, "available")
-    return with_greatest_before(accepted, "previous", count, PAIR, _ARRIVAL, chunk)
-
-
 def start_oversell_alerts(
-    transactions: DataFrame,
-    inventory: DataFrame,
-    target: Table,
-    every: str | None = None,
-    history: tuple[DataFrame, DataFrame] | None = None,
-    disorder: str = "1 hour",
+    transactions: DataFrame, inventory: DataFrame, target: Table, every: str | None = None
 ) -> StreamingQuery:
     """Alert on each sale larger than the available stock of a count from the 24 hours before it.
 
-    Each stream must be in ``ingested_at`` order to within ``disorder``; either may run ahead of
-    the other. ``history``, tables of the sales and the counts so far, tells which shelves are so
-    busy that their rows must be spread over all tasks.
+    A match lies within one business day, so a batch meets only the logged rows of its own days.
+    Either stream may run ahead of the other by any distance.
     """
-    sales = (
-        transactions.where("quantity > 0")
-        .selectExpr("transaction_id", "ingested_at AS sale_ingested_at", *GRAIN, "quantity")
-        .withWatermark("sale_ingested_at", disorder)
-    )
-    counts = (
-        inventory.withColumn("available", available())
-        .selectExpr("ingested_at AS count_ingested_at", *GRAIN, "available")
-        .dropna()
-        .withWatermark("count_ingested_at", disorder)
-    )
-    by_sale, by_count = _saltings(target, history)
-    # With the input split in the hash, even exact copies of one row are spread.
-    split = F.spark_partition_id()
-    sales = by_count.repeat(by_sale.spread(sales, F.hash("transaction_id", split)))
-    counts = by_sale.repeat(by_count.spread(counts, F.hash("count_ingested_at", split)))
-    matches = sales.join(counts, [*GRAIN, by_sale.column, by_count.column])
-    alerts = matches.select(*OVERSELL_ALERTS.names).where(
-        "quantity > available AND "
-        "count_ingested_at BETWEEN sale_ingested_at - INTERVAL 24 HOURS AND sale_ingested_at"
+    log = BatchLog(target, "events", schema(_COUNT, transaction_id=STRING, quantity=INT))
+    sales = transactions.where("quantity > 0").select(*_EVENT.names, "transaction_id", "quantity")
+    events = sales.unionByName(_counts(inventory), allowMissingColumns=True)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        arrived = log.record(batch.distinct(), batch_id)
+        known = log.on(days_in(arrived))
+        earlier = known.where(F.col("batch_id") < batch_id)
+        alerts = _oversold(arrived, known).union(_oversold(earlier, arrived))
+        append_unseen(alerts.distinct(), _MATCH, target)
+
+    return for_each_batch(events, append, target, "oversell_alerts", every)
+
+
+def _counts(inventory: DataFrame) -> DataFrame:
+    return inventory.select(*_EVENT.names, available().alias("available")).dropna()
+
+
+def _oversold(sales: DataFrame, counts: DataFrame) -> DataFrame:
+    """Both sides come straight from files, so adaptive execution can split a busy shelf on each."""
+    sold = sales.selectExpr("transaction_id", "ingested_at AS sale_ingested_at", *GRAIN, "quantity")
+    counted = counts.selectExpr("ingested_at AS count_ingested_at", *GRAIN, "available")
+    age = micros_between("count_ingested_at", "sale_ingested_at")
+    return (
+        sold.join(counted, GRAIN)
+        .where((F.col("quantity") > F.col("available")) & age.between(0, DAY * MICROS))
+        .select(*OVERSELL_ALERTS.names)
     )
 
-    def append(batch: DataFrame, _: int) -> None:
-        append_unseen(batch.distinct(), _MATCH, target)
 
-    with session_settings(target.spark, _JOIN_STATE):
-        return for_each_batch(alerts, append, target, "oversell_alerts", every)
+def _low_stock_alerts(counts: DataFrame, threshold: int) -> DataFrame:
+    """The alerts of distinct counts. One without ``ingested_at`` is a shelf's first state."""
+    minute = F.coalesce(period_no("ingested_at", MINUTE), F.lit(-sys.maxsize))
+    timeline = counts.withColumn("minute", minute)
+    dated = with_greatest_before(timeline, "newest", F.col("dt"), PAIR, _ARRIVAL, "minute")
+    accepted = dated.where("newest IS NULL OR dt >= newest")
+    count = F.struct(*_ARRIVAL, "available")
+    is_low = F.col("available") < threshold
+    was_low = (F.col("previous.available") < threshold).eqNullSafe(True)
+    return (
+        with_greatest_before(accepted, "previous", count, PAIR, _ARRIVAL, "minute")
+        .where(F.col("ingested_at").isNotNull() & (is_low != was_low))
+        .withColumn("alert", F.when(is_low, "low").otherwise("recovered"))
+        .select(*LOW_STOCK_ALERTS.names)
+    )
 
 
-def _saltings(target: Table, history: tuple[DataFrame, DataFrame] | None) -> list[Salting]:
-    """How to spread the shelves that are busy with sales, and those that are busy with counts.
+class _CountHistory:
+    """The counts by day of ingestion, and every shelf's last accepted count as some days opened.
 
-    This is decided at the first start and then kept, because the join's state is laid out by it.
+    An opening is written by the first batch that reaches a new day. Each batch notes which openings
+    still hold: a count for an earlier day of ingestion voids those after it.
     """
-    decision = target.folder / "_busy_shelves.json"
-    if not decision.exists():
-        shelves = {"sale": [], "count": []}
-        if history:
-            sales, counts = (rows.select(*PAIR) for rows in history)
-            both = sales.withColumn("is_sale", F.lit(1)).union(counts.select("*", F.lit(0)))
-            hashed = both.withColumn("key", F.xxhash64(*PAIR))
-            busiest = hashed.join(F.broadcast(busiest_keys(both, PAIR)), "key")
-            for key, share_of_sales in busiest.groupBy("key").avg("is_sale").collect():
-                shelves["sale" if share_of_sales > 0.5 else "count"].append(key)
-        decision.write_json({"ways": shuffle_partitions(target.spark), **shelves})
-    decided = decision.read_json()
-    return [
-        Salting(PAIR, constant(decided[side], "array<bigint>"), decided["ways"], f"{side}_salt")
-        for side in ("sale", "count")
-    ]
+
+    def __init__(self, target: Table):
+        self._log = BatchLog(target, "counts", schema(_COUNT, ingested_on=DATE), "ingested_on")
+        self._openings = target.companion("openings", schema(_COUNT, batch_id=BIGINT), BY_BATCH)
+        self._notes = self._openings.folder / "_valid"
+
+    def add(self, counts: DataFrame, batch_id: int) -> DataFrame | None:
+        """Log a batch. Unless it is empty, return its shelves' counts since the last valid opening,
+        and their state at that opening as counts without ``ingested_at``."""
+        dated = counts.withColumn("ingested_on", utc_date("ingested_at"))
+        arrived = self._log.record(dated, batch_id)
+        valid = (self._notes / str(batch_id - 1)).read_json() if batch_id else {str(date.min): -1}
+        timeline = None
+        if days := days_in(arrived):
+            valid = {day: writer for day, writer in valid.items() if day <= str(days[0])}
+            opening = self._openings.read([valid[max(valid)]]).select(*_COUNT.names)
+            since = self._log.since(date.fromisoformat(max(valid)))
+            if str(days[-1]) not in valid:
+                passed = since.where(F.col("ingested_on") < days[-1]).select(*_COUNT.names)
+                last = greatest_row(opening.union(passed), PAIR, ["dt", "ingested_at"])
+                self._openings.replace(last.withColumn("batch_id", F.lit(batch_id)), clustered=True)
+                valid[str(days[-1])] = batch_id
+            known = since.select(*_COUNT.names).unionByName(opening.drop("ingested_at"), True)
+            timeline = known.join(arrived.select(*PAIR).distinct(), PAIR, "left_semi").distinct()
+        if not (self._notes / str(batch_id)).exists():
+            (self._notes / str(batch_id)).write_json(valid)
+        return timeline

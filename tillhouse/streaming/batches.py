@@ -26,10 +26,14 @@ def for_each_batch(
     job: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start passing each batch to ``handle``, with the checkpoint of ``job`` inside ``target``."""
+    """Start passing each batch to ``handle``, with the checkpoint of ``job`` inside ``target``.
+
+    Of an aggregated stream, a batch holds the groups that got new rows.
+    """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         stream.writeStream.foreachBatch(handle)
+        .outputMode("update")
         .option("checkpointLocation", f"{target.location}/_checkpoints/{job}")
         .trigger(**trigger)
         .start()
@@ -58,21 +62,23 @@ class BatchLog:
     then have to be kept on the executors for ever; the log costs nothing until a date is touched.
     """
 
-    def __init__(self, target: Table, label: str, columns: StructType):
+    def __init__(self, target: Table, label: str, columns: StructType, by: str = "dt"):
         layout = schema(columns, week=DATE, batch_id=BIGINT)
         self._table = target.companion(label, layout, ["week", "batch_id"])
+        self._by = by
 
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, which have a ``dt``, and return them as stored."""
-        placed = rows.withColumns({"week": week_start(), "batch_id": F.lit(batch_id)})
+        """Store a batch's rows, which have the log's date column, and return them as stored."""
+        placed = rows.withColumns({"week": week_start(self._by), "batch_id": F.lit(batch_id)})
         weeks = self._table.replace(placed, clustered=True).partitions
         return self._table.read(weeks).where(F.col("batch_id") == batch_id)
 
     def on(self, days: Collection[date]) -> DataFrame:
         """All batches' rows for some dates."""
         weeks = {day - timedelta(days=day.weekday()) for day in days}
-        return self._table.read(weeks).where(F.col("dt").isin(list(days)))
+        return self._table.read(weeks).where(F.col(self._by).isin(list(days)))
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        return self._table.read().where(F.col("batch_id") < batch_id)
+    def since(self, day: date) -> DataFrame:
+        """All batches' rows from a date on."""
+        weeks = [week for week in self._table.partitions() if week + timedelta(weeks=1) > day]
+        return self._table.read(weeks).where(F.col(self._by) >= F.lit(str(day)).cast("date"))

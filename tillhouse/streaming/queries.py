@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schemas import KPIS, TRANSACTIONS
 from tillhouse.sinks.table import scratch_copy, scratch_table
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.replay import Replay, play
+from tillhouse.sources.replay import LandingReplay, Replay, play
 from tillhouse.streaming import alerts, tables, trading
 from tillhouse.streaming.batches import BY_BATCH
 
 
 def stream_current_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's current data once all catalog files have landed."""
-    lines = Replay.by_file(Dataset(spark, folder).lines, "file_path")
-    catalog = scratch_table(spark, "current_catalog", tables.CURRENT_CATALOG, tables.BY_BUCKET)
-    play(partial(tables.start_current_catalog, lines.stream(), catalog), lines)
-    return catalog.read().drop("file_path", "line_no", "bucket")
+    files = LandingReplay.by_file(Dataset(spark, folder).lines, "file_path")
+    catalog = scratch_table(spark, "current_catalog", tables.CURRENT_CATALOG, tables.BY_LAYER)
+    play(partial(tables.start_current_catalog, files.landing, catalog), files)
+    current = tables.current_products(catalog.read())
+    return current.drop("file_path", "landing_no", "line_no", "layer")
 
 
 def stream_transaction_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,9 +76,9 @@ def stream_trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every time a product ran low in a store or recovered."""
     counts = Replay.in_arrival_order(Dataset(spark, folder).inventory)
-    raised = scratch_table(spark, "low_stock_alerts", alerts.LOW_STOCK_ALERTS, BY_BATCH)
+    raised = scratch_table(spark, "low_stock_alerts", alerts.LOW_STOCK_ALERTS)
     play(partial(alerts.start_low_stock_alerts, counts.stream(), raised), counts)
-    return raised.read().drop("batch_id")
+    return raised.read()
 
 
 def stream_oversell_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,5 +88,5 @@ def stream_oversell_alerts(spark: SparkSession, folder: str) -> DataFrame:
     counts = Replay.in_arrival_order(data.inventory)
     raised = scratch_table(spark, "oversell_alerts", alerts.OVERSELL_ALERTS)
     start = partial(alerts.start_oversell_alerts, sales.stream(), counts.stream(), raised)
-    play(partial(start, history=(data.transactions, data.inventory)), sales, counts)
+    play(start, sales, counts)
     return raised.read()

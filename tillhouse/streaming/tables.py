@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.catalog.records import LINE_RECENCY, identified_products
-from tillhouse.marts.kpis import daily_kpis
+from tillhouse.catalog.records import identified_products
+from tillhouse.marts.kpis import daily_kpis, product_changes
 from tillhouse.operators.days import days_in
 from tillhouse.operators.latest import greatest_row
-from tillhouse.sales.facts import current_transactions
 from tillhouse.schemas import (
     BIGINT,
     BOOLEAN,
@@ -20,8 +19,10 @@ from tillhouse.schemas import (
     WAREHOUSE_KPIS,
     schema,
 )
-from tillhouse.scratch import cached
+from tillhouse.scratch import materialize, stored
+from tillhouse.session import session_settings
 from tillhouse.sinks.table import Table
+from tillhouse.sources.landed import read_numbered_lines, stream_landings
 from tillhouse.streaming.batches import BatchLog, append_unseen, for_each_batch
 from tillhouse.warehouse.changes import newest_exports
 
@@ -33,34 +34,60 @@ CURRENT_CATALOG = schema(
     regular_price=DOUBLE,
     sale_price=DOUBLE,
     file_path=STRING,
+    landing_no=BIGINT,
     line_no=BIGINT,
-    bucket=INT,
+    layer=INT,
 )
-BY_BUCKET = ["bucket"]
-CATALOG_BUCKETS = 16
+BY_LAYER = ["layer"]
+_FOLDED, _APPENDED = 0, 1
+_LANDING_RECENCY = ["dt", "file_path", "landing_no", "line_no"]
 
 # Two rows that agree in these columns are the same delivery.
 DELIVERY = [name for name in TRANSACTIONS.names if name != "ingested_at"]
 
+# State with a row for every transaction is too much for the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def start_current_catalog(
-    lines: DataFrame, target: Table, every: str | None = None
-) -> StreamingQuery:
-    """Keep one row per SKU, from its newest landed line.
 
-    Each row remembers its line, so an older file that lands late overwrites nothing.
+def start_current_catalog(landing: str, target: Table, every: str | None = None) -> StreamingQuery:
+    """Upsert each SKU's newest line as files land below ``landing``, for :func:`current_products`.
+
+    A row remembers its line, so an older file that lands late overwrites nothing, while a file
+    that is landed again overrules its earlier self. A SKU that is no longer listed stays as it was.
+
+    A batch only appends its changes. They are folded into the other rows once they outweigh those,
+    so all rewriting together is in proportion to what has landed.
     """
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        bucket = F.pmod(F.xxhash64("sku"), CATALOG_BUCKETS).cast("int")
-        products = identified_products(batch).withColumn("bucket", bucket).to(CURRENT_CATALOG)
-        with cached(greatest_row(products, ["sku"], LINE_RECENCY)) as updates:
-            buckets = [row.bucket for row in updates.select("bucket").distinct().collect()]
-            target.rewrite(
-                buckets, lambda rows: greatest_row(rows.union(updates), ["sku"], LINE_RECENCY)
-            )
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        # One name per new file, which is what any scan of those files holds here as well.
+        if paths := [row.path for row in batch.distinct().collect()]:
+            products = identified_products(read_numbered_lines(target.spark, landing, paths))
+            placed = products.selectExpr("*", f"{batch_id} AS landing_no", f"{_APPENDED} AS layer")
+            target.append(greatest_row(placed.to(CURRENT_CATALOG), ["sku"], _LANDING_RECENCY))
+            if target.size([_APPENDED]) >= target.size([_FOLDED]):
+                fold_catalog(target)
+
+    return for_each_batch(stream_landings(target.spark, landing), upsert, target, "catalog", every)
+
 
-    return for_each_batch(lines, upsert, target, "current_catalog", every)
+def current_products(catalog: DataFrame) -> DataFrame:
+    """One row per SKU from the rows of the table that :func:`start_current_catalog` keeps."""
+    return greatest_row(catalog, ["sku"], _LANDING_RECENCY)
+
+
+def fold_catalog(target: Table) -> None:
+    """Apply the appended changes, after which the table itself has one row per SKU."""
+    layers, folded = [_FOLDED, _APPENDED], F.lit(_FOLDED)
+    target.prepare()
+    if not target.read([_APPENDED]).isEmpty():
+        target.rewrite(layers, lambda rows: current_products(rows).withColumn("layer", folded))
 
 
 def start_sales_table(
@@ -90,30 +117,35 @@ def start_kpi_table(
 
     A ledger books every new version and takes back the one it supersedes, which may lie on
     another date. Only dates whose sales changed are rebuilt; a mere redelivery rebuilds none.
-    As a correction may come at any time, each batch looks for its ids in the whole ledger, so
-    choose ``every`` in proportion to the history.
+    Keyed state holds each id's last version and its dates, so a batch looks into the ledger only
+    for the dates of its own ids, however old the sale that it corrects.
     """
     ledger = BatchLog(target, "ledger", schema(TRANSACTIONS, sign=INT, changes=BOOLEAN))
+    catalog = materialize(product_changes(products))
+    versions = transactions.groupBy("transaction_id").agg(
+        F.max_by(F.struct(*TRANSACTIONS.names), "ingested_at").alias("new"),
+        F.collect_set("dt").alias("days"),
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        entries = ledger.record(_ledger_entries(batch, ledger.before(batch_id)), batch_id)
+        with stored(batch) as arrived:
+            concerned = ledger.on(days_in(arrived.select(F.explode("days").alias("dt"))))
+            booked = concerned.where(F.col("batch_id") < batch_id)
+            entries = ledger.record(_ledger_entries(arrived, booked), batch_id)
         if days := days_in(entries.where("changes")):
             stock = inventory.where(F.col("dt").isin(days))
-            target.replace(daily_kpis(ledger.on(days), products, stock, sign=F.col("sign")), days)
-
-    return for_each_batch(transactions, update, target, "kpi_table", every)
+            target.replace(daily_kpis(ledger.on(days), catalog, stock, sign=F.col("sign")), days)
 
+    with session_settings(target.spark, _STATE_ON_DISK):
+        return for_each_batch(versions, update, target, "kpi_table", every)
 
-def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
-    def versions(rows: DataFrame, name: str) -> DataFrame:
-        latest = current_transactions(rows.select(*TRANSACTIONS.names))
-        return latest.select("transaction_id", F.struct(*TRANSACTIONS.names).alias(name))
 
-    known = ledger.where("sign > 0").join(batch, "transaction_id", "left_semi")
+def _ledger_entries(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
+    known = ledger.where("sign > 0").join(arrived, "transaction_id", "left_semi")
+    last_booked = F.max_by(F.struct(*TRANSACTIONS.names), "ingested_at").alias("old")
     new, old = (F.col(name).dropFields("ingested_at") for name in ("new", "old"))
     newer = (
-        versions(batch, "new")
-        .join(versions(known, "old"), "transaction_id", "left")
+        arrived.join(known.groupBy("transaction_id").agg(last_booked), "transaction_id", "left")
         .where("old IS NULL OR old.ingested_at < new.ingested_at")
         .withColumn("changes", ~new.eqNullSafe(old))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import cents, from_cents, sum_or_zero
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.sales.facts import revenue
+from tillhouse.scratch import materialize
 
 
 def _totals() -> list[Column]:
@@ -52,12 +53,13 @@ def sales_trend(kpis: DataFrame) -> DataFrame:
 
 def category_insights(kpis: DataFrame) -> DataFrame:
     """Units, revenue and its share, range and stock-out rate per category; null is a category."""
-    categories = kpis.groupBy("category").agg(
+    totals = kpis.groupBy("category").agg(
         *_totals(),
         F.count_distinct("sku").alias("sku_count"),
         F.avg("stock_out_rate").alias("avg_stock_out_rate"),
     )
-    overall = kpis.agg(F.sum(cents("revenue"))).scalar()
+    categories = materialize(totals)
+    overall = categories.agg(F.sum("revenue_cents")).scalar()
     return categories.select(
         "category",
         "units_sold",

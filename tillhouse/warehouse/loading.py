@@ -1,6 +1,12 @@
-"""The two ways from the stage into the fact table: appending files and merging by key."""
+"""The ways from the stage into the fact table: appending files, and merging them by key.
+
+A table should be loaded in one way only, since each remembers just the files that it has seen.
+"""
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.days import days_in
+from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.latest import greatest_row
 from tillhouse.operators.upsert import upsert
 from tillhouse.schemas import BIGINT, DATE, GRAIN, STRING
 from tillhouse.session import session_settings
@@ -18,57 +26,61 @@ from tillhouse.streaming.batches import for_each_batch
 log = logging.getLogger(__name__)
 
 LOAD_HISTORY = schemas.schema(source_file=STRING, dt=DATE, row_count=BIGINT, load_no=BIGINT)
+NIGHTLY_KPIS = schemas.schema(schemas.WAREHOUSE_KPIS, loaded_on=DATE)
 
 FILES_PER_LOAD = 10_000
 
-# Files with this many rows per date are copied as they are; smaller ones are merged by a shuffle.
-_LARGE_FILE_ROWS = 10_000
+# The load number of the files that a table held before its first load.
+_FOUND_LOADED = -1
+# Of several updates to a key the newest export wins, then the last file and row.
+_PRECEDENCE = ["ingested_at", "source_file", "row_no"]
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    """How many files a load took from the stage, and how many rows they held."""
+
+    files: int = 0
+    rows: int = 0
 
 
 def load_history(target: Table) -> Table:
-    """Which files :func:`copy_into` has put into ``target``, with their rows per date."""
+    """Which files are loaded into ``target``, with their rows per date."""
     return target.companion("load_history", LOAD_HISTORY, ["load_no"])
 
 
 def copy_into(stage: str, target: Table, files_per_load: int = FILES_PER_LOAD) -> int:
     """Append each Parquet file below ``stage`` exactly once and return the number of rows added.
 
-    A file is skipped if an earlier call has seen it, in which case it is not even opened, or if
-    the target holds rows with its name as ``source_file``. Nothing is matched by key, so a day
-    that was exported twice appears twice.
+    A file that an earlier call has seen is not even opened. Only the first call reads the target,
+    to learn from ``source_file`` what it holds already. Nothing is matched by key, so a day that
+    was exported twice appears twice.
     """
-    history = load_history(target)
-    added = []
 
-    def load(batch: DataFrame, load_no: int) -> None:
-        rows = batch.withColumnRenamed("file_name", "source_file")
-        # The files are recorded before they are appended. If the record is already there, a
-        # stopped run may have appended any part of them, and that part must go first.
-        interrupted = load_no in history.partitions()
-        if not interrupted:
-            present = target.read().select("source_file").distinct()
-            files = rows.groupBy("source_file", "dt").agg(F.count("*").alias("row_count"))
-            fresh = files.join(present, "source_file", "left_anti")
-            history.replace(fresh.withColumn("load_no", F.lit(load_no)))
-        files = history.read([load_no])
-        file_count, row_count = files.agg(F.count("*"), sum_or_zero("row_count")).first()
-        due = rows.join(files, "source_file", "left_semi")
+    def append(rows: DataFrame, files: DataFrame, interrupted: bool) -> None:
         if interrupted:
-            target.rewrite(days_in(files), lambda stored: _replace_files(stored, files, due))
+            target.rewrite(days_in(files), lambda stored: _replace_files(stored, files, rows))
         else:
-            target.append(due, clustered=row_count >= file_count * _LARGE_FILE_ROWS)
-        added.append(row_count)
+            target.append(rows)
 
-    target.prepare()
-    with session_settings(target.spark, {"spark.sql.caseSensitive": "false"}):
-        staged = stream_stage(target.spark, stage, maxFilesPerTrigger=str(files_per_load))
-        for_each_batch(staged, load, target, "copy").awaitTermination()
-    log.info("copied %d rows from %s into %s", sum(added), stage, target.location)
-    return sum(added)
+    return _load_new_files(stage, target, append, maxFilesPerTrigger=str(files_per_load)).rows
 
 
-def _replace_files(stored: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:
-    return stored.join(files, "source_file", "left_anti").unionByName(rows.select(*stored.columns))
+def load_nightly(stage: str, target: Table, loaded_on: date) -> LoadReport:
+    """Copy the files that are not loaded yet to a staging table, and merge that by key.
+
+    Files count as loaded as in :func:`copy_into`, also once all their rows have been replaced. An
+    update is dropped if its key has a row of a later export. Only the updates' dates are read.
+    """
+    columns = schemas.schema(NIGHTLY_KPIS, row_no=BIGINT)
+    staging = target.companion("staging", columns, ())
+
+    def merge(rows: DataFrame, files: DataFrame, _: bool) -> None:
+        staging.replace(rows.withColumn("loaded_on", F.lit(loaded_on)))
+        winners = greatest_row(staging.read(), GRAIN, _PRECEDENCE)
+        target.rewrite(days_in(files), lambda facts: upsert(facts, _newer(winners, facts), GRAIN))
+
+    return _load_new_files(stage, target, merge)
 
 
 def merge_into(staged: DataFrame, target: Table) -> Written:
@@ -76,10 +88,68 @@ def merge_into(staged: DataFrame, target: Table) -> Written:
 
     The rows are first copied to a staging table, so files that arrive during the merge cannot
     give it two views of the stage. Of several updates to a key the newest export wins, then the
-    last file and row.
+    last file and row. It replaces the stored rows whatever their age.
     """
     staging = target.companion("staging", schemas.STAGED_KPIS, ())
     staging.replace(staged)
     updates = staging.read().withColumnRenamed("file_name", "source_file")
-    precedence = ["ingested_at", "source_file", "row_no"]
-    return target.rewrite(days_in(updates), lambda rows: upsert(rows, updates, GRAIN, precedence))
+    return target.rewrite(days_in(updates), lambda rows: upsert(rows, updates, GRAIN, _PRECEDENCE))
+
+
+def merge_stage(stage: str, target: Table) -> None:
+    """Apply :func:`merge_into` to the files below ``stage`` that no earlier call has merged."""
+    _for_unseen_files(stage, target, "merge", lambda rows, _: merge_into(rows, target))
+
+
+def _for_unseen_files(
+    stage: str, target: Table, job: str, handle: Callable[[DataFrame, int], object], **options: str
+) -> None:
+    with session_settings(target.spark, {"spark.sql.caseSensitive": "false"}):
+        staged = stream_stage(target.spark, stage, **options)
+        for_each_batch(staged, handle, target, job).awaitTermination()
+
+
+def _load_new_files(
+    stage: str, target: Table, store: Callable[[DataFrame, DataFrame, bool], None], **options: str
+) -> LoadReport:
+    """Pass ``store`` the rows and the history of the new files, and whether it had them before.
+
+    Files are recorded before they are stored. If the record is already there, a stopped run may
+    have stored any part of them.
+    """
+    history, loads = load_history(target), [(0, 0)]
+
+    def files_in(rows: DataFrame, load_no: int) -> DataFrame:
+        files = rows.groupBy("source_file", "dt").agg(F.count("*").alias("row_count"))
+        return files.withColumn("load_no", F.lit(load_no))
+
+    def load(batch: DataFrame, load_no: int) -> None:
+        rows = batch.withColumnRenamed("file_name", "source_file")
+        interrupted = load_no in history.partitions()
+        if not interrupted:
+            fresh = files_in(rows, load_no).join(history.read(), "source_file", "left_anti")
+            if not history.replace(fresh).rows:
+                return
+        files = history.read([load_no])
+        store(rows.join(files, "source_file", "left_semi"), files, interrupted)
+        loads.append(files.agg(F.count_distinct("source_file"), sum_or_zero("row_count")).first())
+
+    target.prepare()
+    seeded = history.folder / "_seeded"
+    if not seeded.exists():
+        history.replace(files_in(target.read(), _FOUND_LOADED))
+        seeded.touch()
+    _for_unseen_files(stage, target, "copy", load, **options)
+    report = LoadReport(*map(sum, zip(*loads)))
+    log.info("loaded %s from %s into %s", report, stage, target.location)
+    return report
+
+
+def _replace_files(stored: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:
+    return stored.join(files, "source_file", "left_anti").unionByName(rows.select(*stored.columns))
+
+
+def _newer(updates: DataFrame, facts: DataFrame) -> DataFrame:
+    newest = facts.groupBy(*GRAIN).agg(F.max("ingested_at").alias("newest"))
+    compared = join_null_safe(updates, newest, GRAIN, "left")
+    return compared.where("newest IS NULL OR newest <= ingested_at")

@@ -1,10 +1,12 @@
 """The warehouse loads and dashboards on a dataset folder. Loads go into a scratch copy."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import utc_date
 from tillhouse.scratch import scratch_folder
 from tillhouse.sinks.named_files import export_rows
-from tillhouse.sinks.table import scratch_copy
+from tillhouse.sinks.table import scratch_copy, scratch_table
 from tillhouse.sources.dataset import Dataset
 from tillhouse.warehouse import changes, dashboards, loading
 
@@ -27,6 +29,20 @@ def warehouse_merge(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read()
 
 
+def warehouse_nightly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after a load on every night on which staged files arrived."""
+    data = Dataset(spark, folder)
+    arrivals = data.staged.groupBy("file_name").agg(utc_date(F.max("ingested_at")).alias("night"))
+    dated = data.staged.join(arrivals, "file_name")
+    deliveries = scratch_table(spark, "deliveries", dated.schema, ["night"])
+    stage = scratch_folder(spark, "stage")
+    warehouse = scratch_copy(data.warehouse.selectExpr("*", "date(null) AS loaded_on"), "warehouse")
+    for night in deliveries.replace(dated).partitions:
+        export_rows(deliveries.read([night]).drop("night"), stage)
+        loading.load_nightly(stage, warehouse, night)
+    return warehouse.read().withColumn("units_sold", F.col("units_sold").cast("int"))
+
+
 def stage_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """What the newest export of each staged day would change."""
     data = Dataset(spark, folder)
