@@ -6,15 +6,12 @@ that would have to handle every file one after the other.
 """
 
 import posixpath
-import re
-import string
 import sys
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.file_names import part_no, stored_name
-from tillhouse.storage import SharedPath
+from tillhouse.storage import SharedPath, arrow_uri
 
 # Sends this module's code along with the tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +33,7 @@ class _Destination:
     """A folder as tasks see it, through Arrow's file systems."""
 
     def __init__(self, uri: str):
-        self._uri = re.sub(r"^s3[an]:", "s3:", quote(uri, safe=string.punctuation))
+        self._uri = uri
         self._opened: tuple[FileSystem, str] | None = None
 
     @contextmanager
@@ -52,6 +49,10 @@ class _Destination:
         files.move(draft, f"{root}/{path}")
 
 
+def _destination(rows: DataFrame, root: str) -> _Destination:
+    return _Destination(arrow_uri(SharedPath(rows.sparkSession, root).make_folder().uri()))
+
+
 def _run(writes: DataFrame) -> None:
     writes.write.format("noop").mode("append").save()
 
@@ -64,7 +65,7 @@ def write_text_files(
     A file gets the lines of one text per position, in order. They pass through a task as a stream,
     so no file has to fit in memory.
     """
-    destination = _Destination(SharedPath(pieces.sparkSession, root).make_folder().uri())
+    destination = _destination(pieces, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -91,7 +92,7 @@ def export_lines(lines: DataFrame, root: str) -> DataFrame:
 
 def export_rows(rows: DataFrame, root: str) -> None:
     """Turn rows labelled with ``file_name`` and ``row_no`` into those Parquet files."""
-    destination = _Destination(SharedPath(rows.sparkSession, root).make_folder().uri())
+    destination = _destination(rows, root)
 
     def write(part: pa.Table) -> pa.Table:
         with destination.create(part["path"][0].as_py()) as stream:

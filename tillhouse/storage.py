@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import json
+import re
+import string
 import uuid
 from functools import cached_property
 from typing import Any
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(uri: str) -> str:
+    """A URI of Spark's in the spelling that Arrow's file systems expect."""
+    return re.sub(r"^s3[an]:", "s3:", quote(uri, safe=string.punctuation))
+
+
 class SharedPath:
     """A path handled by the session's Hadoop client, so it means the same as it does to Spark."""
 
