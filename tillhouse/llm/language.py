@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.constants import constant
 from tillhouse.llm.arrays import owners, ranges
 from tillhouse.llm.batches import Batches, flat_bytes, sliced
 from tillhouse.llm.documents import document_id, other_columns, text_of
+from tillhouse.llm.sampling import may_be_sampled
 from tillhouse.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -48,7 +50,7 @@ def learn_languages(
 ) -> LanguageModel:
     """Build an automaton for each ``lang``, from rows with that label and a letter in their text.
 
-    Each language learns from the ``sample_rows`` rows with the least hashes of their text, which in
+    Each language learns from the ``sample_rows`` distinct texts with the least hashes, which in
     turn give distinct lines until there are ``sample_bytes``. An automaton has fewer than three
     edges per byte, so the model's size is bounded; more than ``max_languages`` is a ``ValueError``.
     """
@@ -58,16 +60,17 @@ def learn_languages(
         edges = _suffix_automaton(text).tobytes()
         return pa.table({"lang": rows["lang"][:1], "size": [len(text)], "edges": [edges]})
 
-    usable = labelled.select(F.col("lang").cast("string"), _valid_text()).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
-    )
-    drawn = usable.withColumn("draw", F.xxhash64("text"))
-    sample = top_per_group(drawn, ["lang"], ["draw"], sample_rows, "n")
-    built = sample.groupBy("lang").applyInArrow(build, "lang string, size long, edges binary")
-    automata = built.limit(max_languages + 1).toArrow()
-    if automata.num_rows > max_languages:
+    usable = labelled.where(F.col("lang").isNotNull() & text_of().rlike(_LETTER))
+    drawn = usable.select(F.col("lang").cast("string"), text_of(), F.xxhash64("text").alias("draw"))
+    texts = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1))
+    if len(texts) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
-    return LanguageModel(automata.sort_by("lang"))
+    population = constant(texts, "map<string, long>")[F.col("lang")]
+    few = drawn.where(may_be_sampled(F.col("draw"), population, sample_rows)).distinct()
+    sample = top_per_group(few, ["lang"], ["draw"], sample_rows, "n")
+    by_language = sample.select("lang", "n", _valid_text()).groupBy("lang")
+    built = by_language.applyInArrow(build, "lang string, size long, edges binary")
+    return LanguageModel(built.toArrow().sort_by("lang"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

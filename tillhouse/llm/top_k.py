@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import changes, groups, ranges
 from tillhouse.llm.batches import Batches, sliced
 from tillhouse.llm.blocks import in_blocks
+from tillhouse.llm.sampling import may_be_sampled
 from tillhouse.llm.vectors import cluster_centres, is_finite, matrix_of, nearest
 from tillhouse.operators.ranking import number_rows, top_per_group
 from tillhouse.scratch import materialize
@@ -71,8 +72,10 @@ def index_vectors(vectors: DataFrame, settings: IndexSettings = IndexSettings())
     length reaches 2**62, beyond which scores could overflow. Shorter vectors end in zeros.
     """
     rows = _scorable(vectors, "vec_id")
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(settings.sample_size).toArrow()["vector"]
+    count, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    draw = F.xxhash64("vec_id", "vector")
+    few = rows.where(may_be_sampled(draw, count, settings.sample_size))
+    sample = few.orderBy(draw).limit(settings.sample_size).toArrow()["vector"]
     points = matrix_of(sample, width).astype(float) if len(sample) else np.zeros((1, width))
     pivots = rows.sparkSession.sparkContext.broadcast(cluster_centres(points, settings.pivots))
 
