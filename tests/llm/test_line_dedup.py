@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD, counted, documents, plan_of, prose, with_clashing_columns
-from tillhouse.llm.line_dedup import BROADCAST_BYTES, dedup_lines, index_lines, without_shared_lines
+from tillhouse.llm.line_dedup import RESIDENT_BYTES, dedup_lines, index_lines, without_shared_lines
 from tillhouse.llm.perfect_hash import PerfectHash
 
 NOTICE = "Read our notice before you go on"
@@ -49,15 +49,15 @@ def test_perfect_hash_is_minimal_and_compact(count):
     assert function.slots(keys + count).max() < count
 
 
-@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("resident_bytes", [RESIDENT_BYTES, 0])
 @pytest.mark.parametrize("min_documents", [2, 3])
-def test_probing_equals_brute_force(spark, broadcast_bytes, min_documents, monkeypatch):
+def test_probing_equals_brute_force(spark, resident_bytes, min_documents, monkeypatch):
     monkeypatch.setattr("tillhouse.llm.line_dedup._PROBES_PER_TASK", 100)
     docs = with_clashing_columns(documents(spark, ROWS))
     index = index_lines(docs, lines_per_shard=64)
     assert index.shards > 5
-    cleaned = dedup_lines(docs, index, min_documents, broadcast_bytes)
-    assert ("Join" in plan_of(cleaned)) == (broadcast_bytes == 0)
+    cleaned = dedup_lines(docs, index, min_documents, resident_bytes)
+    assert ("Join" in plan_of(cleaned)) == (resident_bytes == 0)
     assert counted(cleaned) == Counter(by_brute_force(ROWS, min_documents))
 
 
@@ -68,12 +68,12 @@ def test_the_largest_id_keeps_every_copy_and_repeats_count_once(spark):
     assert cleaned == [(1, ""), (2, "end"), *rows[2:]]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
-def test_fingerprints_spare_lines_that_another_corpus_never_had(spark, broadcast_bytes):
+@pytest.mark.parametrize("resident_bytes", [RESIDENT_BYTES, 0])
+def test_fingerprints_spare_lines_that_another_corpus_never_had(spark, resident_bytes):
     index = index_lines(documents(spark, [(n, NOTICE) for n in range(3)]))
     fresh = "\n".join(prose(8, seed) for seed in range(2_000))
     docs = documents(spark, [(9, f"{fresh}\n{NOTICE}")])
-    assert dedup_lines(docs, index, broadcast_bytes=broadcast_bytes).first() == (9, fresh, 2_001, 1)
+    assert dedup_lines(docs, index, resident_bytes=resident_bytes).first() == (9, fresh, 2_001, 1)
 
 
 def test_documents_keep_their_columns(spark):

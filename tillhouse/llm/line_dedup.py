@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -29,10 +30,11 @@ from tillhouse.llm.documents import (
 from tillhouse.llm.perfect_hash import PerfectHash
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.scratch import materialize
+from tillhouse.storage import arrow_uri
 
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
-BROADCAST_BYTES = 64 << 20
+RESIDENT_BYTES = 64 << 20
 
 _NO_ID = -(1 << 63)
 _PROBES_PER_TASK = 1 << 20
@@ -69,7 +71,7 @@ def index_lines(
         return pa.table({"shard": lines["shard"][:1], "arrays": [_Shard.pack(lines)]})
 
     dealt = counted.withColumn("shard", _shard_of(shards)).groupBy("shard")
-    table = materialize(dealt.applyInArrow(build, "shard long, arrays binary"))
+    table = materialize(dealt.applyInArrow(build, "shard long, arrays binary").hint("rebalance"))
     size = table.agg(F.sum(F.length("arrays"))).first()[0] or 0
     return LineIndex(table, shards, size, min_length)
 
@@ -78,7 +80,7 @@ def dedup_lines(
     docs: DataFrame,
     index: LineIndex | None = None,
     min_documents: int = MIN_DOCUMENTS,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    resident_bytes: int = RESIDENT_BYTES,
 ) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_lines`` before and ``n_dropped``, for every row.
 
@@ -87,11 +89,11 @@ def dedup_lines(
     empty text is one empty line and stays as it is; a text that loses all lines becomes empty.
     Repeated rows get the same answer, and other columns are ignored.
 
-    An index of up to ``broadcast_bytes`` is sent to the documents. To a larger one the documents
+    An index of up to ``resident_bytes`` is loaded by every task. To a larger one the documents
     send their hashes, and get back the numbers of the lines to drop. The result is the same.
     """
     carried = F.struct(document_id()).alias("rest")
-    cleaned = _clean(docs, carried, index or index_lines(docs), min_documents, broadcast_bytes)
+    cleaned = _clean(docs, carried, index or index_lines(docs), min_documents, resident_bytes)
     return cleaned.select("rest.doc_id", "text", "n_lines", "n_dropped")
 
 
@@ -100,7 +102,7 @@ def without_shared_lines(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with the texts that :func:`dedup_lines` leaves."""
     carried = other_columns(docs, "text")
-    cleaned = _clean(docs, carried, index or index_lines(docs), min_documents, BROADCAST_BYTES)
+    cleaned = _clean(docs, carried, index or index_lines(docs), min_documents, RESIDENT_BYTES)
     return with_new_text(docs, cleaned.withColumn("changed", F.col("n_dropped") > 0))
 
 
@@ -188,11 +190,11 @@ _Judged = Iterator[tuple[pa.RecordBatch, _Lines, np.ndarray]]
 
 
 def _clean(
-    docs: DataFrame, carried: Column, index: LineIndex, min_documents: int, broadcast_bytes: int
+    docs: DataFrame, carried: Column, index: LineIndex, min_documents: int, resident_bytes: int
 ) -> DataFrame:
     if min_documents < 2:
         raise ValueError("a shared line is in at least two documents")
-    probe = _probe_in_place if index.size <= broadcast_bytes else _probe_at_shards
+    probe = _probe_in_place if index.size <= resident_bytes else _probe_at_shards
     rows, judge = probe(docs.select(carried, *identity(), text_of()), index, min_documents)
 
     def rewrite(batches: Batches) -> Batches:
@@ -212,11 +214,13 @@ def _clean(
 def _probe_in_place(
     rows: DataFrame, index: LineIndex, min_documents: int
 ) -> tuple[DataFrame, Callable[[Batches], _Judged]]:
-    packed = rows.sparkSession.sparkContext.broadcast(dict(index.table.collect()))
+    """Each task reads the stored shards itself, so they pass through no other process."""
+    files = [arrow_uri(uri) for uri in index.table.inputFiles()]
     count, min_length = index.shards, index.min_length
 
     def judge(batches: Batches) -> _Judged:
-        shards = {shard: _Shard(arrays) for shard, arrays in packed.value.items()}
+        stored = (row for uri in files for row in pq.ParquetFile(uri).read().to_pylist())
+        shards = {row["shard"]: _Shard(row["arrays"]) for row in stored}
         for batch in batches:
             lines = _Lines(batch["text"], min_length)
             places, hashes = lines.keyed()
