@@ -8,10 +8,13 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.dataset import TABLES
+
 _ids = count()
 
 
@@ -31,8 +34,19 @@ def at(number: int, hour: float = 0) -> datetime:
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Any]) -> DataFrame:
     """A DataFrame from tuples, or from dicts in which absent columns are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(schema, rows))
+
+
+def write_dataset(folder: Path, **tables: Iterable[Any]) -> str:
+    """Make ``folder`` a dataset of the given rows, in which all other tables are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(_arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _arrow_table(schema: StructType, rows: Iterable[Any]) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
 def records(rows: DataFrame) -> list[dict[str, Any]]:

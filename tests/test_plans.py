@@ -5,14 +5,13 @@ from unittest.mock import Mock
 import pytest
 
 from tests.pulls import EMPTY, log_of, pull
-from tests.rows import Stop, at, bag, data_files, day, frame, kpi, sale, stock
+from tests.rows import Stop, at, bag, data_files, day, frame, kpi, sale, stock, write_dataset
 from tillhouse import schemas
 from tillhouse.plans import lease, queries
 from tillhouse.plans.daily import Lakehouse, run_full, run_gated, run_incremental
 from tillhouse.plans.lease import exclusive_run
 from tillhouse.plans.stages import Outcome, RunFailed, RunPolicy, Stage, run_stages
 from tillhouse.quality.gates import Gate
-from tillhouse.sources.dataset import TABLES
 from tillhouse.storage import SharedPath
 
 
@@ -169,18 +168,15 @@ def test_a_failing_rule_is_reported_and_holds_its_dates_back_until_they_are_fixe
 
 
 def test_the_gated_query_shows_both_ways_of_running(spark, tmp_path):
-    tables = {
-        "catalog_lines": [],
-        "product_snapshots": [],
-        "store_transactions": [sale(1, 1, 2), sale(1, 2, 0)],
-        "store_inventory": [stock(1, 1)],
-        "warehouse_kpis": [kpi(1, 1, 40), kpi(1, 3, 4)],
-        "quality_rules": [(1, "store_inventory", "absent", "not_null")],
-    }
-    for name, rows in tables.items():
-        frame(spark, TABLES[name], rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    folder = write_dataset(
+        tmp_path,
+        store_transactions=[sale(1, 1, 2), sale(1, 2, 0)],
+        store_inventory=[stock(1, 1)],
+        warehouse_kpis=[kpi(1, 1, 40), kpi(1, 3, 4)],
+        quality_rules=[(1, "store_inventory", "absent", "not_null")],
+    )
 
-    report = queries.daily_run_gated(spark, str(tmp_path))
+    report = queries.daily_run_gated(spark, folder)
 
     assert bag(report, "stop_on_failure", "stage", "suite", "warehouse_units") == {
         (True, "silver", "prices", 44): 4,
