@@ -120,7 +120,8 @@ def test_daily_runs_and_the_jobs_that_build_on_their_folders(run, stored):
     assert run("release --stage {OUT}/kpis --target {OUT}/released", reports) == 0
     assert run("build-star --products {OUT}/screened --target {OUT}/star", SALES) == 0
 
-    assert bag(stored("warehouse"), "source_file") == {("run tonight",): stored("kpis").count()}
+    sources = bag(stored("warehouse"), "source_file")
+    assert sources == {("tillhouse run tonight",): stored("kpis").count()}
     assert stored("screened").count() + stored("aside").count() == stored("products").count()
 
 

@@ -43,7 +43,8 @@ LAKE_TABLES = {
     "warehouse": schemas.WAREHOUSE_KPIS,
 }
 
-_MERGED_BY_RUN = "run "
+# Rows that a run merges come from no file. This and the run's name stand in their source_file.
+_MERGED_BY_RUN = "tillhouse run "
 
 
 class Lakehouse:
