@@ -1,15 +1,31 @@
 """Arrow batches inside a task: cutting them to size and viewing their columns as NumPy arrays."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import changes, chunks, offsets_of
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES = 2 << 20
+
+
+def map_texts(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for wide rows, which travel in batches of about ``BATCH_BYTES``.
+
+    Spark's default of 64 MB is held several times over by each task, outside the heap. The limit
+    is read when the plan runs, so it is set for the session and left there.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
 
 def lengths_of(values: pa.Array) -> np.ndarray:
     """The bytes of each text or the elements of each list; none for a null."""
@@ -17,7 +33,7 @@ def lengths_of(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy().astype(np.int64)
 
 
-def sliced(batches: Batches, column: str = "text", limit: int = 4 << 20) -> Batches:
+def sliced(batches: Batches, column: str = "text", limit: int = 2 * BATCH_BYTES) -> Batches:
     """The same rows in batches whose ``column`` holds at most ``limit`` bytes, or a single row."""
     for batch in batches:
         for rows in chunks(lengths_of(batch[column]), limit):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.constants import constant
 from tillhouse.llm.arrays import owners, ranges
-from tillhouse.llm.batches import Batches, flat_bytes, sliced
+from tillhouse.llm.batches import Batches, flat_bytes, map_texts, sliced
 from tillhouse.llm.documents import document_id, other_columns, text_of
 from tillhouse.llm.sampling import may_be_sampled
 from tillhouse.operators.ranking import top_per_group
@@ -127,7 +127,7 @@ def _predict(docs: DataFrame, model: LanguageModel, carried: Column) -> DataFram
 
     texts = docs.select(carried, _valid_text())
     added = ("string(null) AS lang_pred", "double(null) AS score")
-    return texts.mapInArrow(predict, texts.selectExpr("rest", *added).schema)
+    return map_texts(texts, predict, texts.selectExpr("rest", *added).schema)
 
 
 def _stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

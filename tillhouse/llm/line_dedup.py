@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillhouse.llm.arrays import groups, offsets_of, owners
-from tillhouse.llm.batches import Batches, as_binary, lengths_of, list_array, null_where, sliced
+from tillhouse.llm.batches import (
+    Batches,
+    as_binary,
+    lengths_of,
+    list_array,
+    map_texts,
+    null_where,
+    sliced,
+)
 from tillhouse.llm.documents import (
     IDENTITY,
     document_id,
@@ -183,7 +191,7 @@ def _line_hashes(texts: DataFrame, min_length: int) -> DataFrame:
             yield pa.record_batch(dict(zip(carried.column_names, carried.columns)) | added)
 
     added = dict.fromkeys(("line", "high", "low"), F.lit(None).cast("long"))
-    return texts.mapInArrow(explode, texts.drop("text").withColumns(added).schema)
+    return map_texts(texts, explode, texts.drop("text").withColumns(added).schema)
 
 
 _Judged = Iterator[tuple[pa.RecordBatch, _Lines, np.ndarray]]
@@ -208,7 +216,7 @@ def _clean(
             yield pa.record_batch(columns, ["rest", "text", "n_lines", "n_dropped"])
 
     counts = ("bigint(null) AS n_lines", "bigint(null) AS n_dropped")
-    return rows.mapInArrow(rewrite, rows.selectExpr("rest", "text", *counts).schema)
+    return map_texts(rows, rewrite, rows.selectExpr("rest", "text", *counts).schema)
 
 
 def _probe_in_place(

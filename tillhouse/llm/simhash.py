@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillhouse.llm.arrays import changes, join_components, mix, ranges
-from tillhouse.llm.batches import Batches, as_binary, sliced, whole_groups
+from tillhouse.llm.batches import Batches, as_binary, map_texts, sliced, whole_groups
 from tillhouse.llm.blocks import in_block_pairs, in_blocks
 from tillhouse.llm.documents import IDENTITY, identity, other_columns, text_of
 from tillhouse.operators.graph import connected_components
@@ -53,7 +53,7 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
             yield batch.drop_columns("text").append_column("fingerprint", pa.array(packed))
 
     texts = docs.select(*identity(), text_of())
-    return texts.mapInArrow(fingerprint, "doc_id long, digest long, fingerprint long")
+    return map_texts(texts, fingerprint, "doc_id long, digest long, fingerprint long")
 
 
 def simhash_groups(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.arrays import mix, offsets_of, ranges
-from tillhouse.llm.batches import Batches, lengths_of, list_array, null_where, sliced
+from tillhouse.llm.batches import Batches, lengths_of, list_array, map_texts, null_where, sliced
 from tillhouse.llm.documents import document_id, other_columns, text_of
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -58,7 +58,7 @@ def encode_documents(
         F.xxhash64(F.lit(seed).cast("long"), document_id()).alias("key"),
     )
     schema = keyed.select("rest", F.lit(None).cast("array<int>").alias("ids")).schema
-    return keyed.mapInArrow(encode, schema).select("rest.*", "ids")
+    return map_texts(keyed, encode, schema).select("rest.*", "ids")
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -82,7 +82,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     ids = F.col("ids").cast("array<int>")
     carried = encoded.select(other_columns(encoded, "text", "ids"), ids)
     schema = carried.withColumn("text", F.lit(None).cast("string")).schema
-    return carried.mapInArrow(decode, schema).select("rest.*", "ids", "text")
+    return map_texts(carried, decode, schema).select("rest.*", "ids", "text")
 
 
 def _share_model(spark: SparkSession, path: str) -> Broadcast:

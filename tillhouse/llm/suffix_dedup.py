@@ -28,6 +28,7 @@ from tillhouse.llm.batches import (
     flat_bytes,
     lengths_of,
     list_array,
+    map_texts,
     sliced,
     whole_groups,
 )
@@ -87,7 +88,7 @@ def remove_repeats(
                 }
             )
 
-    return _with_cleared(texts, cleared).mapInArrow(remove, _RESULT)
+    return map_texts(_with_cleared(texts, cleared), remove, _RESULT)
 
 
 def _rows_of(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
@@ -130,7 +131,7 @@ def _lone_anchors(texts: DataFrame, length: int) -> DataFrame:
             yield _rows_of(batch, runs.text, start=start, windows=windows, anchor=runs.anchor)
 
     place = [F.first(name).alias(name) for name in (*IDENTITY, "start", "windows")]
-    anchors = texts.mapInArrow(anchor, f"{_WINDOWS}, anchor long")
+    anchors = map_texts(texts, anchor, f"{_WINDOWS}, anchor long")
     return anchors.groupBy("anchor").agg(F.count("*").alias("runs"), *place).where("runs = 1")
 
 
@@ -156,7 +157,7 @@ def _segments(texts: DataFrame, length: int) -> DataFrame:
                     bytes=binary_array(under, offsets_of(sizes[some])),
                 )
 
-    return texts.mapInArrow(cut, _SEGMENTS).withColumn("copies", F.lit(1))
+    return map_texts(texts, cut, _SEGMENTS).withColumn("copies", F.lit(1))
 
 
 def _split_buckets(segments: DataFrame, length: int, limit: int) -> DataFrame:

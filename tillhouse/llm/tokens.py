@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillhouse.llm.arrays import offsets_of, owners, ranges
-from tillhouse.llm.batches import Batches, binary_array, flat_bytes, sliced
+from tillhouse.llm.batches import Batches, binary_array, flat_bytes, map_texts, sliced
 from tillhouse.llm.documents import document_id, text_of
 
 _REMEMBERED_BYTES = 16 << 20
@@ -63,7 +63,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             )
 
     texts = docs.select(document_id(), F.make_valid_utf8(text_of()).alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class _WordEncoder:
