@@ -77,10 +77,10 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 5_000)
     parts = [*"  \n\n\t\r'stAé1.!\x00\x1c\x7f\x85\xa0 　 —漢🙂", "'ll", "<|endoftext|>"]
     draw, encode = random.Random(1), encoder_of(name)
-    encoder = tokens._WordEncoder(Path(tokens.vocabulary_file(name)).read_text("utf-8"))
+    encoder = tokens._encoder(Path(tokens.vocabulary_file(name)).read_text("utf-8"))
     for _ in range(20):
         texts = ["".join(draw.choices(parts, k=draw.randint(0, 20))) for _ in range(200)]
-        ids, bounds = encoder.encode(pa.array(texts))
+        ids, bounds = encoder(pa.array(texts))
         assert [some.tolist() for some in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
 
 

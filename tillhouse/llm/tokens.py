@@ -1,20 +1,22 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import os
+from collections.abc import Callable
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillhouse.llm.arrays import offsets_of, owners, ranges
-from tillhouse.llm.batches import Batches, binary_array, flat_bytes, map_texts, sliced
+from tillhouse.llm.batches import Batches, as_binary, binary_array, flat_bytes, map_texts, sliced
 from tillhouse.llm.documents import document_id, text_of
 
-_REMEMBERED_BYTES = 16 << 20
-_WORDS_PER_CALL = 2048
+_REMEMBERED_BYTES = 8 << 20
 
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES | 0x20) >= ord("a")) & ((_BYTES | 0x20) <= ord("z"))
@@ -44,9 +46,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches: Batches) -> Batches:
-        encoder = _WordEncoder(definition.value)
+        encode = _encoder(definition.value)
         for batch in sliced(batches):
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encode(batch["text"])
             totals = np.diff(bounds) + 1
             counts = -(-totals // capacity)
             doc, piece = owners(counts), ranges(0, counts)
@@ -66,53 +68,73 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to all their ids, and the offsets between which those of each lie."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    splits_into_words = (
+        isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
+    return _WordEncoder(tokenizer).encode if splits_into_words else partial(_encode, tokenizer)
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    # One text at a time, as a batch would start a thread for every core of the machine.
+    strings = as_binary(texts).cast(pa.string()).to_pylist()
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in strings]
+    return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.fromiter(map(len, ids), int))
+
+
 class _WordEncoder:
-    """A tokenizer that is asked only once for each distinct word.
+    """A byte-level tokenizer that is asked only once for each distinct word.
 
-    A byte-level tokenizer never merges across the words of its split pattern, so the ids of a text
-    are those of its words. For any other kind, a whole text counts as one word.
+    It never merges across the words of its split pattern, so the ids of a text are those of its
+    words. Its tokens have one character per byte, which shows where the ids of each word end.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        self._splits = (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        )
+    def __init__(self, tokenizer: Tokenizer):
+        vocabulary = tokenizer.get_vocab()
+        self._tokenizer = tokenizer
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the offsets between which those of each lie."""
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         data, offsets = flat_bytes(texts)
-        begins = _word_starts(data) if self._splits else np.zeros(len(data) + 1, bool)
+        begins = _word_starts(data)
         begins[offsets] = True
         cuts = np.flatnonzero(begins)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
         self._words = coded.dictionary
-        self._learn(self._words[known:].cast(pa.string()))
+        self._learn(self._words[known:])
         words = coded.indices.to_numpy()[known:]
         counts = self._counts[words]
         ids = self._ids[ranges(offsets_of(self._counts)[words], counts)]
         return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
 
     def _learn(self, words: pa.Array) -> None:
-        ids, counts = [self._ids], [self._counts]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
+        """Words that are sure to be cut apart again share a call, which costs more than a word."""
+        data, offsets = flat_bytes(words)
+        stays_apart = _word_starts(data)[offsets]
+        # A lone space is a word only by what follows it, which may be left for the next call.
+        stays_apart[:-1] &= np.diff(offsets) > 1
+        stays_apart[0] = False
+        ids, _ = _encode(self._tokenizer, binary_array(data, offsets[~stays_apart]))
+        counts = np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
