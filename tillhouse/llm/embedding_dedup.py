@@ -24,6 +24,7 @@ from tillhouse.llm import proximity_graph as graphs
 from tillhouse.llm.arrays import groups, join_components, owners
 from tillhouse.llm.batches import Batches, lengths_of, list_array, sliced
 from tillhouse.llm.blocks import in_block_pairs, in_blocks
+from tillhouse.llm.sampling import may_be_sampled
 from tillhouse.llm.vectors import is_finite, matrix_of, unit_rows
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import join_null_safe
@@ -150,8 +151,9 @@ def _overlapping_shards(nodes: DataFrame, min_cosine: float, settings: GraphSett
     largest = members.agg(F.max("members")).first()[0] or 0
     schema = members.selectExpr(*carried, "shard", "double(null) AS affinity").schema
     for _ in range(ceil(log(wanted_shards(largest), settings.fanout))):
+        few = members.where(may_be_sampled(F.col("draw"), F.col("members"), settings.sample_size))
         centres = (
-            top_per_group(members, ["shard"], ["draw"], settings.sample_size, "n")
+            top_per_group(few, ["shard"], ["draw"], settings.sample_size, "n")
             .groupBy("shard")
             .applyInArrow(fit, "shard string, blocks long, centres binary")
             .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
@@ -204,13 +206,14 @@ def _search(graph: DataFrame, min_cosine: float, settings: GraphSettings) -> Dat
 
         exact, floor = _unit_vectors(cell), min_cosine - _SINGLE_PRECISION_SLACK
         found = graphs.range_search(exact.astype(np.float32), edges, entries, settings.beam, floor)
-        a, b = np.nonzero(np.triu(found & _counted_here(cell)))
-        verified = graphs.cosines(exact, a, b) >= min_cosine
-        a, b = a[verified], b[verified]
+        found &= _counted_here(cell)
 
         roots, (partners, links) = np.arange(len(cell)), np.zeros((2, len(cell)), np.int64)
-        join_components(roots, a, b)
-        for one, other in ((a, b), (b, a)):
+        for rows in graphs.some_at_a_time(len(cell)):
+            row, other = np.nonzero(found[rows])
+            verified = graphs.cosines(exact, rows[row], other) >= min_cosine
+            one, other = rows[row[verified]], other[verified]
+            join_components(roots, one, other)
             np.add.at(partners, one, 1)
             np.add.at(links, one, cell["copies"].to_numpy()[other])
         result = pa.table({"node": node, "root": node[roots], "partners": partners, "links": links})
@@ -239,7 +242,9 @@ def _counted_here(cell: pa.Table) -> np.ndarray:
 
 def _true_links(nodes: DataFrame, min_cosine: float, sample_size: int) -> DataFrame:
     """For a sample of nodes, the true number of other nodes ``in_range``, if there are any."""
-    sample = nodes.orderBy(F.xxhash64("draw", F.lit("audit"))).limit(sample_size)
+    draw = F.xxhash64("draw", F.lit("audit"))
+    few = nodes.where(may_be_sampled(draw, nodes.count(), sample_size))
+    sample = few.orderBy(draw).limit(sample_size)
     shared = nodes.sparkSession.sparkContext.broadcast(sample.toArrow())
 
     def compare(batches: Batches) -> Batches:

@@ -10,6 +10,7 @@ from tillhouse.llm.arrays import ranges
 from tillhouse.llm.vectors import cluster_centres, nearest, unit_rows
 
 _MEDOIDS = 8
+_QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 1 << 14
 
 
@@ -102,22 +103,30 @@ def range_search(
     steps = found.copy()
     steps[np.arange(count)[:, None], graph] = True
     steps |= steps.T
-
-    tried, reached = found.copy(), steps
-    frontier = found & ~np.eye(count, dtype=bool)
-    while frontier.any() or reached.any():
-        rows, via = frontier.any(axis=1), frontier.any(axis=0)
-        reached = reached.copy()
-        reached[rows] |= frontier[np.ix_(rows, via)].astype(np.float32) @ steps[via] > 0
-        queries, nodes = np.nonzero(reached & ~tried)
-        tried |= reached
-        frontier, reached = np.zeros((2, count, count), bool)
-        frontier[queries, nodes] = cosines(vectors, queries, nodes) >= floor
-        found |= frontier
+    for rows in some_at_a_time(count):
+        found[rows] = _expand_range(vectors, steps, rows, found[rows], floor)
     np.fill_diagonal(found, False)
     return found | found.T
 
 
+def some_at_a_time(count: int) -> list[np.ndarray]:
+    """The nodes in groups so small that their pairs fit in memory even if all are linked."""
+    return np.array_split(np.arange(count), -(-count // _QUERIES_AT_ONCE))
+
+
+def _expand_range(
+    vectors: np.ndarray, steps: np.ndarray, queries: np.ndarray, found: np.ndarray, floor: float
+) -> np.ndarray:
+    tried, frontier = found.copy(), found
+    while (via := frontier.any(axis=0)).any():
+        frontier = (frontier[:, via].astype(np.float32) @ steps[via] > 0) & ~tried
+        tried |= frontier
+        rows, nodes = np.nonzero(frontier)
+        frontier[rows, nodes] = cosines(vectors, queries[rows], nodes) >= floor
+        found = found | frontier
+    return found
+
+
 def cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The cosine of each pair of nodes."""
     values = np.empty(len(a), vectors.dtype)
