@@ -167,13 +167,12 @@ def _split_buckets(segments: DataFrame, length: int, limit: int) -> DataFrame:
     ``near`` bytes before the anchor and the ``length - far`` from it on. Those bytes are the next
     digit. Each pass narrows the band; at width one they are the window, and a bucket is one row.
     """
-    place = F.first(F.struct(*IDENTITY, "start")).alias("place")
+    place = [F.first(name).alias(name) for name in (*IDENTITY, "start")]
     band = last_lead = length - anchor_length(length)
     settled = segments.limit(0)
     while True:
         distinct = segments.groupBy("bucket", "lead", "bytes")
-        counted = distinct.agg(F.sum("copies").alias("copies"), place)
-        segments = materialize(counted.select("*", "place.*").drop("place"))
+        segments = materialize(distinct.agg(F.sum("copies").alias("copies"), *place))
         sizes = segments.groupBy("bucket").count()
         crowded = materialize(sizes.where(F.col("count") > limit).select("bucket"))
         if not band or crowded.isEmpty():
