@@ -154,6 +154,23 @@ def test_counts_in_order_only_add_alerts_and_a_late_one_moves_an_alert(spark, ta
     assert first_day[0] == first_day[-1] and raised.read().count() == 3
 
 
+def test_a_batch_of_counts_looks_at_its_own_shelves_and_the_latest_days(spark, table, monkeypatch):
+    def recounts(on):
+        return [stock(1, sku, ingested_at=at(on)) for sku in range(1 if on > 1 else 50)]
+
+    def noting(counts, threshold, work_out=alerts._low_stock_alerts):
+        sizes.append(counts.count())
+        return work_out(counts, threshold)
+
+    monkeypatch.setattr(alerts, "_low_stock_alerts", noting)
+    counts, sizes = replay_of(spark, schemas.INVENTORY, *map(recounts, range(1, 5))), []
+    raised = table("alerts", alerts.LOW_STOCK_ALERTS)
+
+    play(partial(alerts.start_low_stock_alerts, counts.stream(), raised), counts)
+
+    assert sizes == [50, 2, 3, 3]
+
+
 def test_a_retried_pull_reaches_the_current_catalog(spark, table, tmp_path):
     landing, catalog = str(tmp_path / "landing"), table("now", tables.CURRENT_CATALOG, ["layer"])
 

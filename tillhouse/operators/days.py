@@ -25,14 +25,14 @@ def all_days(rows: DataFrame) -> Column:
     return rows.select("dt").distinct().agg(F.sort_array(F.collect_list("dt"))).scalar()
 
 
-def days_in(rows: DataFrame) -> list[date]:
+def days_in(rows: DataFrame, column: Column | str = "dt") -> list[date]:
     """The table's distinct dates as Python values, to name the partitions that a job touches."""
-    return sorted((row.dt for row in rows.select("dt").distinct().collect()), key=str)
+    return sorted((day for (day,) in rows.select(column).distinct().collect()), key=str)
 
 
 def apart_by_day(rows: DataFrame, day: Column) -> DataFrame:
     """The same rows, dealt so that every task holds only one value of the date ``day``."""
-    days = [str(value) for value in days_in(rows.select(day.alias("dt")))]
+    days = [str(value) for value in days_in(rows, day)]
     if not days:
         return rows
     lanes = max(1, shuffle_partitions(rows.sparkSession) // len(days))

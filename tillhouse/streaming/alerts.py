@@ -139,7 +139,7 @@ class _CountHistory:
         arrived = self._log.record(dated, batch_id)
         valid = (self._notes / str(batch_id - 1)).read_json() if batch_id else {str(date.min): -1}
         timeline = None
-        if days := days_in(arrived):
+        if days := days_in(arrived, "ingested_on"):
             valid = {day: writer for day, writer in valid.items() if day <= str(days[0])}
             opening = self._openings.read([valid[max(valid)]]).select(*_COUNT.names)
             since = self._log.since(date.fromisoformat(max(valid)))

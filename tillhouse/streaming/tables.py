@@ -129,7 +129,7 @@ def start_kpi_table(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with stored(batch) as arrived:
-            concerned = ledger.on(days_in(arrived.select(F.explode("days").alias("dt"))))
+            concerned = ledger.on(days_in(arrived, F.explode("days")))
             booked = concerned.where(F.col("batch_id") < batch_id)
             entries = ledger.record(_ledger_entries(arrived, booked), batch_id)
         if days := days_in(entries.where("changes")):
