@@ -25,9 +25,11 @@ from tillhouse.llm.sampling import may_be_sampled
 from tillhouse.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
+MIN_SCORE = 0.65
 
 _LETTER = r"\p{L}"
 _LONGEST_STRETCH = 1024
+_ODDS_PER_PHRASE = 8.0
 _BREAK, _SPACE = b"\n "
 _BYTES = np.arange(256, dtype=np.uint8)
 _TELLING = (_BYTES >= 0x80) | (_BYTES >= ord("a")) & (_BYTES <= ord("z")) | (_BYTES == _BREAK)
@@ -76,10 +78,11 @@ def learn_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every row, judged by its whole text alone.
 
-    The score is the winner's share if every further phrase halves a language's weight: near 1 for a
-    clear case and at most 0.5 for a tie, which goes to the first language by name. A text that is
-    null or has no letter is ``und`` with score 0, as is every text if no language was learned.
-    Repeated rows and null ids are answered like any other; other columns are ignored.
+    The score is the winner's share if every further phrase makes a language eight times less
+    likely: near 1 for a clear case and at most 0.5 for a tie, which goes to the first language by
+    name. A text that is null or has no letter is ``und`` with score 0, as is every text if no
+    language was learned. Repeated rows and null ids are answered like any other; other columns are
+    ignored.
     """
     carried = F.struct(document_id()).alias("rest")
     return _predict(docs, model, carried).select("rest.doc_id", "lang_pred", "score")
@@ -89,7 +92,7 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     languages: list[str] | None = None,
-    min_score: float = 0.65,
+    min_score: float = MIN_SCORE,
 ) -> DataFrame:
     """The unchanged rows that are identified as one of ``languages`` with ``min_score``.
 
@@ -120,7 +123,7 @@ def _predict(docs: DataFrame, model: LanguageModel, carried: Column) -> DataFram
                 phrases = list(_count_phrases(batch["text"].take(rows), automata["edges"]))
                 costs = np.array(phrases) * bits / bits.mean()
                 winner[rows] = costs.argmin(axis=0)
-                score[rows] = 1 / np.exp2(costs.min(axis=0) - costs).sum(axis=0)
+                score[rows] = 1 / (_ODDS_PER_PHRASE ** (costs.min(axis=0) - costs)).sum(axis=0)
             yield pa.record_batch(
                 {"rest": batch["rest"], "lang_pred": names.take(winner), "score": score}
             )

@@ -15,6 +15,8 @@ from tillhouse.functions.constants import constant
 from tillhouse.llm.columns import let, running
 from tillhouse.llm.documents import document_id, other_columns, text_of, with_new_text
 
+MASK = "[REDACTED]"
+
 _SPANS = "array<struct<start: int, end: int>>"
 # Entropy is summed in integers of this many parts, so that no error builds up along a string.
 _PARTS = 1 << 24
@@ -91,7 +93,7 @@ def scan_secrets(
 
 def redact_secrets(
     docs: DataFrame,
-    mask: str = "[REDACTED]",
+    mask: str = MASK,
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CLASSES,
     allowed: Sequence[str] = ALLOWED,
