@@ -1,10 +1,10 @@
 """Exact search for the highest inner products, through a pivot-distance index.
 
 Vectors are sorted by their nearest pivot and their distance to it (Jagadish et al., "iDistance",
-2005). Consecutive ones form annuli around the pivots, and consecutive annuli form leaves of a fixed
-number of rows, however crowded a pivot is. The triangle inequality bounds the score of anything in
-an annulus, so a query expands annuli from the most promising on and stops at the first whose bound
-cannot beat its k-th result.
+2005). Consecutive ones form annuli around the pivots, and consecutive annuli form leaves of an
+equal number of rows, however crowded a pivot is. The triangle inequality bounds the score of
+anything in an annulus, so a query expands annuli from the most promising on and stops at the first
+whose bound cannot beat its k-th result.
 
 A query first searches its one most promising leaf. Its k-th result there decides which other leaves
 it is sent to at all. Only the pivots are broadcast; queries meet leaves in blocks.
@@ -89,10 +89,12 @@ def index_vectors(vectors: DataFrame, settings: IndexSettings = IndexSettings())
 
     schema = "vec_id long, vector array<long>, pivot long, radius double, norm double"
     numbered = number_rows(rows.mapInArrow(key, schema), ["pivot", "radius", "vec_id"])
+    leaves = -(-numbered.count // settings.leaf_rows)
+    even_rows = -(-numbered.count // leaves) if leaves else 1
     stored = materialize(
         numbered.rows.withColumns(
             {
-                "leaf": F.expr(f"(row_no - 1) div {settings.leaf_rows}"),
+                "leaf": F.expr(f"(row_no - 1) div {even_rows}"),
                 "annulus": F.expr(f"(row_no - 1) div {settings.annulus_rows} + pivot"),
             }
         )
@@ -106,8 +108,7 @@ def index_vectors(vectors: DataFrame, settings: IndexSettings = IndexSettings())
             F.expr(f"leaf div {settings.page_leaves}").alias("page"),
         )
     )
-    pages = -(-numbered.count // (settings.leaf_rows * settings.page_leaves))
-    return PivotIndex(pivots, stored, directory, pages, settings)
+    return PivotIndex(pivots, stored, directory, -(-leaves // settings.page_leaves), settings)
 
 
 def search_top_k(index: PivotIndex, queries: DataFrame, k: int, skip_own: bool = True) -> DataFrame:
