@@ -30,6 +30,10 @@ def processor(model):
     return SentencePieceProcessor(model_file=model)
 
 
+def unpacked(ids):
+    return None if ids is None else np.frombuffer(ids, "<u4").tolist()
+
+
 def segment_by_rescanning(processor, text, key, dropout):
     """Take the best merge of the whole text that is not dropped, until there is none."""
     text = text.replace(" ", "▁")
@@ -57,13 +61,13 @@ def test_agendas_skip_the_merges_that_the_hash_names(processor, monkeypatch, lon
     keys = np.arange(len(TEXTS), dtype=np.uint64)
     ids = subwords._Segmentation(subwords._Merges(processor), TEXTS, keys, dropout).run()
     expected = [list(segment_by_rescanning(processor, t, n, dropout)) for n, t in enumerate(TEXTS)]
-    assert ids.to_pylist() == expected
+    assert list(map(unpacked, ids.to_pylist())) == expected
 
 
 def test_without_dropout_the_ids_are_those_of_sentencepiece(spark, model, processor):
     docs = documents(spark, [*enumerate(TEXTS), *ODD]).selectExpr("*", "text AS original")
-    for row in encode_documents(docs, model, dropout=0).collect():
-        assert row.ids == (None if row.original is None else processor.encode(row.original))
+    for _, text, ids in encode_documents(docs, model, dropout=0).collect():
+        assert unpacked(ids) == (None if text is None else processor.encode(text))
 
 
 def test_odd_rows_decode_to_themselves(spark, model, processor):
@@ -73,13 +77,13 @@ def test_odd_rows_decode_to_themselves(spark, model, processor):
     assert sorted(decoded.columns) == sorted(docs.columns)
     results = decoded.select("doc_id", "text", "key", "ids").collect()
     assert Counter(row[:3] for row in results) == Counter((*row, "key") for row in rows)
-    assert all(processor.decode(row.ids) == row.text for row in results if row.ids)
+    assert all(processor.decode(unpacked(row.ids)) == row.text for row in results if row.ids)
 
 
 def test_batches_without_any_text_are_passed_through(spark, model):
     rows = [(1, None), (2, "")]
     decoded = decode_documents(encode_documents(documents(spark, rows, 8), model), model)
-    assert sorted(decoded.collect()) == [(1, None, None), (2, [], "")]
+    assert sorted(decoded.collect()) == [(1, None, None), (2, b"", "")]
 
 
 def test_segmentations_vary_with_seed_and_id_but_not_with_partitioning(spark, model, processor):
@@ -87,7 +91,7 @@ def test_segmentations_vary_with_seed_and_id_but_not_with_partitioning(spark, mo
 
     def encoded(seed, partitions):
         docs = documents(spark, [(n, text) for n in range(20)], partitions)
-        return {n: tuple(ids) for n, ids in encode_documents(docs, model, 0.1, seed).collect()}
+        return dict(encode_documents(docs, model, 0.1, seed).collect())
 
     first = encoded(7, 1)
     assert first == encoded(7, 5)
@@ -97,8 +101,9 @@ def test_segmentations_vary_with_seed_and_id_but_not_with_partitioning(spark, mo
 
 def test_ids_that_spell_nothing_valid_become_replacement_characters(spark, model, processor):
     the, half = processor.piece_to_id(["▁the", "<0xC3>"])
-    ids = spark.sql(f"SELECT array(1, {the}, 0, -5, 99999, NULL, {half}, 2) AS ids")
-    assert decode_documents(ids, model).first().text == "the" + "�" * 5
+    packed = np.array([1, the, 0, 2**32 - 1, 99999, half, 2], "<u4").tobytes()
+    ids = spark.createDataFrame([(packed + b"\x07",)], "ids binary")
+    assert decode_documents(ids, model).first().text == "the" + "�" * 4
 
 
 def test_query_is_lossless_on_the_sample(spark, data_dir):

@@ -56,7 +56,7 @@ def sentencepiece_dropout(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).selectExpr(
         "doc_id",
         "ids",
-        "bigint(coalesce(array_size(ids), 0)) AS n_pieces",
+        "coalesce(length(ids) div 4, 0) AS n_pieces",
         "decoded_sha256",
         "decoded_sha256 <=> original AS lossless",
     )

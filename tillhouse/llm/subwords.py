@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.arrays import mix, offsets_of, ranges
-from tillhouse.llm.batches import Batches, lengths_of, list_array, map_texts, null_where, sliced
+from tillhouse.llm.batches import (
+    Batches,
+    binary_array,
+    flat_bytes,
+    list_array,
+    map_texts,
+    null_where,
+    sliced,
+)
 from tillhouse.llm.documents import document_id, other_columns, text_of
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -35,10 +43,12 @@ def encode_documents(
 ) -> DataFrame:
     """Replace ``text`` with its piece ``ids``, skipping each merge with probability ``dropout``.
 
-    Without dropout these are the ids that SentencePiece gives, except that a literal U+2581 is
-    spelled in bytes, where SentencePiece would turn it into a space. A null text gives null and an
-    empty one no ids. Rows equal in id and text get equal ids; a null id is a key like any other.
-    A column ``ids`` is replaced and all others are kept. Only this process reads ``model_path``.
+    The ids are little-endian unsigned 32-bit integers in one binary value, which Spark moves
+    several times faster than an array. Without dropout these are the ids that SentencePiece gives,
+    except that a literal U+2581 is spelled in bytes, where SentencePiece would turn it into a
+    space. A null text gives null and an empty one no ids. Rows equal in id and text get equal ids;
+    a null id is a key like any other. A column ``ids`` is replaced and all others are kept. Only
+    this process reads ``model_path``.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be between 0 and 1")
@@ -46,7 +56,7 @@ def encode_documents(
 
     def encode(batches: Batches) -> Batches:
         merges = _Merges(SentencePieceProcessor(model_proto=model.value))
-        for batch in sliced(batches, limit=1 << 18):
+        for batch in sliced(batches, limit=1 << 16):
             texts = [f" {text}" if text else "" for text in batch["text"].to_pylist()]
             keys = batch["key"].to_numpy().view(np.uint64)
             ids = _Segmentation(merges, texts, keys, dropout).run()
@@ -57,29 +67,30 @@ def encode_documents(
         F.make_valid_utf8(text_of()).alias("text"),
         F.xxhash64(F.lit(seed).cast("long"), document_id()).alias("key"),
     )
-    schema = keyed.select("rest", F.lit(None).cast("array<int>").alias("ids")).schema
+    schema = keyed.select("rest", F.lit(None).cast("binary").alias("ids")).schema
     return map_texts(keyed, encode, schema).select("rest.*", "ids")
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add the ``text`` that the ``ids`` spell, in place of any column of that name.
 
-    Null gives null. Control ids spell nothing. Ids that are null, unknown or out of range, and
-    bytes that are not UTF-8, spell U+FFFD.
+    Null gives null. Control ids spell nothing. Ids that are unknown or out of range,
+    and bytes that are not UTF-8, spell U+FFFD. A last id that is cut short is left out.
     """
     model = _share_model(encoded.sparkSession, model_path)
 
     def decode(batches: Batches) -> Batches:
         processor = SentencePieceProcessor(model_proto=model.value)
         spellings = pa.array([_spelling(processor, piece) for piece in range(len(processor))])
-        for batch in sliced(batches, "ids", 1 << 20):
-            ids = batch["ids"].flatten().fill_null(-1).to_numpy()
-            ids = np.where((ids >= 0) & (ids < len(spellings)), ids, processor.unk_id())
-            joined = pc.binary_join(list_array(spellings.take(ids), lengths_of(batch["ids"])), b"")
+        for batch in sliced(batches, "ids"):
+            data, offsets = flat_bytes(batch["ids"])
+            ids = data.view("<u4")
+            spelled = spellings.take(np.where(ids < len(spellings), ids, processor.unk_id()))
+            joined = pc.binary_join(list_array(spelled, np.diff(offsets) // 4), b"")
             texts = [raw.removeprefix(b" ").decode(errors="replace") for raw in joined.to_pylist()]
             yield batch.append_column("text", null_where(pa.array(texts), batch["ids"]))
 
-    ids = F.col("ids").cast("array<int>")
+    ids = F.expr("substr(ids, 1, length(ids) - length(ids) % 4) AS ids")
     carried = encoded.select(other_columns(encoded, "text", "ids"), ids)
     schema = carried.withColumn("text", F.lit(None).cast("string")).schema
     return map_texts(carried, decode, schema).select("rest.*", "ids", "text")
@@ -133,14 +144,15 @@ class _Merges:
         self._merged = np.array([*self.pieces.values(), self.unknown])
         inside = {pair for text in ids for pair in pairwise(text)}
         self._inside = pd.Index([ids[a] << 32 | ids[b] for a, b in inside if a in ids and b in ids])
+        self._first_merged = np.append(self._merged[self._pairs.get_indexer(self._inside)], -1)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair forms, or the unknown id."""
         return self._merged[self._pairs.get_indexer(left << 32 | right)]
 
-    def can_adjoin(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether any piece holds these two characters side by side."""
-        return self._inside.get_indexer(left << 32 | right) >= 0
+    def first_merged(self, characters: np.ndarray) -> np.ndarray:
+        """Like :meth:`merged` for each two neighbours, but -1 if no piece even holds them both."""
+        return self._first_merged[self._inside.get_indexer(characters[:-1] << 32 | characters[1:])]
 
 
 class _Segmentation:
@@ -159,8 +171,9 @@ class _Segmentation:
         self._skip_below = round(dropout * (1 << 32))
 
         self._pieces = merges.character_ids[self._points]
+        self._formed = merges.first_merged(self._pieces)
         self._opens_word = np.ones(len(self._points) + 1, bool)
-        self._opens_word[1:-1] = ~merges.can_adjoin(self._pieces[:-1], self._pieces[1:])
+        self._opens_word[1:-1] = self._formed < 0
         self._opens_word[self._bounds] = True
         self._before = np.arange(-1, len(self._points))
         self._after = np.arange(1, len(self._points) + 2)
@@ -177,39 +190,38 @@ class _Segmentation:
         counts = (self._pieces >= 0).astype(np.int64)
         counts[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], self._points[unknown], "right")
         spelled = self._points[unknown].tobytes().decode("utf-32-le").encode()
-        ids = np.repeat(self._pieces, counts).astype(np.int32)
+        ids = np.repeat(self._pieces, counts).astype("<u4")
         ids[ids == self._merges.unknown] = self._merges.byte_ids[np.frombuffer(spelled, np.uint8)]
-        return list_array(ids, np.diff(offsets_of(counts)[self._bounds]))
+        return binary_array(ids, offsets_of(counts)[self._bounds])
 
     def _is_taken(self, key, left, right, end):
         """Whether the merge of ``[left, right)`` with ``[right, end)`` escapes the dropout."""
         return mix(key ^ (right - left) << 16 ^ (end - left)) >> 32 >= self._skip_below
 
     def _merge_in_step(self, words: np.ndarray) -> None:
-        pieces, before, after = self._pieces, self._before, self._after
-        agenda, formed = np.full(len(after), _NO_MERGE), np.empty_like(pieces)
-
-        def propose(left: np.ndarray, right: np.ndarray) -> None:
-            within = ~self._opens_word[right]
-            left, right = left[within], right[within]
-            formed[left] = merged = self._merges.merged(pieces[left], pieces[right])
-            agenda[left] = self._merges.priorities[merged] | left
-
-        propose(before[1:], after[:-1])
+        pieces, formed, before, after = self._pieces, self._formed, self._before, self._after
+        # An entry holds the priority and the place of a pair. Those of a word lie side by side.
+        agenda = np.full(len(after), _NO_MERGE)
+        agenda[:-2] = self._merges.priorities[formed] | before[1:-1]
+        agenda[words[:, 1] - 1] = _NO_MERGE
         while len(words):
             best = np.minimum.reduceat(agenda[: words[-1, 1] + 1], words.ravel())[::2]
-            busy = best < _NO_MERGE
-            words, left = words.compress(busy, axis=0), best[busy] & _PLACE
+            busy = np.flatnonzero(best < _NO_MERGE)
+            words, left = words.take(busy, axis=0), best[busy] & _PLACE
             agenda[left] = _NO_MERGE
             right = after[left]
             end = after[right]
             places = (place.view(np.uint64) for place in (left, right, end))
-            taken = self._is_taken(self._keys[left], *places)
+            taken = np.flatnonzero(self._is_taken(self._keys[left], *places))
             left, right, end = left[taken], right[taken], end[taken]
             pieces[left], pieces[right], agenda[right] = formed[left], -1, _NO_MERGE
             after[left], before[end] = end, left
-            propose(before[left], left)
-            propose(left, end)
+
+            joints = np.concatenate([left, end])
+            right = joints[np.flatnonzero(~self._opens_word[joints])]
+            left = before[right]
+            formed[left] = merged = self._merges.merged(pieces[left], pieces[right])
+            agenda[left] = self._merges.priorities[merged] | left
 
     def _merge_by_heap(self, start: int, stop: int) -> None:
         """The same agenda for one word that is too long to be searched through at every step."""
