@@ -8,12 +8,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillhouse.llm.arrays import offsets_of, owners, ranges
-from tillhouse.llm.batches import Batches, as_binary, binary_array, flat_bytes, map_texts, sliced
+from tillhouse.llm.batches import (
+    Batches,
+    as_binary,
+    binary_array,
+    flat_bytes,
+    list_array,
+    map_texts,
+    sliced,
+)
 from tillhouse.llm.documents import document_id, text_of
 
 _REMEMBERED_BYTES = 8 << 20
@@ -43,13 +52,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     Repeated rows give repeated pieces, a null id is passed on, and other columns are left behind.
     The string of a special token is ordinary text. Only this process reads ``tokenizer_path``.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    definition = Path(tokenizer_path).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Batches) -> Batches:
-        encode = _encoder(definition.value)
+        # A worker keeps a broadcast from task to task, and with it the words that it has learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _encoder(shared.value["definition"])
         for batch in sliced(batches):
-            ids, bounds = encode(batch["text"])
-            totals = np.diff(bounds) + 1
+            ids, bounds = shared.value["encoder"](batch["text"])
+            totals = np.diff(bounds).astype(np.int64) + 1
             counts = -(-totals // capacity)
             doc, piece = owners(counts), ranges(0, counts)
             end = totals[doc] - (counts[doc] - 1 - piece) * capacity
@@ -116,16 +128,22 @@ class _WordEncoder:
         begins = _word_starts(data)
         begins[offsets] = True
         cuts = np.flatnonzero(begins)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        self._words = coded.dictionary
-        self._learn(self._words[known:])
-        words = coded.indices.to_numpy()[known:]
-        counts = self._counts[words]
-        ids = self._ids[ranges(offsets_of(self._counts)[words], counts)]
-        return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
-
-    def _learn(self, words: pa.Array) -> None:
+        coded = binary_array(data, cuts).dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each distinct word. The known are sought among these, the fewer."""
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        return self._ids.take(places)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
         """Words that are sure to be cut apart again share a call, which costs more than a word."""
         data, offsets = flat_bytes(words)
         stays_apart = _word_starts(data)[offsets]
@@ -134,19 +152,22 @@ class _WordEncoder:
         stays_apart[0] = False
         ids, _ = _encode(self._tokenizer, binary_array(data, offsets[~stays_apart]))
         counts = np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
-        self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
+        return list_array(ids, counts)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
-        self._ids, self._counts = np.empty(0, "<u4"), np.empty(0, np.int64)
+        self._ids = pa.array([], pa.list_(pa.uint32()))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks places, the end included, at which the byte-level split pattern is sure to cut."""
     begins = np.zeros(len(data) + 1, bool)
-    visible = _BEGINS_VISIBLE[data]
+    visible, letter, other = (
+        np.frombuffer(data.tobytes().translate(table.tobytes()), bool)
+        for table in (_BEGINS_VISIBLE, _LETTER, _ASCII_OTHER)
+    )
     begins[:-2] = (data[:-1] == ord(" ")) & visible[1:]
-    begins[1:-1] |= _LETTER[data[:-1]] & _ASCII_OTHER[data[1:]]
+    begins[1:-1] |= letter[:-1] & other[1:]
     breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
     begins[breaks + 1] |= _ASCII_VISIBLE[data[breaks - 1]] & visible[breaks + 1]
     return begins
