@@ -81,6 +81,11 @@ def test_odd_rows_are_answered_and_filtered(spark, model):
     assert keep_identified(docs, model, ["cc"]).isEmpty()
 
 
+def test_an_unknown_script_gets_a_language_but_no_confidence(spark, model):
+    row = identify_languages(documents(spark, [(1, "漢字" * 500)]), model).first()
+    assert row.lang_pred in LANGUAGES and row.score == 0
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = learn_languages(labelled(spark, [("y", "same words"), ("x", "same words")]))
     assert identify_languages(documents(spark, [(1, "words")]), twins).first() == (1, "x", 0.5)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.constants import constant
 from tillhouse.llm.arrays import owners, ranges
-from tillhouse.llm.batches import Batches, flat_bytes, map_texts, sliced
+from tillhouse.llm.batches import Batches, flat_bytes, lengths_of, map_texts, sliced
 from tillhouse.llm.documents import document_id, other_columns, text_of
 from tillhouse.llm.sampling import may_be_sampled
 from tillhouse.operators.ranking import top_per_group
@@ -80,9 +80,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the winner's share if every further phrase makes a language eight times less
     likely: near 1 for a clear case and at most 0.5 for a tie, which goes to the first language by
-    name. A text that is null or has no letter is ``und`` with score 0, as is every text if no
-    language was learned. Repeated rows and null ids are answered like any other; other columns are
-    ignored.
+    name. It falls to 0 as the mean phrase shrinks from two bytes to one, as in an unknown script.
+
+    A text that is null or has no letter is ``und`` with score 0, as is every text if no language
+    was learned. Repeated rows and null ids are answered like any other; other columns are ignored.
     """
     carried = F.struct(document_id()).alias("rest")
     return _predict(docs, model, carried).select("rest.doc_id", "lang_pred", "score")
@@ -120,10 +121,12 @@ def _predict(docs: DataFrame, model: LanguageModel, carried: Column) -> DataFram
             lettered = pc.match_substring_regex(batch["text"], _LETTER).fill_null(False)
             rows = np.flatnonzero(lettered.to_numpy(zero_copy_only=False))
             if len(rows) and len(bits):
-                phrases = list(_count_phrases(batch["text"].take(rows), automata["edges"]))
-                costs = np.array(phrases) * bits / bits.mean()
+                worded = batch["text"].take(rows)
+                phrases = np.array(list(_count_phrases(worded, automata["edges"])))
+                costs = phrases * bits / bits.mean()
+                fit = np.clip(lengths_of(worded) / phrases.min(axis=0) - 1, 0, 1)
                 winner[rows] = costs.argmin(axis=0)
-                score[rows] = 1 / (_ODDS_PER_PHRASE ** (costs.min(axis=0) - costs)).sum(axis=0)
+                score[rows] = fit / (_ODDS_PER_PHRASE ** (costs.min(axis=0) - costs)).sum(axis=0)
             yield pa.record_batch(
                 {"rest": batch["rest"], "lang_pred": names.take(winner), "score": score}
             )
