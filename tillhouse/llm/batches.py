@@ -23,8 +23,14 @@ def map_texts(
     Spark's default of 64 MB is held several times over by each task, outside the heap. The limit
     is read when the plan runs, so it is set for the session and left there.
     """
+
+    def map_and_release(batches: Batches) -> Batches:
+        yield from function(batches)
+        # An idle worker would otherwise hold on to all that Arrow has freed.
+        pa.default_memory_pool().release_unused()
+
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(map_and_release, schema)
 
 
 def lengths_of(values: pa.Array) -> np.ndarray:

@@ -194,7 +194,7 @@ def _line_hashes(texts: DataFrame, min_length: int) -> DataFrame:
     return map_texts(texts, explode, texts.drop("text").withColumns(added).schema)
 
 
-_Judged = Iterator[tuple[pa.RecordBatch, _Lines, np.ndarray]]
+_Marked = Iterator[tuple[pa.RecordBatch, _Lines, np.ndarray]]
 
 
 def _clean(
@@ -203,10 +203,10 @@ def _clean(
     if min_documents < 2:
         raise ValueError("a shared line is in at least two documents")
     probe = _probe_in_place if index.size <= resident_bytes else _probe_at_shards
-    rows, judge = probe(docs.select(carried, *identity(), text_of()), index, min_documents)
+    rows, mark = probe(docs.select(carried, *identity(), text_of()), index, min_documents)
 
     def rewrite(batches: Batches) -> Batches:
-        for batch, lines, dropped in judge(sliced(batches)):
+        for batch, lines, dropped in mark(sliced(batches)):
             stays = np.ones(len(lines.texts), bool)
             stays[dropped] = False
             n_dropped = np.bincount(lines.rows[dropped], minlength=len(batch))
@@ -221,13 +221,14 @@ def _clean(
 
 def _probe_in_place(
     rows: DataFrame, index: LineIndex, min_documents: int
-) -> tuple[DataFrame, Callable[[Batches], _Judged]]:
+) -> tuple[DataFrame, Callable[[Batches], _Marked]]:
     """Each task reads the stored shards itself, so they pass through no other process."""
     files = [arrow_uri(uri) for uri in index.table.inputFiles()]
     count, min_length = index.shards, index.min_length
 
-    def judge(batches: Batches) -> _Judged:
-        stored = (row for uri in files for row in pq.ParquetFile(uri).read().to_pylist())
+    def mark(batches: Batches) -> _Marked:
+        tables = (pq.ParquetFile(uri).read(use_threads=False) for uri in files)
+        stored = (row for table in tables for row in table.to_pylist())
         shards = {row["shard"]: _Shard(row["arrays"]) for row in stored}
         for batch in batches:
             lines = _Lines(batch["text"], min_length)
@@ -240,12 +241,12 @@ def _probe_in_place(
                     dropped.append(places[asked[hits]])
             yield batch, lines, np.concatenate(dropped)
 
-    return rows.drop("digest"), judge
+    return rows.drop("digest"), mark
 
 
 def _probe_at_shards(
     rows: DataFrame, index: LineIndex, min_documents: int
-) -> tuple[DataFrame, Callable[[Batches], _Judged]]:
+) -> tuple[DataFrame, Callable[[Batches], _Marked]]:
     """A shard gets as many copies as its probes need tasks, which splits that of a hot line."""
     min_length = index.min_length
     hashes = _line_hashes(rows.drop("rest"), min_length)
@@ -266,7 +267,7 @@ def _probe_at_shards(
             hits = arrays.to_drop(_hashes_in(asked), asked["doc_id"], min_documents)
         return asked.select([*IDENTITY, "line"]).take(hits)
 
-    def judge(batches: Batches) -> _Judged:
+    def mark(batches: Batches) -> _Marked:
         for batch in batches:
             lines = _Lines(batch["text"], min_length)
             firsts = lines.firsts[owners(lengths_of(batch["dropped"]))]
@@ -279,4 +280,4 @@ def _probe_at_shards(
         .groupBy(*IDENTITY)
         .agg(F.collect_set("line").alias("dropped"))
     )
-    return join_null_safe(rows, answers, IDENTITY, "left"), judge
+    return join_null_safe(rows, answers, IDENTITY, "left"), mark
