@@ -11,7 +11,7 @@ from tillhouse.llm.vectors import cluster_centres, nearest, unit_rows
 
 _MEDOIDS = 8
 _QUERIES_AT_ONCE = 256
-_PAIRS_AT_ONCE = 1 << 14
+_PAIRS_AT_ONCE = 1024
 
 
 def separated_centres(points: np.ndarray, count: int, max_cosine: float) -> np.ndarray:
@@ -41,7 +41,9 @@ def build_graph(
         back = adjacency(len(vectors), targets[closest_first], sources[closest_first])
         touched = np.unique(targets)
         offered = np.hstack([graph[touched], back[touched, :degree]])
-        graph[touched] = _robust_prune(vectors, touched, offered, degree, alpha)
+        for some in some_at_a_time(len(touched)):
+            nodes = touched[some]
+            graph[nodes] = _robust_prune(vectors, nodes, offered[some], degree, alpha)
         done += len(batch)
     return graph
 
@@ -60,31 +62,39 @@ def greedy_search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` best nodes found for each query and their cosines, best first.
 
-    Every query keeps expanding its best unexpanded node until its whole beam is expanded.
+    Every query keeps expanding its best unexpanded node until its whole beam is expanded. An entry
+    of a beam is one integer, so that a plain sort ranks it: the bits of the cosine plus two, then
+    the node, then whether it still waits to be expanded.
     """
+
+    def entries(nodes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        ranks = (scores + 2).astype(np.float32).view(np.int32)
+        return ranks.astype(np.int64) << 32 | nodes << 1 | 1
+
+    def best(*offers: np.ndarray) -> np.ndarray:
+        return np.sort(np.hstack(offers), axis=1)[:, : -beam - 1 : -1]
+
     first = np.union1d(medoids, graph[medoids])
-    seen = np.zeros((len(queries), len(vectors)), bool)
-    seen[:, first] = True
-    nodes = np.full((len(queries), beam), first[0])
-    scores = np.full(nodes.shape, -np.inf, vectors.dtype)
-    waiting = np.zeros(nodes.shape, bool)
-
-    def offer(rows: np.ndarray, more: np.ndarray, more_scores: np.ndarray) -> None:
-        best = np.argsort(-np.hstack([scores[rows], more_scores]), axis=1)[:, :beam]
-        best += np.arange(len(rows))[:, None] * (beam + more.shape[1])
-        for kept, new in ((nodes, more), (scores, more_scores), (waiting, more_scores > -np.inf)):
-            kept[rows] = np.hstack([kept[rows], new]).take(best)
-
-    offer(np.arange(len(queries)), np.tile(first, (len(queries), 1)), queries @ vectors[first].T)
-    while len(rows := np.flatnonzero(waiting.any(axis=1))):
-        place = waiting[rows].argmax(axis=1)
-        waiting[rows, place] = False
-        more = graph[nodes[rows, place]]
-        more_scores = (vectors[more] @ queries[rows, :, None])[:, :, 0]
-        more_scores[seen[rows[:, None], more]] = -np.inf
-        seen[rows[:, None], more] = True
-        offer(rows, more, more_scores)
-    return nodes, scores
+    unseen = np.ones((len(queries), len(vectors)), bool)
+    unseen[:, first] = False
+    unseen = unseen.ravel()
+    vacant = np.full((len(queries), beam), first[0] << 1)
+    beams = best(vacant, entries(first, queries @ vectors[first].T)).copy()
+    rows, active = np.arange(len(queries)), beams
+    while len(rows):
+        chosen = np.arange(len(rows)), (active & 1).argmax(axis=1)
+        active[chosen] -= 1
+        more = graph[(active[chosen] & 0xFFFFFFFF) >> 1]
+        visits = (rows[:, None] * len(vectors) + more).ravel()
+        new = np.flatnonzero(unseen[visits])
+        unseen[visits] = False
+        asking, nodes = rows[new // graph.shape[1]], more.take(new)
+        offers = np.zeros_like(more)
+        offers.put(new, entries(nodes, _products(queries, asking, vectors, nodes)))
+        beams[rows] = active = best(active, offers)
+        unfinished = (active & 1).any(axis=1)
+        rows, active = rows[unfinished], active[unfinished]
+    return (beams & 0xFFFFFFFF) >> 1, (beams >> 32).astype(np.int32).view(np.float32) - 2
 
 
 def range_search(
@@ -129,10 +139,14 @@ def _expand_range(
 
 def cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The cosine of each pair of nodes."""
-    values = np.empty(len(a), vectors.dtype)
+    return _products(vectors, a, vectors, b)
+
+
+def _products(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
+    values = np.empty(len(a), left.dtype)
     for first in range(0, len(a), _PAIRS_AT_ONCE):
         some = slice(first, first + _PAIRS_AT_ONCE)
-        values[some] = np.einsum("ij,ij->i", vectors[a[some]], vectors[b[some]])
+        values[some] = np.einsum("ij,ij->i", left.take(a[some], 0), right.take(b[some], 0))
     return values
 
 
@@ -151,17 +165,17 @@ def _robust_prune(
     nearest_first = np.argsort(apart, axis=1, kind="stable")
     offered, apart = offered[rows, nearest_first], apart[rows, nearest_first]
     candidates = vectors[offered]
-    between = 1 - candidates @ candidates.transpose(0, 2, 1)
+    between = candidates @ candidates.transpose(0, 2, 1)
 
     chosen, free = np.zeros(offered.shape, bool), np.full(len(nodes), degree)
     # One less the cosine is half the squared distance, so the factor is squared too.
     for factor in (1, alpha**2):
-        covered = np.isinf(apart)
+        covered, covers = np.isinf(apart), between >= 1 - apart[:, None] / factor
         for place in range(offered.shape[1]):
             takes = ~covered[:, place] & ~chosen[:, place] & (free > 0)
             chosen[:, place] |= takes
             free -= takes
-            covered |= chosen[:, place, None] & (factor * between[:, place] <= apart)
+            covered |= chosen[:, place, None] & covers[:, place]
     neighbours = np.repeat(nodes[:, None], degree, axis=1)
     neighbours[np.arange(degree) < (degree - free)[:, None]] = offered[chosen]
     return neighbours
