@@ -1,19 +1,19 @@
 """Comparing Spark results with DuckDB's."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.dataset import TABLES
-
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the dataset's tables as views."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
