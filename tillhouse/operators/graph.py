@@ -7,7 +7,7 @@ longest chain. Every pass is stored, so a lost executor costs at most that pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import salted_join
 from tillhouse.scratch import Passes
 
 
@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). It never has more links than it started with and never gathers a node's
-    neighbours, so a hub costs no more than its links.
+    neighbours, so a hub costs no more than its links, and those are dealt out over all tasks.
     """
     passes = Passes()
     links = passes.store(
@@ -29,19 +29,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
-def _least_parents(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("child").alias(node)).agg(F.min(links.parent).alias("lowest"))
+def _beside_least_parent(links: DataFrame, node: str) -> DataFrame:
+    """Each link with the least parent of its end ``node`` as ``lowest``, null if that has none."""
+    least = links.groupBy(F.col("child").alias(node)).agg(F.min(links.parent).alias("lowest"))
+    return salted_join(links, least, [node], "left", spread_by=F.xxhash64("child", "parent"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every child up to the least parent of its parent."""
-    joined = join_null_safe(links, _least_parents(links, "parent"), ["parent"], "left")
+    joined = _beside_least_parent(links, "parent")
     return joined.selectExpr("child", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every child its least parent and hang its other parents below that one."""
-    joined = join_null_safe(links, _least_parents(links, "child"), ["child"])
+    joined = _beside_least_parent(links, "child")
     return joined.selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
 
 
