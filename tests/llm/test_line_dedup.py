@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -61,6 +62,15 @@ def test_probing_equals_brute_force(spark, resident_bytes, min_documents, monkey
     assert counted(cleaned) == Counter(by_brute_force(ROWS, min_documents))
 
 
+def test_an_index_in_storage_that_only_spark_can_read(spark, tmp_path):
+    docs = documents(spark, ROWS)
+    index = index_lines(docs)
+    index.table.write.parquet(str(tmp_path / "index"))
+    mounted = spark.read.option("fs.viewfs.mounttable.lines.link./shared", tmp_path.as_uri())
+    remote = replace(index, table=mounted.parquet("viewfs://lines/shared/index"))
+    assert counted(dedup_lines(docs, remote)) == Counter(by_brute_force(ROWS))
+
+
 def test_the_largest_id_keeps_every_copy_and_repeats_count_once(spark):
     twice, other = f"{NOTICE}\n{NOTICE}", "Only two documents have this line"
     rows = [(1, twice), (2, f"{NOTICE}\nend"), (3, twice), (4, other), (4, other), (5, other)]

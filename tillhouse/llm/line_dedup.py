@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -97,8 +98,9 @@ def dedup_lines(
     empty text is one empty line and stays as it is; a text that loses all lines becomes empty.
     Repeated rows get the same answer, and other columns are ignored.
 
-    An index of up to ``resident_bytes`` is loaded by every task. To a larger one the documents
-    send their hashes, and get back the numbers of the lines to drop. The result is the same.
+    An index of up to ``resident_bytes`` is loaded by every task. To a larger one, or one in storage
+    that only Spark can read, the documents send their hashes, and get back the numbers of the lines
+    to drop. The result is the same.
     """
     carried = F.struct(document_id()).alias("rest")
     cleaned = _clean(docs, carried, index or index_lines(docs), min_documents, resident_bytes)
@@ -202,7 +204,8 @@ def _clean(
 ) -> DataFrame:
     if min_documents < 2:
         raise ValueError("a shared line is in at least two documents")
-    probe = _probe_in_place if index.size <= resident_bytes else _probe_at_shards
+    is_resident = index.size <= resident_bytes and _opens_in_arrow(index.table)
+    probe = _probe_in_place if is_resident else _probe_at_shards
     rows, mark = probe(docs.select(carried, *identity(), text_of()), index, min_documents)
 
     def rewrite(batches: Batches) -> Batches:
@@ -219,6 +222,15 @@ def _clean(
     return map_texts(rows, rewrite, rows.selectExpr("rest", "text", *counts).schema)
 
 
+def _opens_in_arrow(table: DataFrame) -> bool:
+    """Whether Arrow knows the file system of a stored table and is allowed to use it."""
+    try:
+        places = (FileSystem.from_uri(arrow_uri(uri)) for uri in table.inputFiles())
+        return all(files.get_file_info(path).is_file for files, path in places)
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _probe_in_place(
     rows: DataFrame, index: LineIndex, min_documents: int
 ) -> tuple[DataFrame, Callable[[Batches], _Marked]]:
