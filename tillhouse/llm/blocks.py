@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import salted_join
 
 
 def in_blocks(rows: DataFrame, group: str, size: int, by: Column, at_least: int = 1) -> DataFrame:
     """The rows of groups of ``at_least`` that many ``members``, dealt by an integer into blocks.
 
     Adds ``members``, the group's number of ``blocks`` of about ``size`` rows, and the row's
-    ``block``.
+    ``block``. Rows without a group are left out. A hot group is never gathered in one task.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("members"))
     return (
-        join_null_safe(rows, sizes.where(F.col("members") >= at_least), [group])
+        salted_join(rows, sizes.where(F.col("members") >= at_least), [group], spread_by=by)
         .withColumn("blocks", F.ceil(F.col("members") / size))
         .withColumn("block", F.pmod(by, "blocks"))
     )

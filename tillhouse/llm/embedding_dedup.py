@@ -27,7 +27,7 @@ from tillhouse.llm.blocks import in_block_pairs, in_blocks
 from tillhouse.llm.sampling import may_be_sampled
 from tillhouse.llm.vectors import is_finite, matrix_of, unit_rows
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.scratch import materialize
 from tillhouse.session import shuffle_partitions
@@ -275,6 +275,7 @@ def _recall(found: DataFrame, true_links: DataFrame) -> tuple[float, int]:
 
 
 def _report(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """The result for every row. A vector or a component may be hot, so both joins are salted."""
     components = connected_components(found.selectExpr("node AS source", "root AS target"))
     members = (
         nodes.join(components, "node", "left")
@@ -282,9 +283,9 @@ def _report(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     )
     firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = join_null_safe(members, firsts, ["component"])
+    named = salted_join(members, firsts, ["component"], spread_by=F.col("draw"), hot_in=components)
     return (
-        rows.join(named, ["space", "vector"], "left")
+        salted_join(rows, named, ["space", "vector"], "left", spread_by=F.xxhash64("vec_id"))
         .selectExpr(
             "vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",

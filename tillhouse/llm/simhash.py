@@ -25,7 +25,7 @@ from tillhouse.llm.batches import Batches, as_binary, map_texts, sliced, whole_g
 from tillhouse.llm.blocks import in_block_pairs, in_blocks
 from tillhouse.llm.documents import IDENTITY, identity, other_columns, text_of
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.joins import broadcast_if_small, join_null_safe
+from tillhouse.operators.joins import broadcast_if_small, join_null_safe, salted_join
 from tillhouse.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -126,7 +126,10 @@ def spanning_links(
 
 
 def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """The fingerprinted rows, each with the identity of its component's first row as ``keeper``."""
+    """The fingerprinted rows, each with the identity of its component's first row as ``keeper``.
+
+    One fingerprint or one component may hold much of the corpus, so the joins on both are salted.
+    """
     rows = materialize(fingerprint_documents(docs, shingle_words))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY))
     classes = materialize(rows.groupBy("fingerprint").agg(first.alias("first")))
@@ -134,8 +137,10 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     linked = classes.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     members = linked.withColumn("component", F.coalesce("component", "fingerprint"))
     keepers = members.groupBy("component").agg(F.min("first").alias("keeper"))
-    kept_by = join_null_safe(members, keepers, ["component"]).select("fingerprint", "keeper")
-    return rows.join(kept_by, "fingerprint")
+    kept_by = salted_join(
+        members, keepers, ["component"], spread_by=F.xxhash64("fingerprint"), hot_in=components
+    ).select("fingerprint", "keeper")
+    return salted_join(rows, kept_by, ["fingerprint"], spread_by=F.xxhash64(*IDENTITY))
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
