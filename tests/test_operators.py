@@ -87,6 +87,12 @@ def test_salted_join_equals_the_plain_join_and_spreads_the_hot_key(
     assert max(per_task.values()) < per_task.total() / 10
 
 
+def test_salted_join_keeps_the_rows_that_have_nothing_to_be_spread_by(spark):
+    facts = spark.range(100).selectExpr("7L AS key", "if(id < 50, id, NULL) AS number")
+    lookup = spark.range(10).toDF("key")
+    assert salted_join(facts, lookup, ["key"], spread_by=F.col("number")).count() == 100
+
+
 def test_null_safe_join_to_an_aggregate_can_split_a_hot_key(like_a_cluster, skewed, capsys):
     joined = join_null_safe(skewed, skewed.groupBy("key").count(), ["key"])
 

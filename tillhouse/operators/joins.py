@@ -48,7 +48,8 @@ def salted_join(
     hot = counts.where(F.col("count") * tasks > counts.agg(F.sum("count")).scalar())
     is_hot = F.array_contains(hot.agg(F.collect_list("key")).scalar(), F.xxhash64(*keys))
     salts = F.when(is_hot, tasks).otherwise(1)
-    spread = facts.withColumn("_salt", F.pmod(spread_by, salts).cast("int"))
+    # A salt that may be null would match nothing, and make Spark infer a filter that repeats it.
+    spread = facts.withColumn("_salt", F.coalesce(F.pmod(spread_by, salts).cast("int"), F.lit(0)))
     every_salt = F.expr("explode(sequence(0, _salt - 1))")
     repeated = lookup.withColumn("_salt", salts).withColumn("_salt", every_salt)
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
