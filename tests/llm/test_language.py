@@ -86,6 +86,12 @@ def test_an_unknown_script_gets_a_language_but_no_confidence(spark, model):
     assert row.lang_pred in LANGUAGES and row.score == 0
 
 
+def test_a_text_is_not_doubted_just_for_being_short(spark):
+    model = learn_languages(labelled(spark, [("x", "a word or two")]))
+    docs = documents(spark, [(1, "a"), (2, "two"), (3, "ora"), (4, "漢")])
+    assert sorted(row.doc_id for row in keep_identified(docs, model).collect()) == [1, 2, 3]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = learn_languages(labelled(spark, [("y", "same words"), ("x", "same words")]))
     assert identify_languages(documents(spark, [(1, "words")]), twins).first() == (1, "x", 0.5)

@@ -124,7 +124,7 @@ def _predict(docs: DataFrame, model: LanguageModel, carried: Column) -> DataFram
                 worded = batch["text"].take(rows)
                 phrases = np.array(list(_count_phrases(worded, automata["edges"])))
                 costs = phrases * bits / bits.mean()
-                fit = np.clip(lengths_of(worded) / phrases.min(axis=0) - 1, 0, 1)
+                fit = _fit(lengths_of(worded), phrases.min(axis=0))
                 winner[rows] = costs.argmin(axis=0)
                 score[rows] = fit / (_ODDS_PER_PHRASE ** (costs.min(axis=0) - costs)).sum(axis=0)
             yield pa.record_batch(
@@ -136,6 +136,15 @@ def _predict(docs: DataFrame, model: LanguageModel, carried: Column) -> DataFram
     return map_texts(texts, predict, texts.selectExpr("rest", *added).schema)
 
 
+def _fit(lengths: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """1 for texts whose phrases average two bytes or more, falling to 0 for single bytes.
+
+    The last phrase is not counted, as it is the text's end and no mismatch that cuts it short.
+    """
+    mean = (lengths - 1) / np.maximum(phrases - 1, 1)
+    return np.where(phrases > 1, np.clip(mean - 1, 0, 1), 1.0)
+
+
 def _stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The folded bytes of ``texts``, and the row, start and length of every stretch of them.
 
