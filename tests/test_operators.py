@@ -93,6 +93,28 @@ def test_salted_join_keeps_the_rows_that_have_nothing_to_be_spread_by(spark):
     assert salted_join(facts, lookup, ["key"], spread_by=F.col("number")).count() == 100
 
 
+def test_salted_join_spreads_a_key_only_as_far_as_its_share_needs(spark, like_a_cluster):
+    facts = spark.range(20_000).selectExpr("id", "id % 50 AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        joined = salted_join(facts, spark.range(50).toDF("key"), ["key"], spread_by=F.hash("id"))
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            places = bag(joined.select("key", F.spark_partition_id()))
+
+    assert places.total() == 20_000
+    assert 50 * 4 < len(places) <= 50 * 8
+
+
+@pytest.mark.parametrize("claimed", [[], [(5, 1_000), (None, 1_000), (-1, 1_000)]])
+def test_salted_join_is_right_whatever_the_sizes_claim(spark, claimed):
+    facts = spark.range(300).selectExpr("id", "nullif(id % 7, 6) AS key")
+    lookup = spark.range(12).selectExpr("id % 6 AS key", "id AS value")
+    sizes = spark.createDataFrame(claimed, "key bigint, count bigint")
+
+    joined = salted_join(facts, lookup, ["key"], "left", spread_by=F.col("id"), sizes=sizes)
+
+    assert bag(joined) == bag(facts.join(lookup, "key", "left"))
+
+
 def test_null_safe_join_to_an_aggregate_can_split_a_hot_key(like_a_cluster, skewed, capsys):
     joined = join_null_safe(skewed, skewed.groupBy("key").count(), ["key"])
 

@@ -25,14 +25,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = passes.store(_small_star(_large_star(links)).distinct())
+        # The large star leaves every child as many links as it had, so they are counted before it.
+        per_child = links.groupBy("child").count()
+        links = passes.store(_small_star(_large_star(links), per_child).distinct())
     return links.toDF("node", "component")
 
 
-def _beside_least_parent(links: DataFrame, node: str) -> DataFrame:
+def _beside_least_parent(links: DataFrame, node: str, sizes: DataFrame | None = None) -> DataFrame:
     """Each link with the least parent of its end ``node`` as ``lowest``, null if that has none."""
     least = links.groupBy(F.col("child").alias(node)).agg(F.min(links.parent).alias("lowest"))
-    return salted_join(links, least, [node], "left", spread_by=F.xxhash64("child", "parent"))
+    link = F.xxhash64("child", "parent")
+    return salted_join(links, least, [node], "left", spread_by=link, sizes=sizes)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -41,9 +44,9 @@ def _large_star(links: DataFrame) -> DataFrame:
     return joined.selectExpr("child", "coalesce(lowest, parent) AS parent")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, per_child: DataFrame) -> DataFrame:
     """Leave every child its least parent and hang its other parents below that one."""
-    joined = _beside_least_parent(links, "child")
+    joined = _beside_least_parent(links, "child", per_child)
     return joined.selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
 
 

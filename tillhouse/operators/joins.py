@@ -1,6 +1,8 @@
 """Joins for null keys, hot keys and sides of unknown size."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from tillhouse.session import shuffle_partitions
 
 BROADCAST_ROW_LIMIT = 1_000_000
 
+_SALTS_PER_SHARE = 4
+
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Hint a broadcast of narrow rows that were counted; beyond the limit they are shuffled."""
@@ -35,21 +39,36 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Column,
-    hot_in: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that deals the facts of hot keys out by the integer ``spread_by``.
 
-    A key is hot if it alone has more rows than a task's share, so there are fewer hot keys than
-    tasks. Which they are changes the balance of the work and never the result. They are counted in
-    ``hot_in`` if that is given, and otherwise in the facts.
+    A key is hot if it alone has more rows than a task's share. Which keys are changes the balance
+    of the work and never the result. They are found at once, by a job of their own, in ``sizes``:
+    a row per key with its ``count``, by default that of the facts.
     """
-    tasks = shuffle_partitions(facts.sparkSession)
-    counts = (facts if hot_in is None else hot_in).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hot = counts.where(F.col("count") * tasks > counts.agg(F.sum("count")).scalar())
-    is_hot = F.array_contains(hot.agg(F.collect_list("key")).scalar(), F.xxhash64(*keys))
-    salts = F.when(is_hot, tasks).otherwise(1)
+    sizes = facts.groupBy(*keys).count() if sizes is None else sizes
+    key = F.xxhash64(*keys)
+    hot = _hot_keys_by_salts(sizes, key)
+    if not hot:
+        return facts.join(lookup, list(keys), how)
+    salts = F.coalesce(*(F.when(key.isin(hot[number]), number) for number in hot), F.lit(1))
     # A salt that may be null would match nothing, and make Spark infer a filter that repeats it.
     spread = facts.withColumn("_salt", F.coalesce(F.pmod(spread_by, salts).cast("int"), F.lit(0)))
     every_salt = F.expr("explode(sequence(0, _salt - 1))")
     repeated = lookup.withColumn("_salt", salts).withColumn("_salt", every_salt)
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys_by_salts(sizes: DataFrame, key: Column) -> dict[int, list[int]]:
+    """The hashes of the hot keys, which are fewer than the tasks, by their number of salts.
+
+    That number follows the key's share of the rows, so all keys together have a few salts per task.
+    It is rounded up to a power of two, which leaves only a few sets to look a key up in.
+    """
+    tasks = shuffle_partitions(sizes.sparkSession)
+    shares = F.col("count") * tasks / sizes.agg(F.sum("count")).scalar()
+    hot = defaultdict(list)
+    for hashed, share in sorted(sizes.select(key, shares.alias("n")).where("n > 1").collect()):
+        hot[min(tasks, 1 << ceil(log2(_SALTS_PER_SHARE * share)))].append(hashed)
+    return hot

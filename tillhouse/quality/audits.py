@@ -57,7 +57,7 @@ def price_audit(transactions: DataFrame, products: DataFrame) -> DataFrame:
         in_force(daily, transactions, "sku"),
         ["sku", "dt"],
         spread_by=F.xxhash64("transaction_id"),
-        hot_in=transactions,
+        sizes=transactions.groupBy("sku", "dt").count(),
     )
     difference = cents("unit_price") - cents("sale_price")
     return priced.where(difference != 0).select(
