@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import salted_join
+from tillhouse.scratch import materialize
 
 
 def in_blocks(rows: DataFrame, group: str, size: int, by: Column, at_least: int = 1) -> DataFrame:
@@ -12,9 +13,9 @@ def in_blocks(rows: DataFrame, group: str, size: int, by: Column, at_least: int
     Adds ``members``, the group's number of ``blocks`` of about ``size`` rows, and the row's
     ``block``. Rows without a group are left out. A hot group is never gathered in one task.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("members"))
+    sizes = materialize(rows.groupBy(group).count().where(F.col("count") >= at_least))
     return (
-        salted_join(rows, sizes.where(F.col("members") >= at_least), [group], spread_by=by)
+        salted_join(rows, sizes.toDF(group, "members"), [group], spread_by=by, sizes=sizes)
         .withColumn("blocks", F.ceil(F.col("members") / size))
         .withColumn("block", F.pmod(by, "blocks"))
     )

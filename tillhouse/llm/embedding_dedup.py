@@ -152,7 +152,7 @@ def _overlapping_shards(nodes: DataFrame, min_cosine: float, settings: GraphSett
     schema = members.selectExpr(*carried, "shard", "double(null) AS affinity").schema
     for _ in range(ceil(log(wanted_shards(largest), settings.fanout))):
         few = members.where(may_be_sampled(F.col("draw"), F.col("members"), settings.sample_size))
-        centres = (
+        centres = materialize(
             top_per_group(few, ["shard"], ["draw"], settings.sample_size, "n")
             .groupBy("shard")
             .applyInArrow(fit, "shard string, blocks long, centres binary")
@@ -283,9 +283,11 @@ def _report(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     )
     firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = salted_join(members, firsts, ["component"], spread_by=F.col("draw"), hot_in=components)
+    sizes = components.groupBy("component").count()
+    named = salted_join(members, firsts, ["component"], spread_by=F.col("draw"), sizes=sizes)
+    keys, copies = ["space", "vector"], nodes.withColumnRenamed("copies", "count")
     return (
-        salted_join(rows, named, ["space", "vector"], "left", spread_by=F.xxhash64("vec_id"))
+        salted_join(rows, named, keys, "left", spread_by=F.xxhash64("vec_id"), sizes=copies)
         .selectExpr(
             "vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",

@@ -132,15 +132,18 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """
     rows = materialize(fingerprint_documents(docs, shingle_words))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY))
-    classes = materialize(rows.groupBy("fingerprint").agg(first.alias("first")))
+    copies = F.count("*").alias("count")
+    classes = materialize(rows.groupBy("fingerprint").agg(first.alias("first"), copies))
     components = connected_components(spanning_links(classes, max_distance))
     linked = classes.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     members = linked.withColumn("component", F.coalesce("component", "fingerprint"))
     keepers = members.groupBy("component").agg(F.min("first").alias("keeper"))
+    sizes = components.groupBy("component").count()
     kept_by = salted_join(
-        members, keepers, ["component"], spread_by=F.xxhash64("fingerprint"), hot_in=components
+        members, keepers, ["component"], spread_by=F.xxhash64("fingerprint"), sizes=sizes
     ).select("fingerprint", "keeper")
-    return salted_join(rows, kept_by, ["fingerprint"], spread_by=F.xxhash64(*IDENTITY))
+    row = F.xxhash64(*IDENTITY)
+    return salted_join(rows, kept_by, ["fingerprint"], spread_by=row, sizes=classes)
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
