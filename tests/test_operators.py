@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import bag, day, frame
+from tillhouse.operators import duplicates
 from tillhouse.operators.as_of import in_force
 from tillhouse.operators.graph import connected_components, shortest_distances
 from tillhouse.operators.joins import (
@@ -178,3 +179,24 @@ def test_distances_equal_breadth_first_search(spark):
     found = shortest_distances(frame(spark, EDGES, edges))
 
     assert bag(found) == bag((*pair, distance) for pair, distance in expected.items())
+
+
+@pytest.mark.parametrize("word_bits, most_marked", [(20, 1010), (0, 3002)])
+def test_every_repeat_is_marked_even_by_a_full_filter(spark, monkeypatch, word_bits, most_marked):
+    monkeypatch.setattr(duplicates, "_WORD_BITS", word_bits)
+    twice = [(key,) for key in [*range(500), None] * 2]
+    rows = frame(spark, "key bigint", twice + [(key,) for key in range(500, 2500)])
+
+    marked = duplicates.mark_repeats(rows, ["key"], duplicates.repeated_keys(rows, ["key"]))
+
+    suspects = bag(marked.where("may_repeat"), "key")
+    assert suspects >= bag(twice) and suspects.total() <= most_marked
+    assert suspects + bag(marked.where("NOT may_repeat"), "key") == bag(rows)
+
+
+def test_texts_that_a_collation_holds_equal_are_marked_as_repeats(spark):
+    rows = frame(spark, "key string", [("a",), ("A",)]).selectExpr("key COLLATE UTF8_LCASE AS key")
+
+    marked = duplicates.mark_repeats(rows, ["key"], duplicates.repeated_keys(rows, ["key"]))
+
+    assert bag(marked, "may_repeat") == {(True,): 2}

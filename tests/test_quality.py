@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.costs import ID_BYTES, SALES, bytes_shuffled, sales_with_long_ids
 from tests.rows import at, bag, day, frame, kpi, product, records, sale, stock
 from tillhouse import schemas
 from tillhouse.quality import configured, publishing, queries, rules, suites
@@ -157,3 +158,41 @@ def test_published_counts_are_readable_by_name_and_a_rerun_adds_none(spark, tabl
 
     assert bag(spark.table("published_counts"), "sku") == bag([(1,)])
     assert bag(quarantine.read(), "sku", "reject_reason") == bag([(2, "negative_stock")])
+
+
+def test_publishing_does_not_shuffle_sales_that_came_once(spark, table):
+    sales = table("sales", schemas.TRANSACTIONS)
+    quarantine = table("quarantine", publishing.REJECTED_TRANSACTIONS)
+    misdated = sale(1)
+    repeats = [misdated, misdated, {**misdated, "dt": day(2), "ingested_at": at(5)}]
+    rows = sales_with_long_ids(spark).union(frame(spark, schemas.TRANSACTIONS, repeats))
+
+    moved = bytes_shuffled(spark, lambda: publishing.publish_transactions(rows, sales, quarantine))
+
+    assert bag(sales.read(), "dt") == {(day(1),): SALES, (day(2),): 1}
+    assert moved < ID_BYTES / 4
+
+
+def test_a_unique_rule_does_not_shuffle_texts_that_occur_once(spark):
+    repeats = [sale(transaction_id=name) for name in ("twice", "twice", None, None, None)]
+    rows = sales_with_long_ids(spark).union(frame(spark, schemas.TRANSACTIONS, repeats))
+    suite = [rules.Unique(str(skip), ["transaction_id"], skip) for skip in (False, True)]
+    report = rules.evaluate(rows, suite).select("rule", "checked", "failed")
+
+    moved = bytes_shuffled(spark, report.collect)
+
+    assert bag(report) == bag([("False", SALES + 5, 5), ("True", SALES + 2, 2)])
+    assert moved < ID_BYTES / 4
+
+
+def test_rows_read_from_the_published_tables_can_be_published_again(spark, table):
+    sales = table("sold 100%", schemas.TRANSACTIONS)
+    quarantine = table("held back", publishing.REJECTED_TRANSACTIONS)
+    first = frame(spark, schemas.TRANSACTIONS, [sale(1, 1), sale(1, 2, total_price=20.0)])
+    publishing.publish_transactions(first, sales, quarantine)
+
+    both = sales.read().union(quarantine.read().drop("reject_reason"))
+    publishing.publish_transactions(both.replace(1, 2, "quantity"), sales, quarantine)
+
+    assert bag(sales.read(), "sku") == bag([(2,)])
+    assert bag(quarantine.read(), "sku") == bag([(1,)])

@@ -2,6 +2,7 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +34,29 @@ def test_replace_changes_only_the_dates_it_is_given(spark, table):
     assert untouched and untouched.items() <= data_files(target.location).items()
 
 
+def test_scattered_rows_are_still_copied_into_one_file_per_date(spark, table):
+    target = table("values", VALUES)
+    rows = spark.range(0, 60, 1, 6).selectExpr(f"DATE '{day(1)}' + int(id % 3) dt", "int(id) value")
+
+    target.copy_in(rows)
+
+    assert bag(target.read()) == bag(rows)
+    assert len(data_files(target.location)) == 3
+
+
+@pytest.mark.parametrize(
+    "settings, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "snappy"}, "SNAPPY")]
+)
+def test_files_use_zstandard_unless_the_session_names_a_codec(spark, table, settings, codec):
+    target = table("values", VALUES)
+
+    with session_settings(spark, settings):
+        target.replace(frame(spark, VALUES, [(day(1), 1)]))
+
+    (name,) = data_files(target.location)
+    assert pq.read_metadata(Path(target.location, name)).row_group(0).column(0).compression == codec
+
+
 def test_old_and_new_dates_are_readable_by_name(spark, table):
     table("it's named", VALUES).replace(frame(spark, VALUES, [(day(1), 1)]))
     target = table("it's named", VALUES, name="named_values")

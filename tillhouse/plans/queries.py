@@ -25,8 +25,8 @@ def daily_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse after an incremental run that is stopped after its mart and started again."""
     data = Dataset(spark, folder)
     lake = Lakehouse(spark, scratch_folder(spark, "lakehouse"))
-    lake.products.replace(data.products)
-    lake.warehouse.replace(data.warehouse)
+    lake.products.copy_in(data.products)
+    lake.warehouse.copy_in(data.warehouse)
     inputs = data.lines, data.transactions, data.inventory
     run_incremental(*inputs, lake, run_id="daily", stop_after="mart")
     run_incremental(*inputs, lake, run_id="daily")
@@ -41,8 +41,8 @@ def daily_run_gated(spark: SparkSession, folder: str) -> DataFrame:
 
 def _gated_run(spark: SparkSession, data: Dataset, stop_on_failure: bool) -> DataFrame:
     lake = Lakehouse(spark, scratch_folder(spark, "lakehouse"))
-    lake.products.replace(data.products)
-    lake.warehouse.replace(data.warehouse)
+    lake.products.copy_in(data.products)
+    lake.warehouse.copy_in(data.warehouse)
     gate = Gate(data.rules, "daily", stop_on_failure)
     try:
         run_gated(data.lines, data.transactions, data.inventory, lake, gate)

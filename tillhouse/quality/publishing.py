@@ -1,12 +1,16 @@
 """Admitting delivered sales and stock counts to their tables."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents
 from tillhouse.inventory.positions import positions
+from tillhouse.operators.duplicates import mark_repeats, repeated_keys
 from tillhouse.sales.facts import current_transactions
-from tillhouse.schemas import INVENTORY, STRING, TRANSACTIONS, schema
+from tillhouse.schemas import GRAIN, INVENTORY, STRING, TRANSACTIONS, schema
+from tillhouse.scratch import materialize
 from tillhouse.sinks.quarantine import Announce, PublishReport, publish
 from tillhouse.sinks.table import Table
 
@@ -26,7 +30,8 @@ def check_transactions(delivered: DataFrame) -> DataFrame:
         .when(F.col("unit_price") < 0, "negative_price")
         .when(~adds_up.eqNullSafe(True), "wrong_total")
     )
-    return current_transactions(delivered).withColumn("reject_reason", reason)
+    latest = _last_deliveries(delivered, ["transaction_id"], current_transactions)
+    return latest.withColumn("reject_reason", reason)
 
 
 def check_inventory(delivered: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def check_inventory(delivered: DataFrame) -> DataFrame:
         .when((on_hand < 0) | (reserved < 0), "negative_stock")
         .when(reserved > on_hand, "over_reserved")
     )
-    return positions(delivered).withColumn("reject_reason", reason)
+    return _last_deliveries(delivered, GRAIN, positions).withColumn("reject_reason", reason)
 
 
 def publish_transactions(
@@ -60,3 +65,17 @@ def publish_inventory(
     """Replace the delivered dates of the inventory table, quarantining what fails the checks."""
     checked = check_inventory(delivered)
     return publish(delivered, checked, "reject_reason", target, quarantine, announce=announce)
+
+
+def _last_deliveries(
+    delivered: DataFrame, keys: Sequence[str], latest: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows of ``latest(delivered)``, in a form that can be read again without a shuffle.
+
+    A key that came once is its own last delivery and stays where it is. Only the rest is grouped
+    and stored. ``delivered`` must hold the same rows each time it is read.
+    """
+    marked = mark_repeats(delivered, keys, materialize(repeated_keys(delivered, keys)))
+    is_final = ~F.col("may_repeat") & F.col("ingested_at").isNotNull()
+    decided = latest(marked.where(~is_final).drop("may_repeat")).hint("rebalance", "dt")
+    return marked.where(is_final).drop("may_repeat").unionByName(materialize(decided))

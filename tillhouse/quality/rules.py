@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
+from tillhouse.operators.duplicates import mark_repeats, repeated_keys
 from tillhouse.schemas import STRING, schema
 from tillhouse.sinks.table import Table
 
@@ -109,9 +110,15 @@ def _count_failures(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -
 def _count_repeats(rows: DataFrame, rule: Unique, by: Sequence[str]) -> DataFrame:
     if rule.skip_nulls:
         rows = rows.dropna(subset=list(rule.columns))
-    values = rows.groupBy(*dict.fromkeys([*by, *rule.columns])).agg(F.count("*").alias("_rows"))
+    keys = list(dict.fromkeys([*by, *rule.columns]))
+    rows, value = rows.select(*keys), F.struct(*rule.columns)
+    if any(field.dataType == STRING for field in rows.select(*rule.columns).schema):
+        # Texts are far longer than their hashes. Those known to be unique are counted in place.
+        rows = mark_repeats(rows, keys, repeated_keys(rows, keys))
+        value = F.when(F.col("may_repeat"), value)
+    values = rows.groupBy(*by, value.alias("_value")).agg(F.count("*").alias("_rows"))
     return values.groupBy(*by).agg(
         F.lit(rule.name).alias("rule"),
         sum_or_zero("_rows").alias("checked"),
-        sum_or_zero(F.expr("if(_rows > 1, _rows, 0)")).alias("failed"),
+        sum_or_zero(F.expr("if(_rows > 1 AND _value IS NOT NULL, _rows, 0)")).alias("failed"),
     )

@@ -42,6 +42,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec set for the session, or else Zstandard. Snappy cannot shorten random ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block. A stream started inside keeps them."""

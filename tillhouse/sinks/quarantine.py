@@ -44,9 +44,12 @@ def publish(
     ``movable_by`` names an id whose row a correction can move to another date. Of a delivered row
     and a stored one on a date not delivered, only the later ingested then remains. ``announce`` is
     told all dates that are about to change.
+
+    ``checked`` is read several times, so the caller stores whatever in it is costly to compute.
     """
     read_per_day = dict(delivered.groupBy("dt").count().collect())
-    checked = materialize(checked)
+    if target.feeds(checked) or quarantine.feeds(checked):
+        checked = materialize(checked)
     vacated = {}
     for table in (target, quarantine) if movable_by else ():
         table.prepare()
@@ -59,7 +62,7 @@ def publish(
     if announce:
         announce(set(read_per_day).union(*vacated.values()))
 
-    accepted = target.replace(checked.where(F.col(reason).isNull()), read_per_day)
+    accepted = target.copy_in(checked.where(F.col(reason).isNull()), read_per_day)
     rejected = quarantine.replace(checked.where(F.col(reason).isNotNull()), read_per_day)
     for table, days in vacated.items():
         if days:

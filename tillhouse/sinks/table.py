@@ -7,12 +7,14 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tillhouse.scratch import scratch_folder
+from tillhouse.session import parquet_codec
 from tillhouse.sources.dataset import InputError
 from tillhouse.storage import OwnedPath, SharedPath
 
@@ -20,6 +22,9 @@ log = logging.getLogger(__name__)
 
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 
+# To save a shuffle, a write may make one file per partition and one more for so many rows.
+_ROWS_PER_EXTRA_FILE = 20_000
+
 
 @dataclass(frozen=True)
 class Written:
@@ -123,6 +128,11 @@ class Table:
         """The bytes that some partitions take."""
         return sum((self.folder / name).size() for name in self._folder_names(partitions))
 
+    def feeds(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` are read from any of this table's files."""
+        folder = f"{unquote(urlsplit(self.folder.uri()).path)}/"
+        return any(unquote(urlsplit(name).path).startswith(folder) for name in rows.inputFiles())
+
     def append(self, rows: DataFrame, *, clustered: bool = False) -> Written:
         """Add rows. A caller that may be restarted must leave out those already stored."""
         self.prepare()
@@ -139,6 +149,13 @@ class Table:
         self.prepare()
         return self._overwrite(rows, self._folder_names(partitions), clustered)
 
+    def copy_in(self, rows: DataFrame, partitions: Collection[Any] = ()) -> Written:
+        """Like :meth:`replace`, for stored rows, which are cheap to read twice.
+
+        They are counted first, and shuffled only if they would otherwise make many small files.
+        """
+        return self.replace(rows, partitions, clustered=self._is_clustered(rows))
+
     def rewrite(
         self,
         partitions: Collection[Any],
@@ -172,7 +189,16 @@ class Table:
         self, entry: SharedPath, arrange: Callable[[DataFrame], DataFrame] | None = None
     ) -> Written:
         rows, folders = self._pending_rows(entry), set((entry / "ready").read_json())
-        return self._overwrite(arrange(rows) if arrange else rows, folders, bool(arrange))
+        clustered = bool(arrange) or self._is_clustered(rows)
+        return self._overwrite(arrange(rows) if arrange else rows, folders, clustered)
+
+    def _is_clustered(self, rows: DataFrame) -> bool:
+        placed = rows.select(F.spark_partition_id().alias("_task"), *self.partition_by)
+        files = placed.groupBy(*placed.columns).agg(F.count("*").alias("_rows"))
+        partitions = files.groupBy(*self.partition_by).agg(
+            (F.sum("_rows") - (F.count("*") - 1) * _ROWS_PER_EXTRA_FILE).alias("_spare")
+        )
+        return (partitions.agg(F.sum("_spare")).first()[0] or 0) >= 0
 
     def _overwrite(self, rows: DataFrame, folders: set[str], clustered: bool = False) -> Written:
         written = self._write(rows, "overwrite", clustered)
@@ -197,6 +223,7 @@ class Table:
         )
         options = {
             "partitionOverwriteMode": "dynamic",
+            "compression": parquet_codec(self.spark),
             # Under a shared attempt id, the commit would also publish a killed job's task output.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
