@@ -5,11 +5,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
+from tests.costs import ID_BYTES, SALES, bytes_shuffled, sales_with_long_ids
 from tests.pulls import EMPTY, ERROR, log_of, pull
 from tests.rows import Stop, at, bag, data_files, day, frame, kpi, sale, stock
 from tillhouse import schemas
 from tillhouse.catalog.landing import land_pulls
 from tillhouse.queries import queries_of
+from tillhouse.session import session_settings
 from tillhouse.sinks.table import Table
 from tillhouse.sources.replay import Replay, play
 from tillhouse.statements import statement
@@ -82,6 +84,34 @@ def test_a_correction_moves_revenue_and_a_redelivery_rebuilds_nothing(spark, tab
     assert first_day[0] == first_day[1] == first_day[2]
 
 
+def test_a_sale_that_comes_once_is_shuffled_only_to_its_state(spark, table):
+    sales = Replay(sales_with_long_ids(spark), F.pmod(F.crc32("transaction_id"), 2))
+    kpis = table("kpis", schemas.KPIS)
+    static = frame(spark, schemas.PRODUCTS, []), frame(spark, schemas.INVENTORY, [])
+    start = partial(tables.start_kpi_table, sales.stream(), *static, kpis)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = bytes_shuffled(spark, lambda: play(start, sales))
+
+    assert bag(kpis.read(), "units_sold") == bag([(SALES,)])
+    assert moved < 1.5 * ID_BYTES
+
+
+def test_a_sale_that_is_copied_and_moved_back_and_forth_counts_once(spark, table):
+    first = sale(1)
+    away = {**first, "dt": day(20), "quantity": 2, "ingested_at": at(21)}
+    back = {**first, "quantity": 3, "ingested_at": at(22)}
+    sales = replay_of(spark, schemas.TRANSACTIONS, [first], [first], [away], [first], [back])
+    kpis = table("kpis", schemas.KPIS)
+    static = frame(spark, schemas.PRODUCTS, []), frame(spark, schemas.INVENTORY, [])
+
+    for counted in (first, first, away, away, back):
+        sales.deliver()
+        tables.start_kpi_table(sales.stream(), *static, kpis).awaitTermination()
+
+        assert bag(kpis.read(), "dt", "units_sold") == bag([(counted["dt"], counted["quantity"])])
+
+
 def test_an_export_may_span_batches_and_an_older_one_touches_nothing(spark, table):
     newer, older = {"ingested_at": at(5)}, {"ingested_at": at(4)}
     batches = [kpi(1, 1, **newer)], [kpi(1, 2, **newer)], [kpi(1, 3, **older)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.scratch import scratch_folder
+from tillhouse.session import parquet_codec
 from tillhouse.sinks.named_files import export_lines
 from tillhouse.sources import EVERY_FILE
 from tillhouse.sources.landed import landings
@@ -26,7 +27,8 @@ class Replay:
         folder = SharedPath(self._spark, scratch_folder(self._spark, "replay"))
         self._held = folder / "held"
         self._inbox = (folder / "inbox").make_folder()
-        rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(self._held.location)
+        slices = rows.withColumn("slice", slice_no).write.partitionBy("slice")
+        slices.parquet(self._held.location, compression=parquet_codec(self._spark))
         names = [name for name in self._held.names() if name.startswith("slice=")]
         self._waiting = sorted(names, key=lambda name: int(name.removeprefix("slice=")))
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from tillhouse.catalog.records import identified_products
 from tillhouse.marts.kpis import daily_kpis, product_changes
 from tillhouse.operators.days import days_in
+from tillhouse.operators.duplicates import mark_repeats, repeated_keys
 from tillhouse.operators.latest import greatest_row
 from tillhouse.schemas import (
     BIGINT,
-    BOOLEAN,
     DATE,
     DOUBLE,
     INT,
@@ -119,8 +120,13 @@ def start_kpi_table(
     another date. Only dates whose sales changed are rebuilt; a mere redelivery rebuilds none.
     Keyed state holds each id's last version and its dates, so a batch looks into the ledger only
     for the dates of its own ids, however old the sale that it corrects.
+
+    Versions go from the state straight into the ledger. Only those whose id may have been booked
+    before are shuffled again, to meet the version that is then entered among the reversals.
     """
-    ledger = BatchLog(target, "ledger", schema(TRANSACTIONS, sign=INT, changes=BOOLEAN))
+    entry = schema(TRANSACTIONS, sign=INT)
+    ledger = BatchLog(target, "ledger", schema(entry, days=ArrayType(DATE)))
+    reversals = BatchLog(target, "reversals", entry)
     catalog = materialize(product_changes(products))
     versions = transactions.groupBy("transaction_id").agg(
         F.max_by(F.struct(*TRANSACTIONS.names), "ingested_at").alias("new"),
@@ -128,29 +134,43 @@ def start_kpi_table(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with stored(batch) as arrived:
-            concerned = ledger.on(days_in(arrived, F.explode("days")))
-            booked = concerned.where(F.col("batch_id") < batch_id)
-            entries = ledger.record(_ledger_entries(arrived, booked), batch_id)
-        if days := days_in(entries.where("changes")):
+        arrivals = batch.where("new IS NOT NULL").selectExpr("new.*", "1 AS sign", "days")
+        concerned = days_in(ledger.record(arrivals, batch_id), F.explode("days"))
+        # A ledger that an earlier release began holds reversals too.
+        booked = ledger.on(concerned).where("sign > 0")
+        with stored(_revisions(booked, batch_id)) as revisions:
+            superseded = revisions.where("old IS NOT NULL").selectExpr("old.*", "-1 AS sign")
+            reversals.record(superseded, batch_id)
+            days = days_in(revisions, F.explode("changed_days"))
+        if days:
+            sales = ledger.on(days).drop("days").unionByName(reversals.on(days))
             stock = inventory.where(F.col("dt").isin(days))
-            target.replace(daily_kpis(ledger.on(days), catalog, stock, sign=F.col("sign")), days)
+            target.replace(daily_kpis(sales, catalog, stock, sign=F.col("sign")), days)
 
     with session_settings(target.spark, _STATE_ON_DISK):
         return for_each_batch(versions, update, target, "kpi_table", every)
 
 
-def _ledger_entries(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
-    known = ledger.where("sign > 0").join(arrived, "transaction_id", "left_semi")
-    last_booked = F.max_by(F.struct(*TRANSACTIONS.names), "ingested_at").alias("old")
+def _revisions(booked: DataFrame, batch_id: int) -> DataFrame:
+    """Each ``old`` version that a batch supersedes, and the ``changed_days`` of all its sales."""
+    key, version = ["transaction_id"], F.struct(*TRANSACTIONS.names)
+    is_new, is_old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+    marked = mark_repeats(booked, key, repeated_keys(booked, key))
+    pairs = (
+        marked.where("may_repeat")
+        .groupBy(*key)
+        .agg(
+            F.max_by(version, F.when(is_new, F.col("ingested_at"))).alias("new"),
+            F.max_by(version, F.when(is_old, F.col("ingested_at"))).alias("old"),
+        )
+        .where("new IS NOT NULL")
+    )
     new, old = (F.col(name).dropFields("ingested_at") for name in ("new", "old"))
-    newer = (
-        arrived.join(known.groupBy("transaction_id").agg(last_booked), "transaction_id", "left")
-        .where("old IS NULL OR old.ingested_at < new.ingested_at")
-        .withColumn("changes", ~new.eqNullSafe(old))
+    changed_days = F.when(~new.eqNullSafe(old), F.array_compact(F.array("new.dt", "old.dt")))
+    first_seen = marked.where(is_new & ~F.col("may_repeat")).select("dt").distinct()
+    return pairs.select("old", changed_days.alias("changed_days")).unionByName(
+        first_seen.select(F.array("dt").alias("changed_days")), allowMissingColumns=True
     )
-    entries = newer.selectExpr("stack(2, new, 1, old, -1) AS (entry, sign)", "changes")
-    return entries.where("entry IS NOT NULL").select("entry.*", "sign", "changes")
 
 
 def start_restatement(staged: DataFrame, target: Table, every: str | None = None) -> StreamingQuery:
